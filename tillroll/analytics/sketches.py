@@ -20,7 +20,10 @@ REGISTER_BITS = 14
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The rank of an estimate is off by no more than the number of rows divided by this.
-QUANTILE_ACCURACY = 5_000
+QUANTILE_ACCURACY = 2_000
+
+# The tasks' frequent-items sketches are merged in this many groups first, so that no one task merges them all.
+MERGE_GROUPS = 256
 
 
 def product_sketches(sales: DataFrame, calendar: DataFrame, stores: DataFrame) -> DataFrame:
@@ -55,9 +58,13 @@ def frequent_products(sales: DataFrame, share: float = 0.002) -> DataFrame:
     to stay within an eighth of `share`, and the cut is made midway between the two limits.
     """
     reported, counters = math.ceil(2 / share), math.ceil(3.5 * 8 / share)
-    summary = sales.where(F.isnotnull("productId")).agg(
-        F.expr(f"approx_top_k(productId, {reported}, {counters})").alias("top"), F.count("*").alias("totalRows")
+    groups = sales.where(F.isnotnull("productId")).withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
+    sketches = groups.groupBy("group").agg(
+        F.expr(f"approx_top_k_accumulate(productId, {counters})").alias("sketch"), F.count("*").alias("totalRows")
     )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {reported})")
+    # Unlike a global aggregate, a constant key gives no row where there is no sketch to combine.
+    summary = sketches.groupBy(F.lit(True)).agg(top.alias("top"), *sums("totalRows"))
     products = summary.select(F.inline("top").alias("productId", "approxRows"), "totalRows")
     return products.where(F.col("approxRows") >= 0.75 * share * F.col("totalRows"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,10 +17,13 @@ MAX_CONCURRENT_ACTIONS = 8
 
 
 def run_ahead(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> Iterator[Result]:
-    """Yield `action(item)` in the order of the items while later ones already run, under the caller's job group."""
+    """Yield `action(item)` in the order of the items while later ones already run.
+
+    The actions inherit the caller's job group and scratch space.
+    """
     pool = ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS)
     try:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         for future in started:
             yield future.result()
     finally:

@@ -7,10 +7,6 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's own casts also take tabs, 'NaN', 'Infinity', '1d' and hexadecimal numbers.
-INTEGER_TEXT = r"\A *+[+-]?[0-9]++ *+\z"
-DOUBLE_TEXT = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-
 
 def empty_to_null(text: Column) -> Column:
     """Empty text is null; any other text stays as it is, blanks included."""
@@ -18,13 +14,22 @@ def empty_to_null(text: Column) -> Column:
 
 
 def parse(text: Column, data_type: str) -> Column:
-    """Read text as 'string', 'int', 'bigint' or 'double'; null unless it is a finite value of that type."""
+    """Read text as 'string', 'int', 'bigint' or 'double'; null unless it is a finite value of that type.
+
+    A number is an optional sign and ASCII digits, with spaces around it allowed. A double may
+    also have a point and an exponent.
+    """
     if data_type == "string":
         return empty_to_null(text)
+    trimmed = F.trim(text)
+    number = trimmed.try_cast(data_type)
+    # Spark's casts also take outer tabs and line breaks, 'NaN', 'Infinity' and '1d'. Asking for a sign,
+    # point or digit at both ends rules these out, far more cheaply than a regular expression would.
+    is_plain = trimmed.between("+", ":") & F.substring(trimmed, -1, 1).between(".", "9")
     if data_type == "double":
-        number = F.when(text.rlike(DOUBLE_TEXT), text.try_cast("double"))
-        return F.when(F.abs(number) <= sys.float_info.max, number)
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast(data_type))
+        is_hexadecimal = text.contains("x") | text.contains("X")
+        is_plain &= ~is_hexadecimal & (F.abs(number) <= sys.float_info.max)
+    return F.when(is_plain, number)
 
 
 def is_padded(text: Column) -> Column:

@@ -14,22 +14,25 @@ from tillroll.sinks.stored_table import StoredTable
 from tillroll.sources.layouts import CHANGE_ORDER, SALE_COLUMNS, SALES
 from tillroll.sources.star import Star
 from tillroll.sources.warehouse import Warehouse
-from tillroll.storage.workspace import materialize, new_folder
+from tillroll.storage.workspace import materialize, new_folder, scratch_space
 
 
 def is_insert() -> Column:
+    """The change rings up a new sale."""
     return F.col("changeType") == "insert"
 
 
 def is_void(change_type: str = "changeType") -> Column:
+    """The change cancels a sale."""
     return F.col(change_type) == "delete"
 
 
 class AppliedChanges:
-    """The latest applied change of every sale, voids included, so that no older change can override it."""
+    """A log of the changes that took effect, voids included, so that no older change can override them."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, f"changeId bigint, changeType string, changedAt timestamp, {SALES.schema}")
+        schema = f"changeId bigint, changeType string, changedAt timestamp, {SALES.schema}"
+        self.table = StoredTable(spark, path, schema)
 
     def due(self, changes: DataFrame) -> DataFrame:
         """Per sale, the latest of the changes if it is news, with the change `before` it."""
@@ -37,7 +40,8 @@ class AppliedChanges:
         return materialize(newer_than(offered, self.table.read(), "saleId", CHANGE_ORDER))
 
     def record(self, due: DataFrame, batch: int | None = None) -> None:
-        self.table.replace(due.select("saleId"), due, batch)
+        """Note that the due changes have been applied."""
+        self.table.append(due, batch)
 
 
 class SalesTable:
@@ -53,11 +57,15 @@ class SalesTable:
             self.table.append(sales.withColumn("changeId", F.lit(None)))
 
     def merge(self, changes: DataFrame) -> None:
-        """Let each sale's latest change replace all its rows. Only files with such sales are rewritten."""
-        due = self.applied.due(changes)
-        if not due.isEmpty():
-            self.table.replace(due.select("saleId"), due.where(~is_void()))
-            self.applied.record(due)
+        """Let each sale's latest change replace all its rows. Only files with such sales are rewritten.
+
+        After a stop, merge the same changes again.
+        """
+        with scratch_space(self.table.spark):
+            due = self.applied.due(changes)
+            if not due.isEmpty():
+                self.table.replace(due.select("saleId"), due.where(~is_void()))
+                self.applied.record(due)
 
 
 def restated_cells(star: Star, changes: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from tillroll.operators.sizing import materialize_if_large
 from tillroll.sinks.stored_table import StoredTable
 from tillroll.sources.layouts import SALES
 from tillroll.sources.warehouse import Warehouse
-from tillroll.storage.workspace import materialize, new_folder, write_table
+from tillroll.storage.workspace import materialize, new_folder, scratch_space, write_table
 
 DELIVERY_ORDER = ("receivedAt", "fileId")
 
@@ -106,14 +106,16 @@ class FileLoader:
         They are noted as loaded last, so a run that stops before that is simply repeated.
         """
         offered = deliveries.select("fileName", *DELIVERY_ORDER)
-        due = materialize(newer_than(offered, self.loaded.read(), "fileName", DELIVERY_ORDER).drop("before"))
-        if due.isEmpty():
-            return
-        names = due.select("fileName")
-        lines = materialize(parse_deliveries(lookup(deliveries, due.select("fileId"), "fileId", "left_semi")))
-        parts = {self.sales: lines.where(F.isnull("reason")), self.quarantine: lines.where(F.isnotnull("reason"))}
-        run_together(self.spark, lambda table: table.replace(names, parts[table]), parts)
-        self.loaded.replace(names, due)
+        with scratch_space(self.spark):
+            due = materialize(newer_than(offered, self.loaded.read(), "fileName", DELIVERY_ORDER).drop("before"))
+            if due.isEmpty():
+                return
+            names = due.select("fileName")
+            lines = materialize(parse_deliveries(lookup(deliveries, due.select("fileId"), "fileId", "left_semi")))
+            refused = F.isnotnull("reason")
+            parts = {self.sales: lines.where(~refused), self.quarantine: lines.where(refused)}
+            run_together(self.spark, lambda table: table.replace(names, parts[table]), parts)
+            self.loaded.replace(names, due)
 
 
 def sale_files_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from tillroll.operators.star_join import star_totals
 from tillroll.sinks.stored_table import StoredTable
 from tillroll.sources.star import Star
 from tillroll.sources.warehouse import Warehouse
-from tillroll.storage.workspace import new_folder, write_table
+from tillroll.storage.workspace import materialize, new_folder, scratch_space
 
 SUMS = (*MEASURES, "salesRows")
 SCHEMA = (
@@ -31,7 +31,9 @@ class WeeklyTotals:
 
     def add(self, batch: int, star: Star) -> None:
         """Add the sales of one batch, unless that batch is done."""
-        self._upsert(batch, _cells(star))
+        if not self.table.is_done(batch):
+            with scratch_space(self.table.spark):
+                self._upsert(batch, materialize(_cells(star)))
 
     def catch_up(self, star: Star) -> None:
         """Add, in time order, every quarter of loads after the last that is done; 20243 is 2024's third.
@@ -39,12 +41,13 @@ class WeeklyTotals:
         Offer a quarter only once it is complete. The filter on the load time reaches the scan,
         and one pass over what remains prepares all the batches.
         """
-        done = self.table.batches
-        pending = star.where(F.col("loadedAt") >= _end_of_quarter(max(done))) if done else star
-        by_quarter = _cells(pending.with_sales(pending.sales.withColumn("batch", _load_quarter())), "batch")
-        prepared = write_table(by_quarter, new_folder(self.table.spark, "scratch"), ["batch"])
-        for batch in sorted(row.batch for row in prepared.select("batch").distinct().collect()):
-            self._upsert(batch, prepared.where(F.col("batch") == batch).drop("batch"))
+        last = self.table.last_batch
+        pending = star.sales if last is None else star.sales.where(F.col("loadedAt") >= _end_of_quarter(last))
+        by_quarter = _cells(star.with_sales(pending.withColumn("batch", _load_quarter())), "batch")
+        with scratch_space(self.table.spark):
+            prepared = materialize(by_quarter, partition_by=["batch"])
+            for batch in sorted(row.batch for row in prepared.select("batch").distinct().collect()):
+                self._upsert(batch, prepared.where(F.col("batch") == batch).drop("batch"))
 
     def _upsert(self, batch: int, cells: DataFrame) -> None:
         def add_to(stored: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tillroll.operators.star_join import on_days
 from tillroll.sinks.stored_table import StoredTable
 from tillroll.sources.layouts import CHANGE_ORDER, PRODUCTS
 from tillroll.sources.warehouse import Warehouse
-from tillroll.storage.workspace import materialize, new_folder, write_table
+from tillroll.storage.workspace import materialize, new_folder, scratch_space, write_table
 
 # In microseconds, before any timestamp: the moment from which a product's first description holds.
 ALWAYS = -(2**63)
@@ -41,10 +41,11 @@ class ProductTable:
 
     def upsert(self, changes: DataFrame) -> None:
         """Apply each product's latest change, unless the stored row is as recent."""
-        due = materialize(newer_than(changes, self.table.read(), "productId", CHANGE_ORDER))
-        if not due.isEmpty():
-            origin = F.when(F.col("before.origin") != "inserted", "updated").otherwise("inserted")
-            self.table.replace(due.select("productId"), due.withColumn("origin", origin))
+        origin = F.when(F.col("before.origin") != "inserted", "updated").otherwise("inserted")
+        with scratch_space(self.table.spark):
+            due = materialize(newer_than(changes, self.table.read(), "productId", CHANGE_ORDER))
+            if not due.isEmpty():
+                self.table.replace(due.select("productId"), due.withColumn("origin", origin))
 
 
 def classification_history(products: DataFrame, changes: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import run_together
+from tillroll.operators.sizing import split_hot
 from tillroll.sources.layouts import SALE_COLUMNS, SALES
 from tillroll.sources.warehouse import Warehouse
 from tillroll.storage.workspace import new_folder, write_table
@@ -40,15 +41,12 @@ def latest_versions(sales: DataFrame) -> DataFrame:
     """Per sale id the row that was loaded last, with the number of `copies` and of different `versions`.
 
     Ties go to the greatest values in column order, so the choice does not depend on row order.
+    Nearly all ids occur once, so folding rows before a shuffle would gain nothing: they are
+    shuffled once, by id. Only the rows of a hot id are folded per version first.
     """
-    identified = sales.dropna(subset="saleId")
-    versions = identified.groupBy(*SALE_COLUMNS).agg(F.max("loadedAt").alias("loadedAt"), F.count("*").alias("copies"))
-    latest = versions.groupBy("saleId").agg(
-        F.max(F.struct("loadedAt", *SALE_COLUMNS[1:])).alias("latest"),
-        F.sum("copies").alias("copies"),
-        F.count("*").alias("versions"),
-    )
-    return latest.select("*", "latest.*").select(*SALE_COLUMNS, "loadedAt", "copies", "versions")
+    ordinary, hot = split_hot(sales.where(F.isnotnull("saleId")), ["saleId"])
+    latest = _fold_versions(ordinary.repartition("saleId"))
+    return latest if hot is None else latest.unionByName(_fold_versions(hot))
 
 
 def typed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +70,13 @@ def sales_deduplicate(spark: SparkSession, data_dir: str, output: str | None = N
     }
     latest, _ = run_together(spark, lambda name: write_table(parts[name], f"{folder}/{name}"), parts)
     return latest
+
+
+def _fold_versions(sales: DataFrame) -> DataFrame:
+    versions = sales.groupBy(*SALE_COLUMNS).agg(F.max("loadedAt").alias("loadedAt"), F.count("*").alias("copies"))
+    latest = versions.groupBy("saleId").agg(
+        F.max(F.struct("loadedAt", *SALE_COLUMNS[1:])).alias("latest"),
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("versions"),
+    )
+    return latest.select("*", "latest.*").select(*SALE_COLUMNS, "loadedAt", "copies", "versions")

@@ -33,11 +33,11 @@ def first_per(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 def newer_than(entries: DataFrame, applied: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Per key, the latest entry, unless `applied` holds that one or a later one already.
 
-    The struct `before` is the applied row that the entry supersedes, or null. `applied` has
-    one row per key and is cut down to the entries' keys first, since it is usually far larger.
+    The struct `before` is the latest applied row, which the entry supersedes, or null. `applied`
+    is cut down to the entries' keys first, since it is usually far larger.
     """
     latest = latest_per(entries, [key], order)
-    concerned = lookup(applied, latest.select(key), key, "left_semi")
+    concerned = latest_per(lookup(applied, entries.select(key).distinct(), key, "left_semi"), [key], order)
     before = concerned.select(key, F.struct(*applied.columns).alias("before"))
     is_newer = F.struct(*order) > F.struct(*(F.col("before")[column].alias(column) for column in order))
     return latest.join(before, key, "left").where(F.col("before").isNull() | is_newer)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillroll.operators.sizing import hot_keys, key_hash
+from tillroll.operators.sizing import split_hot
 from tillroll.storage.workspace import materialize
 
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
@@ -93,12 +93,9 @@ def over_groups(
 
     Large inputs are read more than once, so pass rows that are stored or cheap to compute.
     """
-    hot = hot_keys(rows, group)
-    if not hot:
-        return _windowed(rows, group, order, functions)
-    is_hot = key_hash(group).isin(list(hot))
-    ordinary = _windowed(rows.where(~is_hot), group, order, functions)
-    return ordinary.unionByName(_windowed_in_slices(rows.where(is_hot), group, order, functions))
+    ordinary, hot = split_hot(rows, group)
+    windowed = _windowed(ordinary, group, order, functions)
+    return windowed if hot is None else windowed.unionByName(_windowed_in_slices(hot, group, order, functions))
 
 
 def asof_join(rows: DataFrame, events: DataFrame, on: Sequence[str], at: str, tiebreak: str, into: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The size and skew checks that decide how a join or a window is laid out."""
+"""The size and skew checks that decide how a join or a window is laid out.
+
+They only ever choose between plans with the same result.
+"""
 
 from __future__ import annotations
 
@@ -10,13 +13,20 @@ from pyspark.sql import functions as F
 
 from tillroll.storage.workspace import materialize
 
-SKEW_SAMPLE_SETTING = "spark.tillroll.skew.sampleFraction"
-DEFAULT_SKEW_SAMPLE = "0.01"
+# A key with fewer rows than this is never hot, whatever its share.
+HOT_ROWS_SETTING = "spark.tillroll.hotKey.minRows"
+DEFAULT_HOT_ROWS = 200_000
+# The sample is sized so that the smallest hot key shows up about this often.
+SAMPLED_PER_HOT_KEY = 200
+
+# Rows take roughly this many times more room in a shuffle than in a columnar file.
+SHUFFLE_GROWTH = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within spark.sql.autoBroadcastJoinThreshold."""
-    return _size(table._jdf.queryExecution().optimizedPlan()) <= _settings(table).autoBroadcastJoinThreshold()
+    limit = _bytes_setting(table, "spark.sql.autoBroadcastJoinThreshold", "10m")
+    return _size(table._jdf.queryExecution().optimizedPlan()) <= limit
 
 
 def fits_one_task(rows: DataFrame) -> bool:
@@ -26,9 +36,7 @@ def fits_one_task(rows: DataFrame) -> bool:
     """
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(_size(leaves.apply(index)) for index in range(leaves.size()))
-    spark = rows.sparkSession
-    limit = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None) or "64m"
-    return size <= getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(limit)
+    return size * SHUFFLE_GROWTH <= _bytes_setting(rows, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
@@ -49,18 +57,33 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """
     if fits_one_task(rows):
         return {}
-    partitions = _settings(rows).numShufflePartitions()
-    fraction = float(rows.sparkSession.conf.get(SKEW_SAMPLE_SETTING, DEFAULT_SKEW_SAMPLE))
+    settings = rows.sparkSession.conf
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    min_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    fraction = min(1.0, SAMPLED_PER_HOT_KEY / min_rows)
+
     sample = rows.select(*keys).sample(fraction, seed=0).select(key_hash(keys).alias("key"))
-    largest = sample.rollup("key").count().orderBy(F.desc("count")).limit(partitions + 1).collect()
-    counts = dict(largest)
-    fair_share = max(counts.pop(None, 0) / partitions, 1)
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(partitions + 1))
+    fair_share = max(counts.pop(None, 0) / partitions, min_rows * fraction)
     return {key: math.ceil(count / fair_share) for key, count in counts.items() if count > fair_share}
 
 
+def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot keys or None if there are none."""
+    hot = hot_keys(rows, keys)
+    if not hot:
+        return rows, None
+    is_hot = key_hash(keys).isin(list(hot))
+    return rows.where(~is_hot), rows.where(is_hot)
+
+
 def _size(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
-def _settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
+def _bytes_setting(rows: DataFrame, name: str, default: str) -> int:
+    """A setting such as '64m' in bytes; -1 where a negative value switches it off."""
+    spark = rows.sparkSession
+    text = spark.conf.get(name, None) or default
+    sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return -1 if text.startswith("-") else sizes.byteStringAsBytes(text)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import posixpath
 from collections.abc import Iterable, Sequence
+from contextlib import closing
 from dataclasses import replace
 from urllib.parse import quote
 
@@ -25,7 +26,7 @@ from tillroll.sinks.report_files import FLAT_FORMATS, NESTED_FORMATS, ReportFile
 from tillroll.sources.star import Star
 from tillroll.sources.warehouse import Warehouse
 from tillroll.storage.files import Storage, draft_beside, literal_path
-from tillroll.storage.workspace import materialize, new_folder
+from tillroll.storage.workspace import materialize, new_folder, scratch_space
 
 OUTCOME = "specId bigint, status string, reportRows bigint, netSales double, salesUnits bigint"
 FORMATS = {"Weekly": NESTED_FORMATS, "Yearly": FLAT_FORMATS}
@@ -52,13 +53,16 @@ class ReportBatch:
         """
         accepted = self._screen(specs.select("specId", "specText").orderBy("specId").toLocalIterator())
         if accepted:
-            weeks = _shared_totals(star, sorted({division for _, spec in accepted for division in spec.divisions}))
-            drafts = run_ahead(self.spark, lambda request: self._draft(weeks, *request), accepted)
-            for (draft, outcome), (_, spec) in zip(drafts, accepted):
-                self._publish(draft, outcome, self._path(spec))
+            divisions = sorted({division for _, spec in accepted for division in spec.divisions})
+            with scratch_space(self.spark):
+                weeks = _shared_totals(star, divisions)
+                with closing(run_ahead(self.spark, lambda request: self._draft(weeks, *request), accepted)) as drafts:
+                    for (draft, outcome), (_, spec) in zip(drafts, accepted):
+                        self._publish(draft, outcome, self._path(spec))
         return self.log()
 
     def log(self) -> DataFrame:
+        """The outcomes so far."""
         reader, folder = self.spark.read.schema(OUTCOME), f"{self.folder}/log"
         return reader.json([literal_path(folder)] if self._storage.exists(folder) else [])
 

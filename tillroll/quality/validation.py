@@ -84,14 +84,13 @@ def raw_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _count_failures(table: str, rows: DataFrame, key: str, checks: Mapping[str, Column]) -> DataFrame:
-    """Count per key first, so that the same pass finds missing and repeated keys."""
-    per_key = rows.groupBy(key).agg(F.count("*").alias("rows"), *(F.count_if(fails).alias(name) for name, fails in checks.items()))
-    counts = per_key.agg(
-        total("rows").alias("totalRows"),
-        total("rows", F.isnull(key)).alias("missing_key"),
-        total("rows", F.isnotnull(key) & (F.col("rows") > 1)).alias("repeated_key"),
-        *totals(*checks),
+    """Only the key column is shuffled, to find its repeats; all other checks are counted where the rows lie."""
+    failures = (F.count_if(fails).alias(name) for name, fails in {"missing_key": F.isnull(key), **checks}.items())
+    repeats = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > 1)
+    parts = rows.agg(F.count("*").alias("totalRows"), *failures).unionByName(
+        repeats.select(F.col("count").alias("repeated_key")), allowMissingColumns=True
     )
+    counts = parts.agg(*totals(*parts.columns))
     return counts.unpivot("totalRows", None, "checkName", "failedRows").select(
         F.lit(table).alias("tableName"), "checkName", "failedRows", "totalRows"
     )

@@ -1,39 +1,26 @@
-"""The Spark session that the command line uses. Library functions accept any session."""
+"""Starting a Spark session and adjusting its settings. Library functions accept any session."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
-# Applied only where the deployment has not chosen a value of its own.
-DEFAULTS = {
+SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Streams never drop a late row, so their state belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.ui.enabled": "false",
+    # Recording a Python stack for every column expression slows plan building severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Unlike Spark's default encoding, this one has statistics, so filters on a time skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("tillroll").config(
-        map={
-            "spark.ui.enabled": "false",
-            # Recording a Python stack for every column expression slows plan building severalfold.
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
-        }
-    )
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    chosen = spark.sparkContext.getConf()
-    for name, value in DEFAULTS.items():
-        if not chosen.contains(name):
-            spark.conf.set(name, value)
-    return spark
+    builder = SparkSession.builder.appName("tillroll").config(map={**SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 @contextmanager
@@ -50,3 +37,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """`session_settings` for those of the settings for which the deployment has not chosen a value."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    return session_settings(spark, unset)

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import AtomicType, StructType
 
+from tillroll.session import default_settings
 from tillroll.sources.exports import CSV_DIALECT
 from tillroll.storage.files import Storage, literal_path
 
@@ -19,6 +20,7 @@ WHOLE_PARTITIONS = {"maxRecordsPerFile": "0"}
 WRITE_OPTIONS = {"csv": CSV_DIALECT, "json": {"ignoreNullFields": "false"}}
 # With a null marker that is never written, an absent value reads as null and "" as empty text.
 READ_OPTIONS = {"csv": {**CSV_DIALECT, "multiLine": "true", "lineSep": "\n", "nullValue": "\uffff"}}
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class UnsupportedFormatError(ValueError):
@@ -49,8 +51,11 @@ class ReportFiles:
         report.write.format(self.format).options(**options).partitionBy(*partition_by).save(self.path)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The rows of all files in and below the folder."""
         options = {"recursiveFileLookup": "true", **READ_OPTIONS.get(self.format.lower(), {}), **self.options}
-        return spark.read.format(self.format).options(**options).schema(schema).load(literal_path(self.path))
+        # Left to itself, Spark starts a task for every key's folder just to list its one file.
+        with default_settings(spark, {LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+            return spark.read.format(self.format).options(**options).schema(schema).load(literal_path(self.path))
 
     def deliver(self, report: DataFrame) -> DataFrame:
         """Write the report and return it as its readers will find it."""

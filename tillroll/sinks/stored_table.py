@@ -1,10 +1,11 @@
-"""A Parquet table that jobs update in place without readers ever seeing half an update."""
+"""A Parquet table that jobs update without readers ever seeing half an update."""
 
 from __future__ import annotations
 
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,16 @@ from tillroll.operators.sizing import fits_one_task
 from tillroll.storage.files import Storage, literal_path
 
 
+class Version(NamedTuple):
+    """The folders and files that make up the table, and the done batches as (first, last) ranges."""
+
+    number: int = 0
+    parts: Sequence[str] = ()
+    batches: Sequence[Sequence[int]] = ()
+
+
 class StoredTable:
-    """Parquet files under `data/` and, under `versions/`, numbered lists of the files that count.
+    """Parquet files under `data/` and, under `versions/`, numbered lists of those that count.
 
     An update writes new files and then adds the next list, so a job that stops midway leaves
     the old table. The list also names the batches that are done: an update for a batch that
@@ -28,34 +37,36 @@ class StoredTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._storage = Storage(spark)
-        self._state = {"version": 0, "files": [], "batches": []}
+        self._last_seen = Version()
 
     @property
     def version(self) -> int:
         """The number of updates so far."""
-        return self._current()["version"]
+        return self._current().number
 
     @property
-    def batches(self) -> list[int]:
-        """The batches that are done, in the order in which they were applied."""
-        return list(self._current()["batches"])
+    def last_batch(self) -> int | None:
+        """The greatest batch that is done, if any is."""
+        return max((last for _, last in self._current().batches), default=None)
 
-    @property
-    def files(self) -> list[str]:
-        """The files of the current version, relative to `data/`. All others are history."""
-        return list(self._current()["files"])
+    def is_done(self, batch: int | None) -> bool:
+        """Whether an update for this batch has taken effect."""
+        return batch is not None and any(first <= batch <= last for first, last in self._current().batches)
 
     def read(self) -> DataFrame:
         """The table as it is now; later updates do not change the returned rows."""
-        return self._read(self.files)
+        return self._read(self._current().parts)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        if batch not in self.batches:
-            self._commit(rows, self.files, batch)
+        """Add rows to the table."""
+        if not self.is_done(batch):
+            before = self._current()
+            self._commit(before, before.parts, rows, batch)
 
     def overwrite(self, rows: DataFrame, batch: int | None = None) -> None:
-        if batch not in self.batches:
-            self._commit(rows, [], batch)
+        """Make these rows the whole table. `overwrite(read())` compacts it."""
+        if not self.is_done(batch):
+            self._commit(self._current(), [], rows, batch)
 
     def replace(self, keys: DataFrame, rows: DataFrame, batch: int | None = None) -> None:
         """Take out every row that has one of the distinct `keys`, and put `rows` in."""
@@ -67,40 +78,47 @@ class StoredTable:
 
         A small table is rewritten whole, which saves the search and keeps it compact.
         """
-        if batch in self.batches:
-            return
-        files = self.files
-        stored = self._read(files)
-        if fits_one_task(stored):
-            self._commit(change(stored), [], batch)
+        if self.is_done(batch):
             return
-        located = stored.select(*keys.columns, F.substring_index("_metadata.file_path", "/", -2).alias("file"))
-        touched = {row.file for row in lookup(located, keys, keys.columns, "left_semi").select("file").distinct().collect()}
-        self._commit(change(self._read(sorted(touched))), [file for file in files if file not in touched], batch)
-
-    def _read(self, files: Sequence[str]) -> DataFrame:
-        paths = (literal_path(f"{self.path}/data/{file}") for file in files)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _commit(self, rows: DataFrame, kept: Sequence[str], batch: int | None) -> None:
-        before = self._state
+        before = self._current()
+        stored, kept = self._read(before.parts), []
+        if not fits_one_task(stored):
+            located = stored.select(*keys.columns, F.col("_metadata.file_name").alias("file"))
+            holding_keys = lookup(located, keys, keys.columns, "left_semi").select("file").distinct()
+            touched = {row.file for row in holding_keys.collect()}
+            files = {name: f"{folder}/{name}" for *_, folder, name in (uri.split("/") for uri in stored.inputFiles())}
+            stored = self._read([files[name] for name in touched])
+            kept = sorted(files[name] for name in files.keys() - touched)
+        self._commit(before, kept, change(stored), batch)
+
+    def _read(self, parts: Sequence[str]) -> DataFrame:
+        paths = (literal_path(f"{self.path}/data/{part}") for part in parts)
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        # Knowing that there are no rows, Spark leaves out the joins with them.
+        return rows if parts else rows.where(F.lit(False))
+
+    def _commit(self, before: Version, kept: Sequence[str], rows: DataFrame, batch: int | None) -> None:
         folder = uuid.uuid4().hex
         rows.to(self.schema).write.parquet(f"{self.path}/data/{folder}")
-        written = [f"{folder}/{file.rpartition('/')[2]}" for file in self._read([folder]).inputFiles()]
-        after = {
-            "version": before["version"] + 1,
-            "files": [*kept, *sorted(written)],
-            "batches": before["batches"] + ([] if batch is None else [batch]),
-        }
-        self._storage.create_text(self._list_path(after["version"]), json.dumps(after))
-        self._state = after
-
-    def _current(self) -> dict:
-        if self._state["version"] == 0 or self._storage.exists(self._list_path(self._state["version"] + 1)):
+        after = Version(before.number + 1, [*kept, folder], _with_batch(before.batches, batch))
+        self._storage.create_text(self._list_path(after.number), json.dumps(after._asdict()))
+        self._last_seen = after
+
+    def _current(self) -> Version:
+        if not self._last_seen.number or self._storage.exists(self._list_path(self._last_seen.number + 1)):
             lists = [name for name in self._storage.names(f"{self.path}/versions") if name.endswith(".json")]
             if lists:
-                self._state = json.loads(self._storage.read_text(f"{self.path}/versions/{lists[-1]}"))
-        return self._state
+                self._last_seen = Version(**json.loads(self._storage.read_text(f"{self.path}/versions/{lists[-1]}")))
+        return self._last_seen
+
+    def _list_path(self, number: int) -> str:
+        return f"{self.path}/versions/{number:012d}.json"
+
 
-    def _list_path(self, version: int) -> str:
-        return f"{self.path}/versions/{version:012d}.json"
+def _with_batch(ranges: Sequence[Sequence[int]], batch: int | None) -> Sequence[Sequence[int]]:
+    """The batches of a stream follow each other, so they stay one range however long it runs."""
+    if batch is None:
+        return ranges
+    if ranges and ranges[-1][1] == batch - 1:
+        return [*ranges[:-1], (ranges[-1][0], batch)]
+    return [*ranges, (batch, batch)]

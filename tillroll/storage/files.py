@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,7 +16,7 @@ def literal_path(path: str) -> str:
 
 
 class Storage:
-    """Hadoop's file system API under the session's configuration plus `options`. It never deletes."""
+    """Hadoop's file system API under the session's configuration plus `options`."""
 
     def __init__(self, spark: SparkSession, options: Mapping[str, str] | None = None):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -24,6 +25,7 @@ class Storage:
             self._configuration.set(name, value)
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder of this name."""
         system, target = self._resolve(path)
         return system.exists(target)
 
@@ -35,6 +37,7 @@ class Storage:
         return sorted(status.getPath().getName() for status in system.listStatus(target))
 
     def read_text(self, path: str) -> str:
+        """The whole of a small UTF-8 file."""
         system, target = self._resolve(path)
         if not system.isFile(target):
             raise FileNotFoundError(path)
@@ -65,6 +68,17 @@ class Storage:
         if not system.rename(self._path_class(source), target):
             raise OSError(f"could not rename {source} to {destination}")
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A folder of a fresh name, removed at the end of the block. Nothing else is ever removed."""
+        folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+        system, created = self._resolve(folder)
+        system.mkdirs(created)
+        try:
+            yield folder
+        finally:
+            system.delete(created, True)
+
     def _resolve(self, path: str):
         target = self._path_class(path)
         system = target.getFileSystem(self._configuration)

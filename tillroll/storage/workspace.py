@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.storage.files import literal_path
+from tillroll.storage.files import Storage, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir. Only a local session may do without one."""
@@ -27,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in this application's part of the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/tillroll-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -36,6 +40,26 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path)).select(*rows.columns)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder: lineage is cut, the size is known, executors may be lost."""
-    return write_table(rows, new_folder(rows.sparkSession, "scratch"))
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute rows once into the shared folder: lineage is cut, the size is known, executors may be lost.
+
+    The table lasts until the surrounding `scratch_space` ends. Outside of one it stays, since a
+    result that is built on it may be computed at any later time.
+    """
+    folder = _scratch_folder.get() or _application_folder(rows.sparkSession)
+    return write_table(rows, f"{folder}/scratch-{uuid.uuid4().hex}", partition_by)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """A block that stores all its results, so that what it materializes can be removed at its end."""
+    with Storage(spark).temporary_folder(_application_folder(spark)) as folder:
+        outer = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(outer)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/tillroll-{spark.sparkContext.applicationId}"

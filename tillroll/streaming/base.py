@@ -5,82 +5,74 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.session import default_settings
 from tillroll.sinks.stored_table import StoredTable
-from tillroll.storage.files import literal_path
-from tillroll.storage.workspace import materialize
+from tillroll.storage.workspace import scratch_space
+
+# No row is ever dropped as late, so state keeps growing and belongs on disk rather than on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob(ABC):
-    """A job that keeps its checkpoint and its tables in one folder. The same folder resumes it."""
+    """A job that keeps its checkpoint and its tables in one folder. The same folder resumes it.
+
+    Each table notes the batches that it holds, so a batch that is replayed after a stop counts once.
+    """
+
+    schema: str
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.table = StoredTable(spark, f"{folder}/table", self.schema)
 
-    @abstractmethod
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job's transformations and sink."""
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The steps that keep their state in Spark's state store, if there are any."""
+        return stream
 
     @abstractmethod
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        """Bring the stored tables up to date with one batch of transformed rows, computing all of them."""
+
     def result(self) -> DataFrame:
         """What the job has stored so far."""
+        return self.table.read()
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Run in the background under a trigger such as processingTime="1 minute"."""
-        writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self._run_batch)
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        with default_settings(self.spark, STATE_ON_DISK):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work through everything that has arrived, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
+    def _run_batch(self, rows: DataFrame, batch: int) -> None:
+        if self.table.is_done(batch):
+            # The table is going to skip this replay, but Spark's state only advances when a batch is computed.
+            rows.write.format("noop").mode("overwrite").save()
+        with scratch_space(self.spark):
+            self.apply(rows, batch)
 
-class AppendingJob(StreamJob):
-    """A job whose rows are final when they are emitted. Spark's file sink stores each exactly once."""
-
-    schema: str
-
-    @abstractmethod
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The stream of rows to append."""
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.transform(stream).writeStream.format("parquet").option("path", f"{self.folder}/table")
-
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(literal_path(f"{self.folder}/table"))
-
-
-class UpdatingJob(StreamJob):
-    """A job that revises a stored table. The table notes each batch, so a replayed one changes nothing."""
-
-    schema: str
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = StoredTable(spark, f"{folder}/table", self.schema)
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The steps that keep their state in Spark's state store, if there are any."""
-        return stream
-
-    @abstractmethod
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        """Bring the stored tables up to date with one batch of transformed rows."""
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        transformed = self.transform(stream)
-
-        def apply_once_computed(rows: DataFrame, batch: int) -> None:
-            # State only advances when a batch is computed, also a replayed one that the table will skip.
-            self.apply(materialize(rows), batch)
-
-        return transformed.writeStream.outputMode("update").foreachBatch(
-            self.apply if transformed is stream else apply_once_computed
-        )
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+    `dropDuplicates` would send every copy of a row to the same task. An aggregation folds them
+    before the shuffle, and a row is new for as long as it has seen the start time of one batch only.
+    """
+    stamped = stream.withColumn("_batchTime", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg((F.min("_batchTime") == F.max("_batchTime")).alias("_isNew"))
+    return seen.where("_isNew").drop("_isNew")

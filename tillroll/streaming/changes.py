@@ -9,14 +9,20 @@ from tillroll.functions.measures import MEASURES, sums, totals
 from tillroll.functions.periods import MICROS_PER_DAY, MICROS_PER_SECOND, utc_day, whole_quotient
 from tillroll.loading.corrections import AppliedChanges, is_insert, is_void
 from tillroll.operators.calendar import report_days
+from tillroll.operators.joins import lookup
 from tillroll.operators.star_join import joined_totals, on_days
-from tillroll.streaming.base import AppendingJob, UpdatingJob
+from tillroll.sinks.stored_table import StoredTable
+from tillroll.storage.workspace import materialize
+from tillroll.streaming.base import StreamJob, first_sightings
 
+# Adding a double and taking it back later leaves a trace. Adding a decimal does not.
+EXACT_AMOUNT = "decimal(38, 12)"
 
-class CorrectedTotals(UpdatingJob):
+
+class CorrectedTotals(StreamJob):
     """Weekly store totals of the live sales. A change takes back whatever it replaces."""
 
-    schema = "storeId bigint, year int, weekTag string, liveSales bigint, netSales double, salesUnits bigint"
+    schema = f"storeId bigint, year int, weekTag string, liveSales bigint, netSales {EXACT_AMOUNT}, salesUnits bigint"
 
     def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame):
         super().__init__(spark, folder)
@@ -26,62 +32,75 @@ class CorrectedTotals(UpdatingJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         """The totals move first: until the changes are recorded, a replay derives the same movements."""
         due = self.applied.due(rows)
-        entries = due.select(F.inline(F.array(_booking("", 1), _booking("before.", -1))))
-        movements = on_days(entries, self.days).select(*self.table.schema.names)
-
-        def book(stored: DataFrame) -> DataFrame:
-            weeks = stored.unionByName(movements).groupBy("storeId", "year", "weekTag")
-            return weeks.agg(*totals("liveSales", *MEASURES)).where(F.col("liveSales") > 0)
-
-        self.table.overwrite(book(self.table.read()), batch)
+        bookings = due.select(F.inline(F.array(_booking("", taken_back=False), _booking("before.", taken_back=True))))
+        movements = on_days(bookings, self.days).select(*self.table.schema.names)
+        weeks = self.table.read().unionByName(movements).groupBy("storeId", "year", "weekTag")
+        self.table.overwrite(weeks.agg(*totals("liveSales", *MEASURES)).where(F.col("liveSales") > 0), batch)
         self.applied.record(due, batch)
 
+    def result(self) -> DataFrame:
+        return self.table.read().withColumn("netSales", F.col("netSales").cast("double"))
+
 
-class RollingChannelSales(UpdatingJob):
+class RollingChannelSales(StreamJob):
     """New sales per channel in seven-day windows that start at every UTC midnight, by event time."""
 
-    schema = "windowStart timestamp, windowEnd timestamp, channel string, salesRows bigint, netSales double, salesUnits bigint"
+    schema = (
+        "windowStart timestamp, windowEnd timestamp, channel string, "
+        "salesRows bigint, netSales double, salesUnits bigint"
+    )
 
     def __init__(self, spark: SparkSession, folder: str, stores: DataFrame):
         super().__init__(spark, folder)
         self.stores = stores
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_insert()).select("changeId", "storeId", "changedAt", *MEASURES).dropDuplicates(["changeId"])
+        return first_sightings(stream.where(is_insert()).select("changeId", "storeId", "changedAt", *MEASURES))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Sales are summed per day first, so only a day's totals are copied into its seven windows."""
         figures = ["salesRows", *MEASURES]
-        midnight = F.timestamp_micros(utc_day("changedAt") * F.lit(MICROS_PER_DAY))
-        counted = rows.withColumns({"day": midnight, "salesRows": F.lit(1)})
-        days = joined_totals(counted, {"storeId": self.stores}, ["day", "channel"], figures)
-        added = days.select(F.window("day", "7 days", "1 day"), "channel", *figures).select("window.*", "channel", *figures)
+        midnight = F.timestamp_micros(utc_day("changedAt") * F.lit(MICROS_PER_DAY)).alias("day")
+        store_days = rows.groupBy("storeId", midnight).agg(F.count("*").alias("salesRows"), *sums(*MEASURES))
+        days = joined_totals(materialize(store_days), {"storeId": self.stores}, ["day", "channel"], figures)
+        added = days.withColumn("window", F.window("day", "7 days", "1 day")).select("window.*", "channel", *figures)
         windows = self.table.read().union(added).groupBy("windowStart", "windowEnd", "channel")
         self.table.overwrite(windows.agg(*totals(*figures)), batch)
 
 
-class QuickVoids(AppendingJob):
-    """Alerts on every void that follows an insert of the same sale within 24 hours, whichever arrives first."""
+class QuickVoids(StreamJob):
+    """Alerts on every void that follows an insert of the same sale within 24 hours, whichever arrives first.
+
+    An entry has to wait for its partner for ever. It waits in a table, of which a batch reads
+    only the time span that it touches, and not in the ever-growing state of a stream-stream join.
+    """
+
+    schema = (
+        "insertChangeId bigint, deleteChangeId bigint, saleId bigint, "
+        "storeId bigint, netSales double, secondsToVoid bigint"
+    )
 
-    schema = "insertChangeId bigint, deleteChangeId bigint, saleId bigint, storeId bigint, netSales double, secondsToVoid bigint"
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        entry = "changeId bigint, changeType string, saleId bigint, storeId bigint, netSales double, micros bigint"
+        self.entries = StoredTable(spark, f"{folder}/entries", entry)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        day, moment = utc_day("changedAt"), F.unix_micros("changedAt")
-        inserts = stream.where(is_insert()).select(
-            F.col("changeId").alias("insertChangeId"), "saleId", "storeId", "netSales", day.alias("day"), moment.alias("rungUp")
-        )
-        # A void looks only at the inserts of its own day and the day before, not at all those of its sale.
-        voids = stream.where(is_void()).dropDuplicates(["changeId"])
-        voids = voids.select(
-            F.col("changeId").alias("deleteChangeId"), "saleId", F.explode(F.array(day, day - 1)).alias("day"), moment.alias("voided")
-        )
-        delay = F.col("voided") - F.col("rungUp")
-        pairs = inserts.dropDuplicates(["insertChangeId"]).join(voids, ["saleId", "day"]).where(delay.between(0, MICROS_PER_DAY))
-        seconds = whole_quotient(delay, MICROS_PER_SECOND).alias("secondsToVoid")
-        return pairs.select("insertChangeId", "deleteChangeId", "saleId", "storeId", "netSales", seconds)
+        entries = stream.where(is_insert() | is_void()).withColumn("micros", F.unix_micros("changedAt"))
+        return first_sightings(entries.select(*self.entries.schema.names))
 
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        """The alerts go first: until the entries are stored, a replay finds the same pairs."""
+        new = materialize(rows)
+        micros = F.col("micros")
+        first, last = new.agg(F.min(micros) - MICROS_PER_DAY, F.max(micros) + MICROS_PER_DAY).first()
+        waiting = self.entries.read().where(micros.between(first, last))
+        nearby = waiting.withColumn("isNew", F.lit(False)).unionByName(new.withColumn("isNew", F.lit(True)))
+        self.table.append(_new_quick_voids(nearby), batch)
+        self.entries.append(new, batch)
 
-class StoreActivity(UpdatingJob):
+
+class StoreActivity(StreamJob):
     """Each store's spells of till activity, which end at a silence of more than 24 hours.
 
     Spark's session windows would hold back a store's last spell and refuse a late entry that
@@ -91,8 +110,8 @@ class StoreActivity(UpdatingJob):
     schema = "storeId bigint, firstAt timestamp, lastAt timestamp, entries bigint, voids bigint"
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        entries = stream.where(F.isnotnull("storeId")).select("changeId", "changeType", "storeId", "changedAt")
-        return entries.dropDuplicates(["changeId"])
+        entries = stream.where(F.isnotnull("storeId"))
+        return first_sightings(entries.select("changeId", "storeId", "changedAt", is_void().alias("isVoid")))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """The entries of one day always share a spell, so even the busiest store brings one row per day."""
@@ -100,7 +119,7 @@ class StoreActivity(UpdatingJob):
             F.min("changedAt").alias("firstAt"),
             F.max("changedAt").alias("lastAt"),
             F.count("*").alias("entries"),
-            F.count_if(is_void()).alias("voids"),
+            F.count_if("isVoid").alias("voids"),
         )
         self.table.overwrite(merge_spells(self.table.read().unionByName(days.drop("day"))), batch)
 
@@ -110,12 +129,41 @@ def merge_spells(spells: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("storeId").orderBy("firstAt", "lastAt")
     active_until = F.max("lastAt").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = spells.withColumn("starts", F.unix_micros("firstAt") - F.unix_micros(active_until) > MICROS_PER_DAY)
-    united = marked.withColumn("spell", F.count_if("starts").over(in_order)).groupBy("storeId", "spell")
-    return united.agg(F.min("firstAt").alias("firstAt"), F.max("lastAt").alias("lastAt"), *sums("entries", "voids")).drop("spell")
-
-
-def _booking(change: str, sign: int) -> Column:
-    """What a change adds to the totals, or with sign -1 takes back from them; null for a void."""
-    place = (F.col(f"{change}{name}") for name in ("storeId", "dateId"))
-    measures = ((F.col(f"{change}{name}") * F.lit(sign).cast("bigint")).alias(name) for name in MEASURES)
-    return F.when(~is_void(f"{change}changeType"), F.struct(*place, F.lit(sign).alias("liveSales"), *measures))
+    return (
+        marked.withColumn("spell", F.count_if("starts").over(in_order))
+        .groupBy("storeId", "spell")
+        .agg(F.min("firstAt").alias("firstAt"), F.max("lastAt").alias("lastAt"), *sums("entries", "voids"))
+        .drop("spell")
+    )
+
+
+def _booking(prefix: str, taken_back: bool) -> Column:
+    """What the change in the columns under `prefix` adds to the totals or takes back; null for a void."""
+    figures = {
+        "liveSales": F.lit(1),
+        "netSales": F.col(f"{prefix}netSales").cast(EXACT_AMOUNT),
+        "salesUnits": F.col(f"{prefix}salesUnits").cast("bigint"),
+    }
+    signed = ((-figure if taken_back else figure).alias(name) for name, figure in figures.items())
+    return F.when(~is_void(f"{prefix}changeType"), F.struct(f"{prefix}storeId", f"{prefix}dateId", *signed))
+
+
+def _new_quick_voids(entries: DataFrame) -> DataFrame:
+    """The alerts in which at least one of the two entries `isNew`."""
+    day, entry = utc_day(F.timestamp_micros("micros")), F.struct(*entries.columns)
+    inserts = entries.where(is_insert()).select("saleId", day.alias("day"), entry.alias("sale"))
+    # A void looks only at the inserts of its own day and the day before, not at all those of its sale.
+    days = F.explode(F.array(day, day - 1))
+    voids = entries.where(is_void()).select("saleId", days.alias("day"), entry.alias("void"))
+
+    delay = F.col("void.micros") - F.col("sale.micros")
+    is_news = F.col("sale.isNew") | F.col("void.isNew")
+    pairs = lookup(inserts, voids, ["saleId", "day"]).where(is_news & delay.between(0, MICROS_PER_DAY))
+    return pairs.select(
+        F.col("sale.changeId").alias("insertChangeId"),
+        F.col("void.changeId").alias("deleteChangeId"),
+        "saleId",
+        "sale.storeId",
+        "sale.netSales",
+        whole_quotient(delay, MICROS_PER_SECOND).alias("secondsToVoid"),
+    )

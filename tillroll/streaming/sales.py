@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 from tillroll.concurrency import run_together
 from tillroll.functions.keys import unique_key
 from tillroll.functions.measures import MEASURES, totals
+from tillroll.operators.sizing import materialize_if_large
 from tillroll.quality.integrity import UNKNOWN_KEYS, flag_unknown_keys
 from tillroll.reports.weekly import WEEKLY_SCHEMA, as_totals, nest_weeks, weekly_totals
 from tillroll.sinks.stored_table import StoredTable
 from tillroll.sources.layouts import SALE_COLUMNS, SALES
 from tillroll.sources.star import Dimensions
 from tillroll.storage.workspace import materialize
-from tillroll.streaming.base import AppendingJob, UpdatingJob
+from tillroll.streaming.base import StreamJob, first_sightings
 
 
-class LiveWeeklyReport(UpdatingJob):
+class LiveWeeklyReport(StreamJob):
     """Keeps the nested weekly report current: each batch is summed by itself and added to the stored rows."""
 
     schema = WEEKLY_SCHEMA
@@ -30,12 +31,12 @@ class LiveWeeklyReport(UpdatingJob):
         self.dimensions = dimensions
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        added = weekly_totals(self.dimensions.with_sales(rows))
+        added = materialize_if_large(weekly_totals(self.dimensions.with_sales(rows)))
         changed_keys = added.select(unique_key().alias("uniqueKey")).distinct()
         self.table.rewrite(changed_keys, lambda stored: nest_weeks(as_totals(stored).unionByName(added)), batch)
 
 
-class SalesIntake(UpdatingJob):
+class SalesIntake(StreamJob):
     """Checks sales that arrive as text, and appends each to the typed table or to the quarantine."""
 
     schema = SALES.schema
@@ -64,7 +65,7 @@ class SalesIntake(UpdatingJob):
         return routed.groupBy("dateId", "outcome").agg(F.count("*").alias("salesRows"), *totals(*MEASURES))
 
 
-class FirstSightings(AppendingJob):
+class DistinctSales(StreamJob):
     """Passes each version of a sale on once, however long after it is loaded again.
 
     Rows without a sale id cannot be recognised and all pass.
@@ -73,6 +74,8 @@ class FirstSightings(AppendingJob):
     schema = SALES.schema
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # The state store compares bytes, and adding zero turns -0.0 into 0.0.
-        sales = stream.select(*SALE_COLUMNS).withColumn("netSales", F.col("netSales") + 0.0)
-        return sales.where(F.isnotnull("saleId")).dropDuplicates().unionByName(sales.where(F.isnull("saleId")))
+        sales = stream.select(*SALE_COLUMNS)
+        return first_sightings(sales.where(F.isnotnull("saleId"))).unionByName(sales.where(F.isnull("saleId")))
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self.table.append(rows, batch)
