@@ -41,11 +41,14 @@ def trailing_range(sales: DataFrame, calendar: DataFrame, weeks: int = WEEKS_PER
     """
     week = F.col("weekIndex")
     listed = _selling_periods(on_days(_sold(sales), indexed_days(calendar)), "weekIndex", "weekCount")
-    spans = listed.groupBy("storeId", "weekCount", week, F.greatest(week, F.col("before") + weeks).alias("enters")).count()
+    enters = F.greatest(week, F.col("before") + weeks)
+    spans = listed.groupBy("storeId", "weekCount", week, enters.alias("enters")).count()
 
     def step(at: Column, sold: int, change: int) -> Column:
         products = F.col("count")
-        return F.struct(at.alias("weekIndex"), (products * sold).alias("weekProducts"), (products * change).alias("change"))
+        return F.struct(
+            at.alias("weekIndex"), (products * sold).alias("weekProducts"), (products * change).alias("change")
+        )
 
     steps = F.array(step(week, 1, 0), step(F.col("enters"), 0, 1), step(week + weeks, 0, -1))
     within_calendar = spans.select("storeId", "weekCount", F.inline(steps)).where(week <= F.col("weekCount"))

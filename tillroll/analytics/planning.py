@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import MEASURE_LABELS, MEASURES, is_sale, list_total, sums
-from tillroll.functions.periods import WEEK_TAGS, WEEKS_PER_YEAR, ordered_cells, whole_quotient, zero_filled
+from tillroll.functions.periods import WEEK_TAGS, whole_quotient
 from tillroll.operators.calendar import retail_days
+from tillroll.operators.joins import narrow_to
 from tillroll.operators.latest import latest_per
 from tillroll.operators.star_join import on_days
 from tillroll.sources.warehouse import Warehouse
@@ -32,11 +33,11 @@ def current_targets(plans: DataFrame) -> DataFrame:
 def compare_plans(plans: DataFrame, sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """Planned and actual totals per plan; `weeklyUnitGap` adds up by how much each week missed its target."""
     days = retail_days(calendar).withColumnRenamed("retailYear", "planYear")
-    weeks = on_days(sales, days).groupBy(*PLAN, "retailWeek").agg(*sums(*MEASURES))
-    years = weeks.groupBy(*PLAN).agg(*sums(*MEASURES), ordered_cells("retailWeek", "salesUnits").alias("cells"))
+    weeks = on_days(narrow_to(sales, plans, "productId"), days).groupBy(*PLAN, "retailWeek").agg(*sums(*MEASURES))
+    units_by_week = F.map_from_entries(F.collect_list(F.struct("retailWeek", "salesUnits")))
+    years = weeks.groupBy(*PLAN).agg(*sums(*MEASURES), units_by_week.alias("sold"))
 
-    sold = zero_filled(F.coalesce("cells", F.array()), 1, WEEKS_PER_YEAR, "bigint")
-    misses = F.zip_with("unitTargets", sold, lambda target, units: F.abs(target - units))
+    misses = F.transform("unitTargets", lambda target, offset: F.abs(target - F.zeroifnull(F.col("sold")[offset + 1])))
     return (
         current_targets(plans)
         .join(years, PLAN, "left")
@@ -55,8 +56,8 @@ def compare_plans(plans: DataFrame, sales: DataFrame, calendar: DataFrame) -> Da
 def allocate_plans(plans: DataFrame, sales: DataFrame) -> DataFrame:
     """Split each plan's units among stores in proportion to their sales, by the largest remainder method."""
     planned = current_targets(plans).select(*PLAN, F.floor(list_total(F.col("unitTargets"))).alias("planned"))
-    sellers = sales.where(is_sale() & F.isnotnull("storeId")).groupBy("productId", "storeId")
-    shares = sellers.agg(F.sum("salesUnits").alias("soldUnits")).join(planned, "productId")
+    sold = narrow_to(sales.where(is_sale() & F.isnotnull("storeId")), plans, "productId")
+    shares = sold.groupBy("productId", "storeId").agg(F.sum("salesUnits").alias("soldUnits")).join(planned, "productId")
 
     # A plan has one row per store. Decimals keep quotas and remainders exact beyond the range of a bigint.
     plan = Window.partitionBy(*PLAN)
@@ -65,7 +66,8 @@ def allocate_plans(plans: DataFrame, sales: DataFrame) -> DataFrame:
     quotas = quotas.withColumns({"quota": whole_quotient(claim, whole), "remainder": (claim % whole).cast("bigint")})
     leftover = F.col("planned") - F.sum("quota").over(plan)
     gets_one_more = F.row_number().over(plan.orderBy(F.desc("remainder"), "storeId")) <= leftover
-    return quotas.select(*PLAN, "storeId", "soldUnits", (F.col("quota") + gets_one_more.cast("int")).alias("allocatedUnits"))
+    allocated = F.col("quota") + gets_one_more.cast("int")
+    return quotas.select(*PLAN, "storeId", "soldUnits", allocated.alias("allocatedUnits"))
 
 
 def plan_versus_actual(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,14 +37,16 @@ def revenue_bridge(sales: DataFrame, calendar: DataFrame, products: DataFrame) -
         "newEffect": F.when(prior_amount.isNull(), amount),
         "lostEffect": F.when(amount.isNull(), -prior_amount),
     }
-    bridge = paired.groupBy("year", "division").agg(*(_denoised(total(part)).alias(name) for name, part in parts.items()))
+    effects = (_denoised(total(part)).alias(name) for name, part in parts.items())
+    bridge = paired.groupBy("year", "division").agg(*effects)
     return lookup(bridge, comparable_years(calendar), "year", "left_semi")
 
 
 def regular_prices(priced: DataFrame) -> DataFrame:
     """Per product, the `regularPrice`: the `price` of most of its rows, and the highest of several such."""
     counts = priced.groupBy("productId", "price").count()
-    return latest_per(counts, ["productId"], ["count", "price"]).select("productId", F.col("price").alias("regularPrice"))
+    commonest = latest_per(counts, ["productId"], ["count", "price"])
+    return commonest.select("productId", F.col("price").alias("regularPrice"))
 
 
 def markdowns(star: Star) -> DataFrame:
@@ -52,9 +54,9 @@ def markdowns(star: Star) -> DataFrame:
     cents = F.floor(F.col("netSales") * 100 + 0.5)
     priced = star.sales.where(is_priced_sale()).withColumn("price", whole_quotient(cents, F.col("salesUnits")))
     # The regular price rides on the product dimension, so the sales meet one table by product and not two.
-    products = lookup(star.products, regular_prices(priced), "productId")
+    priced_star = replace(star, sales=priced, products=lookup(star.products, regular_prices(priced), "productId"))
     market = ["year", "channel", "division"]
-    rows = weighted_sales(replace(star, sales=priced, products=products), report_days(star.calendar), [*market, "regularPrice"])
+    rows = weighted_sales(priced_star, report_days(star.calendar), [*market, "regularPrice"])
 
     units = F.col("salesUnits") * F.col("weight")
     discount = F.col("regularPrice") - F.col("price")

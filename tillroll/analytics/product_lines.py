@@ -27,7 +27,8 @@ def line_totals(sales: DataFrame, changes: DataFrame) -> DataFrame:
         F.coalesce("reachesLoop", F.lit(False)).alias("reachesLoop"),
         "netSales",
     )
-    return over_groups(materialize_if_large(placed), ["finalProductId"], ["productId"], lineNetSales=group_sum(F.col("netSales")))
+    line_total = group_sum(F.col("netSales"))
+    return over_groups(materialize_if_large(placed), ["finalProductId"], ["productId"], lineNetSales=line_total)
 
 
 def product_successor_totals(spark: SparkSession, data_dir: str) -> DataFrame:

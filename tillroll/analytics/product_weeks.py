@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import MEASURES, is_sale, totals
-from tillroll.functions.periods import WEEKS_PER_SEASON, ordered_cells, zero_filled
+from tillroll.functions.periods import WEEKS_PER_SEASON
 from tillroll.operators.calendar import indexed_days
 from tillroll.operators.series import fill_periods
 from tillroll.operators.star_join import on_days
@@ -39,26 +39,23 @@ def unusual_weeks(weeks: DataFrame, threshold: int = 5) -> DataFrame:
 
     The spread is the median absolute deviation of those weeks, and counts as at least 1.
     """
-    week, units, median = F.col("weekIndex"), F.col("salesUnits"), F.col("medianUnits")
-    products = weeks.groupBy("productId").agg(
-        ordered_cells("weekIndex", "salesUnits").alias("cells"),
-        F.min(week).alias("first"),
-        F.max(week).alias("last"),
-        (F.greatest(F.max(units), F.lit(0)) - F.least(F.min(units), F.lit(0))).alias("swing"),
-    )
-    lively = products.where((F.col("swing") > threshold) & (F.col("last") - F.col("first") >= WEEKS_PER_SEASON))
-    series = lively.withColumn("series", zero_filled(F.col("cells"), F.col("first"), F.col("last"), "bigint"))
-    each = series.select("productId", "first", "series", F.posexplode("series").alias("offset", "salesUnits"))
-
-    offset = F.col("offset")
-    quarter = F.when(offset >= WEEKS_PER_SEASON, F.slice("series", offset - WEEKS_PER_SEASON + 1, WEEKS_PER_SEASON))
+    units, median = F.col("salesUnits"), F.col("medianUnits")
+    product = Window.partitionBy("productId")
+    # Most products sell too little for any two weeks to differ that much, and need no series at all.
+    swing = F.greatest(F.max(units).over(product), F.lit(0)) - F.least(F.min(units).over(product), F.lit(0))
+    lively = weeks.withColumn("swing", swing).where(F.col("swing") > threshold)
+    series = fill_periods(lively, ["productId"], "weekIndex", ["salesUnits"])
+
+    weeks_before = product.orderBy("weekIndex").rowsBetween(-WEEKS_PER_SEASON, -1)
     deviation = F.abs(units - median)
-    suspects = each.withColumn("quarter", quarter).withColumn("medianUnits", _median(F.col("quarter"))).where(deviation > threshold)
-    spread = _median(F.array(*(F.abs(F.col("quarter")[index] - median) for index in range(WEEKS_PER_SEASON))))
     return (
-        suspects.withColumn("spread", spread)
+        series.withColumn("quarter", F.collect_list(units).over(weeks_before))
+        .where(F.size("quarter") == WEEKS_PER_SEASON)
+        .withColumn("medianUnits", _median(F.col("quarter")))
+        .where(deviation > threshold)
+        .withColumn("spread", _median(F.transform("quarter", lambda earlier: F.abs(earlier - median))))
         .where(deviation > threshold * F.col("spread"))
-        .select("productId", (F.col("first") + offset).alias("weekIndex"), units, median, "spread")
+        .select("productId", "weekIndex", units, median, "spread")
     )
 
 
@@ -81,4 +78,4 @@ def weekly_sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _median(quarter: Column) -> Column:
-    return F.sort_array(quarter)[WEEKS_PER_SEASON // 2]
+    return F.get(F.sort_array(quarter), WEEKS_PER_SEASON // 2)

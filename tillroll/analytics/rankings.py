@@ -52,7 +52,8 @@ def abc_classes(sales: DataFrame, calendar: DataFrame, a_percent: int = 80, b_pe
 def league_table(sales: DataFrame, calendar: DataFrame, stores: DataFrame) -> DataFrame:
     """Each store's `place` within its channel and year, and its `priorPlace` the year before."""
     dated = on_days(sales, dated_report_days(calendar))
-    years = under_channels(dated.groupBy("year", "storeId").agg(F.round(total("netSales"), 2).alias("netSales")), stores)
+    store_years = dated.groupBy("year", "storeId").agg(F.round(total("netSales"), 2).alias("netSales"))
+    years = under_channels(store_years, stores)
     league = Window.partitionBy("year", "channel").orderBy(F.desc("netSales"))
     year_before = Window.partitionBy("channel", "storeId").orderBy("year").rangeBetween(-1, -1)
     placed = years.select("year", "channel", "storeId", "netSales", F.rank().over(league).alias("place"))

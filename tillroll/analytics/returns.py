@@ -1,26 +1,56 @@
-"""Returns and the sales that they most likely undo."""
+"""Returns: how common they are, and the sales that they most likely undo."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import is_sale
-from tillroll.operators.ordered import asof_join
+from tillroll.functions.keys import REPORT_ROW
+from tillroll.functions.measures import is_return, is_sale
+from tillroll.operators.calendar import report_days
+from tillroll.operators.ordered import last_seen, over_groups
+from tillroll.operators.star_join import star_totals
 from tillroll.sources.layouts import SALE_COLUMNS
+from tillroll.sources.star import Star
 from tillroll.sources.warehouse import Warehouse
 
 
 def match_returns(sales: DataFrame) -> DataFrame:
-    """Every return with the latest sale of its product in its store up to that day, if there is one."""
-    place = ["storeId", "productId"]
-    returns = sales.where(F.col("salesUnits") < 0).select(*SALE_COLUMNS)
-    sold = sales.where(is_sale() & F.isnotnull("saleId")).select(*place, "dateId", "saleId")
-    return asof_join(returns, sold, place, "dateId", "saleId", into="sale").select(
-        *SALE_COLUMNS, F.col("sale.saleId").alias("matchedSaleId"), F.col("sale.dateId").alias("matchedDateId")
+    """Every return with the latest sale of its product in its store up to that day, if there is one.
+
+    No pairs are formed. Each day's sales are sorted before its returns, and the latest is carried forward.
+    """
+    has_keys = F.isnotnull("saleId") & F.isnotnull("storeId") & F.isnotnull("productId") & F.isnotnull("dateId")
+    timeline = sales.where(is_return() | (is_sale() & has_keys)).select(*SALE_COLUMNS)
+    matched = over_groups(
+        timeline,
+        ["storeId", "productId"],
+        ["dateId", is_return(), "saleId"],
+        matchedSaleId=last_seen(F.when(is_sale(), F.col("saleId"))),
+        matchedDateId=last_seen(F.when(is_sale(), F.col("dateId"))),
     )
+    return matched.where(is_return())
+
+
+def gross_and_returned(star: Star) -> DataFrame:
+    """Each report row's net figures split into what was sold and what came back, both counted positive."""
+    amount, units = F.col("netSales"), F.col("salesUnits").cast("bigint")
+    parts = {
+        "grossSales": F.when(is_sale(), amount),
+        "refunds": F.when(is_return(), -amount),
+        "soldUnits": F.when(is_sale(), units),
+        "returnedUnits": F.when(is_return(), -units),
+    }
+    split = star.with_sales(star.sales.withColumns(parts))
+    rows = star_totals(split, report_days(star.calendar), REPORT_ROW, list(parts)).fillna(0, list(parts))
+    return rows.withColumn("returnRate", F.try_divide("returnedUnits", "soldUnits"))
 
 
 def return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each return to the most recent sale of that product in that store."""
     return match_returns(Warehouse(spark, data_dir).sales())
+
+
+def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The returns that each row of the yearly report nets away, as amounts, units and a share of the units sold."""
+    return gross_and_returned(Warehouse(spark, data_dir).star())

@@ -7,5 +7,6 @@ WITH sold AS (
     SELECT productId, unnest(generate_series(min(weekIndex), max(weekIndex)))::INT AS weekIndex
     FROM sold GROUP BY productId
 )
-SELECT productId, weekIndex, coalesce(amount, 0) AS netSales, coalesce(units, 0) AS salesUnits, present IS NULL AS filled
+SELECT productId, weekIndex, coalesce(amount, 0) AS netSales, coalesce(units, 0) AS salesUnits,
+       present IS NULL AS filled
 FROM grid LEFT JOIN sold USING (productId, weekIndex)

@@ -11,4 +11,5 @@ WITH levels AS (
 )
 SELECT child.* EXCLUDE (path), child.salesUnits / nullif(parent.salesUnits, 0) AS unitShare
 FROM paths child
-LEFT JOIN paths parent ON parent.depth = child.depth - 1 AND parent.path IS NOT DISTINCT FROM child.path[1:child.depth - 1]
+LEFT JOIN paths parent
+    ON parent.depth = child.depth - 1 AND parent.path IS NOT DISTINCT FROM child.path[1:child.depth - 1]

@@ -5,5 +5,6 @@ WITH sold AS (
 )
 SELECT launchWeek, weekIndex - launchWeek AS ageWeeks, cohortProducts, count(DISTINCT productId) AS activeProducts,
        coalesce(sum(netSales), 0) AS netSales, coalesce(sum(salesUnits), 0)::BIGINT AS salesUnits
-FROM sold JOIN (SELECT launchWeek, count(DISTINCT productId) AS cohortProducts FROM sold GROUP BY ALL) USING (launchWeek)
+FROM sold
+JOIN (SELECT launchWeek, count(DISTINCT productId) AS cohortProducts FROM sold GROUP BY ALL) USING (launchWeek)
 GROUP BY ALL

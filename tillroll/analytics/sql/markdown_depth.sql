@@ -9,5 +9,6 @@ SELECT year, channel, division, sum(s.salesUnits)::BIGINT AS salesUnits,
        sum(if(price < regularPrice, s.salesUnits, 0))::BIGINT AS markdownUnits,
        sum(greatest(regularPrice - price, 0) * s.salesUnits) / 100 AS markdownAmount
 FROM priced s
-JOIN regular USING (productId) JOIN report_days USING (dateId) JOIN stores USING (storeId) JOIN products USING (productId)
+JOIN regular USING (productId)
+JOIN report_days USING (dateId) JOIN stores USING (storeId) JOIN products USING (productId)
 GROUP BY ALL

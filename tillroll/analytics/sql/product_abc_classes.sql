@@ -11,6 +11,7 @@ WITH revenue AS (
     WINDOW best_first AS (PARTITION BY year ORDER BY cents DESC, productId)
 )
 SELECT year, productId, cents / 100 AS netSales, position, soFar / whole AS cumulativeShare,
-       CASE WHEN (soFar - cents) * 100 < whole * 80 THEN 'A' WHEN (soFar - cents) * 100 < whole * 95 THEN 'B' ELSE 'C' END
+       CASE WHEN (soFar - cents) * 100 < whole * 80 THEN 'A'
+            WHEN (soFar - cents) * 100 < whole * 95 THEN 'B' ELSE 'C' END
            AS abcClass
 FROM ranked

@@ -11,5 +11,6 @@ WITH RECURSIVE links AS (
     FROM walks
     QUALIFY row_number() OVER (PARTITION BY productId ORDER BY len(visited) DESC) = 1
 )
-SELECT productId, finalProductId, reachesLoop, netSales, sum(netSales) OVER (PARTITION BY finalProductId) AS lineNetSales
+SELECT productId, finalProductId, reachesLoop, netSales,
+       sum(netSales) OVER (PARTITION BY finalProductId) AS lineNetSales
 FROM ends JOIN (SELECT productId, coalesce(sum(netSales), 0) AS netSales FROM sales GROUP BY ALL) USING (productId)

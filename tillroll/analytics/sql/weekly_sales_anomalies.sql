@@ -12,6 +12,7 @@ WITH sold AS (
     ) AS earlier
     FROM grid LEFT JOIN sold USING (productId, weekIndex)
 )
-SELECT productId, weekIndex, salesUnits, medianUnits, list_median([abs(u - medianUnits) FOR u IN earlier])::BIGINT AS spread
+SELECT productId, weekIndex, salesUnits, medianUnits,
+       list_median([abs(u - medianUnits) FOR u IN earlier])::BIGINT AS spread
 FROM (SELECT *, list_median(earlier)::BIGINT AS medianUnits FROM quarters WHERE len(earlier) = 13)
 WHERE abs(salesUnits - medianUnits) > 5 * greatest(spread, 1)

@@ -48,8 +48,10 @@ def weeks_against_prior_year(star: Star) -> DataFrame:
 def comparable_store_growth(sales: DataFrame, calendar: DataFrame, stores: DataFrame) -> DataFrame:
     """Growth per retail year and channel over the stores that traded in all eight seasons of both years."""
     seasons = on_days(sales, retail_days(calendar)).groupBy("storeId", "retailYear", "season").agg(*sums("netSales"))
-    years = seasons.repartition("storeId").groupBy("storeId", "retailYear").agg(F.count("*").alias("seasons"), *sums("netSales"))
-    paired = beside_prior_year(years, ["storeId"], "retailYear", {"netSales": "priorNetSales", "seasons": "priorSeasons"})
+    by_store = seasons.repartition("storeId")
+    years = by_store.groupBy("storeId", "retailYear").agg(F.count("*").alias("seasons"), *sums("netSales"))
+    priors = {"netSales": "priorNetSales", "seasons": "priorSeasons"}
+    paired = beside_prior_year(years, ["storeId"], "retailYear", priors)
     comparable = paired.where(F.col("seasons") + F.col("priorSeasons") == 2 * SEASONS_PER_YEAR)
     channels = under_channels(comparable, stores).groupBy("retailYear", "channel")
     growth = channels.agg(F.count("*").alias("comparableStores"), *totals("netSales", "priorNetSales"))

@@ -22,8 +22,10 @@ from tillroll.analytics import (
 from tillroll.loading import corrections, deliveries, incremental, products, quarantine
 from tillroll.models import divisions, elasticity, forecast, imputation, recommendations, season_clusters, smoothing
 from tillroll.plans import batch, decode
-from tillroll.quality import integrity, outliers, timeliness, validation
+from tillroll.quality import integrity, outliers, repairs, timeliness, validation
 from tillroll.reports import delivery, detail, monthly, weekly, yearly
+from tillroll.streaming.changes import CorrectedTotals, QuickVoids, RollingChannelSales, StoreActivity
+from tillroll.streaming.sales import DistinctSales, LiveWeeklyReport, SalesIntake
 
 JOBS = {
     job.__name__: job
@@ -46,6 +48,7 @@ JOBS = {
         weekly.consumption_documents,
         weekly.densify_key_weeks,
         weekly.calendar_season_weeks,
+        yearly.yearly_report_totals,
         yearly.yearly_report_rows,
         yearly.yearly_report_cleansed,
         integrity.orphan_sales,
@@ -53,6 +56,8 @@ JOBS = {
         integrity.report_loss_reconciliation,
         integrity.business_key_collisions,
         outliers.unit_price_outliers,
+        repairs.product_id_repairs,
+        repairs.attribute_spelling_repairs,
         timeliness.store_reporting_gaps,
         timeliness.late_sales_profile,
         validation.validate_inputs,
@@ -83,6 +88,7 @@ JOBS = {
         rankings.product_abc_classes,
         rankings.store_ranking,
         returns.return_matching,
+        returns.return_rates,
         sampling.stratified_audit_sample,
         sketches.approx_distinct_products,
         sketches.approx_sale_value_quantiles,
@@ -102,3 +108,14 @@ JOBS = {
         smoothing.product_demand_smoothing,
     )
 }
+
+# Each streaming job, made from the tables that stand still and the folder in which it keeps its own.
+STREAMS = {
+    "weekly_report": lambda tables, folder: LiveWeeklyReport(tables.spark, folder, tables.dimensions()),
+    "sales_intake": lambda tables, folder: SalesIntake(tables.spark, folder, tables.exported_dimensions()),
+    "sales_dedup": lambda tables, folder: DistinctSales(tables.spark, folder),
+    "corrected_totals": lambda tables, folder: CorrectedTotals(tables.spark, folder, tables.calendar()),
+    "rolling_channel_sales": lambda tables, folder: RollingChannelSales(tables.spark, folder, tables.stores()),
+    "quick_voids": lambda tables, folder: QuickVoids(tables.spark, folder),
+    "store_activity": lambda tables, folder: StoreActivity(tables.spark, folder),
+}

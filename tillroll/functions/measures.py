@@ -39,6 +39,11 @@ def is_sale() -> Column:
     return F.col("salesUnits") > 0
 
 
+def is_return() -> Column:
+    """Goods came back to the store."""
+    return F.col("salesUnits") < 0
+
+
 def is_priced_sale() -> Column:
     """A sale with a positive amount, so that it has a unit price."""
     return is_sale() & (F.col("netSales") > 0)

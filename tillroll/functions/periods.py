@@ -1,4 +1,4 @@
-"""Weeks, days and zero-filled series. Nothing here depends on the session's time zone."""
+"""Weeks and days. Nothing here depends on the session's time zone."""
 
 from __future__ import annotations
 
@@ -29,26 +29,3 @@ def utc_day(timestamp: str | Column) -> Column:
     """The UTC date of a timestamp, as days since 1970."""
     micros = F.unix_micros(timestamp)
     return whole_quotient(micros - F.pmod(micros, F.lit(MICROS_PER_DAY)), MICROS_PER_DAY).cast("int")
-
-
-def ordered_cells(position: str, value: str) -> Column:
-    """Aggregate a group's rows to an array of (position, value), in order of position.
-
-    The caller keeps groups small by passing at most one row per calendar period.
-    """
-    return F.sort_array(F.collect_list(F.struct(F.col(position).alias("position"), F.col(value).alias("value"))))
-
-
-def zero_filled(cells: Column, first: Column | int, last: Column | int, data_type: str) -> Column:
-    """Lay `ordered_cells` out as one value per position from `first` to `last`, 0 where there is none."""
-    zero = F.lit(0).cast(data_type)
-
-    def pad(series: Column, up_to: Column | int) -> Column:
-        return F.concat(series, F.array_repeat(zero, up_to - first - F.size(series)))
-
-    return F.aggregate(
-        cells,
-        F.array().cast(f"array<{data_type}>"),
-        lambda series, cell: F.concat(pad(series, cell["position"]), F.array(F.coalesce(cell["value"], zero))),
-        lambda series: pad(series, last + 1),
-    )

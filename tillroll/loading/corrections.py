@@ -76,7 +76,8 @@ def restated_cells(star: Star, changes: DataFrame) -> DataFrame:
     """
     marked = flag_unknown(star.sales, changes, "saleId", "stays")
     old = marked.select(*SALE_COLUMNS, F.when(F.col("stays"), "stays").otherwise("withdrawn").alias("part"))
-    new = latest_per(changes, ["saleId"], CHANGE_ORDER).where(~is_void()).select(*SALE_COLUMNS, F.lit("added").alias("part"))
+    live = latest_per(changes, ["saleId"], CHANGE_ORDER).where(~is_void())
+    new = live.select(*SALE_COLUMNS, F.lit("added").alias("part"))
     split = {
         f"{part}_{measure}": F.when(F.col("part") == part, F.col(measure))
         for part in ("stays", "withdrawn", "added")

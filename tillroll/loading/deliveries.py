@@ -28,15 +28,15 @@ def ledger(deliveries: DataFrame) -> DataFrame:
 
     Texts are compared by their SHA-256 digest, so no text is ever shuffled.
     """
-    size = F.zeroifnull(F.octet_length("csvText")).cast("bigint")
-    described = deliveries.select("fileName", *DELIVERY_ORDER, size.alias("sizeBytes"), F.sha2("csvText", 256).alias("digest"))
+    size = F.zeroifnull(F.octet_length("csvText")).cast("bigint").alias("sizeBytes")
+    digest = F.sha2("csvText", 256).alias("digest")
+    described = materialize_if_large(deliveries.select("fileName", *DELIVERY_ORDER, size, digest))
     numbered = materialize_if_large(
-        over_groups(
-            materialize_if_large(described), ["fileName"], DELIVERY_ORDER, delivery=row_number(), last=group_sum(F.lit(1))
-        )
+        over_groups(described, ["fileName"], DELIVERY_ORDER, delivery=row_number(), last=group_sum(F.lit(1)))
     )
     superseded = F.col("delivery") < F.col("last")
-    originals = numbered.where(~superseded).groupBy("digest").agg(F.min(F.struct(*DELIVERY_ORDER))["fileId"].alias("original"))
+    earliest = F.min(F.struct(*DELIVERY_ORDER))["fileId"]
+    originals = numbered.where(~superseded).groupBy("digest").agg(earliest.alias("original"))
     status = (
         F.when(superseded, "superseded")
         .when(F.col("sizeBytes") == 0, "empty")
@@ -62,7 +62,8 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     files = deliveries.withColumn("lines", split_lines(F.coalesce("csvText", F.lit(""))))
     files = files.withColumn("header", F.transform(split_fields(lines[0]), lambda name: F.lower(name)))
     wanted = F.lit([field.stored for field in SALES.fields])
-    names_each_once = F.sort_array(F.filter(header, lambda name: F.array_contains(wanted, name))) == F.sort_array(wanted)
+    named = F.filter(header, lambda name: F.array_contains(wanted, name))
+    names_each_once = F.sort_array(named) == F.sort_array(wanted)
     file_reason = F.when(lines == F.lit([""]), "empty_file").when(~names_each_once.eqNullSafe(True), "bad_header")
     files = files.select(
         "fileName",
@@ -76,7 +77,8 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     rows = files.select("*", F.posexplode("lines").alias("offset", "text")).drop("lines")
     rows = rows.where(F.isnotnull("fileReason") | ((F.col("offset") > 0) & (F.col("text") != "")))
     line_reason = F.when(fields.isNull(), "bad_quoting").when(F.size(fields) != F.col("width"), "wrong_field_count")
-    rows = rows.withColumn("fields", split_fields(F.col("text"))).withColumn("reason", F.coalesce("fileReason", line_reason))
+    rows = rows.withColumn("fields", split_fields(F.col("text")))
+    rows = rows.withColumn("reason", F.coalesce("fileReason", line_reason))
     return rows.select(
         "fileName",
         "fileId",

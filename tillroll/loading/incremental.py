@@ -19,7 +19,8 @@ from tillroll.storage.workspace import materialize, new_folder, scratch_space
 
 SUMS = (*MEASURES, "salesRows")
 SCHEMA = (
-    f"{REPORT_HEAD_SCHEMA}, weekTag string, netSales double, salesUnits bigint, salesRows bigint, lastLoadedAt timestamp"
+    f"{REPORT_HEAD_SCHEMA}, weekTag string, "
+    "netSales double, salesUnits bigint, salesRows bigint, lastLoadedAt timestamp"
 )
 
 

@@ -57,7 +57,8 @@ def classification_history(products: DataFrame, changes: DataFrame) -> DataFrame
 
     compared = over_groups(states, ["productId"], ["validFrom"], before=previous(classification))
     starts = materialize_if_large(compared.where(~classification.eqNullSafe(F.col("before"))).drop("before"))
-    versions = over_groups(starts, ["productId"], ["validFrom"], version=row_number(), validTo=following(F.col("validFrom")))
+    next_start = following(F.col("validFrom"))
+    versions = over_groups(starts, ["productId"], ["validFrom"], version=row_number(), validTo=next_start)
     return versions.select("productId", F.col("version").cast("int"), *PRODUCT_ATTRIBUTES, "validFrom", "validTo")
 
 

@@ -33,7 +33,9 @@ SHARE_PRIOR_UNITS = 50
 LEVEL_HALF_LIFE = 13
 
 
-def backtest_forecast(sales: DataFrame, calendar: DataFrame, products: DataFrame, horizon: int = WEEKS_PER_SEASON) -> DataFrame:
+def backtest_forecast(
+    sales: DataFrame, calendar: DataFrame, products: DataFrame, horizon: int = WEEKS_PER_SEASON
+) -> DataFrame:
     """Forecast the calendar's last `horizon` weeks per division and category from the weeks before them.
 
     Beside each forecast stand the actual units and a baseline, the mean of the last 13 known weeks.
@@ -49,13 +51,15 @@ def backtest_forecast(sales: DataFrame, calendar: DataFrame, products: DataFrame
     shaped = lookup_null_safe(grid, _daily_shapes(grid.where(known)), ["family", "phase"], "left")
     series = Window.partitionBy(*SERIES)
     # A time of year that history has not seen yet is taken to be average.
-    shaped = shaped.withColumn("expected", F.col("days") * F.coalesce("shape", F.avg(F.when(known, F.col("shape"))).over(series)))
+    average_shape = F.avg(F.when(known, F.col("shape"))).over(series)
+    shaped = shaped.withColumn("expected", F.col("days") * F.coalesce("shape", average_shape))
     recency = F.when(known, F.pow(0.5, F.col("age") / LEVEL_HALF_LIFE))
     level = F.try_divide(F.sum(recency * units).over(series), F.sum(recency * F.col("expected")).over(series))
     last_quarter = F.sum(F.when(known & (F.col("age") < WEEKS_PER_SEASON), units)).over(series)
     fitted = shaped.withColumns({"level": level, "baselineUnits": last_quarter / WEEKS_PER_SEASON})
+    forecast = F.col("level") * F.col("expected")
     return fitted.where(~known & (F.col("level") > 0)).select(
-        *SERIES, week, units.alias("actualUnits"), "baselineUnits", (F.col("level") * F.col("expected")).alias("forecastUnits")
+        *SERIES, week, units.alias("actualUnits"), "baselineUnits", forecast.alias("forecastUnits")
     )
 
 
@@ -76,6 +80,7 @@ def _daily_shapes(history: DataFrame) -> DataFrame:
     # The year is laid out three times, so that the weeks near its ends have neighbours on both sides.
     laps = phases.withColumn("lap", F.explode(F.lit([-1, 0, 1])))
     nearby = family.orderBy(F.col("phase") + F.col("lap") * WEEKS_PER_YEAR).rangeBetween(-SHARE_REACH, SHARE_REACH)
-    lift = (F.sum("units").over(nearby) + SHARE_PRIOR_UNITS) / (usual_share * F.sum("allUnits").over(nearby) + SHARE_PRIOR_UNITS)
+    usual_units = usual_share * F.sum("allUnits").over(nearby)
+    lift = (F.sum("units").over(nearby) + SHARE_PRIOR_UNITS) / (usual_units + SHARE_PRIOR_UNITS)
     shapes = laps.withColumn("shape", lift * F.col("allUnits") / F.col("days"))
     return shapes.where(F.col("lap") == 0).select("family", "phase", "shape")

@@ -17,16 +17,18 @@ from tillroll.sources.warehouse import Warehouse
 from tillroll.storage.workspace import materialize
 
 WEEKS_PER_PERIOD = 4
+PERIODS_PER_YEAR = WEEKS_PER_YEAR // WEEKS_PER_PERIOD
 PROFILES_PER_TASK = 100_000
 
 
 def season_profiles(sales: DataFrame, calendar: DataFrame, min_units: int = 20) -> DataFrame:
     """Per product with enough units, the `profile` of their shares in the 13 four-week periods of the year."""
-    days = retail_days(calendar).select("dateId", whole_quotient(F.col("retailWeek") - 1, WEEKS_PER_PERIOD).alias("period"))
+    days = retail_days(calendar).withColumn("period", whole_quotient(F.col("retailWeek") - 1, WEEKS_PER_PERIOD))
     units = total("salesUnits")
-    shares = (total("salesUnits", F.col("period") == period) / units for period in range(WEEKS_PER_YEAR // WEEKS_PER_PERIOD))
+    shares = (total("salesUnits", F.col("period") == period) / units for period in range(PERIODS_PER_YEAR))
     products = on_days(sales.where(is_sale() & F.isnotnull("productId")), days).groupBy("productId")
-    return products.agg(units.alias("salesUnits"), F.array(*shares).alias("profile")).where(F.col("salesUnits") >= min_units)
+    profiles = products.agg(units.alias("salesUnits"), F.array(*shares).alias("profile"))
+    return profiles.where(F.col("salesUnits") >= min_units)
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:

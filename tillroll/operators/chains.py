@@ -21,7 +21,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     jumping), so a chain of a million links takes ten passes. Each pass is written to the
     shared folder and moves only the nodes that have not arrived.
     """
-    start = links.select("node", F.col("next").alias("end"), F.col("next").alias("least"), F.lit(False).alias("arrived"))
+    start = links.selectExpr("node", "next AS end", "next AS least", "false AS arrived")
     moving, arrived = materialize(start), []
     distance, left, left_before = 1, moving.count(), None
 

@@ -37,6 +37,12 @@ def lookup_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how:
     return lookup(rows.withColumn("_key", key), table.withColumn("_key", key).drop(*on), "_key", how).drop("_key")
 
 
+def narrow_to(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Ahead of a join, drop the rows whose key is not in the table, but only if that takes no shuffle."""
+    keys = table.select(key).distinct()
+    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+
+
 def flag_unknown(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
     """Add `flag`, true where the key is null or absent from the table. Repeated keys add no rows."""
     known = table.select(key).distinct().withColumn(flag, F.lit(False))

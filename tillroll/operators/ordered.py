@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillroll.operators.sizing import split_hot
+from tillroll.operators.sizing import shuffle_partitions, split_hot
 from tillroll.storage.workspace import materialize
 
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
@@ -126,7 +126,9 @@ def _windowed_in_slices(
     # The input partition ends the sort key, so that even a run of equal rows can be cut.
     keyed = rows.withColumns({"_group": F.struct(*group), "_order": F.struct(*order, F.spark_partition_id())})
     # Range bounds are sampled, so the slices are written before two plans rely on their numbers.
-    sliced = materialize(keyed.repartitionByRange("_group", "_order").withColumn("_slice", F.spark_partition_id()))
+    partitions = shuffle_partitions(rows)
+    ranges = keyed.repartitionByRange(partitions, "_group", "_order")
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
     place = ["_group", "_slice"]
     summaries = sliced.groupBy(*place).agg(
@@ -137,6 +139,7 @@ def _windowed_in_slices(
     # Slices and hot groups are each fewer than the shuffle partitions, which bounds the broadcast.
     carries = F.broadcast(summaries.select(*place, carried.alias("_carried")))
 
-    joined = _windowed(sliced, place, ["_order"], functions).join(carries, place)
-    results = (function.combine(F.col(name), F.col("_carried")[name]).alias(name) for name, function in functions.items())
-    return joined.select(*rows.columns, *results)
+    # Similar rows compress so well that Spark would merge their partitions again if their number were left open.
+    joined = _windowed(sliced.repartition(partitions, *place), place, ["_order"], functions).join(carries, place)
+    results = {name: function.combine(F.col(name), F.col("_carried")[name]) for name, function in functions.items()}
+    return joined.withColumns(results).select(*rows.columns, *functions)

@@ -44,6 +44,11 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
     return rows if fits_one_task(rows) else materialize(rows)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions into which the rows' session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """A number that stands for the key, also where it is null, composite or very long."""
     return F.xxhash64(*keys)
@@ -57,9 +62,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """
     if fits_one_task(rows):
         return {}
-    settings = rows.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    min_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    partitions = shuffle_partitions(rows)
+    min_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     fraction = min(1.0, SAMPLED_PER_HOT_KEY / min_rows)
 
     sample = rows.select(*keys).sample(fraction, seed=0).select(key_hash(keys).alias("key"))

@@ -16,6 +16,9 @@ SHARED_VIEWS = Path(__file__).parent / "sources" / "sql" / "shared_views.sql"
 def plain_sql(job: Callable) -> str | None:
     """The job's statement, ready to run; None for a job whose result SQL cannot state."""
     statement = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
-    if not statement.exists():
-        return None
-    return f"{SHARED_VIEWS.read_text('utf-8')}SELECT * FROM (\n{statement.read_text('utf-8')})"
+    return with_shared_views(statement.read_text("utf-8")) if statement.exists() else None
+
+
+def with_shared_views(statement: str) -> str:
+    """A statement behind the definitions of the views that many statements use."""
+    return f"{SHARED_VIEWS.read_text('utf-8')}SELECT * FROM (\n{statement})"

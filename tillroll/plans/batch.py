@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from tillroll.concurrency import run_ahead
 from tillroll.functions.keys import REPORT_ROW
-from tillroll.functions.measures import total
+from tillroll.functions.measures import MEASURES, totals
 from tillroll.operators.calendar import report_days
 from tillroll.operators.joins import lookup
 from tillroll.operators.star_join import star_totals
 from tillroll.plans.spec import InvalidSpecError, JobSpec, parse_spec
-from tillroll.reports.delivery import year_totals_of_weeks
+from tillroll.reports.delivery import row_totals
 from tillroll.reports.weekly import nest_weeks
-from tillroll.reports.yearly import lay_out_years, without_headings
+from tillroll.reports.yearly import lay_out_years
 from tillroll.sinks.report_files import FLAT_FORMATS, NESTED_FORMATS, ReportFiles
 from tillroll.sources.star import Star
 from tillroll.sources.warehouse import Warehouse
@@ -30,6 +30,7 @@ from tillroll.storage.workspace import materialize, new_folder, scratch_space
 
 OUTCOME = "specId bigint, status string, reportRows bigint, netSales double, salesUnits bigint"
 FORMATS = {"Weekly": NESTED_FORMATS, "Yearly": FLAT_FORMATS}
+LAYOUTS = {"Weekly": nest_weeks, "Yearly": lay_out_years}
 RECEIPT = "_outcome.json"
 
 
@@ -90,15 +91,8 @@ class ReportBatch:
         if spec.divisions:
             weeks = weeks.where(F.arrays_overlap("listedUnder", F.lit(list(spec.divisions))))
         files = ReportFiles(draft_beside(f"{self.folder}/reports"), spec.output_format)
-        if spec.granularity == "Weekly":
-            written = year_totals_of_weeks(files.deliver(nest_weeks(weeks)))
-        else:
-            written = without_headings(files.deliver(lay_out_years(weeks)))
-        figures = written.agg(
-            F.count("*").alias("reportRows"),
-            total("netSales").alias("netSales"),
-            total(F.col("salesUnits").cast("bigint")).alias("salesUnits"),
-        ).first()
+        written = files.deliver(LAYOUTS[spec.granularity](weeks))
+        figures = row_totals(written).agg(F.count("*").alias("reportRows"), *totals(*MEASURES)).first()
         outcome = {"specId": spec_id, "status": "written", **figures.asDict()}
         self._storage.create_text(f"{files.path}/{RECEIPT}", json.dumps(outcome))
         return files.path, outcome

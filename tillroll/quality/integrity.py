@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.keys import KEY_ATTRIBUTES, REPORT_HEAD, unique_key
@@ -58,13 +58,15 @@ def reconcile_losses(star: Star) -> DataFrame:
         .otherwise("reported")
     )
     repeats = F.when(fate == "reported", F.col("stores") * F.col("products") - 1)
-    groups = rows.groupBy(fate.alias("fate"), repeats.alias("repeats")).agg(F.count("*").alias("salesRows"), *totals(*MEASURES))
-
-    weights = {name: (F.col("fate") == name).cast("int") for name in FATES} | {"multiplied": F.col("repeats")}
-    lines = (
-        F.struct(F.lit(name).alias("fate"), *(total(weight * F.col(value)).alias(value) for value in ("salesRows", *MEASURES)))
-        for name, weight in weights.items()
+    groups = rows.groupBy(fate.alias("fate"), repeats.alias("repeats")).agg(
+        F.count("*").alias("salesRows"), *totals(*MEASURES)
     )
+
+    def line(name: str, weight: Column) -> Column:
+        figures = (total(weight * F.col(figure)).alias(figure) for figure in ("salesRows", *MEASURES))
+        return F.struct(F.lit(name).alias("fate"), *figures)
+
+    lines = [*(line(name, (F.col("fate") == name).cast("int")) for name in FATES), line("multiplied", F.col("repeats"))]
     return groups.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
@@ -74,7 +76,8 @@ def colliding_rows(years: DataFrame) -> DataFrame:
     spelling = F.struct("year", *map(F.upper, KEY_ATTRIBUTES))
     cause = F.when(F.min(spelling) == F.max(spelling), "case").otherwise("structure")
     shared = keyed.groupBy("uniqueKey").agg(F.count("*").alias("sharedBy"), cause.alias("cause")).where("sharedBy > 1")
-    return lookup(keyed, shared, "uniqueKey").select(*REPORT_HEAD, "sharedBy", "cause", F.zeroifnull("netSales").alias("netSales"))
+    colliding = lookup(keyed, shared, "uniqueKey")
+    return colliding.select(*REPORT_HEAD, "sharedBy", "cause", F.zeroifnull("netSales").alias("netSales"))
 
 
 def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def price_ranges(priced: DataFrame) -> DataFrame:
 
 def price_outliers(sales: DataFrame, factor: float = 10, min_sales: int = 5) -> DataFrame:
     """The sales priced more than `factor` times above or below the median of a product with enough sales."""
-    priced = sales.where(is_priced_sale() & F.isnotnull("productId")).select(*SALE_COLUMNS, unit_price().alias("unitPrice"))
+    usable = sales.where(is_priced_sale() & F.isnotnull("productId"))
+    priced = usable.select(*SALE_COLUMNS, unit_price().alias("unitPrice"))
 
     def is_far(price: str) -> Column:
         return (F.col(price) > F.col("medianPrice") * factor) | (F.col(price) < F.col("medianPrice") / factor)

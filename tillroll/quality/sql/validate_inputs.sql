@@ -1,46 +1,50 @@
-WITH verdicts AS (
-    SELECT 'raw_sales' AS tableName, MAP {
-        'missing_key': saleId IS NULL,
-        'repeated_key': count(saleId) OVER (PARTITION BY saleId) > 1,
-        'bad_number': (saleId IS NULL AND original.saleid <> '') OR (netSales IS NULL AND original.netsales <> '')
+WITH counts AS (
+    SELECT 'raw_sales' AS tableName, count(*) AS totalRows, MAP {
+        'missing_key': count(*) FILTER (saleId IS NULL),
+        'repeated_key': count(*) FILTER (copies > 1),
+        'bad_number': count(*) FILTER (
+            (saleId IS NULL AND original.saleid <> '') OR (netSales IS NULL AND original.netsales <> '')
             OR (salesUnits IS NULL AND original.salesunits <> '') OR (storeId IS NULL AND original.storeid <> '')
-            OR (dateId IS NULL AND original.dateid <> ''),
-        'missing_measure': netSales IS NULL OR salesUnits IS NULL,
-        'unknown_date': NOT EXISTS (SELECT 1 FROM export_days d WHERE d.dateId = s.dateId),
-        'unknown_store': NOT EXISTS (SELECT 1 FROM export_stores t WHERE t.storeId = s.storeId),
-        'unknown_product': NOT EXISTS (SELECT 1 FROM export_products p WHERE p.productid = s.productId)
-    } AS checks
-    FROM export_sales s
+            OR (dateId IS NULL AND original.dateid <> '')
+        ),
+        'missing_measure': count(*) FILTER (netSales IS NULL OR salesUnits IS NULL),
+        'unknown_date': count(*) FILTER (NOT EXISTS (FROM export_days d WHERE d.dateId = s.dateId)),
+        'unknown_store': count(*) FILTER (NOT EXISTS (FROM export_stores t WHERE t.storeId = s.storeId)),
+        'unknown_product': count(*) FILTER (NOT EXISTS (FROM export_products p WHERE p.productid = s.productId))
+    } AS failures
+    FROM (SELECT *, count(saleId) OVER (PARTITION BY saleId) AS copies FROM export_sales) s
     UNION ALL
-    SELECT 'raw_calendar', MAP {
-        'missing_key': dateId IS NULL,
-        'repeated_key': count(dateId) OVER (PARTITION BY dateId) > 1,
-        'bad_number': (dateId IS NULL AND original.datekey <> '') OR (year IS NULL AND original.datecalendaryear <> '')
+    SELECT 'raw_calendar', count(*), MAP {
+        'missing_key': count(*) FILTER (dateId IS NULL),
+        'repeated_key': count(*) FILTER (copies > 1),
+        'bad_number': count(*) FILTER (
+            (dateId IS NULL AND original.datekey <> '') OR (year IS NULL AND original.datecalendaryear <> '')
             OR (dayOfMonth IS NULL AND original.datecalendarday <> '')
-            OR (weekNumber IS NULL AND original.weeknumberofseason <> ''),
-        'bad_week': weekNumber IS NULL OR weekNumber NOT BETWEEN 1 AND 52,
-        'missing_year': year IS NULL
+            OR (weekNumber IS NULL AND original.weeknumberofseason <> '')
+        ),
+        'bad_week': count(*) FILTER (weekNumber IS NULL OR weekNumber NOT BETWEEN 1 AND 52),
+        'missing_year': count(*) FILTER (year IS NULL)
     }
-    FROM export_days
+    FROM (SELECT *, count(dateId) OVER (PARTITION BY dateId) AS copies FROM export_days)
     UNION ALL
-    SELECT 'raw_stores', MAP {
-        'missing_key': storeId IS NULL,
-        'repeated_key': count(storeId) OVER (PARTITION BY storeId) > 1,
-        'bad_number': storeId IS NULL AND original.storeid <> '',
-        'missing_attribute': channel IS NULL OR country IS NULL,
-        'untrimmed_attribute': channel <> trim(channel, ' ') OR country <> trim(country, ' ')
+    SELECT 'raw_stores', count(*), MAP {
+        'missing_key': count(*) FILTER (storeId IS NULL),
+        'repeated_key': count(*) FILTER (copies > 1),
+        'bad_number': count(*) FILTER (storeId IS NULL AND original.storeid <> ''),
+        'missing_attribute': count(*) FILTER (channel IS NULL OR country IS NULL),
+        'untrimmed_attribute': count(*) FILTER (channel <> trim(channel, ' ') OR country <> trim(country, ' '))
     }
-    FROM export_stores
+    FROM (SELECT *, count(storeId) OVER (PARTITION BY storeId) AS copies FROM export_stores)
     UNION ALL
-    SELECT 'products', MAP {
-        'missing_key': productid IS NULL,
-        'repeated_key': count(productid) OVER (PARTITION BY productid) > 1,
-        'missing_attribute': division IS NULL OR gender IS NULL OR category IS NULL,
-        'untrimmed_attribute': division <> trim(division, ' ') OR gender <> trim(gender, ' ')
-            OR category <> trim(category, ' ')
+    SELECT 'products', count(*), MAP {
+        'missing_key': count(*) FILTER (productid IS NULL),
+        'repeated_key': count(*) FILTER (copies > 1),
+        'missing_attribute': count(*) FILTER (division IS NULL OR gender IS NULL OR category IS NULL),
+        'untrimmed_attribute': count(*) FILTER (
+            division <> trim(division, ' ') OR gender <> trim(gender, ' ') OR category <> trim(category, ' ')
+        )
     }
-    FROM export_products
+    FROM (SELECT *, count(productid) OVER (PARTITION BY productid) AS copies FROM export_products)
 )
-SELECT tableName, verdict.key AS checkName, count(*) FILTER (verdict.value) AS failedRows, count(*) AS totalRows
-FROM (SELECT tableName, unnest(map_entries(checks)) AS verdict FROM verdicts)
-GROUP BY ALL
+SELECT tableName, unnest(map_keys(failures)) AS checkName, unnest(map_values(failures)) AS failedRows, totalRows
+FROM counts

@@ -51,6 +51,12 @@ def year_totals_of_weeks(report: DataFrame) -> DataFrame:
     return weeks_as_lists(report).withColumns(added).drop("dataRows")
 
 
+def row_totals(report: DataFrame) -> DataFrame:
+    """The rows of a delivered weekly or yearly report, each with its `netSales` and whole `salesUnits`."""
+    rows = year_totals_of_weeks(report) if "dataRows" in report.columns else without_headings(report)
+    return rows.withColumn("salesUnits", F.col("salesUnits").cast("bigint"))
+
+
 def both_reports(star: Star) -> tuple[DataFrame, DataFrame]:
     """The weekly and the yearly report from the same single pass over the sales."""
     weeks = materialize(weekly_totals(star))
@@ -63,15 +69,14 @@ def write_all_formats(weekly: DataFrame, yearly: DataFrame, folder: str) -> Data
     def deliver(target: tuple[str, str]) -> DataFrame:
         granularity, file_format = target
         files = ReportFiles(f"{folder}/{granularity.lower()}-{file_format}", file_format)
-        rows = year_totals_of_weeks(files.deliver(weekly)) if granularity == "Weekly" else without_headings(files.deliver(yearly))
-        return rows.agg(
+        written = files.deliver(weekly if granularity == "Weekly" else yearly)
+        return row_totals(written).agg(
             F.lit(granularity).alias("granularity"),
             F.lit(file_format).alias("format"),
             F.count("*").alias("reportRows"),
             F.count_distinct("uniqueKey").alias("distinctKeys"),
             total(F.length("uniqueKey")).alias("keyCharacters"),
-            total("netSales").alias("netSales"),
-            total(F.col("salesUnits").cast("bigint")).alias("salesUnits"),
+            *totals(*MEASURES),
         )
 
     targets = [*(("Weekly", name) for name in NESTED_FORMATS), *(("Yearly", name) for name in FLAT_FORMATS)]
@@ -84,9 +89,8 @@ def compare_reports(weekly: DataFrame, yearly: DataFrame) -> DataFrame:
     weeks = year_totals_of_weeks(weekly).select(
         row, F.col("netSales").alias("weeklyNetSales"), F.col("salesUnits").alias("weeklyUnits"), "activeWeeks"
     )
-    years = without_headings(yearly).select(
-        row, F.struct(F.col("netSales").alias("yearlyNetSales"), F.col("salesUnits").alias("yearlyUnits")).alias("yearly")
-    )
+    year_totals = F.struct(F.col("netSales").alias("yearlyNetSales"), F.col("salesUnits").alias("yearlyUnits"))
+    years = without_headings(yearly).select(row, year_totals.alias("yearly"))
     agrees = (
         F.col("activeWeeks").isNotNull()
         & F.col("yearly").isNotNull()
@@ -129,7 +133,8 @@ def weekly_report_file_per_key(spark: SparkSession, data_dir: str, output: str |
     files = ReportFiles(output or new_folder(spark, "weekly-by-key"), "json")
     write_file_per_key(report, files)
     written = files.read(spark, report.schema).withColumn("fileName", F.substring_index("_metadata.file_path", "/", -2))
-    return year_totals_of_weeks(written).groupBy("uniqueKey", "fileName").agg(F.count("*").alias("reportRows"), *totals(*MEASURES))
+    per_file = year_totals_of_weeks(written).groupBy("uniqueKey", "fileName")
+    return per_file.agg(F.count("*").alias("reportRows"), *totals(*MEASURES))
 
 
 def report_format_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

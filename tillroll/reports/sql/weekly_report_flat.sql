@@ -6,7 +6,8 @@ PIVOT (
         FROM reported_sales, range(1, 53) weeks(week)
         GROUP BY ALL
     )
-    SELECT uniqueKey, year, division, gender, category, channel, 'Net Sales' AS dataRowId, weekTag, netSales AS value FROM grid
+    SELECT uniqueKey, year, division, gender, category, channel,
+           'Net Sales' AS dataRowId, weekTag, netSales AS value FROM grid
     UNION ALL
     SELECT uniqueKey, year, division, gender, category, channel, 'Sales Units', weekTag, salesUnits FROM grid
 ) ON weekTag IN (

@@ -1,4 +1,5 @@
-SELECT *, salesUnits / nullif(sum(salesUnits) OVER (PARTITION BY year, channel, division, gender, category), 0) AS unitShare
+SELECT *, salesUnits / nullif(sum(salesUnits) OVER (PARTITION BY year, channel, division, gender, category), 0)
+          AS unitShare
 FROM (
     SELECT uniqueKey, year, division, gender, category, channel, storeId, productId,
            sum(netSales) AS netSales, sum(salesUnits)::BIGINT AS salesUnits

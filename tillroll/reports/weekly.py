@@ -7,7 +7,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.keys import KEY_ATTRIBUTES, PRODUCT_ATTRIBUTES, REPORT_HEAD, REPORT_HEAD_SCHEMA, REPORT_ROW, unique_key
+from tillroll.functions.keys import (
+    KEY_ATTRIBUTES,
+    PRODUCT_ATTRIBUTES,
+    REPORT_HEAD,
+    REPORT_HEAD_SCHEMA,
+    REPORT_ROW,
+    unique_key,
+)
 from tillroll.functions.measures import MEASURE_LABELS, MEASURES, sums
 from tillroll.functions.periods import WEEK_TAGS, WEEKS_PER_YEAR, week_tag
 from tillroll.operators.calendar import report_days, retail_days, with_seasons

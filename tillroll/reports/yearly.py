@@ -65,10 +65,16 @@ def cleansed_totals(star: Star) -> DataFrame:
     rows = lookup(star.sales, star.calendar.select("dateId", "year"), "dateId", "left")
     rows = lookup(rows, cleansed(star.stores, "storeId", ["channel"]), "storeId", "left")
     rows = lookup(rows, cleansed(star.products, "productId", PRODUCT_ATTRIBUTES), "productId", "left")
-    years = rows.fillna(UNKNOWN, KEY_ATTRIBUTES).groupBy(*REPORT_ROW).agg(F.count("*").alias("salesRows"), *totals(*MEASURES))
+    labelled = rows.fillna(UNKNOWN, KEY_ATTRIBUTES)
+    years = labelled.groupBy(*REPORT_ROW).agg(F.count("*").alias("salesRows"), *totals(*MEASURES))
     return years.withColumn("uniqueKey", unique_key()).select(*REPORT_HEAD, "salesRows", *MEASURES)
 
 
+def yearly_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly report of the loaded sales under its delivered headings, without writing it."""
+    return yearly_report(Warehouse(spark, data_dir).star())
+
+
 def yearly_report_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the yearly totals as JSON in the weekly report's shape of labelled rows."""
     report = as_labelled_rows(yearly_totals(Warehouse(spark, data_dir).star()))

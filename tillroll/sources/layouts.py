@@ -150,7 +150,13 @@ PRODUCT_PLANS = Layout(
         Field("datarows", "dataRows", f"array<struct<datarowid: string, datarow: struct<{_PLAN_WEEKS}>>>"),
     ),
 )
-JOB_SPECS = Layout("job specifications", (Field("spec_id", "specId", "bigint"), Field("spec_text", "specText", "string")))
+JOB_SPECS = Layout(
+    "job specifications",
+    (
+        Field("spec_id", "specId", "bigint"),
+        Field("spec_text", "specText", "string"),
+    ),
+)
 
 SALE_COLUMNS = SALES.names
 

@@ -62,14 +62,17 @@ current_plans AS (
 plan_targets AS (
     SELECT productId, planYear, planId, amountTargets, unitTargets
     FROM current_plans
-    JOIN (SELECT planId, [*COLUMNS('^w')] AS amountTargets FROM (SELECT planId, amounts.* FROM current_plans)) USING (planId)
-    JOIN (SELECT planId, [*COLUMNS('^w')] AS unitTargets FROM (SELECT planId, units.* FROM current_plans)) USING (planId)
+    JOIN (SELECT planId, [*COLUMNS('^w')] AS amountTargets
+          FROM (SELECT planId, amounts.* FROM current_plans)) USING (planId)
+    JOIN (SELECT planId, [*COLUMNS('^w')] AS unitTargets
+          FROM (SELECT planId, units.* FROM current_plans)) USING (planId)
 ),
 export_sales AS (
     SELECT CASE WHEN regexp_full_match(r.saleid, ' *[+-]?[0-9]+ *') THEN try_cast(r.saleid AS BIGINT) END AS saleId,
            CASE WHEN regexp_full_match(r.netsales, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
                  AND isfinite(try_cast(r.netsales AS DOUBLE)) THEN try_cast(r.netsales AS DOUBLE) END AS netSales,
-           CASE WHEN regexp_full_match(r.salesunits, ' *[+-]?[0-9]+ *') THEN try_cast(r.salesunits AS INT) END AS salesUnits,
+           CASE WHEN regexp_full_match(r.salesunits, ' *[+-]?[0-9]+ *') THEN try_cast(r.salesunits AS INT) END
+               AS salesUnits,
            CASE WHEN regexp_full_match(r.storeid, ' *[+-]?[0-9]+ *') THEN try_cast(r.storeid AS BIGINT) END AS storeId,
            CASE WHEN regexp_full_match(r.dateid, ' *[+-]?[0-9]+ *') THEN try_cast(r.dateid AS BIGINT) END AS dateId,
            nullif(r.productid, '') AS productId, r AS original
@@ -81,8 +84,8 @@ export_days AS (
                AS dayOfMonth,
            CASE WHEN regexp_full_match(datecalendaryear, ' *[+-]?[0-9]+ *') THEN try_cast(datecalendaryear AS INT) END
                AS year,
-           CASE WHEN regexp_full_match(weeknumberofseason, ' *[+-]?[0-9]+ *') THEN try_cast(weeknumberofseason AS INT) END
-               AS weekNumber,
+           CASE WHEN regexp_full_match(weeknumberofseason, ' *[+-]?[0-9]+ *')
+                THEN try_cast(weeknumberofseason AS INT) END AS weekNumber,
            r AS original
     FROM raw_calendar r
 ),

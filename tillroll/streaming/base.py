@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.session import default_settings
 from tillroll.sinks.stored_table import StoredTable
+from tillroll.sources.feeds import FILES_PER_BATCH, parquet_feed
+from tillroll.sources.layouts import Layout
 from tillroll.storage.workspace import scratch_space
 
 # No row is ever dropped as late, so state keeps growing and belongs on disk rather than on the heap.
@@ -28,6 +30,8 @@ class StreamJob(ABC):
     Each table notes the batches that it holds, so a batch that is replayed after a stop counts once.
     """
 
+    # What the job reads, and the columns of its table.
+    reads: Layout
     schema: str
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -35,6 +39,10 @@ class StreamJob(ABC):
         self.folder = folder
         self.table = StoredTable(spark, f"{folder}/table", self.schema)
 
+    def watch(self, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The stream of the files that arrive in a folder. Any other stream with these columns will do as well."""
+        return parquet_feed(self.spark, folder, self.reads, files_per_batch)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The steps that keep their state in Spark's state store, if there are any."""
         return stream

@@ -12,6 +12,7 @@ from tillroll.operators.calendar import report_days
 from tillroll.operators.joins import lookup
 from tillroll.operators.star_join import joined_totals, on_days
 from tillroll.sinks.stored_table import StoredTable
+from tillroll.sources.layouts import SALE_CHANGES
 from tillroll.storage.workspace import materialize
 from tillroll.streaming.base import StreamJob, first_sightings
 
@@ -22,6 +23,7 @@ EXACT_AMOUNT = "decimal(38, 12)"
 class CorrectedTotals(StreamJob):
     """Weekly store totals of the live sales. A change takes back whatever it replaces."""
 
+    reads = SALE_CHANGES
     schema = f"storeId bigint, year int, weekTag string, liveSales bigint, netSales {EXACT_AMOUNT}, salesUnits bigint"
 
     def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame):
@@ -45,6 +47,7 @@ class CorrectedTotals(StreamJob):
 class RollingChannelSales(StreamJob):
     """New sales per channel in seven-day windows that start at every UTC midnight, by event time."""
 
+    reads = SALE_CHANGES
     schema = (
         "windowStart timestamp, windowEnd timestamp, channel string, "
         "salesRows bigint, netSales double, salesUnits bigint"
@@ -75,6 +78,7 @@ class QuickVoids(StreamJob):
     only the time span that it touches, and not in the ever-growing state of a stream-stream join.
     """
 
+    reads = SALE_CHANGES
     schema = (
         "insertChangeId bigint, deleteChangeId bigint, saleId bigint, "
         "storeId bigint, netSales double, secondsToVoid bigint"
@@ -107,6 +111,7 @@ class StoreActivity(StreamJob):
     unites two, so the spells are kept in a table and merged with every batch.
     """
 
+    reads = SALE_CHANGES
     schema = "storeId bigint, firstAt timestamp, lastAt timestamp, entries bigint, voids bigint"
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from tillroll.operators.sizing import materialize_if_large
 from tillroll.quality.integrity import UNKNOWN_KEYS, flag_unknown_keys
 from tillroll.reports.weekly import WEEKLY_SCHEMA, as_totals, nest_weeks, weekly_totals
 from tillroll.sinks.stored_table import StoredTable
+from tillroll.sources.feeds import FILES_PER_BATCH, csv_feed
 from tillroll.sources.layouts import SALE_COLUMNS, SALES
 from tillroll.sources.star import Dimensions
 from tillroll.storage.workspace import materialize
@@ -24,6 +25,7 @@ from tillroll.streaming.base import StreamJob, first_sightings
 class LiveWeeklyReport(StreamJob):
     """Keeps the nested weekly report current: each batch is summed by itself and added to the stored rows."""
 
+    reads = SALES
     schema = WEEKLY_SCHEMA
 
     def __init__(self, spark: SparkSession, folder: str, dimensions: Dimensions):
@@ -39,6 +41,7 @@ class LiveWeeklyReport(StreamJob):
 class SalesIntake(StreamJob):
     """Checks sales that arrive as text, and appends each to the typed table or to the quarantine."""
 
+    reads = SALES
     schema = SALES.schema
 
     def __init__(self, spark: SparkSession, folder: str, dimensions: Dimensions):
@@ -47,6 +50,10 @@ class SalesIntake(StreamJob):
         refused = f"{SALES.schema}, outcome string, original struct<{SALES.text_schema}>"
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", refused)
 
+    def watch(self, folder: str, files_per_batch: int = FILES_PER_BATCH, multi_line: bool = False) -> DataFrame:
+        """The CSV files that arrive in a folder. `multi_line` allows line breaks inside quoted values."""
+        return csv_feed(self.spark, folder, self.reads, files_per_batch, multi_line)
+
     def apply(self, rows: DataFrame, batch: int) -> None:
         flagged = flag_unknown_keys(self.dimensions.with_sales(SALES.typed_with_original(rows)))
         refusal = F.coalesce(
@@ -71,6 +78,7 @@ class DistinctSales(StreamJob):
     Rows without a sale id cannot be recognised and all pass.
     """
 
+    reads = SALES
     schema = SALES.schema
 
     def transform(self, stream: DataFrame) -> DataFrame:
