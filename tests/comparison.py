@@ -9,6 +9,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tillroll.plain_sql import with_shared_views
+
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """Run a statement in DuckDB over the tables of a folder."""
@@ -21,6 +23,11 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def query_views(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement that may use the views that the jobs' own statements share."""
+    return run_sql(with_shared_views(statement), data_dir)[1]
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     columns, expected = run_sql(sql, data_dir)
     assert result.columns == columns
@@ -32,7 +39,7 @@ def assert_same_rows(actual, expected) -> None:
     left, right = (sorted(map(_plain, _rows(side)), key=_order) for side in (actual, expected))
     for found, wanted in zip(left, right):
         assert _same(found, wanted), f"found {found}, expected {wanted} ({len(left)} and {len(right)} rows)"
-    assert len(left) == len(right)
+    assert len(left) == len(right), f"found {len(left)} rows, expected {len(right)}"
 
 
 def _rows(side):
