@@ -11,8 +11,7 @@ from tests.odd_tables import write_empty_tables, write_odd_tables
 from tillroll.operators.sizing import HOT_ROWS_SETTING
 from tillroll.session import build_session
 
-# The tests run many short jobs, for which the JVM's quick compiler beats its thorough one.
-JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -Xms2g"
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +21,9 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.driver.memory": "4g",
         "spark.log.level": "OFF",
+        # The tests repeat the same small plans, so compiled code is worth keeping and sharing between sessions.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "2",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -13,6 +13,7 @@ from tests.comparison import assert_same_rows
 from tests.rows import spec_text, write_parquet
 from tillroll.catalog import JOBS, STREAMS
 from tillroll.cli import main
+from tillroll.loading.corrections import SalesTable
 from tillroll.sinks.report_files import ReportFiles
 from tillroll.sources.layouts import SALES
 from tillroll.sources.warehouse import Warehouse
@@ -67,3 +68,13 @@ def test_archive_is_created_and_rebuilt(odd_dir, tmp_path):
     command = ["archive", odd_dir, str(tmp_path / "archive")]
     assert main(command) == 0 and main([*command, "--rebuild", "2024"]) == 0
     assert len(list((tmp_path / "archive" / "_replaced").glob("2024-*"))) == 1
+
+
+def test_compact_needs_a_table_and_keeps_its_rows(spark, odd_dir, tmp_path):
+    assert main(["compact", str(tmp_path)]) == 2
+    sales = SalesTable(spark, str(tmp_path))
+    sales.start_from(Warehouse(spark, odd_dir).sales())
+    before = sales.table.read()
+    assert main(["compact", str(tmp_path)]) == 0
+    assert sales.table.version == 2
+    assert_same_rows(sales.table.read(), before)

@@ -15,6 +15,7 @@ from tillroll.functions.csv_lines import BYTE_ORDER_MARK
 from tillroll.plans.object_store import run_bucket_job
 from tillroll.plans.report_job import run_job
 from tillroll.plans.spec import InvalidSpecError
+from tillroll.quality.integrity import SalesLostError
 from tillroll.reports.delivery import row_totals
 from tillroll.sinks.report_files import UnsupportedFormatError
 from tillroll.sources.layouts import MissingColumnError
@@ -123,6 +124,13 @@ def test_refusals_come_before_any_data_is_read(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_limit_on_lost_sales_stops_the_report(spark, folder):
+    with pytest.raises(SalesLostError, match="3 of 7 sales: 1 unknown_date, 1 bad_week, 1 unknown_product"):
+        run_job(spark, write_spec(folder), max_lost=0.4)
+    assert not (folder / "out").exists()
+    assert_same_rows(summary(run_job(spark, write_spec(folder, divisions=["GEAR"]), max_lost=0.45)), [GEAR])
+
+
 def test_an_export_without_a_column_is_refused(spark, folder):
     (folder / "in" / "store.csv").write_text("storeid,country\n7,NL\n")
     with pytest.raises(MissingColumnError, match="store table lacks: channel"):

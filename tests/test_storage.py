@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows
@@ -75,6 +76,15 @@ def test_a_large_table_rewrites_only_the_files_that_hold_a_key(spark_at_scale, t
     assert untouched <= files_of(table.read()) and not touched & files_of(table.read())
 
 
+def test_compacting_keeps_the_rows_and_gives_each_file_its_own_range(spark_at_scale, tmp_path):
+    table = StoredTable(spark_at_scale, str(tmp_path), "id bigint")
+    table.append(spark_at_scale.range(500).repartition(7))
+    table.compact("id")
+    ranges = sorted(pq.read_table(file)["id"].to_pylist() for file in files_of(table.read()))
+    assert len(ranges) > 1
+    assert [key for keys in ranges for key in keys] == list(range(500))
+
+
 def test_nothing_is_moved_onto_an_existing_name(spark, tmp_path):
     storage = Storage(spark)
     storage.create_text(str(tmp_path / "note"), "première")

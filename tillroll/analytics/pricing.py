@@ -13,7 +13,7 @@ from tillroll.operators.calendar import comparable_years, dated_report_days, rep
 from tillroll.operators.joins import lookup
 from tillroll.operators.latest import latest_per
 from tillroll.operators.series import beside_prior_year
-from tillroll.operators.star_join import joined_totals, weighted_sales
+from tillroll.operators.star_join import joined_totals, star_totals
 from tillroll.sources.star import Star
 from tillroll.sources.warehouse import Warehouse
 
@@ -56,9 +56,9 @@ def markdowns(star: Star) -> DataFrame:
     # The regular price rides on the product dimension, so the sales meet one table by product and not two.
     priced_star = replace(star, sales=priced, products=lookup(star.products, regular_prices(priced), "productId"))
     market = ["year", "channel", "division"]
-    rows = weighted_sales(priced_star, report_days(star.calendar), [*market, "regularPrice"])
+    rows = star_totals(priced_star, report_days(star.calendar), [*market, "regularPrice", "price"], ["salesUnits"])
 
-    units = F.col("salesUnits") * F.col("weight")
+    units = F.col("salesUnits")
     discount = F.col("regularPrice") - F.col("price")
     return rows.groupBy(*market).agg(
         total(units).alias("salesUnits"),

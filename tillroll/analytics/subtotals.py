@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.keys import REPORT_ROW
-from tillroll.functions.measures import MEASURES, totals
+from tillroll.functions.measures import MEASURES, total, totals
 from tillroll.operators.calendar import report_days, retail_days
 from tillroll.operators.ordered import group_sum, over_groups
 from tillroll.operators.sizing import materialize_if_large
@@ -24,11 +24,7 @@ CUBE_FLAGS = {"country": "allCountries", "channel": "allChannels", "division": "
 def key_subtotals(star: Star) -> DataFrame:
     """Totals for the first `depth` levels of the business key, with each row's share of its parent's units."""
     per_product = star_totals(star, report_days(star.calendar), [*REPORT_ROW, "productId"])
-    levels = per_product.rollup(*REPORT_ROW).agg(
-        (len(REPORT_ROW) - F.bit_count(F.grouping_id())).alias("depth"),
-        *totals(*MEASURES),
-        F.count_distinct("productId").alias("products"),
-    )
+    levels = _rolled_up(per_product)
     depth, units = F.col("depth"), F.col("salesUnits")
     parent = F.struct(*(F.when(depth > level, F.col(name)).alias(name) for level, name in enumerate(REPORT_ROW, 1)))
     siblings = materialize_if_large(levels.withColumn("parent", parent))
@@ -70,3 +66,24 @@ def country_channel_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per inferred season and division, and how the units split between channels."""
     return channel_shares(Warehouse(spark, data_dir).star())
+
+
+def _rolled_up(per_product: DataFrame) -> DataFrame:
+    """Totals and the exact number of `products` at every `depth`.
+
+    A distinct count would shuffle each product's rows once per depth. Sorted by the levels, a
+    row instead counts its product from the first level at which it differs from the row before.
+    """
+    before = F.lag(F.struct(*REPORT_ROW)).over(Window.partitionBy("productId").orderBy(*REPORT_ROW))
+    differences = (
+        F.when(~F.col(name).eqNullSafe(F.col("before")[name]), level) for level, name in enumerate(REPORT_ROW, 1)
+    )
+    counts_from = F.coalesce(F.when(F.isnull("before"), 0), *differences)
+    cells = (
+        per_product.withColumn("before", before)
+        .groupBy(*REPORT_ROW, counts_from.alias("countsFrom"))
+        .agg(F.count("*").alias("products"), *totals(*MEASURES))
+    )
+    depth = len(REPORT_ROW) - F.bit_count(F.grouping_id())
+    by_depth = F.array(*(total("products", F.col("countsFrom") <= level) for level in range(len(REPORT_ROW) + 1)))
+    return cells.rollup(*REPORT_ROW).agg(depth.alias("depth"), *totals(*MEASURES), by_depth[depth].alias("products"))

@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tillroll.catalog import JOBS, STREAMS
+from tillroll.loading.corrections import SalesTable
 from tillroll.plans.object_store import run_bucket_job
 from tillroll.plans.report_job import run_job
 from tillroll.plans.spec import InvalidSpecError
+from tillroll.quality.integrity import SalesLostError
 from tillroll.reports.archive import YearlyArchive
 from tillroll.reports.delivery import ReportsDisagreeError
 from tillroll.session import build_session
@@ -22,7 +24,15 @@ from tillroll.sources.layouts import MissingColumnError
 from tillroll.sources.warehouse import Warehouse
 
 # What a user can put right. These end in one line and exit status 2, and anything else in a traceback.
-REFUSALS = (InvalidSpecError, MissingColumnError, UnsupportedFormatError, FileExistsError, ReportsDisagreeError)
+REFUSALS = (
+    FileExistsError,
+    FileNotFoundError,
+    InvalidSpecError,
+    MissingColumnError,
+    ReportsDisagreeError,
+    SalesLostError,
+    UnsupportedFormatError,
+)
 
 TABLES_HELP = "the folder that holds each input table as NAME.parquet"
 
@@ -50,6 +60,7 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
         retail_weeks=arguments.retail_weeks,
         file_per_key=arguments.file_per_key,
         multi_line=arguments.multi_line,
+        max_lost=arguments.max_lost,
     )
 
 
@@ -80,6 +91,13 @@ def _archive(spark: SparkSession, arguments: argparse.Namespace) -> None:
         archive.rebuild(star, arguments.rebuild)
 
 
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    sales = SalesTable(spark, arguments.folder).table
+    if not sales.version:
+        raise FileNotFoundError(f"there is no sales table in {arguments.folder}")
+    sales.compact("saleId")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__)
     parser.add_argument("--master", help="where Spark runs, unless spark-submit decides that")
@@ -91,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--retail-weeks", action="store_true", help="report on inferred retail weeks 1 to 52")
     report.add_argument("--file-per-key", action="store_true", help="give every business key a file of its own")
     report.add_argument("--multi-line", action="store_true", help="quoted values may hold line breaks")
+    report.add_argument("--max-lost", type=float, metavar="SHARE", help="refuse to leave out more of the sales")
     report.set_defaults(action=_report)
 
     commands.add_parser("list", help="list the jobs that run on a folder of tables")
@@ -115,4 +134,8 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("folder", help="where the archive lies")
     archive.add_argument("--rebuild", type=int, metavar="YEAR", help="replace this year of an existing archive")
     archive.set_defaults(action=_archive)
+
+    compact = commands.add_parser("compact", help="put the merged sales in id order, so that merges touch few files")
+    compact.add_argument("folder", help="the output folder of sales_merge_changes")
+    compact.set_defaults(action=_compact)
     return parser

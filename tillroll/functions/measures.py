@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MEASURES = ("netSales", "salesUnits")
+COUNT_AND_MEASURES = ("salesRows", *MEASURES)
 
 # How the measures are labelled in the nested rows of reports and plans.
 MEASURE_LABELS = {"netSales": "Net Sales", "salesUnits": "Sales Units"}

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from tillroll.concurrency import run_together
 from tillroll.functions.csv_lines import split_fields, split_lines
 from tillroll.functions.text import parse
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import find_stored, lookup
 from tillroll.operators.latest import newer_than
 from tillroll.operators.ordered import group_sum, over_groups, row_number
 from tillroll.operators.sizing import materialize_if_large
 from tillroll.sinks.stored_table import StoredTable
 from tillroll.sources.layouts import SALES
 from tillroll.sources.warehouse import Warehouse
-from tillroll.storage.workspace import materialize, new_folder, scratch_space, write_table
+from tillroll.storage.workspace import cached, materialize, new_folder, scratch_space, write_table
 
 DELIVERY_ORDER = ("receivedAt", "fileId")
 
@@ -113,10 +113,10 @@ class FileLoader:
             if due.isEmpty():
                 return
             names = due.select("fileName")
-            lines = materialize(parse_deliveries(lookup(deliveries, due.select("fileId"), "fileId", "left_semi")))
-            refused = F.isnotnull("reason")
-            parts = {self.sales: lines.where(~refused), self.quarantine: lines.where(refused)}
-            run_together(self.spark, lambda table: table.replace(names, parts[table]), parts)
+            with cached(parse_deliveries(find_stored(deliveries, due, "fileId"))) as lines:
+                refused = F.isnotnull("reason")
+                parts = {self.sales: lines.where(~refused), self.quarantine: lines.where(refused)}
+                run_together(self.spark, lambda table: table.replace(names, parts[table]), parts)
             self.loaded.replace(names, due)
 
 

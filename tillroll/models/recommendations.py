@@ -7,7 +7,7 @@ store's units that it could be expected to win.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import is_sale, sums, totals
@@ -84,11 +84,24 @@ def _shelves(sold: DataFrame, products: DataFrame) -> DataFrame:
 def _free_places(stocked: DataFrame, bare_shelves: DataFrame, count: int) -> DataFrame:
     """Per store and shelf, the `units` sold and the first `count` places whose product the store has not sold.
 
-    The n-th free place is n plus the number of taken places that have fewer than n free ones before them.
+    The n-th free place is n plus the number of taken places that have fewer than n free ones
+    before them. Only the front of a shelf can hold such places. It is found from counts per
+    section, each twice as long as the one before, so that the rest is never sorted.
     """
     shelf = ["storeId", "shelf"]
-    taken = over_groups(materialize_if_large(stocked), shelf, ["place"], taken=row_number())
+    stocked = materialize(stocked.select(*shelf, "place", "units"))
+    sectioned = stocked.withColumn("sectionStart", F.expr("shiftleft(1L, length(bin(place)) - 1)"))
+    sections = materialize_if_large(
+        sectioned.groupBy(*shelf, "sectionStart").agg(F.count("*").alias("places"), *sums("units"))
+    )
+    taken_earlier = F.sum("places").over(Window.partitionBy(*shelf).orderBy("sectionStart")) - F.col("places")
+    open_sections = sections.withColumn("freeEarlier", F.col("sectionStart") - 1 - taken_earlier)
+    front_sections = open_sections.where(F.col("freeEarlier") < count).select(*shelf, "sectionStart")
+    front = lookup(sectioned, front_sections, front_sections.columns, "left_semi").select(*shelf, "place")
+
+    taken = over_groups(materialize_if_large(front), shelf, ["place"], taken=row_number())
     free_before = F.col("place") - F.col("taken")
     places = F.array(*(nth + F.count_if(free_before < nth) for nth in range(1, count + 1)))
-    every_shelf = taken.unionByName(bare_shelves, allowMissingColumns=True).groupBy(*shelf)
-    return every_shelf.agg(*totals("units"), places.alias("freePlaces"))
+    every_shelf = sections.select(*shelf, "units").unionByName(bare_shelves, allowMissingColumns=True)
+    both = taken.unionByName(every_shelf, allowMissingColumns=True)
+    return both.groupBy(*shelf).agg(*totals("units"), places.alias("freePlaces"))

@@ -37,6 +37,18 @@ def lookup_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how:
     return lookup(rows.withColumn("_key", key), table.withColumn("_key", key).drop(*on), "_key", how).drop("_key")
 
 
+def find_stored(stored: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+    """The stored rows that have the key of some entry.
+
+    Ids grow over time and most entries concern recent ones. Handing their range to the scan
+    therefore lets a large table skip its older files.
+    """
+    if not fits_one_task(stored):
+        lowest, highest = entries.agg(F.min(key), F.max(key)).first()
+        stored = stored.where(F.col(key).between(lowest, highest))
+    return lookup(stored, entries.select(key).distinct(), key, "left_semi")
+
+
 def narrow_to(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Ahead of a join, drop the rows whose key is not in the table, but only if that takes no shuffle."""
     keys = table.select(key).distinct()
@@ -51,13 +63,10 @@ def flag_unknown(rows: DataFrame, table: DataFrame, key: str, flag: str) -> Data
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: Mapping[int, int]) -> DataFrame:
     """Deal the rows of each hot key out to its partitions, and give each of them the table's rows for the key."""
-    # At most one row per shuffle partition, so the broadcast does not grow with the data.
-    spread = F.broadcast(rows.sparkSession.createDataFrame(list(hot.items()), "_hot bigint, _salts int"))
-
-    def with_salts(side: DataFrame) -> DataFrame:
-        return side.join(spread, key_hash(keys) == F.col("_hot"), "left").drop("_hot").fillna({"_salts": 1})
-
+    hashed = key_hash(keys)
+    salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    salts = F.when(hashed.isin(list(hot)), salts_by_key[hashed]).otherwise(1)
     # Salting by input partition splits even identical rows, and a retried task picks the same salt.
-    dealt = with_salts(rows).withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
-    repeated = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    return dealt.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")

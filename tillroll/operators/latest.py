@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import find_stored
 
 
 def top_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], count: int, rank: str) -> DataFrame:
@@ -37,7 +37,7 @@ def newer_than(entries: DataFrame, applied: DataFrame, key: str, order: Sequence
     is cut down to the entries' keys first, since it is usually far larger.
     """
     latest = latest_per(entries, [key], order)
-    concerned = latest_per(lookup(applied, entries.select(key).distinct(), key, "left_semi"), [key], order)
+    concerned = latest_per(find_stored(applied, entries, key), [key], order)
     before = concerned.select(key, F.struct(*applied.columns).alias("before"))
     is_newer = F.struct(*order) > F.struct(*(F.col("before")[column].alias(column) for column in order))
     return latest.join(before, key, "left").where(F.col("before").isNull() | is_newer)

@@ -1,7 +1,7 @@
 """Sales joined to their dimensions.
 
-The joins are inner joins: a sale without a match drops out, and a sale whose key a dimension
-repeats counts once per repeat.
+Unless stated otherwise the joins are inner joins: a sale without a match drops out, and a sale
+whose key a dimension repeats counts once per repeat.
 """
 
 from __future__ import annotations
@@ -49,14 +49,6 @@ def joined_sales(star: Star, days: DataFrame, attributes: Sequence[str]) -> Data
     return rows
 
 
-def weighted_sales(star: Star, days: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """`joined_sales` with the equal rows of one sale folded into one, whose `weight` is their number."""
-    rows = star.sales.withColumn("weight", F.lit(1))
-    for key, dimension in _dimensions(star, days).items():
-        rows = _multiplied(lookup(rows, _counted(dimension, key, attributes), key), ["weight"])
-    return rows
-
-
 def star_totals(
     star: Star, days: DataFrame, by: Sequence[str], measures: Sequence[str] = MEASURES, greatest: Sequence[str] = ()
 ) -> DataFrame:
@@ -70,10 +62,13 @@ def joined_totals(
     by: Sequence[str],
     measures: Sequence[str] = MEASURES,
     greatest: Sequence[str] = (),
+    how: str = "inner",
 ) -> DataFrame:
     """Sum `measures` (null without values) and take the `greatest` columns' maxima over the joined sales.
 
     `dimensions` maps each join key to its table, and `by` may name columns of any of them.
+    With `how` "left", a sale without a match stays, under null attributes.
+
     Equal dimension rows are joined once, as a weight, so repeats never inflate the join. Before
     a dimension that is too large to broadcast, sales are summed per key and output cell: a
     best seller then brings no more rows to the shuffle than any other product.
@@ -87,7 +82,8 @@ def joined_totals(
         else:
             needed = {*by, *list(dimensions)[position:]}
             rows = rows.groupBy(*(column for column in rows.columns if column in needed)).agg(*aggregates)
-        rows = _multiplied(rows.join(weights, key), measures)
+        weighted = {measure: F.col(measure) * F.coalesce("_copies", F.lit(1)) for measure in measures}
+        rows = rows.join(weights, key, how).withColumns(weighted).drop("_copies")
     return rows.groupBy(*by).agg(*aggregates)
 
 
@@ -101,7 +97,3 @@ def _offered(dimension: DataFrame, key: str, wanted: Sequence[str]) -> list[str]
 
 def _counted(dimension: DataFrame, key: str, wanted: Sequence[str]) -> DataFrame:
     return dimension.groupBy(key, *_offered(dimension, key, wanted)).agg(F.count("*").alias("_copies"))
-
-
-def _multiplied(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    return rows.withColumns({measure: F.col(measure) * F.col("_copies") for measure in measures}).drop("_copies")

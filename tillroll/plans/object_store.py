@@ -38,7 +38,7 @@ def parse_bucket_spec(text: str | None) -> ReportJob:
     )
 
 
-def run_bucket_job(spark: SparkSession, spec_path: str, **choices: bool) -> DataFrame:
+def run_bucket_job(spark: SparkSession, spec_path: str, **choices) -> DataFrame:
     """Run the bucket job that the JSON file at `spec_path` describes. `choices` are those of `ReportJob.run`."""
     return parse_bucket_spec(read_spec(spark, spec_path)).run(spark, **choices)
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.star_join import only_divisions
 from tillroll.plans.spec import InvalidSpecError, parse_spec
-from tillroll.reports.delivery import write_file_per_key
+from tillroll.quality.integrity import limit_losses
+from tillroll.reports.delivery import deliver_per_key
 from tillroll.reports.weekly import on_retail_weeks, weekly_report
 from tillroll.reports.yearly import yearly_report
 from tillroll.sinks.report_files import ReportFiles
@@ -30,26 +31,34 @@ class ReportJob:
 
     @classmethod
     def from_spec(cls, text: str | None) -> ReportJob:
+        """The job that the JSON text describes; raises `InvalidSpecError` if it describes none."""
         spec = parse_spec(text)
         output = ReportFiles(spec.output_path, spec.output_format)
         return cls(Exports(spec.base_path, *spec.files), spec.divisions, spec.granularity, output)
 
     def run(
-        self, spark: SparkSession, retail_weeks: bool = False, file_per_key: bool = False, multi_line: bool = False
+        self,
+        spark: SparkSession,
+        retail_weeks: bool = False,
+        file_per_key: bool = False,
+        multi_line: bool = False,
+        max_lost: float | None = None,
     ) -> DataFrame:
         """Write the report and return it as written. Fails, changing nothing, if the output path exists.
 
         `retail_weeks` reports on inferred retail years and weeks. `file_per_key` gives every
         business key a file of its own. `multi_line` allows line breaks inside quoted values.
+        With `max_lost`, a further pass first makes sure that no greater share of all sales has
+        an unknown key or lies outside the report's weeks.
         """
         self.output.check(spark, nested=self.granularity == "Weekly")
-        star = only_divisions(read_exports(spark, self.exports, multi_line), self.divisions)
-        report = REPORTS[self.granularity](on_retail_weeks(star) if retail_weeks else star)
-        if file_per_key:
-            write_file_per_key(report, self.output)
-        else:
-            self.output.write(report)
-        return self.output.read(spark, report.schema)
+        star = read_exports(spark, self.exports, multi_line)
+        if retail_weeks:
+            star = on_retail_weeks(star)
+        if max_lost is not None:
+            limit_losses(star, max_lost)
+        report = REPORTS[self.granularity](only_divisions(star, self.divisions))
+        return deliver_per_key(report, self.output) if file_per_key else self.output.deliver(report)
 
 
 def read_spec(spark: SparkSession, spec_path: str) -> str:
@@ -64,6 +73,6 @@ def read_spec(spark: SparkSession, spec_path: str) -> str:
         raise InvalidSpecError(f"{spec_path} is not UTF-8 text") from None
 
 
-def run_job(spark: SparkSession, spec_path: str, **choices: bool) -> DataFrame:
+def run_job(spark: SparkSession, spec_path: str, **choices) -> DataFrame:
     """Run the report job that the JSON file at `spec_path` describes. `choices` are those of `ReportJob.run`."""
     return ReportJob.from_spec(read_spec(spark, spec_path)).run(spark, **choices)

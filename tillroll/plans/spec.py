@@ -29,6 +29,8 @@ class InvalidSpecError(ValueError):
 
 
 class JobSpec(NamedTuple):
+    """A checked specification. `files` are in the order of `DEFAULT_FILES`."""
+
     base_path: str
     files: tuple[str, ...]
     divisions: tuple[str, ...]
@@ -48,6 +50,7 @@ class Section:
 
     @classmethod
     def parse(cls, text: str | None) -> Section:
+        """The outermost object of a specification."""
         try:
             members = json.loads(text or "", parse_int=float, parse_constant=_refuse_constant)
         except (ValueError, RecursionError) as error:
@@ -55,30 +58,36 @@ class Section:
         return cls(members)
 
     def has(self, name: str) -> bool:
+        """Whether the member is given; null counts as absent."""
         return self.members.get(name) is not None
 
     def section(self, name: str) -> Section:
+        """A member that must be an object."""
         return Section(self.members.get(name), f"{self.place}.{name}")
 
     def text(self, name: str, default: str | None = None) -> str:
+        """A member that must be a string, and must be given unless it has a default."""
         value = self.members[name] if self.has(name) else default
         if not isinstance(value, str):
             raise InvalidSpecError(f"{self.place}.{name} must be a string")
         return _encodable(value)
 
     def texts(self, name: str) -> tuple[str, ...]:
+        """An optional member that must be an array of strings."""
         values = self.members[name] if self.has(name) else []
         if not isinstance(values, list) or not all(isinstance(value, str) for value in values):
             raise InvalidSpecError(f"{self.place}.{name} must be an array of strings")
         return tuple(map(_encodable, values))
 
     def choice(self, name: str, allowed: tuple[str, ...]) -> str:
+        """The one allowed name inside a member such as {"Weekly": {}}."""
         chosen = list(self.section(name).members)
         if len(chosen) != 1 or chosen[0] not in allowed:
             raise InvalidSpecError(f"{self.place}.{name} must have exactly one member: {' or '.join(allowed)}")
         return chosen[0]
 
     def file_names(self) -> tuple[str, ...]:
+        """The names of the four exports, as given or by default."""
         return tuple(self.text(member, default) for member, default in DEFAULT_FILES.items())
 
 

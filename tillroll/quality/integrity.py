@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.keys import KEY_ATTRIBUTES, REPORT_HEAD, unique_key
-from tillroll.functions.measures import MEASURES, total, totals
+from tillroll.functions.measures import COUNT_AND_MEASURES, total, totals
 from tillroll.functions.periods import WEEKS_PER_YEAR
 from tillroll.operators.joins import flag_unknown, lookup
 from tillroll.operators.sizing import materialize_if_large
+from tillroll.operators.star_join import joined_totals
 from tillroll.reports.yearly import yearly_totals
 from tillroll.sources.layouts import SALE_COLUMNS
 from tillroll.sources.star import Star
@@ -20,6 +21,10 @@ UNKNOWN_KEYS = {"unknownDate": "unknown_date", "unknownStore": "unknown_store",
 FATES = ("unknown_date", "bad_week", "unknown_store", "unknown_product", "reported")
 
 
+class SalesLostError(ValueError):
+    """A report would leave out more of the sales than is allowed."""
+
+
 def flag_unknown_keys(star: Star) -> DataFrame:
     """Every sale once, with `unknownDate`, `unknownStore` and `unknownProduct`."""
     rows = flag_unknown(star.sales, star.calendar, "dateId", "unknownDate")
@@ -47,9 +52,13 @@ def repeated_keys(sales: DataFrame, dimension: DataFrame, key: str) -> DataFrame
 def reconcile_losses(star: Star) -> DataFrame:
     """Rows, amounts and units by what becomes of a sale in the report's joins, and what repeated keys add."""
     in_report = F.col("weekNumber").between(1, WEEKS_PER_YEAR).eqNullSafe(True)
-    rows = lookup(star.sales, star.calendar.select("dateId", in_report.alias("inReport")), "dateId", "left")
-    rows = lookup(rows, star.stores.groupBy("storeId").agg(F.count("*").alias("stores")), "storeId", "left")
-    rows = lookup(rows, star.products.groupBy("productId").agg(F.count("*").alias("products")), "productId", "left")
+    dimensions = {
+        "dateId": star.calendar.withColumn("inReport", in_report),
+        "storeId": star.stores.groupBy("storeId").agg(F.count("*").alias("stores")),
+        "productId": star.products.groupBy("productId").agg(F.count("*").alias("products")),
+    }
+    counted = star.sales.withColumn("salesRows", F.lit(1))
+    matches = joined_totals(counted, dimensions, ["inReport", "stores", "products"], COUNT_AND_MEASURES, how="left")
     fate = (
         F.when(F.isnull("inReport"), "unknown_date")
         .when(~F.col("inReport"), "bad_week")
@@ -58,16 +67,23 @@ def reconcile_losses(star: Star) -> DataFrame:
         .otherwise("reported")
     )
     repeats = F.when(fate == "reported", F.col("stores") * F.col("products") - 1)
-    groups = rows.groupBy(fate.alias("fate"), repeats.alias("repeats")).agg(
-        F.count("*").alias("salesRows"), *totals(*MEASURES)
-    )
 
     def line(name: str, weight: Column) -> Column:
-        figures = (total(weight * F.col(figure)).alias(figure) for figure in ("salesRows", *MEASURES))
+        figures = (total(weight * F.col(figure)).alias(figure) for figure in COUNT_AND_MEASURES)
         return F.struct(F.lit(name).alias("fate"), *figures)
 
-    lines = [*(line(name, (F.col("fate") == name).cast("int")) for name in FATES), line("multiplied", F.col("repeats"))]
-    return groups.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    lines = [*(line(name, (fate == name).cast("int")) for name in FATES), line("multiplied", repeats)]
+    return matches.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+
+
+def limit_losses(star: Star, max_lost: float) -> None:
+    """Raise `SalesLostError` if a report would leave out more than the share `max_lost` of the sales rows."""
+    rows = dict(reconcile_losses(star).select("fate", "salesRows").collect())
+    everything = sum(rows[fate] for fate in FATES)
+    lost = everything - rows["reported"]
+    if lost > max_lost * everything:
+        causes = ", ".join(f"{rows[fate]} {fate}" for fate in FATES if fate != "reported" and rows[fate])
+        raise SalesLostError(f"the report would leave out {lost} of {everything} sales: {causes}")
 
 
 def colliding_rows(years: DataFrame) -> DataFrame:

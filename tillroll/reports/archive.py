@@ -46,6 +46,7 @@ class YearlyArchive:
         storage.move(draft, folder)
 
     def read(self) -> DataFrame:
+        """The stored totals of all years."""
         return self.spark.read.schema(SCHEMA).parquet(literal_path(self.path)).select(*REPORT_HEAD, *MEASURES)
 
 

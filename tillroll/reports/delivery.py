@@ -12,6 +12,7 @@ from tillroll.functions.keys import REPORT_HEAD
 from tillroll.functions.measures import HALF_A_CENT, MEASURES, list_total, total, totals
 from tillroll.reports.weekly import nest_weeks, weekly_report, weekly_totals, weeks_as_lists
 from tillroll.reports.yearly import lay_out_years, without_headings
+from tillroll.session import default_settings
 from tillroll.sinks.report_files import FLAT_FORMATS, NESTED_FORMATS, ReportFiles
 from tillroll.sources.star import Star
 from tillroll.sources.warehouse import Warehouse
@@ -28,16 +29,21 @@ class ReportsDisagreeError(RuntimeError):
     """The written weekly and yearly reports have different totals."""
 
 
-def write_file_per_key(report: DataFrame, files: ReportFiles) -> None:
-    """Write one folder with one data file for every `uniqueKey`; the key stays in the records too.
+def deliver_per_key(report: DataFrame, files: ReportFiles) -> DataFrame:
+    """Write one folder with one data file for every `uniqueKey`, and return the report as written.
 
     Keys may hold any character and outgrow any file name, so a folder is named by a readable
-    label and a digest of the whole key.
+    label and a digest of the whole key. The key itself stays in the records.
     """
+    spark = report.sparkSession
+    tasks = spark.sparkContext.defaultParallelism
     label = F.left(F.regexp_replace("uniqueKey", "[^A-Z0-9_]+", "-"), F.lit(READABLE_NAME_LENGTH))
     named = report.withColumn("key", F.concat_ws("-", label, F.sha2("uniqueKey", 256)))
     # The cost lies in opening files rather than in bytes, so small partitions must not be merged.
-    files.write(named.repartition(report.sparkSession.sparkContext.defaultParallelism, "key"), "key")
+    files.write(named.repartition(tasks, "key"), "key")
+    # Left to itself, Spark would start a task for every folder just to list its one file.
+    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}):
+        return files.read(spark, report.schema)
 
 
 def year_totals_of_weeks(report: DataFrame) -> DataFrame:
@@ -131,8 +137,7 @@ def weekly_report_file_per_key(spark: SparkSession, data_dir: str, output: str |
     """Write the weekly report as one JSON file per business key, and list what each file holds."""
     report = weekly_report(Warehouse(spark, data_dir).star())
     files = ReportFiles(output or new_folder(spark, "weekly-by-key"), "json")
-    write_file_per_key(report, files)
-    written = files.read(spark, report.schema).withColumn("fileName", F.substring_index("_metadata.file_path", "/", -2))
+    written = deliver_per_key(report, files).withColumn("fileName", F.substring_index("_metadata.file_path", "/", -2))
     per_file = year_totals_of_weeks(written).groupBy("uniqueKey", "fileName")
     return per_file.agg(F.count("*").alias("reportRows"), *totals(*MEASURES))
 

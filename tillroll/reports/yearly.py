@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.keys import KEY_ATTRIBUTES, PRODUCT_ATTRIBUTES, REPORT_HEAD, REPORT_ROW, unique_key
-from tillroll.functions.measures import MEASURE_LABELS, MEASURES, sums, totals
+from tillroll.functions.measures import COUNT_AND_MEASURES, MEASURE_LABELS, MEASURES, sums, totals
 from tillroll.functions.text import canonical
 from tillroll.operators.calendar import report_days
-from tillroll.operators.joins import lookup
 from tillroll.operators.latest import first_per
-from tillroll.operators.star_join import star_totals
+from tillroll.operators.star_join import joined_totals, star_totals
 from tillroll.sinks.report_files import ReportFiles
 from tillroll.sources.star import Star
 from tillroll.sources.warehouse import Warehouse
@@ -62,12 +61,15 @@ def cleansed(dimension: DataFrame, key: str, attributes: Sequence[str]) -> DataF
 
 def cleansed_totals(star: Star) -> DataFrame:
     """Yearly totals in which every sale counts exactly once; what is not known is reported as UNKNOWN."""
-    rows = lookup(star.sales, star.calendar.select("dateId", "year"), "dateId", "left")
-    rows = lookup(rows, cleansed(star.stores, "storeId", ["channel"]), "storeId", "left")
-    rows = lookup(rows, cleansed(star.products, "productId", PRODUCT_ATTRIBUTES), "productId", "left")
-    labelled = rows.fillna(UNKNOWN, KEY_ATTRIBUTES)
-    years = labelled.groupBy(*REPORT_ROW).agg(F.count("*").alias("salesRows"), *totals(*MEASURES))
-    return years.withColumn("uniqueKey", unique_key()).select(*REPORT_HEAD, "salesRows", *MEASURES)
+    dimensions = {
+        "dateId": star.calendar,
+        "storeId": cleansed(star.stores, "storeId", ["channel"]),
+        "productId": cleansed(star.products, "productId", PRODUCT_ATTRIBUTES),
+    }
+    counted = star.sales.withColumn("salesRows", F.lit(1))
+    found = joined_totals(counted, dimensions, REPORT_ROW, COUNT_AND_MEASURES, how="left")
+    years = found.fillna(UNKNOWN, KEY_ATTRIBUTES).groupBy(*REPORT_ROW).agg(*totals(*COUNT_AND_MEASURES))
+    return years.withColumn("uniqueKey", unique_key()).select(*REPORT_HEAD, *COUNT_AND_MEASURES)
 
 
 def yearly_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:

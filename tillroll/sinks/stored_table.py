@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import find_stored, lookup
 from tillroll.operators.sizing import fits_one_task
 from tillroll.storage.files import Storage, literal_path
 
@@ -64,17 +64,17 @@ class StoredTable:
             self._commit(before, before.parts, rows, batch)
 
     def overwrite(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Make these rows the whole table. `overwrite(read())` compacts it."""
+        """Make these rows the whole table."""
         if not self.is_done(batch):
             self._commit(self._current(), [], rows, batch)
 
     def replace(self, keys: DataFrame, rows: DataFrame, batch: int | None = None) -> None:
-        """Take out every row that has one of the distinct `keys`, and put `rows` in."""
+        """Take out every row that has one of the `keys`, a single column of distinct values, and put `rows` in."""
         added = rows.select(*self.schema.names)
         self.rewrite(keys, lambda stored: lookup(stored, keys, keys.columns, "left_anti").unionByName(added), batch)
 
     def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], batch: int | None = None) -> None:
-        """Pass the files that hold any of the distinct `keys` through `change`; all others stay.
+        """Pass the files that hold any of the `keys` through `change`; all others stay.
 
         A small table is rewritten whole, which saves the search and keeps it compact.
         """
@@ -83,14 +83,20 @@ class StoredTable:
         before = self._current()
         stored, kept = self._read(before.parts), []
         if not fits_one_task(stored):
-            located = stored.select(*keys.columns, F.col("_metadata.file_name").alias("file"))
-            holding_keys = lookup(located, keys, keys.columns, "left_semi").select("file").distinct()
-            touched = {row.file for row in holding_keys.collect()}
+            [key] = keys.columns
+            located = stored.select(key, F.col("_metadata.file_name").alias("file"))
+            touched = {row.file for row in find_stored(located, keys, key).select("file").distinct().collect()}
             files = {name: f"{folder}/{name}" for *_, folder, name in (uri.split("/") for uri in stored.inputFiles())}
             stored = self._read([files[name] for name in touched])
             kept = sorted(files[name] for name in files.keys() - touched)
         self._commit(before, kept, change(stored), batch)
 
+    def compact(self, key: str) -> None:
+        """Rewrite the table into few files of consecutive keys, so that later updates touch few of them."""
+        # The input partition ends the sort key, so that even the rows of one key can be spread over files.
+        ranges = self.read().repartitionByRange(key, F.spark_partition_id())
+        self.overwrite(ranges.sortWithinPartitions(key))
+
     def _read(self, parts: Sequence[str]) -> DataFrame:
         paths = (literal_path(f"{self.path}/data/{part}") for part in parts)
         rows = self.spark.read.schema(self.schema).parquet(*paths)

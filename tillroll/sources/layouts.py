@@ -19,6 +19,8 @@ class MissingColumnError(ValueError):
 
 
 class Field(NamedTuple):
+    """A column: its lower-case name in files, the name that jobs use, and its type."""
+
     stored: str
     name: str
     data_type: str
@@ -33,18 +35,22 @@ class Layout:
 
     @property
     def names(self) -> tuple[str, ...]:
+        """The column names that jobs use."""
         return tuple(field.name for field in self.fields)
 
     @property
     def stored_schema(self) -> str:
+        """The schema of typed files."""
         return ", ".join(f"{field.stored} {field.data_type}" for field in self.fields)
 
     @property
     def schema(self) -> str:
+        """The schema that jobs see."""
         return ", ".join(f"{field.name} {field.data_type}" for field in self.fields)
 
     @property
     def text_schema(self) -> str:
+        """The schema of an export before it is typed."""
         return ", ".join(f"{name} string" for name in self.names)
 
     def pick(self, table: DataFrame) -> DataFrame:
@@ -60,6 +66,7 @@ class Layout:
         return [parse(F.col(field.name), field.data_type).alias(field.name) for field in self.fields]
 
     def typed(self, text: DataFrame) -> DataFrame:
+        """An export with its columns read as their types."""
         return text.select(*self.typed_columns())
 
     def typed_with_original(self, text: DataFrame) -> DataFrame:

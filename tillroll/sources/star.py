@@ -34,4 +34,5 @@ class Dimensions:
     products: DataFrame
 
     def with_sales(self, sales: DataFrame) -> Star:
+        """These dimensions around the given sales."""
         return Star(sales, self.calendar, self.stores, self.products)

@@ -19,9 +19,11 @@ class Warehouse:
     folder: str
 
     def star(self) -> Star:
+        """The loaded sales with their dimensions."""
         return Star(self.sales(), self.calendar(), self.stores(), self.products())
 
     def dimensions(self) -> Dimensions:
+        """The calendar, the stores and the products."""
         return Dimensions(self.calendar(), self.stores(), self.products())
 
     def exported_dimensions(self) -> Dimensions:
@@ -33,45 +35,59 @@ class Warehouse:
         )
 
     def sales(self) -> DataFrame:
+        """One row per loaded sale or return, typed but not cleaned. `loadedAt` is never null."""
         return self._declared("sale_history", layouts.SALE_HISTORY)
 
     def calendar(self) -> DataFrame:
+        """One row per day. `dateId` is unique and rises with the day."""
         return self._declared("calendar_days", layouts.CALENDAR)
 
     def stores(self) -> DataFrame:
+        """The stores. An id may be null or repeated."""
         return self._declared("stores", layouts.STORES)
 
     def products(self) -> DataFrame:
+        """The products before any logged change. An id may be null or repeated."""
         return self._declared("products", layouts.PRODUCTS)
 
     def sale_files(self) -> DataFrame:
+        """One row per delivery of a sales file, with its whole text. `fileId` is unique."""
         return self._declared("sale_files", layouts.SALE_FILES)
 
     def sale_changes(self) -> DataFrame:
+        """The tills' log of inserts, updates and deletes. Rows with the same `changeId` are copies."""
         return self._declared("sale_changes", layouts.SALE_CHANGES)
 
     def product_changes(self) -> DataFrame:
+        """The log of changes to products. Rows with the same `changeId` are copies."""
         return self._declared("product_changes", layouts.PRODUCT_CHANGES)
 
     def product_plans(self) -> DataFrame:
+        """Buyers' weekly targets per product and retail year, earlier submissions included."""
         return self._declared("product_plans", layouts.PRODUCT_PLANS)
 
     def job_specs(self) -> DataFrame:
+        """The requested reports, each as the JSON text of its specification."""
         return self._declared("job_specs", layouts.JOB_SPECS)
 
     def raw_sales(self) -> DataFrame:
+        """The sales export as text."""
         return self._checked("raw_sales", layouts.SALES)
 
     def raw_calendar(self) -> DataFrame:
+        """The calendar export as text."""
         return self._checked("raw_calendar", layouts.CALENDAR)
 
     def raw_stores(self) -> DataFrame:
+        """The store export as text."""
         return self._checked("raw_stores", layouts.STORES)
 
     def raw_products(self) -> DataFrame:
+        """The product export, which is all text anyway and so is the same table as `products`."""
         return self._checked("products", layouts.PRODUCTS)
 
     def path(self, table: str) -> str:
+        """Where a table lies, as a file or a folder of files."""
         return f"{self.folder}/{table}.parquet"
 
     def _declared(self, table: str, layout: Layout) -> DataFrame:

@@ -10,10 +10,14 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import default_settings
 from tillroll.storage.files import Storage, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A task that keeps a file open in each of a few partition folders need not sort its rows first.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "6"}
+
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -36,7 +40,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as stored. Fails if the path exists."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    with default_settings(rows.sparkSession, UNSORTED_WRITES if partition_by else {}):
+        rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path)).select(*rows.columns)
 
 
@@ -61,5 +66,14 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
             _scratch_folder.reset(outer)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows that a block writes to several places. Their lineage stays, so a lost executor only costs time."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _application_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/tillroll-{spark.sparkContext.applicationId}"

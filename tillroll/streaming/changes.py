@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import MEASURES, sums, totals
+from tillroll.functions.measures import COUNT_AND_MEASURES, MEASURES, sums, totals
 from tillroll.functions.periods import MICROS_PER_DAY, MICROS_PER_SECOND, utc_day, whole_quotient
 from tillroll.loading.corrections import AppliedChanges, is_insert, is_void
 from tillroll.operators.calendar import report_days
@@ -41,6 +41,7 @@ class CorrectedTotals(StreamJob):
         self.applied.record(due, batch)
 
     def result(self) -> DataFrame:
+        """The totals so far, with amounts as doubles like everywhere else."""
         return self.table.read().withColumn("netSales", F.col("netSales").cast("double"))
 
 
@@ -58,17 +59,18 @@ class RollingChannelSales(StreamJob):
         self.stores = stores
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        """Every insert once. Later updates and voids take nothing back."""
         return first_sightings(stream.where(is_insert()).select("changeId", "storeId", "changedAt", *MEASURES))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Sales are summed per day first, so only a day's totals are copied into its seven windows."""
-        figures = ["salesRows", *MEASURES]
         midnight = F.timestamp_micros(utc_day("changedAt") * F.lit(MICROS_PER_DAY)).alias("day")
         store_days = rows.groupBy("storeId", midnight).agg(F.count("*").alias("salesRows"), *sums(*MEASURES))
-        days = joined_totals(materialize(store_days), {"storeId": self.stores}, ["day", "channel"], figures)
-        added = days.withColumn("window", F.window("day", "7 days", "1 day")).select("window.*", "channel", *figures)
+        days = joined_totals(materialize(store_days), {"storeId": self.stores}, ["day", "channel"], COUNT_AND_MEASURES)
+        spread = days.withColumn("window", F.window("day", "7 days", "1 day"))
+        added = spread.select("window.*", "channel", *COUNT_AND_MEASURES)
         windows = self.table.read().union(added).groupBy("windowStart", "windowEnd", "channel")
-        self.table.overwrite(windows.agg(*totals(*figures)), batch)
+        self.table.overwrite(windows.agg(*totals(*COUNT_AND_MEASURES)), batch)
 
 
 class QuickVoids(StreamJob):
@@ -90,6 +92,7 @@ class QuickVoids(StreamJob):
         self.entries = StoredTable(spark, f"{folder}/entries", entry)
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        """Every insert and void once."""
         entries = stream.where(is_insert() | is_void()).withColumn("micros", F.unix_micros("changedAt"))
         return first_sightings(entries.select(*self.entries.schema.names))
 
@@ -115,6 +118,7 @@ class StoreActivity(StreamJob):
     schema = "storeId bigint, firstAt timestamp, lastAt timestamp, entries bigint, voids bigint"
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        """Every entry that names a store, once."""
         entries = stream.where(F.isnotnull("storeId"))
         return first_sightings(entries.select("changeId", "storeId", "changedAt", is_void().alias("isVoid")))
 

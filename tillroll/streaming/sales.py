@@ -18,7 +18,7 @@ from tillroll.sinks.stored_table import StoredTable
 from tillroll.sources.feeds import FILES_PER_BATCH, csv_feed
 from tillroll.sources.layouts import SALE_COLUMNS, SALES
 from tillroll.sources.star import Dimensions
-from tillroll.storage.workspace import materialize
+from tillroll.storage.workspace import cached
 from tillroll.streaming.base import StreamJob, first_sightings
 
 
@@ -33,6 +33,7 @@ class LiveWeeklyReport(StreamJob):
         self.dimensions = dimensions
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        """Only the files with a business key that the batch sells under are rewritten."""
         added = materialize_if_large(weekly_totals(self.dimensions.with_sales(rows)))
         changed_keys = added.select(unique_key().alias("uniqueKey")).distinct()
         self.table.rewrite(changed_keys, lambda stored: nest_weeks(as_totals(stored).unionByName(added)), batch)
@@ -55,15 +56,17 @@ class SalesIntake(StreamJob):
         return csv_feed(self.spark, folder, self.reads, files_per_batch, multi_line)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        """A row is refused for the first fault found: a missing value, or an unknown date, store or product."""
         flagged = flag_unknown_keys(self.dimensions.with_sales(SALES.typed_with_original(rows)))
         refusal = F.coalesce(
             F.when(reduce(or_, map(F.isnull, SALE_COLUMNS)), "missing_value"),
             *(F.when(F.col(flag), reason) for flag, reason in UNKNOWN_KEYS.items()),
         )
         original = F.when(refusal.isNotNull(), F.col("original"))
-        checked = materialize(flagged.select(*SALE_COLUMNS, refusal.alias("outcome"), original.alias("original")))
-        parts = {self.table: checked.where(F.isnull("outcome")), self.quarantine: checked.where(F.isnotnull("outcome"))}
-        run_together(self.spark, lambda table: table.append(parts[table], batch), parts)
+        with cached(flagged.select(*SALE_COLUMNS, refusal.alias("outcome"), original.alias("original"))) as checked:
+            refused = F.isnotnull("outcome")
+            parts = {self.table: checked.where(~refused), self.quarantine: checked.where(refused)}
+            run_together(self.spark, lambda table: table.append(parts[table], batch), parts)
 
     def result(self) -> DataFrame:
         """Rows, amounts and units per day of sale and outcome, over both tables."""
@@ -82,8 +85,10 @@ class DistinctSales(StreamJob):
     schema = SALES.schema
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        """The rows that no earlier batch has brought."""
         sales = stream.select(*SALE_COLUMNS)
         return first_sightings(sales.where(F.isnotnull("saleId"))).unionByName(sales.where(F.isnull("saleId")))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        """What passes is final, so it is simply appended."""
         self.table.append(rows, batch)
