@@ -56,6 +56,12 @@ def test_run_shows_a_result_that_has_no_output(odd_dir, capsys):
     assert "unknown_store" in capsys.readouterr().out
 
 
+@pytest.mark.usefixtures("spark")
+def test_run_names_a_missing_table(tmp_path, capsys):
+    assert main(["run", "orphan_sales", str(tmp_path)]) == 2
+    assert "sale_history.parquet" in capsys.readouterr().err
+
+
 def test_stream_works_through_the_files_that_have_arrived(spark, odd_dir, tmp_path):
     sale = (1, 2.0, 3, 4, 5, "006")
     write_parquet(tmp_path / "feed" / "first.parquet", SALES, [sale, sale])

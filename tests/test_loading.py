@@ -133,20 +133,31 @@ def test_products_take_only_newer_changes_and_keep_their_origin(spark, tmp_path)
     )
 
 
+def loads(spark, *times):
+    """One sale per load time, all of the same week, with the amounts 1, 2, 4 and so on."""
+    return star_of(spark, [(1, 2.0**number, 1, 10, 1, "001", time) for number, time in enumerate(times)])
+
+
+def stored_figures(totals: WeeklyTotals):
+    return totals.table.read().select("weekTag", "netSales", "salesRows", "lastLoadedAt")
+
+
 def test_weekly_totals_resume_with_the_first_unfinished_quarter(spark, tmp_path):
-    april = at(days=31)
-    loads = [(1.0, at(days=31, microseconds=-1)), (2.0, april), (4.0, at(days=280)), (8.0, at(days=310))]
-    star = star_of(spark, [(1, amount, 1, 10, 1, "001", loaded) for amount, loaded in loads])
+    end_of_march = at(days=31, microseconds=-1)
+    star = loads(spark, end_of_march, at(days=31), at(days=280), at(days=310))
     with stopped_before(r"/versions/0+2\.json"):
         WeeklyTotals(spark, str(tmp_path)).catch_up(star)
 
     totals = WeeklyTotals(spark, str(tmp_path))
-    assert (totals.table.last_batch, totals.table.read().first().netSales) == (20241, 1.0)
-    totals.catch_up(star)
-    totals.catch_up(star)
-    totals.add(20244, star)
-    figures = ["weekTag", "netSales", "salesRows", "lastLoadedAt"]
-    assert_same_rows(totals.table.read().select(figures), [("W3", 15.0, 4, at(days=310))])
-
-    totals.add(20252, star)
-    assert_same_rows(totals.table.read().select(figures), [("W3", 30.0, 8, at(days=310))])
+    assert_same_rows(stored_figures(totals), [("W3", 1.0, 1, end_of_march)])
+    for _ in range(2):
+        totals.catch_up(star)
+        assert totals.table.version == 4
+        assert_same_rows(stored_figures(totals), [("W3", 15.0, 4, at(days=310))])
+
+
+def test_later_loads_of_an_open_quarter_still_count(spark, tmp_path):
+    totals = WeeklyTotals(spark, str(tmp_path))
+    totals.catch_up(loads(spark, at(days=1)))
+    totals.catch_up(loads(spark, at(days=1), at(days=2)))
+    assert_same_rows(stored_figures(totals), [("W3", 3.0, 2, at(days=2))])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, query_views
 from tests.rows import frame
+from tillroll.functions.measures import is_sale
 from tillroll.models import divisions, forecast, recommendations, season_clusters
 from tillroll.operators.calendar import indexed_days
 from tillroll.sources.warehouse import Warehouse
@@ -167,3 +168,16 @@ def test_recommendations_equal_scoring_every_pair_on_odd_rows(any_spark, odd_dir
 
 def test_recommendations_equal_scoring_every_pair_on_the_sample(spark, sample_tables):
     assert_best_unsold(spark, str(sample_tables / "sf0.01"))
+
+
+def test_tastes_find_more_hidden_products_than_popularity_alone(spark, large_dir, monkeypatch):
+    tables = Warehouse(spark, large_dir)
+    hidden = F.xxhash64("storeId", "productId") % 5 == 0
+
+    def hits() -> int:
+        offers = recommendations.recommend_products(tables.sales().where(~hidden), tables.stores(), tables.products())
+        return offers.join(tables.sales().where(hidden & is_sale()), ["storeId", "productId"], "left_semi").count()
+
+    with_tastes = hits()
+    monkeypatch.setattr(recommendations, "PRIOR_UNITS", 10**15)
+    assert with_tastes > 1.1 * hits()

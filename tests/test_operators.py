@@ -39,6 +39,11 @@ def test_lookup_equals_a_plain_join(any_spark, how):
     assert_same_rows(lookup(rows, table, "key", how), rows.join(table, "key", how))
 
 
+def test_lookup_matches_keys_of_different_widths(spark_at_scale):
+    rows, table = skewed(spark_at_scale, 600), frame(spark_at_scale, "key int", [(0,), (7,)])
+    assert_same_rows(lookup(rows, table, "key"), rows.join(table, "key"))
+
+
 def test_only_a_table_within_the_threshold_is_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))

@@ -146,3 +146,14 @@ def test_a_late_entry_unites_two_spells(spark, tmp_path):
     ]
     spells = run_with_stop(lambda folder: StoreActivity(spark, folder), tmp_path, batches)
     assert_same_rows(spells, [(10, at(0), at(48), 3, 1), (10, at(72.001), at(72.001), 1, 0)])
+
+
+def test_a_watermark_lets_a_job_forget_old_entries(spark, tmp_path):
+    old, recent, too_late = change(1, "insert", 1, 0), change(2, "insert", 2, 1000), change(3, "insert", 3, 1)
+    job = StoreActivity(spark, str(tmp_path / "job"))
+    for number, batch in enumerate([[old, recent], [old, recent, too_late]]):
+        deliver(job, tmp_path / "feed" / f"batch-{number}", batch)
+        spells = job.catch_up(job.watch(str(tmp_path / "feed")).withWatermark("changedAt", "10 days"))
+    assert_same_rows(spells, [(10, at(0), at(0), 1, 0), (10, at(1000), at(1000), 1, 0)])
+    remembered = spark.read.format("statestore").load(str(tmp_path / "job" / "checkpoint"))
+    assert [row.key.changeId for row in remembered.collect()] == [2]

@@ -18,12 +18,13 @@ from tillroll.sources.warehouse import Warehouse
 def match_returns(sales: DataFrame) -> DataFrame:
     """Every return with the latest sale of its product in its store up to that day, if there is one.
 
-    No pairs are formed. Each day's sales are sorted before its returns, and the latest is carried forward.
+    No pairs are formed. Each day's sales are sorted before its returns, and the latest is carried
+    forward. Only returns take their amount through the shuffle.
     """
     has_keys = F.isnotnull("saleId") & F.isnotnull("storeId") & F.isnotnull("productId") & F.isnotnull("dateId")
     timeline = sales.where(is_return() | (is_sale() & has_keys)).select(*SALE_COLUMNS)
     matched = over_groups(
-        timeline,
+        timeline.withColumn("netSales", F.when(is_return(), F.col("netSales"))),
         ["storeId", "productId"],
         ["dateId", is_return(), "saleId"],
         matchedSaleId=last_seen(F.when(is_sale(), F.col("saleId"))),

@@ -7,6 +7,7 @@ import inspect
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tillroll.catalog import JOBS, STREAMS
@@ -33,6 +34,7 @@ REFUSALS = (
     SalesLostError,
     UnsupportedFormatError,
 )
+SPARK_REFUSALS = ("PATH_ALREADY_EXISTS", "PATH_NOT_FOUND")
 
 TABLES_HELP = "the folder that holds each input table as NAME.parquet"
 
@@ -46,8 +48,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         arguments.action(build_session(arguments.master), arguments)
-    except REFUSALS as refusal:
-        print(f"tillroll: {refusal}", file=sys.stderr)
+    except (*REFUSALS, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() not in SPARK_REFUSALS:
+            raise
+        print(f"tillroll: {error}", file=sys.stderr)
         return 2
     return 0
 

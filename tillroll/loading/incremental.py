@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.keys import REPORT_HEAD, REPORT_HEAD_SCHEMA, REPORT_ROW, unique_key
-from tillroll.functions.measures import MEASURES, totals
+from tillroll.functions.measures import COUNT_AND_MEASURES, totals
 from tillroll.functions.periods import utc_day
 from tillroll.operators.calendar import report_days
 from tillroll.operators.star_join import star_totals
@@ -17,7 +15,6 @@ from tillroll.sources.star import Star
 from tillroll.sources.warehouse import Warehouse
 from tillroll.storage.workspace import materialize, new_folder, scratch_space
 
-SUMS = (*MEASURES, "salesRows")
 SCHEMA = (
     f"{REPORT_HEAD_SCHEMA}, weekTag string, "
     "netSales double, salesUnits bigint, salesRows bigint, lastLoadedAt timestamp"
@@ -25,35 +22,31 @@ SCHEMA = (
 
 
 class WeeklyTotals:
-    """Totals per report row and week. A batch adds to old weeks as well as new ones, and counts once."""
+    """Totals per report row and week. Late sales add to old weeks, and every load counts once."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, path, SCHEMA)
 
-    def add(self, batch: int, star: Star) -> None:
-        """Add the sales of one batch, unless that batch is done."""
-        if not self.table.is_done(batch):
-            with scratch_space(self.table.spark):
-                self._upsert(batch, materialize(_cells(star)))
-
     def catch_up(self, star: Star) -> None:
-        """Add, in time order, every quarter of loads after the last that is done; 20243 is 2024's third.
+        """Add the loads after the last that is done, in time order and in one batch per UTC quarter.
 
-        Offer a quarter only once it is complete. The filter on the load time reaches the scan,
-        and one pass over what remains prepares all the batches.
+        A batch is recorded under the time of its last load, in microseconds, so a quarter that is
+        still open simply continues in the next run. That time reaches the scan as a filter, and
+        one pass over what remains prepares all the batches.
         """
-        last = self.table.last_batch
-        pending = star.sales if last is None else star.sales.where(F.col("loadedAt") >= _end_of_quarter(last))
-        by_quarter = _cells(star.with_sales(pending.withColumn("batch", _load_quarter())), "batch")
+        done_until = self.table.last_batch
+        if done_until is not None:
+            star = star.where(F.col("loadedAt") > F.timestamp_micros(F.lit(done_until)))
         with scratch_space(self.table.spark):
-            prepared = materialize(by_quarter, partition_by=["batch"])
-            for batch in sorted(row.batch for row in prepared.select("batch").distinct().collect()):
-                self._upsert(batch, prepared.where(F.col("batch") == batch).drop("batch"))
+            cells = materialize(_cells_per_quarter(star), partition_by=["quarter"])
+            batches = cells.groupBy("quarter").agg(F.unix_micros(F.max("lastLoadedAt")))
+            for quarter, batch in sorted(batches.collect()):
+                self._upsert(cells.where(F.col("quarter") == quarter).drop("quarter"), batch)
 
-    def _upsert(self, batch: int, cells: DataFrame) -> None:
+    def _upsert(self, cells: DataFrame, batch: int) -> None:
         def add_to(stored: DataFrame) -> DataFrame:
             both = stored.unionByName(cells).groupBy(*REPORT_HEAD, "weekTag")
-            return both.agg(*totals(*SUMS), F.max("lastLoadedAt").alias("lastLoadedAt"))
+            return both.agg(*totals(*COUNT_AND_MEASURES), F.max("lastLoadedAt").alias("lastLoadedAt"))
 
         self.table.rewrite(cells.select("uniqueKey").distinct(), add_to, batch)
 
@@ -65,17 +58,12 @@ def weekly_totals_incremental(spark: SparkSession, data_dir: str, output: str |
     return stored.table.read()
 
 
-def _cells(star: Star, *also_by: str) -> DataFrame:
-    counted = star.with_sales(star.sales.withColumns({"salesRows": F.lit(1), "lastLoadedAt": F.col("loadedAt")}))
-    cells = star_totals(counted, report_days(star.calendar), [*REPORT_ROW, "weekTag", *also_by], SUMS, ["lastLoadedAt"])
-    return cells.withColumn("uniqueKey", unique_key())
-
-
-def _load_quarter() -> Column:
+def _cells_per_quarter(star: Star) -> DataFrame:
+    """What the loads of each `quarter` add to each cell; 20243 is the third quarter of 2024."""
     day = F.date_from_unix_date(utc_day("loadedAt"))
-    return F.year(day) * 10 + F.quarter(day)
-
-
-def _end_of_quarter(batch: int) -> datetime:
-    year, quarter = divmod(batch, 10)
-    return datetime(year + quarter // 4, quarter % 4 * 3 + 1, 1, tzinfo=timezone.utc)
+    sales = star.sales.withColumns(
+        {"quarter": F.year(day) * 10 + F.quarter(day), "salesRows": F.lit(1), "lastLoadedAt": F.col("loadedAt")}
+    )
+    cell = [*REPORT_ROW, "weekTag", "quarter"]
+    cells = star_totals(star.with_sales(sales), report_days(star.calendar), cell, COUNT_AND_MEASURES, ["lastLoadedAt"])
+    return cells.withColumn("uniqueKey", unique_key())

@@ -27,7 +27,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     table = materialize(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot = hot_keys(rows, keys)
+    # Equal keys of different types hash differently, so their skew is left to Spark's adaptive execution.
+    hot = hot_keys(rows, keys) if rows.select(*keys).dtypes == table.select(*keys).dtypes else {}
     return _salted_join(rows, table, keys, how, hot) if hot else rows.join(table, keys, how)
 
 

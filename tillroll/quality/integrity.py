@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.keys import KEY_ATTRIBUTES, REPORT_HEAD, unique_key
 from tillroll.functions.measures import COUNT_AND_MEASURES, total, totals
 from tillroll.functions.periods import WEEKS_PER_YEAR
-from tillroll.operators.joins import flag_unknown, lookup
+from tillroll.operators.joins import flag_unknown, lookup, narrow_to
 from tillroll.operators.sizing import materialize_if_large
 from tillroll.operators.star_join import joined_totals
 from tillroll.reports.yearly import yearly_totals
@@ -42,8 +42,7 @@ def repeated_keys(sales: DataFrame, dimension: DataFrame, key: str) -> DataFrame
     descriptions = dimension.dropna(subset=key).groupBy(*dimension.columns).count()
     keys = descriptions.groupBy(key).agg(F.sum("count").alias("copies"), F.count("*").alias("variants"))
     repeated = materialize_if_large(keys.where(F.col("copies") > 1))
-    affected = lookup(sales, repeated.select(key), key, "left_semi")
-    sold = affected.groupBy(key).agg(F.count("*").alias("salesRows"), *totals("netSales"))
+    sold = narrow_to(sales, repeated, key).groupBy(key).agg(F.count("*").alias("salesRows"), *totals("netSales"))
     extra = F.col("netSales") * (F.col("copies") - 1)
     listed = repeated.join(sold, key, "left").fillna(0, ["salesRows", "netSales"])
     return listed.select(key, "copies", "variants", "salesRows", extra.alias("extraNetSales"))

@@ -13,7 +13,7 @@ from tillroll.functions.keys import PRODUCT_ATTRIBUTES, STORE_ATTRIBUTES
 from tillroll.functions.measures import MEASURES, total, totals
 from tillroll.functions.periods import WEEKS_PER_YEAR
 from tillroll.functions.text import is_padded
-from tillroll.quality.integrity import UNKNOWN_KEYS, flag_unknown_keys
+from tillroll.operators.star_join import joined_totals
 from tillroll.sources import layouts
 from tillroll.sources.star import Star
 from tillroll.sources.warehouse import Warehouse
@@ -23,16 +23,17 @@ from tillroll.storage.workspace import new_folder, write_table
 def check_exports(sales: DataFrame, calendar: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """For exports as text, one row per table and check with its `failedRows` and `totalRows`."""
     star = Star(
-        layouts.SALES.typed_with_original(sales).drop("original"),
+        layouts.SALES.typed_with_original(sales),
         layouts.CALENDAR.typed_with_original(calendar),
         layouts.STORES.typed_with_original(stores),
         layouts.PRODUCTS.typed(products),
     )
     bad_number = {"bad_number": F.col("badNumber")}
-    sales_checks = {
-        **bad_number,
-        "missing_measure": _any(map(F.isnull, MEASURES)),
-        **{reason: F.col(flag) for flag, reason in UNKNOWN_KEYS.items()},
+    sales_checks = {**bad_number, "missing_measure": _any(map(F.isnull, MEASURES))}
+    references = {
+        "unknown_date": star.calendar.select("dateId"),
+        "unknown_store": star.stores.select("storeId"),
+        "unknown_product": star.products.select("productId"),
     }
     calendar_checks = {
         **bad_number,
@@ -40,7 +41,7 @@ def check_exports(sales: DataFrame, calendar: DataFrame, stores: DataFrame, prod
         "missing_year": F.isnull("year"),
     }
     results = [
-        _count_failures("raw_sales", flag_unknown_keys(star), "saleId", sales_checks),
+        _count_failures("raw_sales", star.sales, "saleId", sales_checks, **references),
         _count_failures("raw_calendar", star.calendar, "dateId", calendar_checks),
         _count_failures("raw_stores", star.stores, "storeId", {**bad_number, **_attribute_checks(STORE_ATTRIBUTES)}),
         _count_failures("products", star.products, "productId", _attribute_checks(PRODUCT_ATTRIBUTES)),
@@ -83,13 +84,22 @@ def raw_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_text(Warehouse(spark, data_dir).raw_sales().toDF(*(field.stored for field in layouts.SALES.fields)))
 
 
-def _count_failures(table: str, rows: DataFrame, key: str, checks: Mapping[str, Column]) -> DataFrame:
-    """Only the key column is shuffled, to find its repeats; all other checks are counted where the rows lie."""
-    failures = (F.count_if(fails).alias(name) for name, fails in {"missing_key": F.isnull(key), **checks}.items())
-    repeats = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > 1)
-    parts = rows.agg(F.count("*").alias("totalRows"), *failures).unionByName(
-        repeats.select(F.col("count").alias("repeated_key")), allowMissingColumns=True
+def _count_failures(
+    table: str, rows: DataFrame, key: str, checks: Mapping[str, Column], **references: DataFrame
+) -> DataFrame:
+    """Count the rows that fail each check, lack or repeat their key, or have no match in one of the `references`.
+
+    A reference is a single column of the values that the column of the same name may take.
+    """
+    checks = {"missing_key": F.isnull(key), **checks}
+    known = {values.columns[0]: values.distinct().withColumn(name, F.lit(False)) for name, values in references.items()}
+    names = [*checks, *references]
+    verdicts = joined_totals(rows.withColumns({**checks, "rows": F.lit(1)}), known, names, ["rows"], how="left")
+    failures = verdicts.fillna(True, list(references)).select(
+        F.col("rows").alias("totalRows"), *(F.when(F.col(name), F.col("rows")).alias(name) for name in names)
     )
+    repeats = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > 1)
+    parts = failures.unionByName(repeats.select(F.col("count").alias("repeated_key")), allowMissingColumns=True)
     counts = parts.agg(*totals(*parts.columns))
     return counts.unpivot("totalRows", None, "checkName", "failedRows").select(
         F.lit(table).alias("tableName"), "checkName", "failedRows", "totalRows"

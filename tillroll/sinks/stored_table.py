@@ -98,10 +98,11 @@ class StoredTable:
         self.overwrite(ranges.sortWithinPartitions(key))
 
     def _read(self, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(1).select(*nulls).limit(0)
         paths = (literal_path(f"{self.path}/data/{part}") for part in parts)
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        # Knowing that there are no rows, Spark leaves out the joins with them.
-        return rows if parts else rows.where(F.lit(False))
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _commit(self, before: Version, kept: Sequence[str], rows: DataFrame, batch: int | None) -> None:
         folder = uuid.uuid4().hex

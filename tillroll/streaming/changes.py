@@ -1,4 +1,8 @@
-"""Jobs on the stream of the tills' change log, whose entries come late, twice and out of order."""
+"""Jobs on the stream of the tills' change log, whose entries come late, twice and out of order.
+
+The jobs that recognise copies remember every entry. Where a limit on lateness is acceptable,
+pass them `stream.withWatermark("changedAt", ...)`: whatever lies behind it is then forgotten and ignored.
+"""
 
 from __future__ import annotations
 
@@ -93,12 +97,13 @@ class QuickVoids(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Every insert and void once."""
-        entries = stream.where(is_insert() | is_void()).withColumn("micros", F.unix_micros("changedAt"))
-        return first_sightings(entries.select(*self.entries.schema.names))
+        entries = stream.where(is_insert() | is_void())
+        return first_sightings(entries.select("changeId", "changeType", "saleId", "storeId", "netSales", "changedAt"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """The alerts go first: until the entries are stored, a replay finds the same pairs."""
-        new = materialize(rows)
+        # Parquet files keep the range of a number, which by default they do not for a timestamp.
+        new = materialize(rows.withColumn("micros", F.unix_micros("changedAt")).drop("changedAt"))
         micros = F.col("micros")
         first, last = new.agg(F.min(micros) - MICROS_PER_DAY, F.max(micros) + MICROS_PER_DAY).first()
         waiting = self.entries.read().where(micros.between(first, last))
