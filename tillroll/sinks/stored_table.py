@@ -82,7 +82,7 @@ class StoredTable:
             return
         before = self._current()
         stored, kept = self._read(before.parts), []
-        if not fits_one_task(stored):
+        if before.parts and not fits_one_task(stored):
             [key] = keys.columns
             located = stored.select(key, F.col("_metadata.file_name").alias("file"))
             touched = {row.file for row in find_stored(located, keys, key).select("file").distinct().collect()}
