@@ -98,14 +98,25 @@ def test_intake_routes_each_row_once(spark, tmp_path):
     assert quarantine.where("saleId = 2").first().original.netSales == "n/a"
 
 
-def test_sales_pass_once_also_across_restarts(spark, tmp_path):
+def test_sales_pass_once_also_across_restarts(any_spark, tmp_path):
     sale, repriced, bare = (1, 0.0, 1, 10, 1, "001"), (1, 9.0, 1, 10, 1, "001"), (2, *[None] * 5)
     unidentified = (None, *sale[1:])
     batches = [[sale, sale, unidentified], [repriced, bare, unidentified], [(1, -0.0, *sale[2:]), repriced, bare]]
-    passed = run_with_stop(lambda folder: DistinctSales(spark, folder), tmp_path, batches)
+    passed = run_with_stop(lambda folder: DistinctSales(any_spark, folder), tmp_path, batches)
     assert_same_rows(passed, [sale, repriced, bare, unidentified, unidentified])
 
 
+def test_a_small_batch_is_checked_against_a_large_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    earlier = [(key, 1.0, 1, 10, 1, "001") for key in range(0, 4000, 2)]
+    new = [(7, 1.0, 1, 10, 1, "001"), (8, 2.0, 1, 10, 1, "001")]
+    job = DistinctSales(session, str(tmp_path))
+    for batch, sales in enumerate([earlier, [earlier[3], *new, earlier[900]]]):
+        job.apply(star_of(session, sales).sales, batch)
+    assert_same_rows(job.result(), earlier + new)
+
+
 @pytest.mark.parametrize("stop_before", [None, "/applied/versions/"])
 def test_corrections_take_back_what_they_replace(spark, tmp_path, stop_before):
     batches = [

@@ -38,16 +38,20 @@ def lookup_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how:
     return lookup(rows.withColumn("_key", key), table.withColumn("_key", key).drop(*on), "_key", how).drop("_key")
 
 
-def find_stored(stored: DataFrame, entries: DataFrame, key: str) -> DataFrame:
-    """The stored rows that have the key of some entry.
+def within_range(stored: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+    """A large table without the rows whose key lies outside the range of the entries' keys; a small one as it is.
 
-    Ids grow over time and most entries concern recent ones. Handing their range to the scan
-    therefore lets a large table skip its older files.
+    Ids grow over time and most entries concern recent ones, so the scan skips the older files.
     """
-    if not fits_one_task(stored):
-        lowest, highest = entries.agg(F.min(key), F.max(key)).first()
-        stored = stored.where(F.col(key).between(lowest, highest))
-    return lookup(stored, entries.select(key).distinct(), key, "left_semi")
+    if fits_one_task(stored):
+        return stored
+    lowest, highest = entries.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(lowest, highest))
+
+
+def find_stored(stored: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+    """The stored rows that have the key of some entry."""
+    return lookup(within_range(stored, entries, key), entries.select(key).distinct(), key, "left_semi")
 
 
 def narrow_to(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

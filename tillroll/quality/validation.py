@@ -30,7 +30,7 @@ def check_exports(sales: DataFrame, calendar: DataFrame, stores: DataFrame, prod
     )
     bad_number = {"bad_number": F.col("badNumber")}
     sales_checks = {**bad_number, "missing_measure": _any(map(F.isnull, MEASURES))}
-    references = {
+    known_keys = {
         "unknown_date": star.calendar.select("dateId"),
         "unknown_store": star.stores.select("storeId"),
         "unknown_product": star.products.select("productId"),
@@ -41,7 +41,7 @@ def check_exports(sales: DataFrame, calendar: DataFrame, stores: DataFrame, prod
         "missing_year": F.isnull("year"),
     }
     results = [
-        _count_failures("raw_sales", star.sales, "saleId", sales_checks, **references),
+        _count_failures("raw_sales", star.sales, "saleId", sales_checks, **known_keys),
         _count_failures("raw_calendar", star.calendar, "dateId", calendar_checks),
         _count_failures("raw_stores", star.stores, "storeId", {**bad_number, **_attribute_checks(STORE_ATTRIBUTES)}),
         _count_failures("products", star.products, "productId", _attribute_checks(PRODUCT_ATTRIBUTES)),
@@ -85,17 +85,17 @@ def raw_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _count_failures(
-    table: str, rows: DataFrame, key: str, checks: Mapping[str, Column], **references: DataFrame
+    table: str, rows: DataFrame, key: str, checks: Mapping[str, Column], **known_keys: DataFrame
 ) -> DataFrame:
-    """Count the rows that fail each check, lack or repeat their key, or have no match in one of the `references`.
+    """Count the rows that fail each check, or that lack or repeat their key.
 
-    A reference is a single column of the values that the column of the same name may take.
+    Each of `known_keys` is a further check: one column of the values that the rows' column of that name may take.
     """
     checks = {"missing_key": F.isnull(key), **checks}
-    known = {values.columns[0]: values.distinct().withColumn(name, F.lit(False)) for name, values in references.items()}
-    names = [*checks, *references]
+    known = {values.columns[0]: values.distinct().withColumn(name, F.lit(False)) for name, values in known_keys.items()}
+    names = [*checks, *known_keys]
     verdicts = joined_totals(rows.withColumns({**checks, "rows": F.lit(1)}), known, names, ["rows"], how="left")
-    failures = verdicts.fillna(True, list(references)).select(
+    failures = verdicts.fillna(True, list(known_keys)).select(
         F.col("rows").alias("totalRows"), *(F.when(F.col(name), F.col("rows")).alias(name) for name in names)
     )
     repeats = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > 1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,8 @@ from tillroll.storage.files import Storage, draft_beside
 from tillroll.storage.workspace import materialize, new_folder
 
 READABLE_NAME_LENGTH = 80
+# On local disks Hadoop would give each of the many small files a hidden checksum file.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 # Amounts agree if they are within half a cent, or within the rounding noise of very large sums.
 RELATIVE_TOLERANCE = 1e-9
@@ -40,7 +43,7 @@ def deliver_per_key(report: DataFrame, files: ReportFiles) -> DataFrame:
     label = F.left(F.regexp_replace("uniqueKey", "[^A-Z0-9_]+", "-"), F.lit(READABLE_NAME_LENGTH))
     named = report.withColumn("key", F.concat_ws("-", label, F.sha2("uniqueKey", 256)))
     # The cost lies in opening files rather than in bytes, so small partitions must not be merged.
-    files.write(named.repartition(tasks, "key"), "key")
+    replace(files, options={**NO_CHECKSUM_FILES, **files.options}).write(named.repartition(tasks, "key"), "key")
     # Left to itself, Spark would start a task for every folder just to list its one file.
     with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}):
         return files.read(spark, report.schema)

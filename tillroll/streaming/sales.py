@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tillroll.concurrency import run_together
 from tillroll.functions.keys import unique_key
 from tillroll.functions.measures import MEASURES, totals
-from tillroll.operators.sizing import materialize_if_large
+from tillroll.operators.joins import narrow_to, within_range
+from tillroll.operators.sizing import fits_one_task, materialize_if_large
 from tillroll.quality.integrity import UNKNOWN_KEYS, flag_unknown_keys
 from tillroll.reports.weekly import WEEKLY_SCHEMA, as_totals, nest_weeks, weekly_totals
 from tillroll.sinks.stored_table import StoredTable
@@ -19,7 +20,7 @@ from tillroll.sources.feeds import FILES_PER_BATCH, csv_feed
 from tillroll.sources.layouts import SALE_COLUMNS, SALES
 from tillroll.sources.star import Dimensions
 from tillroll.storage.workspace import cached
-from tillroll.streaming.base import StreamJob, first_sightings
+from tillroll.streaming.base import StreamJob
 
 
 class LiveWeeklyReport(StreamJob):
@@ -78,17 +79,20 @@ class SalesIntake(StreamJob):
 class DistinctSales(StreamJob):
     """Passes each version of a sale on once, however long after it is loaded again.
 
-    Rows without a sale id cannot be recognised and all pass.
+    Rows without a sale id cannot be recognised and all pass. The table of passed sales is the
+    job's memory: a state store would hold a second copy of all of them on the executors' disks.
     """
 
     reads = SALES
     schema = SALES.schema
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The rows that no earlier batch has brought."""
-        sales = stream.select(*SALE_COLUMNS)
-        return first_sightings(sales.where(F.isnotnull("saleId"))).unionByName(sales.where(F.isnull("saleId")))
-
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """What passes is final, so it is simply appended."""
-        self.table.append(rows, batch)
+        """One aggregation folds the batch's copies before the shuffle, and finds those that have passed already."""
+        sales = rows.select(*SALE_COLUMNS)
+        identified = sales.where(F.isnotnull("saleId"))
+        passed = within_range(self.table.read(), identified, "saleId")
+        if fits_one_task(identified) and not fits_one_task(passed):
+            passed = narrow_to(passed, identified, "saleId")
+        both = identified.withColumn("isNew", F.lit(True)).unionByName(passed.withColumn("isNew", F.lit(False)))
+        new = both.groupBy(*SALE_COLUMNS).agg(F.every("isNew").alias("isNew")).where("isNew").drop("isNew")
+        self.table.append(new.unionByName(sales.where(F.isnull("saleId"))), batch)
