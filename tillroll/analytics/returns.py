@@ -9,11 +9,14 @@ from tillroll.functions.keys import REPORT_ROW
 from tillroll.functions.measures import is_return, is_sale
 from tillroll.operators.calendar import report_days
 from tillroll.operators.ordered import last_seen, over_groups
+from tillroll.operators.sizing import fold_hot
 from tillroll.operators.star_join import star_totals
 from tillroll.sources.layouts import SALE_COLUMNS
 from tillroll.sources.star import Star
 from tillroll.sources.warehouse import Warehouse
 
+STORE_PRODUCT = ("storeId", "productId")
+
 
 def match_returns(sales: DataFrame) -> DataFrame:
     """Every return with the latest sale of its product in its store up to that day, if there is one.
@@ -22,10 +25,11 @@ def match_returns(sales: DataFrame) -> DataFrame:
     forward. Only returns take their amount through the shuffle.
     """
     has_keys = F.isnotnull("saleId") & F.isnotnull("storeId") & F.isnotnull("productId") & F.isnotnull("dateId")
-    timeline = sales.where(is_return() | (is_sale() & has_keys)).select(*SALE_COLUMNS)
+    usable = sales.where(is_return() | (is_sale() & has_keys)).select(*SALE_COLUMNS)
+    timeline = usable.withColumn("netSales", F.when(is_return(), F.col("netSales")))
     matched = over_groups(
-        timeline.withColumn("netSales", F.when(is_return(), F.col("netSales"))),
-        ["storeId", "productId"],
+        fold_hot(timeline, STORE_PRODUCT, _one_sale_per_day),
+        STORE_PRODUCT,
         ["dateId", is_return(), "saleId"],
         matchedSaleId=last_seen(F.when(is_sale(), F.col("saleId"))),
         matchedDateId=last_seen(F.when(is_sale(), F.col("dateId"))),
@@ -55,3 +59,10 @@ def return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The returns that each row of the yearly report nets away, as amounts, units and a share of the units sold."""
     return gross_and_returned(Warehouse(spark, data_dir).star())
+
+
+def _one_sale_per_day(timeline: DataFrame) -> DataFrame:
+    """All returns, but of each day's sales only the greatest id, since no other can be a match."""
+    days = timeline.where(is_sale()).groupBy(*STORE_PRODUCT, "dateId")
+    last_sales = days.agg(F.max("saleId").alias("saleId"), F.lit(1).alias("salesUnits"))
+    return timeline.where(is_return()).unionByName(last_sales, allowMissingColumns=True)

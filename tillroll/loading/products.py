@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.keys import PRODUCT_ATTRIBUTES
-from tillroll.functions.measures import MEASURES, totals
+from tillroll.functions.measures import COUNT_AND_MEASURES, MEASURES, total, totals
 from tillroll.operators.calendar import report_days
 from tillroll.operators.latest import first_per, latest_per, newer_than
 from tillroll.operators.ordered import asof_join, following, over_groups, previous, row_number
-from tillroll.operators.sizing import materialize_if_large
+from tillroll.operators.sizing import fold_hot, materialize_if_large
 from tillroll.operators.star_join import on_days
 from tillroll.sinks.stored_table import StoredTable
 from tillroll.sources.layouts import CHANGE_ORDER, PRODUCTS
@@ -69,10 +69,16 @@ def totals_as_classified(sales: DataFrame, calendar: DataFrame, products: DataFr
     states = later.unionByName(initial, allowMissingColumns=True)
 
     dated = on_days(sales.dropna(subset="productId"), report_days(calendar))
-    loads = dated.select("productId", "year", F.unix_micros("loadedAt").alias("moment"), *MEASURES)
+    load = ["productId", "year", "moment"]
+    counted = dated.withColumns({"moment": F.unix_micros("loadedAt"), "salesRows": F.lit(1)})
+    loads = fold_hot(
+        counted.select(*load, *COUNT_AND_MEASURES),
+        ["productId"],
+        lambda best_sellers: best_sellers.groupBy(*load).agg(*totals(*COUNT_AND_MEASURES)),
+    )
     classified = asof_join(loads, states, ["productId"], "moment", "changeId", into="state").where(F.isnotnull("state"))
     return classified.groupBy("year", *(f"state.{name}" for name in PRODUCT_ATTRIBUTES)).agg(
-        *totals(*MEASURES), F.count("state.changeId").alias("changedRows")
+        *totals(*MEASURES), total("salesRows", F.isnotnull("state.changeId")).alias("changedRows")
     )
 
 

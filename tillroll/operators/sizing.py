@@ -6,7 +6,7 @@ They only ever choose between plans with the same result.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,6 +81,12 @@ def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFram
     return rows.where(~is_hot), rows.where(is_hot)
 
 
+def fold_hot(rows: DataFrame, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows with those of hot keys reduced by `fold`, a shuffle that would not pay for the other keys."""
+    ordinary, hot = split_hot(rows, keys)
+    return ordinary if hot is None else ordinary.unionByName(materialize(fold(hot)))
+
+
 def _size(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
