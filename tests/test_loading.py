@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.rows import PRODUCTS, at, frame, star_of
 from tests.stops import stopped_before
 from tillroll.loading.corrections import SalesTable, restated_cells
-from tillroll.loading.deliveries import FileLoader
+from tillroll.loading.deliveries import FileLoader, parse_deliveries
 from tillroll.loading.incremental import WeeklyTotals
 from tillroll.loading.products import ProductTable
 from tillroll.loading.quarantine import load_export, sales_deduplicate
@@ -116,6 +117,26 @@ def test_a_later_delivery_replaces_its_file_and_a_rerun_changes_nothing(spark, t
     assert_same_rows(loader.quarantine.read().select("fileId", "lineNumber", "reason"), refused_files)
 
 
+@pytest.mark.parametrize("lines_per_block", [1, 7])
+def test_a_large_file_is_parsed_by_many_tasks_and_keeps_its_line_numbers(spark, lines_per_block):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    # Spoiled on purpose for the test. Every sound line has its own number as its sale id.
+    spoiled = {7: "", 8: "cut,off"}
+    numbers = range(2, 141)
+    large = "\r\n".join([HEADER, *(spoiled.get(number, f"{number},1,1,1,1,p") for number in numbers)])
+    texts = [large, f"{HEADER}\n2,1,1,1,1,p", large.replace("saleId", "other"), None]
+    files = frame(session, layouts.SALE_FILES.schema, [(key, "x", at(), text) for key, text in enumerate(texts)])
+
+    lines = parse_deliveries(files, lines_per_block)
+    sound = [(0, number, number) for number in numbers if number not in spoiled]
+    assert_same_rows(lines.where("reason is null").select("fileId", "lineNumber", "saleId"), [*sound, (1, 2, 2)])
+    refused = [(0, 8, "wrong_field_count"), (2, 1, "bad_header"), (3, 1, "empty_file")]
+    assert_same_rows(lines.where("reason is not null").select("fileId", "lineNumber", "reason"), refused)
+    assert len({task for key, task in lines.select("fileId", F.spark_partition_id()).collect() if key == 0}) == 4
+
+
 def test_products_take_only_newer_changes_and_keep_their_origin(spark, tmp_path):
     def changes(*entries):
         rows = [(hour, key, division, None, None, None, at(hour)) for key, division, hour in entries]

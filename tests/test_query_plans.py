@@ -10,10 +10,13 @@ import pytest
 
 from tillroll.analytics.rankings import top_products_per_key
 from tillroll.analytics.returns import return_matching
+from tillroll.loading.deliveries import parse_deliveries
 from tillroll.loading.quarantine import latest_versions
 from tillroll.operators.star_join import only_divisions
 from tillroll.reports.weekly import weekly_report, weekly_report_nested
 from tillroll.reports.yearly import yearly_report_totals
+from tillroll.sources import layouts
+from tillroll.sources.exports import Exports, read_exports
 from tillroll.sources.warehouse import Warehouse
 
 REPORTS = [weekly_report_nested, yearly_report_totals]
@@ -65,6 +68,14 @@ def test_division_and_week_filters_reach_the_scans(spark, odd_dir):
     assert "In(division, [GEAR,SHOES])" in pushed and "LessThanOrEqual(weeknumberofseason,52)" in pushed
 
 
+def test_a_report_parses_five_columns_of_the_export_and_each_key_once(spark, tmp_path):
+    for layout in (layouts.SALES, layouts.CALENDAR, layouts.STORES, layouts.PRODUCTS):
+        (tmp_path / f"{layout.title}.csv").write_text(",".join(field.stored for field in layout.fields))
+    plan = plan_of(weekly_report(read_exports(spark, Exports(str(tmp_path)))))
+    assert sales_scans(plan) == ["netsales:string,salesunits:string,storeid:string,dateid:string,productid:string"]
+    assert plan.count("try_cast(trim(dateid#") == 1
+
+
 def test_a_top_list_is_cut_before_its_shuffle(spark, odd_dir):
     assert "row_number(), 5, Partial" in plan_of(top_products_per_key(spark, odd_dir))
 
@@ -73,3 +84,8 @@ def test_matching_and_deduplicating_take_one_scan_and_one_shuffle(spark, odd_dir
     for rows in (return_matching(spark, odd_dir), latest_versions(Warehouse(spark, odd_dir).sales())):
         found = steps(plan_of(rows))
         assert (found.count("Scan"), found.count("Exchange")) == (1, 1)
+
+
+def test_a_delivered_text_is_split_into_lines_once(spark, odd_dir):
+    plan = plan_of(parse_deliveries(Warehouse(spark, odd_dir).sale_files()))
+    assert plan.count("split(replace(") == 1

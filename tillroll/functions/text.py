@@ -28,7 +28,8 @@ def parse(text: Column, data_type: str) -> Column:
     is_plain = trimmed.between("+", ":") & F.substring(trimmed, -1, 1).between(".", "9")
     if data_type == "double":
         is_hexadecimal = text.contains("x") | text.contains("X")
-        is_plain &= ~is_hexadecimal & (F.abs(number) <= sys.float_info.max)
+        # Spark casts only once if the condition itself names the number twice, which `abs` would not.
+        is_plain &= ~is_hexadecimal & number.between(-sys.float_info.max, sys.float_info.max)
     return F.when(is_plain, number)
 
 

@@ -14,13 +14,14 @@ from tillroll.functions.text import parse
 from tillroll.operators.joins import find_stored, lookup
 from tillroll.operators.latest import newer_than
 from tillroll.operators.ordered import group_sum, over_groups, row_number
-from tillroll.operators.sizing import materialize_if_large
+from tillroll.operators.sizing import bytes_per_task, fits_one_task, materialize_if_large, shuffle_partitions
 from tillroll.sinks.stored_table import StoredTable
 from tillroll.sources.layouts import SALES
 from tillroll.sources.warehouse import Warehouse
 from tillroll.storage.workspace import cached, materialize, new_folder, scratch_space, write_table
 
 DELIVERY_ORDER = ("receivedAt", "fileId")
+LINES_PER_BLOCK = 20_000
 
 
 def ledger(deliveries: DataFrame) -> DataFrame:
@@ -53,28 +54,15 @@ def ledger(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def parse_deliveries(deliveries: DataFrame) -> DataFrame:
+def parse_deliveries(deliveries: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """One row per non-empty data line, typed by the positions that the file's own header gives.
 
     A refused line has a `reason` and keeps its `text`. A refused file is one such row for its line 1.
     """
-    header, lines, fields = F.col("header"), F.col("lines"), F.col("fields")
-    files = deliveries.withColumn("lines", split_lines(F.coalesce("csvText", F.lit(""))))
-    files = files.withColumn("header", F.transform(split_fields(lines[0]), lambda name: F.lower(name)))
-    wanted = F.lit([field.stored for field in SALES.fields])
-    named = F.filter(header, lambda name: F.array_contains(wanted, name))
-    names_each_once = F.sort_array(named) == F.sort_array(wanted)
-    file_reason = F.when(lines == F.lit([""]), "empty_file").when(~names_each_once.eqNullSafe(True), "bad_header")
-    files = files.select(
-        "fileName",
-        "fileId",
-        file_reason.alias("fileReason"),
-        F.size(header).alias("width"),
-        F.transform(wanted, lambda name: F.array_position(header, name).cast("int") - 1).alias("positions"),
-        F.when(file_reason.isNull(), lines).otherwise(F.array(lines[0])).alias("lines"),
-    )
-
-    rows = files.select("*", F.posexplode("lines").alias("offset", "text")).drop("lines")
+    fields = F.col("fields")
+    # No list is empty, but a plain explode has Spark check that by splitting each text many times over.
+    rows = _blocks(deliveries, lines_per_block).select("*", F.posexplode_outer("lines").alias("offset", "text"))
+    rows = rows.withColumn("offset", F.col("block") * lines_per_block + F.col("offset"))
     rows = rows.where(F.isnotnull("fileReason") | ((F.col("offset") > 0) & (F.col("text") != "")))
     line_reason = F.when(fields.isNull(), "bad_quoting").when(F.size(fields) != F.col("width"), "wrong_field_count")
     rows = rows.withColumn("fields", split_fields(F.col("text")))
@@ -130,3 +118,42 @@ def sale_files_ingest(spark: SparkSession, data_dir: str, output: str | None = N
     loader = FileLoader(spark, output or new_folder(spark, "ingest"))
     loader.load(Warehouse(spark, data_dir).sale_files())
     return loader.sales.read().drop("fileName")
+
+
+def _blocks(deliveries: DataFrame, lines_per_block: int) -> DataFrame:
+    """The opened files, with the `lines` of any that is too large for one task cut up and dealt out to many.
+
+    Every other file is one `block`, number 0, and is not shuffled.
+    """
+    if fits_one_task(deliveries):
+        return _opened(deliveries).withColumn("block", F.lit(0))
+    is_large = F.zeroifnull(F.octet_length("csvText")) > bytes_per_task(deliveries)
+    whole = _opened(deliveries.where(~is_large)).withColumn("block", F.lit(0))
+
+    large = _opened(deliveries.where(is_large)).withColumnRenamed("lines", "allLines")
+    starts = F.sequence(F.lit(1), F.size("allLines"), F.lit(lines_per_block))
+    pieces = F.transform(starts, lambda start: F.slice("allLines", start, lines_per_block))
+    cut = large.select("*", F.posexplode(pieces).alias("block", "lines")).drop("allLines")
+    return whole.unionByName(cut.repartition(shuffle_partitions(cut), "fileId", "block"))
+
+
+def _opened(deliveries: DataFrame) -> DataFrame:
+    """Each file's `lines`, with its header's `width` and the `positions` of the sale columns in it.
+
+    A refused file has a `fileReason` and keeps only its first line.
+    """
+    header, lines = F.col("header"), F.col("lines")
+    files = deliveries.withColumn("lines", split_lines(F.coalesce("csvText", F.lit(""))))
+    files = files.withColumn("header", F.transform(split_fields(lines[0]), lambda name: F.lower(name)))
+    wanted = F.lit([field.stored for field in SALES.fields])
+    named = F.filter(header, lambda name: F.array_contains(wanted, name))
+    names_each_once = F.sort_array(named) == F.sort_array(wanted)
+    file_reason = F.when(lines == F.lit([""]), "empty_file").when(~names_each_once.eqNullSafe(True), "bad_header")
+    return files.select(
+        "fileName",
+        "fileId",
+        file_reason.alias("fileReason"),
+        F.size(header).alias("width"),
+        F.transform(wanted, lambda name: F.array_position(header, name).cast("int") - 1).alias("positions"),
+        F.when(file_reason.isNull(), lines).otherwise(F.array(lines[0])).alias("lines"),
+    )

@@ -36,7 +36,12 @@ def fits_one_task(rows: DataFrame) -> bool:
     """
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(_size(leaves.apply(index)) for index in range(leaves.size()))
-    return size * SHUFFLE_GROWTH <= _bytes_setting(rows, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    return size * SHUFFLE_GROWTH <= bytes_per_task(rows)
+
+
+def bytes_per_task(rows: DataFrame) -> int:
+    """How much data the rows' session means to give one task."""
+    return _bytes_setting(rows, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.concurrency import run_together
 from tillroll.sources import layouts
@@ -54,4 +55,14 @@ def read_exports(spark: SparkSession, exports: Exports, multi_line: bool = False
         reader = spark.read.options(**CSV_DIALECT, **exports.options, multiLine=multi_line, enforceSchema=False)
         return layout.typed(layout.pick(reader.csv(f"{exports.base_path}/{files[layout]}")))
 
-    return Star(*run_together(spark, read, files))
+    sales, *dimensions = run_together(spark, read, files)
+    return Star(_computed_once(sales, "storeId", "dateId"), *dimensions)
+
+
+def _computed_once(rows: DataFrame, *keys: str) -> DataFrame:
+    """The same rows, with their keys behind a generator, through which Spark pushes no filter.
+
+    A join's test for null keys would otherwise move down to the text and parse it a second time.
+    """
+    others = [column for column in rows.columns if column not in keys]
+    return rows.select(*others, F.inline(F.array(F.struct(*keys)))).select(*rows.columns)
