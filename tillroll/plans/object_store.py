@@ -1,12 +1,13 @@
-"""The report job with its exports and its output in S3-compatible buckets.
+"""The report job with its exports, its output or both in S3-compatible buckets.
 
     {"input": {"S3Input": {"bucket": "exports", "prefix": "2025", "endpoint": "...", "region": "...",
                            "credentials": {"accessKey": "...", "secretKey": "...", "sessionToken": "..."}}},
      "granularity": {"Weekly": {}},
      "output": {"S3Output": {"bucket": "reports", "prefix": "weekly/2025", "format": "json"}}}
 
-File names and divisions are given as for local files. Without `credentials`, the cluster's own
-identity is used. The cluster needs Hadoop's S3A connector on its class path.
+Either side may be a `LocalInput` or `LocalOutput` instead. File names and divisions are given as
+for local files. Without `credentials`, the cluster's own identity is used. The cluster needs
+Hadoop's S3A connector on its class path.
 """
 
 from __future__ import annotations
@@ -28,13 +29,11 @@ SESSION_PROVIDER = "org.apache.hadoop.fs.s3a.TemporaryAWSCredentialsProvider"
 def parse_bucket_spec(text: str | None) -> ReportJob:
     """Check a specification that names buckets."""
     root = Section.parse(text)
-    source = root.section("input").section("S3Input")
-    target = root.section("output").section("S3Output")
     return ReportJob(
-        exports=Exports(_uri(source, default_prefix=""), *source.file_names(), options=_access(source)),
+        exports=_exports(root),
         divisions=root.texts("divisions"),
         granularity=root.choice("granularity", GRANULARITIES),
-        output=ReportFiles(_uri(target), target.text("format"), _access(target)),
+        output=_output(root),
     )
 
 
@@ -43,6 +42,22 @@ def run_bucket_job(spark: SparkSession, spec_path: str, **choices) -> DataFrame:
     return parse_bucket_spec(read_spec(spark, spec_path)).run(spark, **choices)
 
 
+def _exports(root: Section) -> Exports:
+    kind = root.choice("input", ("S3Input", "LocalInput"))
+    source = root.section("input").section(kind)
+    if kind == "LocalInput":
+        return Exports(source.text("basePath"), *source.file_names())
+    return Exports(_uri(source, default_prefix=""), *source.file_names(), options=_access(source))
+
+
+def _output(root: Section) -> ReportFiles:
+    kind = root.choice("output", ("S3Output", "LocalOutput"))
+    target = root.section("output").section(kind)
+    if kind == "LocalOutput":
+        return ReportFiles(target.text("path"), target.text("format"))
+    return ReportFiles(_uri(target), target.text("format"), _access(target))
+
+
 def _bucket(location: Section) -> str:
     name = location.text("bucket")
     if not BUCKET_NAME.fullmatch(name):
