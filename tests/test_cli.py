@@ -69,6 +69,20 @@ def test_stream_works_through_the_files_that_have_arrived(spark, odd_dir, tmp_pa
     assert_same_rows(STREAMS["sales_dedup"](Warehouse(spark, odd_dir), str(tmp_path / "job")).result(), [sale])
 
 
+def test_stream_compacts_its_table_and_still_knows_what_has_passed(spark, odd_dir, tmp_path):
+    sales = [(key, 2.0, 3, 4, 5, "006") for key in range(3)]
+    command = ["stream", "sales_dedup", odd_dir, str(tmp_path / "feed"), str(tmp_path / "job"), "--compact"]
+    job = STREAMS["sales_dedup"](Warehouse(spark, odd_dir), str(tmp_path / "job"))
+    write_parquet(tmp_path / "feed" / "first.parquet", SALES, sales[:2])
+    assert main(command) == 0
+    earlier_files = job.result().inputFiles()
+
+    write_parquet(tmp_path / "feed" / "second.parquet", SALES, sales[1:])
+    assert main(command) == 0
+    assert set(earlier_files).isdisjoint(job.result().inputFiles())
+    assert_same_rows(job.result(), sales)
+
+
 @pytest.mark.usefixtures("spark")
 def test_archive_is_created_and_rebuilt(odd_dir, tmp_path):
     command = ["archive", odd_dir, str(tmp_path / "archive")]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_same_rows
-from tests.rows import STORES, at, star_of, write_parquet
+from tests.rows import STORES, at, frame, star_of, write_parquet
 from tests.stops import Stopped, stopped_before
 from tillroll.reports.weekly import weekly_report
 from tillroll.sources.star import Dimensions
@@ -149,6 +149,29 @@ def test_voids_within_24_hours_alert_once_whichever_entry_comes_first(spark, tmp
     assert_same_rows(alerts, [(1, 4, 1, 10, 5.0, 86_400), (6, 2, 2, 10, 6.0, 0), (3, 8, 3, 10, None, 1)])
 
 
+@pytest.mark.parametrize("kind", [CorrectedTotals, QuickVoids, SalesIntake])
+def test_compacting_before_a_replay_changes_no_result(spark, tmp_path, kind):
+    still = dimensions(spark)
+    standing = {CorrectedTotals: [still.calendar], QuickVoids: [], SalesIntake: [still]}[kind]
+    job = kind(spark, str(tmp_path), *standing)
+    changes = [[change(1, "insert", 1, 0, 5.0), change(2, "insert", 2, 0, 7.0, store=99)], [change(3, "delete", 1, 1)]]
+    batches = [frame(spark, CorrectedTotals.reads.schema, batch) for batch in changes]
+    if kind is SalesIntake:
+        batches = [batch.selectExpr(*(f"string({name}) AS {name}" for name in kind.reads.names)) for batch in batches]
+
+    job.apply(job.transform(batches[0]), 0)
+    job.compact()
+    assert {table.version for table in job.appended_tables()} == {2}
+    for number, batch in enumerate(batches):
+        job.apply(job.transform(batch), number)
+    expected = {
+        CorrectedTotals: [(99, 2024, "W3", 1, 7.0, 1)],
+        QuickVoids: [(1, 3, 1, 10, 5.0, 3600)],
+        SalesIntake: [(1, "accepted", 1, 5.0, 1), (1, "unknown_store", 1, 7.0, 1), (None, "missing_value", 1, 0.0, 0)],
+    }
+    assert_same_rows(job.result(), expected[kind])
+
+
 def test_a_late_entry_unites_two_spells(spark, tmp_path):
     batches = [
         [change(1, "insert", 1, 0), change(2, "delete", 1, 48), change(3, "insert", 2, 0, store=None)],

@@ -81,6 +81,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = STREAMS[arguments.job](Warehouse(spark, arguments.tables), arguments.folder)
     feed = job.watch(arguments.feed, arguments.files_per_batch)
+    if arguments.compact:
+        job.compact()
     if arguments.every:
         job.start(feed, processingTime=arguments.every).awaitTermination()
     else:
@@ -131,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folder", help="where the job keeps its tables and checkpoint; the same folder resumes it")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running and look for files, e.g. every '1 minute'")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, metavar="N")
+    stream.add_argument("--compact", action="store_true", help="first merge the files that earlier batches added")
     stream.set_defaults(action=_stream)
 
     archive = commands.add_parser("archive", help="store the yearly report with one folder per year")

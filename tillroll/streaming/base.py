@@ -55,6 +55,16 @@ class StreamJob(ABC):
         """What the job has stored so far."""
         return self.table.read()
 
+    def appended_tables(self) -> dict[StoredTable, str]:
+        """The tables that gain a folder with every batch, each with the column by which it is searched."""
+        return {}
+
+    def compact(self) -> None:
+        """Rewrite the appended tables in order, so that later batches open few files. The job must not be running."""
+        for table, key in self.appended_tables().items():
+            if table.version:
+                table.compact(key)
+
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Run in the background under a trigger such as processingTime="1 minute"."""
         writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self._run_batch)

@@ -44,6 +44,10 @@ class CorrectedTotals(StreamJob):
         self.table.overwrite(weeks.agg(*totals("liveSales", *MEASURES)).where(F.col("liveSales") > 0), batch)
         self.applied.record(due, batch)
 
+    def appended_tables(self) -> dict[StoredTable, str]:
+        """The log of applied changes."""
+        return {self.applied.table: "saleId"}
+
     def result(self) -> DataFrame:
         """The totals so far, with amounts as doubles like everywhere else."""
         return self.table.read().withColumn("netSales", F.col("netSales").cast("double"))
@@ -111,6 +115,10 @@ class QuickVoids(StreamJob):
         self.table.append(_new_quick_voids(nearby), batch)
         self.entries.append(new, batch)
 
+    def appended_tables(self) -> dict[StoredTable, str]:
+        """The alerts and the waiting entries."""
+        return {self.table: "saleId", self.entries: "micros"}
+
 
 class StoreActivity(StreamJob):
     """Each store's spells of till activity, which end at a silence of more than 24 hours.

@@ -69,6 +69,10 @@ class SalesIntake(StreamJob):
             parts = {self.table: checked.where(~refused), self.quarantine: checked.where(refused)}
             run_together(self.spark, lambda table: table.append(parts[table], batch), parts)
 
+    def appended_tables(self) -> dict[StoredTable, str]:
+        """The accepted and the refused sales."""
+        return {self.table: "saleId", self.quarantine: "saleId"}
+
     def result(self) -> DataFrame:
         """Rows, amounts and units per day of sale and outcome, over both tables."""
         accepted = self.table.read().withColumn("outcome", F.lit("accepted"))
@@ -96,3 +100,7 @@ class DistinctSales(StreamJob):
         both = identified.withColumn("isNew", F.lit(True)).unionByName(passed.withColumn("isNew", F.lit(False)))
         new = both.groupBy(*SALE_COLUMNS).agg(F.every("isNew").alias("isNew")).where("isNew").drop("isNew")
         self.table.append(new.unionByName(sales.where(F.isnull("saleId"))), batch)
+
+    def appended_tables(self) -> dict[StoredTable, str]:
+        """The passed sales."""
+        return {self.table: "saleId"}
