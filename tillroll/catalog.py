@@ -22,7 +22,7 @@ from tillroll.analytics import (
 from tillroll.loading import corrections, deliveries, incremental, products, quarantine
 from tillroll.models import divisions, elasticity, forecast, imputation, recommendations, season_clusters, smoothing
 from tillroll.plans import batch, decode
-from tillroll.quality import integrity, outliers, repairs, timeliness, validation
+from tillroll.quality import change_log, integrity, outliers, repairs, timeliness, validation
 from tillroll.reports import delivery, detail, monthly, weekly, yearly
 from tillroll.streaming.changes import CorrectedTotals, QuickVoids, RollingChannelSales, StoreActivity
 from tillroll.streaming.sales import DistinctSales, LiveWeeklyReport, SalesIntake
@@ -58,6 +58,8 @@ JOBS = {
         outliers.unit_price_outliers,
         repairs.product_id_repairs,
         repairs.attribute_spelling_repairs,
+        repairs.calendar_day_repairs,
+        change_log.change_log_audit,
         timeliness.store_reporting_gaps,
         timeliness.late_sales_profile,
         validation.validate_inputs,

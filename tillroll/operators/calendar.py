@@ -85,6 +85,22 @@ def comparable_years(calendar: DataFrame) -> DataFrame:
     return calendar.select("year").dropna().intersect(calendar.select(F.try_add("year", F.lit(1))))
 
 
+def faulty_days(calendar: DataFrame) -> DataFrame:
+    """The days that lack a year or a week of 1 to 13, with their `likelyYear` and `likelyWeek`.
+
+    A sound value stays. Any other takes that of the nearest sound days on both sides, or null if they differ.
+    """
+
+    def likely(sound: Column) -> Column:
+        before = F.last(sound, ignorenulls=True).over(_in_day_order())
+        after = F.last(sound, ignorenulls=True).over(Window.orderBy(F.desc("dateId")))
+        return F.when(before == after, before)
+
+    year, week = F.col("year"), F.when(_in_season(), F.col("weekNumber"))
+    mended = calendar.withColumns({"likelyYear": likely(year), "likelyWeek": likely(week)})
+    return mended.where(year.isNull() | week.isNull())
+
+
 def _in_season() -> Column:
     return F.col("weekNumber").between(1, WEEKS_PER_SEASON)
 

@@ -1,4 +1,4 @@
-"""Work lists for whoever maintains the source systems: ids and spellings that have an evident correction."""
+"""Work lists for whoever maintains the source systems: ids, spellings and days that need correcting."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.keys import PRODUCT_ATTRIBUTES, STORE_ATTRIBUTES
 from tillroll.functions.measures import totals
 from tillroll.functions.text import canonical, empty_to_null
+from tillroll.operators.calendar import faulty_days
 from tillroll.operators.joins import lookup
 from tillroll.operators.latest import top_rows
 from tillroll.operators.sizing import materialize_if_large
@@ -40,6 +41,12 @@ def stray_spellings(dimension: DataFrame, attributes: Sequence[str]) -> DataFram
     return stray.select("attribute", "spelling", "usualSpelling", "dimensionRows")
 
 
+def days_to_mend(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The calendar's faulty days, each with the sales that the reports lose or misplace on it."""
+    sold = sales.groupBy("dateId").agg(F.count("*").alias("salesRows"), *totals("netSales"))
+    return faulty_days(calendar).drop("dayOfMonth").join(sold, "dateId", "left").fillna(0, ["salesRows", "netSales"])
+
+
 def product_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported product ids that lost their zeros or gained blanks, and the sales that mending them would recover."""
     tables = Warehouse(spark, data_dir)
@@ -53,6 +60,12 @@ def attribute_spelling_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return of_stores.unionByName(stray_spellings(tables.products(), PRODUCT_ATTRIBUTES))
 
 
+def calendar_day_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days without a usable year or week, with the values that their neighbours imply and the sales at stake."""
+    tables = Warehouse(spark, data_dir)
+    return days_to_mend(tables.sales(), tables.calendar())
+
+
 def _stem(product_id: str) -> Column:
     """What is left of an id after a trip through a spreadsheet."""
     return empty_to_null(F.ltrim(F.trim(product_id), F.lit("0"))).alias("stem")
