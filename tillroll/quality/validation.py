@@ -98,7 +98,7 @@ def _count_failures(
     failures = verdicts.fillna(True, list(known_keys)).select(
         F.col("rows").alias("totalRows"), *(F.when(F.col(name), F.col("rows")).alias(name) for name in names)
     )
-    repeats = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > 1)
+    repeats = rows.groupBy(key).agg(F.count(key).alias("count")).where(F.col("count") > 1)
     parts = failures.unionByName(repeats.select(F.col("count").alias("repeated_key")), allowMissingColumns=True)
     counts = parts.agg(*totals(*parts.columns))
     return counts.unpivot("totalRows", None, "checkName", "failedRows").select(
