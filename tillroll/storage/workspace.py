@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -46,8 +46,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     The table lasts until the surrounding `scratch_space` ends. Outside of one it stays, since a
     result that is built on it may be computed at any later time.
     """
-    folder = _scratch_folder.get() or _application_folder(rows.sparkSession)
-    return write_table(rows, f"{folder}/scratch-{uuid.uuid4().hex}", partition_by)
+    return write_table(rows, _scratch_path(rows.sparkSession), partition_by)
 
 
 @contextmanager
@@ -61,6 +60,13 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
             _scratch_folder.reset(outer)
 
 
+def settled(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize(compute())`, after which every table that was materialized on the way is removed."""
+    path = _scratch_path(spark)
+    with scratch_space(spark):
+        return write_table(compute(), path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Rows that a block writes to several places. Their lineage stays, so a lost executor only costs time."""
@@ -70,5 +76,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _scratch_path(spark: SparkSession) -> str:
+    return f"{_scratch_folder.get() or _application_folder(spark)}/scratch-{uuid.uuid4().hex}"
+
+
 def _application_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/tillroll-{spark.sparkContext.applicationId}"
