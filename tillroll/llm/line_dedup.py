@@ -16,10 +16,11 @@ def drop_shared_lines(
     min_documents: int = 2,
     min_chars: int = 10,
     keep_first: bool = True,
+    report: bool = True,
     id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Rewrite each text without its shared lines, and add `n_lines` (before) and `n_dropped`.
+    """Rewrite each text without its shared lines and, with `report`, add `n_lines` (before) and `n_dropped`.
 
     A line's key is the line without outer white space and with A to Z in lower case. A key of at
     least `min_chars` code points that `min_documents` or more documents hold loses all its lines,
@@ -52,7 +53,7 @@ def drop_shared_lines(
         )
 
     result = let(F.split(content, "\n"), reassembled)
-    return with_fields(matched, result, [text, "n_lines", "n_dropped"]).drop(key, lost)
+    return with_fields(matched, result, [text, "n_lines", "n_dropped"] if report else [text]).drop(key, lost)
 
 
 def _lost_positions(docs: DataFrame, min_documents: int, min_chars: int, keep_first: bool) -> DataFrame:
