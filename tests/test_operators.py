@@ -13,7 +13,7 @@ from tests.comparison import assert_same_rows
 from tests.rows import frame
 from tillroll.operators import ordered
 from tillroll.operators.chains import follow_chains
-from tillroll.operators.joins import flag_unknown, lookup, lookup_null_safe
+from tillroll.operators.joins import flag_mostly_unknown, flag_unknown, lookup, lookup_null_safe, sieve
 from tillroll.operators.latest import first_per, latest_per, newer_than
 from tillroll.operators.overlaps import count_overlaps
 from tillroll.operators.series import beside_prior_year, fill_periods
@@ -67,6 +67,28 @@ def test_lookup_spreads_a_hot_key(many_partitions):
     assert fullest_share(lookup(rows, table, "key")) < 0.15
 
 
+def test_lookup_spreads_a_hot_key_that_arrives_in_one_partition_or_in_the_table(many_partitions):
+    rows, table = skewed(many_partitions).coalesce(1), many_partitions.range(101).toDF("key")
+    assert fullest_share(lookup(rows, table, "key")) < 0.15
+    assert fullest_share(lookup(table, rows, "key")) < 0.15
+
+
+def test_lookup_pairs_a_key_that_is_hot_on_both_sides_once(spark_at_scale):
+    rows, table = skewed(spark_at_scale, 100), skewed(spark_at_scale, 60).withColumnRenamed("id", "other")
+    assert_same_rows(lookup(rows, table, "key"), rows.join(table, "key"))
+
+
+def test_a_sieve_passes_every_listed_key_and_hardly_any_other(spark):
+    listed = spark.range(0, 100_000, 10).selectExpr("int(id) AS id")
+    passed = {row.id for row in sieve(spark.range(100_000), listed, "id", "maybe").where("maybe").collect()}
+    assert passed >= set(range(0, 100_000, 10)) and len(passed) < 10_010
+
+
+def test_flagging_through_a_sieve_is_exact(spark_at_scale):
+    rows, table = skewed(spark_at_scale, 600), frame(spark_at_scale, "key bigint", [(7,), (7,), (None,), (0,)])
+    assert_same_rows(flag_mostly_unknown(rows, table, "key", "unknown"), flag_unknown(rows, table, "key", "unknown"))
+
+
 def test_windows_spread_a_hot_group(many_partitions):
     numbered = ordered.over_groups(skewed(many_partitions), ["key"], ["id"], place=ordered.row_number())
     assert fullest_share(numbered) < 0.15

@@ -12,6 +12,7 @@ from tillroll.operators.ordered import group_sum, over_groups
 from tillroll.operators.sizing import materialize_if_large
 from tillroll.sources.layouts import CHANGE_ORDER
 from tillroll.sources.warehouse import Warehouse
+from tillroll.storage.workspace import settled
 
 
 def line_totals(sales: DataFrame, changes: DataFrame) -> DataFrame:
@@ -34,4 +35,4 @@ def line_totals(sales: DataFrame, changes: DataFrame) -> DataFrame:
 def product_successor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow chains of product replacements to their end, and total the sales of each line."""
     tables = Warehouse(spark, data_dir)
-    return line_totals(tables.sales(), tables.product_changes())
+    return settled(spark, lambda: line_totals(tables.sales(), tables.product_changes()))

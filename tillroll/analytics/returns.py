@@ -9,7 +9,6 @@ from tillroll.functions.keys import REPORT_ROW
 from tillroll.functions.measures import is_return, is_sale
 from tillroll.operators.calendar import report_days
 from tillroll.operators.ordered import last_seen, over_groups
-from tillroll.operators.sizing import fold_hot
 from tillroll.operators.star_join import star_totals
 from tillroll.sources.layouts import SALE_COLUMNS
 from tillroll.sources.star import Star
@@ -28,9 +27,10 @@ def match_returns(sales: DataFrame) -> DataFrame:
     usable = sales.where(is_return() | (is_sale() & has_keys)).select(*SALE_COLUMNS)
     timeline = usable.withColumn("netSales", F.when(is_return(), F.col("netSales")))
     matched = over_groups(
-        fold_hot(timeline, STORE_PRODUCT, _one_sale_per_day),
+        timeline,
         STORE_PRODUCT,
         ["dateId", is_return(), "saleId"],
+        fold=_one_sale_per_day,
         matchedSaleId=last_seen(F.when(is_sale(), F.col("saleId"))),
         matchedDateId=last_seen(F.when(is_sale(), F.col("dateId"))),
     )

@@ -1,4 +1,8 @@
-"""Estimates from mergeable summaries of bounded size, so that no sale or product id is shuffled."""
+"""Estimates from mergeable summaries of bounded size.
+
+The counts of products shuffle summaries only. The quantiles need each sale's division first, and
+so shuffle the sales once the products are too many to broadcast.
+"""
 
 from __future__ import annotations
 

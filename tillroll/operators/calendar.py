@@ -22,6 +22,13 @@ def dated_report_days(calendar: DataFrame) -> DataFrame:
     return report_days(calendar).where(F.col("year").isNotNull()).select("dateId", "year")
 
 
+def unambiguous_days(calendar: DataFrame) -> DataFrame:
+    """Of an exported calendar's days of weeks 1 to 13, those that have a key, and only one week under it."""
+    day, week = Window.partitionBy("dateId"), F.col("weekNumber")
+    keyed = calendar.where(_in_season() & F.isnotnull("dateId"))
+    return keyed.withColumn("_agrees", F.min(week).over(day) == F.max(week).over(day)).where("_agrees").drop("_agrees")
+
+
 def with_seasons(calendar: DataFrame) -> DataFrame:
     """Add `season` (1 to 4), `retailYear` and `retailWeek` (1 to 52); null for days outside weeks 1 to 13.
 

@@ -2,54 +2,51 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
-from tillroll.storage.workspace import materialize
-
-JUMPS_PER_PASS = 3
+from tillroll.storage.workspace import materialize, settled
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
     """For links (`node`, `next`) with one row per node, return `node`, `end` and `reachesLoop`.
 
     `end` is the first node on the way that has no link or, where the way enters a loop, the
-    smallest node on that loop. Every pass multiplies the distance covered by four (pointer
-    jumping), so a chain of a million links takes ten passes. Each pass is written to the
-    shared folder and moves only the nodes that have not arrived.
+    smallest node on that loop. Every pass doubles the distance covered (pointer jumping), so a
+    chain of a million links takes twenty. A pass is one join and one write to the shared folder.
     """
-    start = links.selectExpr("node", "next AS end", "next AS least", "false AS arrived")
-    moving, arrived = materialize(start), []
-    distance, left, left_before = 1, moving.count(), None
+    return settled(links.sparkSession, lambda: _ends(links))
+
+
+def _ends(links: DataFrame) -> DataFrame:
+    ways, left = _written(links.selectExpr("node", "next AS end", "next AS least", "false AS arrived"))
+    distance, left_before = 1, None
 
     # When a pass brings no node to an end, the rest lead into loops. They are all on their
     # loop, and have seen the whole of it, once they have made as many steps as there are of them.
     while left and (left != left_before or distance < left):
-        ways = reduce(DataFrame.unionByName, arrived, moving)
-        for _ in range(JUMPS_PER_PASS):
-            moving = _jump(moving, ways)
-        moved = materialize(moving)
-        arrived.append(moved.where("arrived"))
-        moving = moved.where("not arrived")
-        distance, left, left_before = distance * (JUMPS_PER_PASS + 1), moving.count(), left
-
-    loops = moving.select(F.col("node").alias("end"), "least")
-    looping = lookup(moving.select("node", "end"), loops, "end").select(
-        "node", F.col("least").alias("end"), F.lit(True).alias("reachesLoop")
-    )
-    ended = (part.select("node", "end", F.lit(False).alias("reachesLoop")) for part in arrived)
-    return reduce(DataFrame.unionByName, ended, looping)
+        distance, left_before = 2 * distance, left
+        ways, left = _written(_jump(ways.where("not arrived"), ways).unionByName(ways.where("arrived")))
+
+    moving = ways.where("not arrived")
+    looping = lookup(moving.select("node", "end"), ways.selectExpr("node AS end", "least"), "end", "left")
+    ended = ways.where("arrived").selectExpr("node", "end", "false AS reachesLoop")
+    return ended.union(looping.selectExpr("node", "least", "true"))
 
 
 def _jump(moving: DataFrame, ways: DataFrame) -> DataFrame:
     """Extend each node's way by the known way from its current end."""
-    onward = ways.select(F.col("node").alias("end"), F.struct("end", "least", "arrived").alias("onward"))
+    onward = ways.toDF("end", "onwardEnd", "onwardLeast", "onwardArrived")
     return lookup(moving, onward, "end", "left").select(
         "node",
-        F.coalesce("onward.end", "end").alias("end"),
-        F.least("onward.least", "least").alias("least"),
-        F.coalesce("onward.arrived", F.lit(True)).alias("arrived"),
+        F.coalesce("onwardEnd", "end").alias("end"),
+        F.least("onwardLeast", "least").alias("least"),
+        F.coalesce("onwardArrived", F.lit(True)).alias("arrived"),
     )
+
+
+def _written(ways: DataFrame) -> tuple[DataFrame, int]:
+    """The ways as stored, and how many have not arrived, counted while they are written."""
+    seen = Observation()
+    return materialize(ways.observe(seen, F.count_if(~F.col("arrived")).alias("moving"))), seen.get.get("moving", 0)

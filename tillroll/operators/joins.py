@@ -4,32 +4,44 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, FractionalType
 
-from tillroll.operators.sizing import fits_broadcast, fits_one_task, hot_keys, key_hash
+from tillroll.operators.sizing import fits_broadcast, fits_one_task, hot_keys, key_hash, with_true_size
 from tillroll.storage.workspace import materialize
 
+# A sieve has at most 2^19 words of 64 bits, which bounds its broadcast to 8 MB of rows.
+SIEVE_WORD_BITS = 19
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """`rows.join(table, on, how)` for an inner, left, left_semi or left_anti join.
 
     A table whose size allows it is broadcast. Otherwise both sides are shuffled, and each key
-    that would overfill a partition is spread over as many as it needs.
+    that would overfill a partition is spread over as many as it needs: a key of the rows or, in
+    an inner join, of the table.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    if fits_one_task(rows):
+    if fits_one_task(rows) and (how != "inner" or fits_one_task(table)):
         return rows.join(table, keys, how)
 
-    # Estimates for filtered and aggregated tables run far too high; a written table has a true size.
-    table = materialize(table)
+    table = with_true_size(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     # Equal keys of different types hash differently, so their skew is left to Spark's adaptive execution.
-    hot = hot_keys(rows, keys) if rows.select(*keys).dtypes == table.select(*keys).dtypes else {}
-    return _salted_join(rows, table, keys, how, hot) if hot else rows.join(table, keys, how)
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        return rows.join(table, keys, how)
+    in_rows, in_table, salts = hot_keys(rows, keys), hot_keys(table, keys) if how == "inner" else {}, []
+    if in_rows:
+        salts.append("_rowSalt")
+        rows, table = _salted(rows, table, keys, in_rows, salts[-1])
+    if in_table:
+        salts.append("_tableSalt")
+        table, rows = _salted(table, rows, keys, in_table, salts[-1])
+    return rows.join(table, [*keys, *salts], how).drop(*salts)
 
 
 def lookup_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,25 +51,48 @@ def lookup_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how:
 
 
 def within_range(stored: DataFrame, entries: DataFrame, key: str) -> DataFrame:
-    """A large table without the rows whose key lies outside the range of the entries' keys; a small one as it is.
-
-    Ids grow over time and most entries concern recent ones, so the scan skips the older files.
-    """
-    if fits_one_task(stored):
-        return stored
+    """An input table without the rows outside the range of the entries' keys, so that its scan can skip files."""
     lowest, highest = entries.agg(F.min(key), F.max(key)).first()
     return stored.where(F.col(key).between(lowest, highest))
 
 
 def find_stored(stored: DataFrame, entries: DataFrame, key: str) -> DataFrame:
-    """The stored rows that have the key of some entry."""
-    return lookup(within_range(stored, entries, key), entries.select(key).distinct(), key, "left_semi")
+    """The stored rows that have the key of some entry. The others are dropped before any shuffle."""
+    keys = entries.select(key).distinct()
+    if not fits_broadcast(keys) and not fits_one_task(stored):
+        keys = materialize(keys)
+        stored = narrow_to(stored, keys, key)
+    return lookup(stored, keys, key, "left_semi")
 
 
 def narrow_to(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Ahead of a join, drop the rows whose key is not in the table, but only if that takes no shuffle."""
+    """Ahead of a join, and without shuffling the rows, drop all or most of those whose key is not in the table."""
     keys = table.select(key).distinct()
-    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return sieve(rows, table, key, "_maybe").where("_maybe").drop("_maybe")
+
+
+def sieve(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add `flag`, true for every row whose key is in the table and for few others, without shuffling the rows.
+
+    This is a Bloom filter of a fixed greatest size, with three bits of one word per key. It passes
+    about one other row in a hundred at four million keys, and ever more beyond that.
+    """
+
+    def word_and_bits(value: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value)
+        first, second, third = (
+            F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(hashed, at).bitwiseAND(63).cast("int"))
+            for at in (0, 6, 12)
+        )
+        return F.shiftrightunsigned(hashed, 64 - SIEVE_WORD_BITS), first.bitwiseOR(second).bitwiseOR(third)
+
+    word, bits = word_and_bits(F.col(key).try_cast(rows.select(key).schema[0].dataType))
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = word_and_bits(F.col(key))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    return probed.withColumn(flag, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)).drop("_word", "_bits")
 
 
 def flag_unknown(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
@@ -66,12 +101,26 @@ def flag_unknown(rows: DataFrame, table: DataFrame, key: str, flag: str) -> Data
     return lookup(rows, known, key, "left").withColumn(flag, F.col(flag).isNull())
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: Mapping[int, int]) -> DataFrame:
-    """Deal the rows of each hot key out to its partitions, and give each of them the table's rows for the key."""
+def flag_mostly_unknown(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
+    """`flag_unknown` for a table whose keys few of the rows have: only those that may have one are shuffled."""
+    if fits_broadcast(table.select(key)) or fits_one_task(rows):
+        return flag_unknown(rows, table, key, flag)
+    keys = materialize(table.select(key).distinct())
+    sieved = sieve(rows, keys, key, flag)
+    doubtful = flag_unknown(materialize(sieved.where(flag).drop(flag)), keys, key, flag)
+    return doubtful.unionByName(sieved.where(~F.col(flag)).withColumn(flag, F.lit(True)))
+
+
+def _salted(
+    crowded: DataFrame, other: DataFrame, keys: list[str], hot: Mapping[int, int], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal one side's rows of each hot key out to its partitions, and give each of them the other side's rows."""
     hashed = key_hash(keys)
     salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     salts = F.when(hashed.isin(list(hot)), salts_by_key[hashed]).otherwise(1)
-    # Salting by input partition splits even identical rows, and a retried task picks the same salt.
-    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    # Content splits the rows of one input partition, and the partition splits identical rows. A retried task
+    # must pick the same salts, so doubles, whose sums vary in their last bits, have no say.
+    types = {f"`{field.name.replace('`', '``')}`": field.dataType for field in crowded.schema}
+    steady = (name for name, of in types.items() if isinstance(of, AtomicType) and not isinstance(of, FractionalType))
+    dealt = crowded.withColumn(salt, F.pmod(F.hash(*steady).cast("bigint") + F.spark_partition_id(), salts).cast("int"))
+    return dealt, other.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -87,15 +87,23 @@ def last_seen(value: Column) -> WindowFunction:
 
 
 def over_groups(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], **functions: WindowFunction
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str | Column],
+    fold: Callable[[DataFrame], DataFrame] | None = None,
+    **functions: WindowFunction,
 ) -> DataFrame:
     """Add one column per function, evaluated per group in ascending `order`, nulls first.
 
-    Large inputs are read more than once, so pass rows that are stored or cheap to compute.
+    `fold` first reduces the rows of hot groups, by a shuffle that would not pay for the others.
+    The keys of a large input are read once more to find those groups, and its rows once more if
+    there are any, so pass rows that are stored or cheap to compute.
     """
     ordinary, hot = split_hot(rows, group)
     windowed = _windowed(ordinary, group, order, functions)
-    return windowed if hot is None else windowed.unionByName(_windowed_in_slices(hot, group, order, functions))
+    if hot is None:
+        return windowed
+    return windowed.unionByName(_windowed_in_slices(fold(hot) if fold else hot, group, order, functions))
 
 
 def asof_join(rows: DataFrame, events: DataFrame, on: Sequence[str], at: str, tiebreak: str, into: str) -> DataFrame:

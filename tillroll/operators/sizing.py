@@ -6,7 +6,7 @@ They only ever choose between plans with the same result.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +49,14 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
     return rows if fits_one_task(rows) else materialize(rows)
 
 
+def with_true_size(table: DataFrame) -> DataFrame:
+    """The table as written files, unless it is that already. Estimates for derived tables run far too high."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return table if plan.nodeName() == "LogicalRelation" else materialize(table)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions into which the rows' session shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -86,12 +94,6 @@ def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFram
     return rows.where(~is_hot), rows.where(is_hot)
 
 
-def fold_hot(rows: DataFrame, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rows with those of hot keys reduced by `fold`, a shuffle that would not pay for the other keys."""
-    ordinary, hot = split_hot(rows, keys)
-    return ordinary if hot is None else ordinary.unionByName(materialize(fold(hot)))
-
-
 def _size(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 

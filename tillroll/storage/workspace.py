@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -37,7 +37,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as stored. Fails if the path exists."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path)).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -76,6 +77,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@cache
+def _local_folder() -> str:
+    """All executors of a local session are on this machine. The session's own settings are left as they are."""
+    return tempfile.mkdtemp(prefix="tillroll-")
+
+
 def _scratch_path(spark: SparkSession) -> str:
     return f"{_scratch_folder.get() or _application_folder(spark)}/scratch-{uuid.uuid4().hex}"
 
