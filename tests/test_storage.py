@@ -15,9 +15,9 @@ from tests.rows import frame
 from tests.stops import stopped_before
 from tillroll.concurrency import run_together
 from tillroll.session import default_settings
-from tillroll.sinks.stored_table import StoredTable
+from tillroll.sinks.stored_table import Blocks, StoredTable
 from tillroll.storage.files import Storage
-from tillroll.storage.workspace import materialize, scratch_space, shared_folder
+from tillroll.storage.workspace import materialize, scratch_space, settled, shared_folder
 
 SCHEMA = "key int, value string"
 
@@ -64,16 +64,29 @@ def test_a_reader_keeps_its_version_and_finds_the_next(spark, tmp_path):
     assert_same_rows(reader.read(), [(1, "new")])
 
 
-def test_a_large_table_rewrites_only_the_files_that_hold_a_key(spark_at_scale, tmp_path):
-    table = StoredTable(spark_at_scale, str(tmp_path), SCHEMA)
-    table.append(rows(spark_at_scale, (1, "stays"), (None, "stays")))
-    untouched = files_of(table.read())
-    table.append(rows(spark_at_scale, (2, "goes"), (2, "goes too"), (3, "moves")))
-    touched = files_of(table.read()) - untouched
+def test_an_update_reads_and_rewrites_only_the_blocks_of_its_keys(any_spark, tmp_path):
+    table = StoredTable(any_spark, str(tmp_path), SCHEMA, Blocks.of_ids("key", bits=4))
+    old, between, recent = [(1, "goes"), (2, "moves")], [(20, "stays"), (50, "stays"), (None, "stays")], [(97, "goes")]
+    table.append(rows(any_spark, *old, *between, *recent, *recent))
+    before, keys, handed = files_of(table.read()), frame(any_spark, "key int", [(1,), (97,), (98,), (130,)]), []
+    touched = files_of(table.near(keys))
+    assert {file.parent.name for file in touched} == {"keyBlock=0", "keyBlock=6"}
 
-    table.replace(frame(spark_at_scale, "key int", [(2,), (4,)]), rows(spark_at_scale, (4, "new")))
-    assert_same_rows(table.read(), [(1, "stays"), (None, "stays"), (3, "moves"), (4, "new")])
-    assert untouched <= files_of(table.read()) and not touched & files_of(table.read())
+    def change(stored):
+        handed.extend(stored.collect())
+        return rows(any_spark, (98, "new"), (130, "new"))
+
+    table.rewrite(keys, change)
+    assert_same_rows(handed, [(1, "goes"), (97, "goes"), (97, "goes")])
+    assert_same_rows(table.read(), [*between, (2, "moves"), (98, "new"), (130, "new")])
+    assert before & files_of(table.read()) == before - touched
+
+
+def test_rows_from_before_a_table_had_blocks_are_still_found(spark, tmp_path):
+    StoredTable(spark, str(tmp_path), SCHEMA).append(rows(spark, (1, "old"), (40, "old")))
+    table = StoredTable(spark, str(tmp_path), SCHEMA, Blocks.of_ids("key", bits=4))
+    table.replace(rows(spark, (1, None)), rows(spark, (1, "new")))
+    assert_same_rows(table.read(), [(1, "new"), (40, "old")])
 
 
 def test_compacting_keeps_the_rows_and_gives_each_file_its_own_range(spark_at_scale, tmp_path):
@@ -102,6 +115,18 @@ def test_scratch_space_removes_its_own_tables_and_no_others(spark):
     assert all(file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in lasting)
 
 
+def test_a_settled_result_outlives_the_tables_that_led_to_it(spark):
+    passing = set()
+
+    def compute():
+        step = materialize(spark.range(3))
+        passing.update(files_of(step))
+        return step.where("id > 0")
+
+    assert_same_rows(settled(spark, compute), [(1,), (2,)])
+    assert passing and not any(file.exists() for file in passing)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

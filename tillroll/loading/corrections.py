@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.keys import REPORT_ROW
 from tillroll.operators.calendar import report_days
-from tillroll.operators.joins import flag_unknown
+from tillroll.operators.joins import flag_mostly_unknown
 from tillroll.operators.latest import latest_per, newer_than
 from tillroll.operators.star_join import star_totals
-from tillroll.sinks.stored_table import StoredTable
+from tillroll.sinks.stored_table import Blocks, StoredTable
 from tillroll.sources.layouts import CHANGE_ORDER, SALE_COLUMNS, SALES
 from tillroll.sources.star import Star
 from tillroll.sources.warehouse import Warehouse
@@ -32,12 +32,12 @@ class AppliedChanges:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"changeId bigint, changeType string, changedAt timestamp, {SALES.schema}"
-        self.table = StoredTable(spark, path, schema)
+        self.table = StoredTable(spark, path, schema, Blocks.of_ids("saleId"))
 
     def due(self, changes: DataFrame) -> DataFrame:
         """Per sale, the latest of the changes if it is news, with the change `before` it."""
         offered = changes.select(*self.table.schema.names)
-        return materialize(newer_than(offered, self.table.read(), "saleId", CHANGE_ORDER))
+        return materialize(newer_than(offered, self.table.near(offered), "saleId", CHANGE_ORDER))
 
     def record(self, due: DataFrame, batch: int | None = None) -> None:
         """Note that the due changes have been applied."""
@@ -48,7 +48,7 @@ class SalesTable:
     """The stored sales. `changeId` names the change that produced a row, and is null for loaded rows."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, f"{folder}/sales", f"{SALES.schema}, changeId bigint")
+        self.table = StoredTable(spark, f"{folder}/sales", f"{SALES.schema}, changeId bigint", Blocks.of_ids("saleId"))
         self.applied = AppliedChanges(spark, f"{folder}/applied")
 
     def start_from(self, sales: DataFrame) -> None:
@@ -57,7 +57,7 @@ class SalesTable:
             self.table.append(sales.withColumn("changeId", F.lit(None)))
 
     def merge(self, changes: DataFrame) -> None:
-        """Let each sale's latest change replace all its rows. Only files with such sales are rewritten.
+        """Let each sale's latest change replace all its rows. Only the blocks of their ids are rewritten.
 
         After a stop, merge the same changes again.
         """
@@ -74,7 +74,7 @@ def restated_cells(star: Star, changes: DataFrame) -> DataFrame:
     Both sides come from one pass, as what stays plus what is withdrawn or added. The part that
     stays is summed once, so rounding noise cannot make an untouched cell look changed.
     """
-    marked = flag_unknown(star.sales, changes, "saleId", "stays")
+    marked = flag_mostly_unknown(star.sales.select(*SALE_COLUMNS), changes, "saleId", "stays")
     old = marked.select(*SALE_COLUMNS, F.when(F.col("stays"), "stays").otherwise("withdrawn").alias("part"))
     live = latest_per(changes, ["saleId"], CHANGE_ORDER).where(~is_void())
     new = live.select(*SALE_COLUMNS, F.lit("added").alias("part"))

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tillroll.concurrency import run_together
 from tillroll.functions.csv_lines import split_fields, split_lines
 from tillroll.functions.text import parse
-from tillroll.operators.joins import find_stored, lookup
+from tillroll.operators.joins import find_stored, lookup, within_range
 from tillroll.operators.latest import newer_than
 from tillroll.operators.ordered import group_sum, over_groups, row_number
 from tillroll.operators.sizing import bytes_per_task, fits_one_task, materialize_if_large, shuffle_partitions
-from tillroll.sinks.stored_table import StoredTable
+from tillroll.sinks.stored_table import Blocks, StoredTable
 from tillroll.sources.layouts import SALES
 from tillroll.sources.warehouse import Warehouse
 from tillroll.storage.workspace import cached, materialize, new_folder, scratch_space, write_table
@@ -86,26 +86,30 @@ class FileLoader:
     def __init__(self, spark: SparkSession, folder: str):
         origin = "fileName string, fileId bigint, lineNumber int"
         self.spark = spark
-        self.sales = StoredTable(spark, f"{folder}/sales", f"{origin}, {SALES.schema}")
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", f"{origin}, reason string, text string")
-        self.loaded = StoredTable(spark, f"{folder}/loaded", "fileName string, receivedAt timestamp, fileId bigint")
+        by_file, noted = Blocks.of_ids("fileId", bits=14), "fileName string, receivedAt timestamp, fileId bigint"
+        self.sales = StoredTable(spark, f"{folder}/sales", f"{origin}, {SALES.schema}", by_file)
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine", f"{origin}, reason string, text string", by_file)
+        self.loaded = StoredTable(spark, f"{folder}/loaded", noted, Blocks.of_hashes("fileName"))
 
     def load(self, deliveries: DataFrame) -> None:
         """Load the deliveries that are newer than what is loaded; each replaces all rows of its name.
 
-        They are noted as loaded last, so a run that stops before that is simply repeated.
+        They are noted as loaded last, so a run that stops before that is simply repeated, with the
+        same deliveries or more.
         """
         offered = deliveries.select("fileName", *DELIVERY_ORDER)
         with scratch_space(self.spark):
-            due = materialize(newer_than(offered, self.loaded.read(), "fileName", DELIVERY_ORDER).drop("before"))
+            due = materialize(newer_than(offered, self.loaded.read(), "fileName", DELIVERY_ORDER))
             if due.isEmpty():
                 return
-            names = due.select("fileName")
-            with cached(parse_deliveries(find_stored(deliveries, due, "fileId"))) as lines:
+            # A stopped run may have stored any of the deliveries of these names.
+            outdated = find_stored(offered, due, "fileName").select("fileId").union(due.select("before.fileId"))
+            outdated = materialize(outdated.dropna())
+            with cached(parse_deliveries(find_stored(within_range(deliveries, due, "fileId"), due, "fileId"))) as lines:
                 refused = F.isnotnull("reason")
                 parts = {self.sales: lines.where(~refused), self.quarantine: lines.where(refused)}
-                run_together(self.spark, lambda table: table.replace(names, parts[table]), parts)
-            self.loaded.replace(names, due)
+                run_together(self.spark, lambda table: table.replace(outdated, parts[table]), parts)
+            self.loaded.replace(due, due)
 
 
 def sale_files_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from tillroll.functions.keys import PRODUCT_ATTRIBUTES
 from tillroll.functions.measures import COUNT_AND_MEASURES, MEASURES, total, totals
 from tillroll.operators.calendar import report_days
+from tillroll.operators.joins import flag_unknown
 from tillroll.operators.latest import first_per, latest_per, newer_than
 from tillroll.operators.ordered import asof_join, following, over_groups, previous, row_number
-from tillroll.operators.sizing import fold_hot, materialize_if_large
+from tillroll.operators.sizing import materialize_if_large
 from tillroll.operators.star_join import on_days
-from tillroll.sinks.stored_table import StoredTable
+from tillroll.sinks.stored_table import Blocks, StoredTable
 from tillroll.sources.layouts import CHANGE_ORDER, PRODUCTS
 from tillroll.sources.warehouse import Warehouse
-from tillroll.storage.workspace import materialize, new_folder, scratch_space, write_table
+from tillroll.storage.workspace import materialize, new_folder, scratch_space, settled, write_table
 
 # In microseconds, before any timestamp: the moment from which a product's first description holds.
 ALWAYS = -(2**63)
@@ -31,7 +32,7 @@ class ProductTable:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{PRODUCTS.schema}, replacedBy string, changedAt timestamp, origin string, changeId bigint"
-        self.table = StoredTable(spark, path, schema)
+        self.table = StoredTable(spark, path, schema, Blocks.of_hashes("productId"))
 
     def start_from(self, products: DataFrame) -> None:
         """Store the first products, unless the table exists already."""
@@ -43,7 +44,7 @@ class ProductTable:
         """Apply each product's latest change, unless the stored row is as recent."""
         origin = F.when(F.col("before.origin") != "inserted", "updated").otherwise("inserted")
         with scratch_space(self.table.spark):
-            due = materialize(newer_than(changes, self.table.read(), "productId", CHANGE_ORDER))
+            due = materialize(newer_than(changes, self.table.near(changes), "productId", CHANGE_ORDER))
             if not due.isEmpty():
                 self.table.replace(due.select("productId"), due.withColumn("origin", origin))
 
@@ -70,12 +71,11 @@ def totals_as_classified(sales: DataFrame, calendar: DataFrame, products: DataFr
 
     dated = on_days(sales.dropna(subset="productId"), report_days(calendar))
     load = ["productId", "year", "moment"]
-    counted = dated.withColumns({"moment": F.unix_micros("loadedAt"), "salesRows": F.lit(1)})
-    loads = fold_hot(
-        counted.select(*load, *COUNT_AND_MEASURES),
-        ["productId"],
-        lambda best_sellers: best_sellers.groupBy(*load).agg(*totals(*COUNT_AND_MEASURES)),
-    )
+    marked = flag_unknown(dated.select("productId", "year", "loadedAt", *MEASURES), changes, "productId", "unchanged")
+    # When a product that never changed was loaded does not matter, so its sales fold into one row per year.
+    moment = F.when(F.col("unchanged"), ALWAYS).otherwise(F.unix_micros("loadedAt"))
+    counted = marked.withColumns({"moment": moment, "salesRows": F.lit(1)})
+    loads = materialize_if_large(counted.groupBy(*load).agg(*totals(*COUNT_AND_MEASURES)))
     classified = asof_join(loads, states, ["productId"], "moment", "changeId", into="state").where(F.isnotnull("state"))
     return classified.groupBy("year", *(f"state.{name}" for name in PRODUCT_ATTRIBUTES)).agg(
         *totals(*MEASURES), total("salesRows", F.isnotnull("state.changeId")).alias("changedRows")
@@ -101,4 +101,5 @@ def product_versions(spark: SparkSession, data_dir: str, output: str | None = No
 def yearly_totals_as_classified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly totals that a later reclassification of a product does not rewrite."""
     tables = Warehouse(spark, data_dir)
-    return totals_as_classified(tables.sales(), tables.calendar(), tables.products(), tables.product_changes())
+    inputs = tables.sales(), tables.calendar(), tables.products(), tables.product_changes()
+    return settled(spark, lambda: totals_as_classified(*inputs))

@@ -7,17 +7,45 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators.joins import find_stored, lookup
-from tillroll.operators.sizing import fits_one_task
 from tillroll.storage.files import Storage, literal_path
 
+BLOCK = "keyBlock"
+# However scattered the ids are, a table has no more blocks than this.
+MAX_BLOCKS = 4096
+
+
+class Blocks(NamedTuple):
+    """How a table is divided: the `key` by which it is searched, and the number of a row's block.
+
+    The number depends on the key alone, and must not change once a table is stored.
+    """
+
+    key: str
+    number: Column
+
+    @classmethod
+    def of_ids(cls, key: str, bits: int = 24) -> Blocks:
+        """Runs of 2^`bits` consecutive ids. Ids grow over time, so a batch touches few runs even if some are old."""
+        return cls(key, F.pmod(F.shiftright(F.col(key).cast("bigint"), bits), F.lit(MAX_BLOCKS)))
+
+    @classmethod
+    def of_hashes(cls, key: str, count: int = 8) -> Blocks:
+        """Even shares of keys that have no order."""
+        return cls(key, F.pmod(F.xxhash64(key), F.lit(count)))
+
+    @classmethod
+    def of_years(cls) -> Blocks:
+        """Business keys by the year with which they begin."""
+        return cls("uniqueKey", F.pmod(F.substring_index("uniqueKey", "_", 1).try_cast("int"), F.lit(MAX_BLOCKS)))
+
 
 class Version(NamedTuple):
-    """The folders and files that make up the table, and the done batches as (first, last) ranges."""
+    """The folders that make up the table, and the done batches as (first, last) ranges."""
 
     number: int = 0
     parts: Sequence[str] = ()
@@ -25,17 +53,21 @@ class Version(NamedTuple):
 
 
 class StoredTable:
-    """Parquet files under `data/` and, under `versions/`, numbered lists of those that count.
+    """Parquet folders under `data/` and, under `versions/`, numbered lists of those that count.
 
-    An update writes new files and then adds the next list, so a job that stops midway leaves
+    An update writes new folders and then adds the next list, so a job that stops midway leaves
     the old table. The list also names the batches that are done: an update for a batch that
     is named already is skipped. One job writes a table at a time, and no file is ever deleted.
+
+    A table with `blocks` has a folder per block and write. Finding, replacing and rewriting keys
+    then reads and writes only the blocks of those keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, blocks: Blocks | None = None):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.blocks = blocks
         self._storage = Storage(spark)
         self._last_seen = Version()
 
@@ -57,45 +89,71 @@ class StoredTable:
         """The table as it is now; later updates do not change the returned rows."""
         return self._read(self._current().parts)
 
+    def near(self, entries: DataFrame) -> DataFrame:
+        """The rows of the blocks into which the entries' keys fall."""
+        return self._read(self._touched(self._current(), entries))
+
+    def find(self, entries: DataFrame) -> DataFrame:
+        """The rows that have the key of some entry."""
+        return find_stored(self.near(entries), entries, self.blocks.key)
+
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows to the table."""
         if not self.is_done(batch):
             before = self._current()
-            self._commit(before, before.parts, rows, batch)
+            self._commit(before, [*before.parts, *self._write(self._gathered(rows))], batch)
 
     def overwrite(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make these rows the whole table."""
         if not self.is_done(batch):
-            self._commit(self._current(), [], rows, batch)
+            self._commit(self._current(), self._write(self._gathered(rows)), batch)
+
+    def mark_done(self, batch: int) -> None:
+        """Note a batch that changes no row."""
+        if not self.is_done(batch):
+            self._commit(self._current(), self._current().parts, batch)
 
     def replace(self, keys: DataFrame, rows: DataFrame, batch: int | None = None) -> None:
-        """Take out every row that has one of the `keys`, a single column of distinct values, and put `rows` in."""
-        added = rows.select(*self.schema.names)
-        self.rewrite(keys, lambda stored: lookup(stored, keys, keys.columns, "left_anti").unionByName(added), batch)
+        """Take out every row that has one of the `keys`, and put `rows` in."""
+        self.rewrite(keys, lambda _: rows, batch)
 
     def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], batch: int | None = None) -> None:
-        """Pass the files that hold any of the `keys` through `change`; all others stay.
-
-        A small table is rewritten whole, which saves the search and keeps it compact.
-        """
+        """Put in the place of the rows that have one of the `keys` what `change` makes of exactly those rows."""
         if self.is_done(batch):
             return
-        before = self._current()
-        stored, kept = self._read(before.parts), []
-        if before.parts and not fits_one_task(stored):
-            [key] = keys.columns
-            located = stored.select(key, F.col("_metadata.file_name").alias("file"))
-            touched = {row.file for row in find_stored(located, keys, key).select("file").distinct().collect()}
-            files = {name: f"{folder}/{name}" for *_, folder, name in (uri.split("/") for uri in stored.inputFiles())}
-            stored = self._read([files[name] for name in touched])
-            kept = sorted(files[name] for name in files.keys() - touched)
-        self._commit(before, kept, change(stored), batch)
+        before, key = self._current(), self.blocks.key
+        touched = self._touched(before, keys)
+        stored, keys = self._read(touched), keys.select(key)
+        changed = self._gathered(change(lookup(stored, keys, key, "left_semi").select(*self.schema.names)))
+        written = self._write(self._placed(lookup(stored, keys, key, "left_anti")).union(changed))
+        self._commit(before, [*sorted(set(before.parts) - set(touched)), *written], batch)
 
     def compact(self, key: str) -> None:
-        """Rewrite the table into few files of consecutive keys, so that later updates touch few of them."""
+        """Rewrite the table into few files of consecutive keys, so that later updates open few of them."""
         # The input partition ends the sort key, so that even the rows of one key can be spread over files.
-        ranges = self.read().repartitionByRange(key, F.spark_partition_id())
-        self.overwrite(ranges.sortWithinPartitions(key))
+        self.lay_out(self.read().repartitionByRange(key, F.spark_partition_id()), key)
+
+    def lay_out(self, rows: DataFrame, key: str) -> None:
+        """Make these rows the whole table, with one file in the order of `key` per partition and block."""
+        order = [BLOCK, key] if self.blocks else [key]
+        self._commit(self._current(), self._write(self._placed(rows).sortWithinPartitions(*order)), None)
+
+    def _block(self) -> Column:
+        return F.coalesce(self.blocks.number, F.lit(-1)).alias(BLOCK)
+
+    def _touched(self, version: Version, entries: DataFrame) -> list[str]:
+        """The folders of the entries' blocks, and any that was written before the table had blocks."""
+        if not version.parts:
+            return []
+        names = {"", *(f"{BLOCK}={block}" for (block,) in entries.select(self._block()).distinct().collect())}
+        return [part for part in version.parts if part.partition("/")[2] in names]
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(self.schema).select("*", self._block()) if self.blocks else rows.to(self.schema)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Unless a block's rows are brought together first, every task writes a file into every block."""
+        return self._placed(rows).hint("rebalance", BLOCK) if self.blocks else self._placed(rows)
 
     def _read(self, parts: Sequence[str]) -> DataFrame:
         if not parts:
@@ -104,10 +162,17 @@ class StoredTable:
         paths = (literal_path(f"{self.path}/data/{part}") for part in parts)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _commit(self, before: Version, kept: Sequence[str], rows: DataFrame, batch: int | None) -> None:
+    def _write(self, placed: DataFrame) -> list[str]:
         folder = uuid.uuid4().hex
-        rows.to(self.schema).write.parquet(f"{self.path}/data/{folder}")
-        after = Version(before.number + 1, [*kept, folder], _with_batch(before.batches, batch))
+        path = f"{self.path}/data/{folder}"
+        if not self.blocks:
+            placed.write.parquet(path)
+            return [folder]
+        placed.write.partitionBy(BLOCK).parquet(path)
+        return [f"{folder}/{name}" for name in self._storage.names(path) if name.startswith(BLOCK)]
+
+    def _commit(self, before: Version, parts: Sequence[str], batch: int | None) -> None:
+        after = Version(before.number + 1, parts, _with_batch(before.batches, batch))
         self._storage.create_text(self._list_path(after.number), json.dumps(after._asdict()))
         self._last_seen = after
 
