@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.rows import PRODUCTS, at, frame, star_of
+from tests.rows import PRODUCTS, at, frame, star_of, write_parquet
 from tests.stops import stopped_before
 from tillroll.loading.corrections import SalesTable, restated_cells
 from tillroll.loading.deliveries import FileLoader, parse_deliveries
-from tillroll.loading.incremental import WeeklyTotals
+from tillroll.loading.incremental import InputChangedError, WeeklyTotals
 from tillroll.loading.products import ProductTable
 from tillroll.loading.quarantine import load_export, sales_deduplicate
 from tillroll.quality.validation import validate_inputs
 from tillroll.sources import layouts
+from tillroll.sources.star import Dimensions
 from tillroll.sources.warehouse import Warehouse
 
 HEADER = "saleId,netSales,salesUnits,storeId,dateId,productId"
@@ -49,6 +52,13 @@ def test_validation_refuses_an_export_without_a_column(spark, tmp_path):
         validate_inputs(spark, str(tmp_path))
 
 
+def test_a_typed_table_without_a_column_is_refused(spark, odd_dir, tmp_path):
+    renamed = spark.read.parquet(f"{odd_dir}/sale_history.parquet").withColumnRenamed("netsales", "amount")
+    renamed.write.parquet(str(tmp_path / "sale_history.parquet"))
+    with pytest.raises(layouts.MissingColumnError, match="sale history table lacks: netsales"):
+        Warehouse(spark, str(tmp_path)).sales()
+
+
 def test_sales_without_an_id_are_set_aside(spark, odd_dir, tmp_path):
     sales_deduplicate(spark, odd_dir, str(tmp_path))
     unidentified = Warehouse(spark, odd_dir).sales().where("saleId is null")
@@ -154,31 +164,56 @@ def test_products_take_only_newer_changes_and_keep_their_origin(spark, tmp_path)
     )
 
 
-def loads(spark, *times):
-    """One sale per load time, all of the same week, with the amounts 1, 2, 4 and so on."""
-    return star_of(spark, [(1, 2.0**number, 1, 10, 1, "001", time) for number, time in enumerate(times)])
+class Loads:
+    """Files of one week's sales, with the amounts 1, 2, 4 and so on, and the totals that are kept of them."""
 
+    def __init__(self, spark, folder):
+        star = star_of(spark, [])
+        self.spark, self.folder, self.amounts = spark, folder, (2.0**number for number in count())
+        self.dimensions = Dimensions(star.calendar, star.stores, star.products)
 
-def stored_figures(totals: WeeklyTotals):
-    return totals.table.read().select("weekTag", "netSales", "salesRows", "lastLoadedAt")
+    def deliver(self, name: str, *times) -> None:
+        sales = [(1, next(self.amounts), 1, 10, 1, "001", time) for time in times]
+        write_parquet(self.folder / "sales" / name, layouts.SALE_HISTORY, sales)
 
+    def totals(self) -> WeeklyTotals:
+        return WeeklyTotals(self.spark, str(self.folder / "totals"))
 
-def test_weekly_totals_resume_with_the_first_unfinished_quarter(spark, tmp_path):
-    end_of_march = at(days=31, microseconds=-1)
-    star = loads(spark, end_of_march, at(days=31), at(days=280), at(days=310))
-    with stopped_before(r"/versions/0+2\.json"):
-        WeeklyTotals(spark, str(tmp_path)).catch_up(star)
+    def catch_up(self) -> None:
+        self.totals().catch_up(str(self.folder / "sales"), self.dimensions)
 
-    totals = WeeklyTotals(spark, str(tmp_path))
-    assert_same_rows(stored_figures(totals), [("W3", 1.0, 1, end_of_march)])
-    for _ in range(2):
-        totals.catch_up(star)
-        assert totals.table.version == 4
-        assert_same_rows(stored_figures(totals), [("W3", 15.0, 4, at(days=310))])
+    def figures(self):
+        return self.totals().table.read().select("weekTag", "netSales", "salesRows", "lastLoadedAt")
 
 
-def test_later_loads_of_an_open_quarter_still_count(spark, tmp_path):
-    totals = WeeklyTotals(spark, str(tmp_path))
-    totals.catch_up(loads(spark, at(days=1)))
-    totals.catch_up(loads(spark, at(days=1), at(days=2)))
-    assert_same_rows(stored_figures(totals), [("W3", 3.0, 2, at(days=2))])
+def test_weekly_totals_resume_with_the_first_unfinished_quarter(spark, tmp_path):
+    loads, end_of_march = Loads(spark, tmp_path), at(days=31, microseconds=-1)
+    loads.deliver("first", end_of_march, at(days=31), at(days=310))
+    with stopped_before(r"/totals/versions/0+2\.json"):
+        loads.catch_up()
+    assert_same_rows(loads.figures(), [("W3", 1.0, 1, end_of_march)])
+
+    loads.deliver("meanwhile", end_of_march)
+    loads.catch_up()
+    version = loads.totals().table.version
+    loads.catch_up()
+    assert loads.totals().table.version == version
+    assert_same_rows(loads.figures(), [("W3", 15.0, 4, at(days=310))])
+
+
+def test_the_rest_of_a_load_and_a_late_earlier_quarter_each_count_once(spark, tmp_path):
+    loads = Loads(spark, tmp_path)
+    deliveries = {"half": at(days=1), "other half": at(days=1), "late": at(days=-200), "next": at(days=2)}
+    for rows, (name, time) in enumerate(deliveries.items(), 1):
+        loads.deliver(name, time)
+        loads.catch_up()
+        assert_same_rows(loads.figures(), [("W3", 2.0**rows - 1, rows, max(time, at(days=1)))])
+
+
+def test_a_counted_file_that_changes_is_refused(spark, tmp_path):
+    loads = Loads(spark, tmp_path)
+    loads.deliver("load", at())
+    loads.catch_up()
+    loads.deliver("load", at(), at())
+    with pytest.raises(InputChangedError, match="has changed since it was counted"):
+        loads.catch_up()

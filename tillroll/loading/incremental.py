@@ -10,60 +10,89 @@ from tillroll.functions.measures import COUNT_AND_MEASURES, totals
 from tillroll.functions.periods import utc_day
 from tillroll.operators.calendar import report_days
 from tillroll.operators.star_join import star_totals
-from tillroll.sinks.stored_table import StoredTable
-from tillroll.sources.star import Star
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sinks.stored_table import Blocks, StoredTable
+from tillroll.sources.layouts import SALE_HISTORY
+from tillroll.sources.star import Dimensions, Star
+from tillroll.sources.warehouse import Warehouse, read_typed
+from tillroll.storage.files import literal_path
 from tillroll.storage.workspace import materialize, new_folder, scratch_space
 
 SCHEMA = (
     f"{REPORT_HEAD_SCHEMA}, weekTag string, "
     "netSales double, salesUnits bigint, salesRows bigint, lastLoadedAt timestamp"
 )
+LEDGER_SCHEMA = "path string, length bigint, modificationTime timestamp, run int"
+FILE = ["path", "length", "modificationTime"]
+# A batch's number is its run's times this plus its quarter's. The run's own number marks it as finished.
+BATCHES_PER_RUN = 10**8
+
+
+class InputChangedError(RuntimeError):
+    """A file that the stored totals include has been changed or removed, so they no longer match the input."""
 
 
 class WeeklyTotals:
-    """Totals per report row and week. Late sales add to old weeks, and every load counts once."""
+    """Totals per report row and week. Late sales add to old weeks, and every file of sales counts once.
+
+    A ledger names the files that are counted. Nothing goes by time, so the rest of a half-landed
+    load, or an earlier quarter that is delivered late, counts like any other new file.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, SCHEMA)
+        self.spark = spark
+        self.table = StoredTable(spark, path, SCHEMA, Blocks.of_years())
+        self.ledger = StoredTable(spark, f"{path}/ledger", LEDGER_SCHEMA)
 
-    def catch_up(self, star: Star) -> None:
-        """Add the loads after the last that is done, in time order and in one batch per UTC quarter.
+    def catch_up(self, sales_path: str, dimensions: Dimensions) -> None:
+        """Add the Parquet files at `sales_path` that are new, in one batch per UTC quarter of their loads.
 
-        A batch is recorded under the time of its last load, in microseconds, so a quarter that is
-        still open simply continues in the next run. That time reaches the scan as a filter, and
-        one pass over what remains prepares all the batches.
+        Files that are counted are not opened again, and must stay as they are: otherwise this raises
+        `InputChangedError`. After a stop, it first finishes the stopped run, from its first open batch.
         """
-        done_until = self.table.last_batch
-        if done_until is not None:
-            star = star.where(F.col("loadedAt") > F.timestamp_micros(F.lit(done_until)))
-        with scratch_space(self.table.spark):
+        if self.table.version and not self.ledger.version:
+            raise InputChangedError(f"{self.table.path} does not say which files it counts; build the totals anew")
+        present = self.spark.read.format("binaryFile").load(sales_path).select(*FILE)
+        if self.ledger.version:
+            if missing := self.ledger.read().join(present, FILE, "left_anti").first():
+                raise InputChangedError(f"{missing.path} has changed since it was counted; build the totals anew")
+            self._finish_run(dimensions)
+        new = present.join(self.ledger.read(), FILE, "left_anti")
+        if not new.isEmpty():
+            self.ledger.append(new.withColumn("run", F.lit(self.ledger.version + 1)))
+            self._finish_run(dimensions)
+
+    def _finish_run(self, dimensions: Dimensions) -> None:
+        run = self.ledger.version
+        if self.table.is_done(run * BATCHES_PER_RUN):
+            return
+        files = [literal_path(row.path) for row in self.ledger.read().where(F.col("run") == run).collect()]
+        with scratch_space(self.spark):
+            star = dimensions.with_sales(read_typed(self.spark, SALE_HISTORY, *files))
             cells = materialize(_cells_per_quarter(star), partition_by=["quarter"])
-            batches = cells.groupBy("quarter").agg(F.unix_micros(F.max("lastLoadedAt")))
-            for quarter, batch in sorted(batches.collect()):
-                self._upsert(cells.where(F.col("quarter") == quarter).drop("quarter"), batch)
+            for (quarter,) in sorted(cells.select("quarter").distinct().collect()):
+                self._upsert(cells.where(F.col("quarter") == quarter).drop("quarter"), run * BATCHES_PER_RUN + quarter)
+        self.table.mark_done(run * BATCHES_PER_RUN)
 
     def _upsert(self, cells: DataFrame, batch: int) -> None:
         def add_to(stored: DataFrame) -> DataFrame:
             both = stored.unionByName(cells).groupBy(*REPORT_HEAD, "weekTag")
             return both.agg(*totals(*COUNT_AND_MEASURES), F.max("lastLoadedAt").alias("lastLoadedAt"))
 
-        self.table.rewrite(cells.select("uniqueKey").distinct(), add_to, batch)
+        self.table.rewrite(cells, add_to, batch)
 
 
 def weekly_totals_incremental(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep stored weekly totals current, one quarter of loads at a time; the same `output` resumes."""
-    stored = WeeklyTotals(spark, output or new_folder(spark, "weekly-totals"))
-    stored.catch_up(Warehouse(spark, data_dir).star())
+    tables, stored = Warehouse(spark, data_dir), WeeklyTotals(spark, output or new_folder(spark, "weekly-totals"))
+    stored.catch_up(tables.path("sale_history"), tables.dimensions())
     return stored.table.read()
 
 
 def _cells_per_quarter(star: Star) -> DataFrame:
     """What the loads of each `quarter` add to each cell; 20243 is the third quarter of 2024."""
     day = F.date_from_unix_date(utc_day("loadedAt"))
-    sales = star.sales.withColumns(
-        {"quarter": F.year(day) * 10 + F.quarter(day), "salesRows": F.lit(1), "lastLoadedAt": F.col("loadedAt")}
-    )
+    quarter = F.coalesce(F.year(day) * 10 + F.quarter(day), F.raise_error("a sale has no load time"))
+    sales = star.sales.withColumns({"quarter": quarter, "salesRows": F.lit(1), "lastLoadedAt": F.col("loadedAt")})
     cell = [*REPORT_ROW, "weekTag", "quarter"]
     cells = star_totals(star.with_sales(sales), report_days(star.calendar), cell, COUNT_AND_MEASURES, ["lastLoadedAt"])
     return cells.withColumn("uniqueKey", unique_key())

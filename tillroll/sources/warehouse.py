@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.concurrency import run_together
 from tillroll.sources import layouts
 from tillroll.sources.layouts import Layout
 from tillroll.sources.star import Dimensions, Star
@@ -13,18 +15,18 @@ from tillroll.sources.star import Dimensions, Star
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Reads tables under the column names that jobs use. Typed tables cost no job to open."""
+    """Reads tables under the column names that jobs use. A table that lacks a column is refused."""
 
     spark: SparkSession
     folder: str
 
     def star(self) -> Star:
         """The loaded sales with their dimensions."""
-        return Star(self.sales(), self.calendar(), self.stores(), self.products())
+        return Star(*self._opened(self.sales, self.calendar, self.stores, self.products))
 
     def dimensions(self) -> Dimensions:
         """The calendar, the stores and the products."""
-        return Dimensions(self.calendar(), self.stores(), self.products())
+        return Dimensions(*self._opened(self.calendar, self.stores, self.products))
 
     def exported_dimensions(self) -> Dimensions:
         """The dimensions as typed from their text exports."""
@@ -90,9 +92,20 @@ class Warehouse:
         """Where a table lies, as a file or a folder of files."""
         return f"{self.folder}/{table}.parquet"
 
+    def _opened(self, *tables: Callable[[], DataFrame]) -> list[DataFrame]:
+        return run_together(self.spark, lambda table: table(), tables)
+
     def _declared(self, table: str, layout: Layout) -> DataFrame:
-        return self.spark.read.schema(layout.stored_schema).parquet(self.path(table)).toDF(*layout.names)
+        return read_typed(self.spark, layout, self.path(table))
 
     def _checked(self, table: str, layout: Layout) -> DataFrame:
-        """Exports come from other systems, where a declared schema would hide a dropped column as nulls."""
         return layout.pick(self.spark.read.parquet(self.path(table)))
+
+
+def read_typed(spark: SparkSession, layout: Layout, *paths: str) -> DataFrame:
+    """Parquet files under a layout's names and types. Raises `MissingColumnError` if they lack a column.
+
+    That takes reading a footer: under a declared schema, a missing column would turn into nulls.
+    """
+    table = layout.pick(spark.read.parquet(*paths))
+    return table.selectExpr(*(f"CAST({field.name} AS {field.data_type}) AS {field.name}" for field in layout.fields))
