@@ -98,6 +98,21 @@ def test_intake_routes_each_row_once(spark, tmp_path):
     assert quarantine.where("saleId = 2").first().original.netSales == "n/a"
 
 
+def test_a_file_with_a_wrong_header_is_quarantined_and_the_others_load(spark, tmp_path):
+    session, feed = spark.newSession(), tmp_path / "feed"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    job = SalesIntake(session, str(tmp_path / "job"), dimensions(session))
+    deliver(job, feed / "with", "1,5,1,10,1,001\n" * 20)
+    # Reordered on purpose for the test. Read by position, the row would pass for a sound sale.
+    (feed / "reordered").write_text("netSales,saleId,salesUnits,storeId,dateId,productId\n9,2,1,10,1,001\n")
+    job.catch_up(job.watch(str(feed)))
+    deliver(job, feed / "after", "3,7,1,10,1,001\n")
+    tally = job.catch_up(job.watch(str(feed)))
+    assert_same_rows(tally, [(1, "accepted", 21, 107.0, 21), (None, "bad_header", 1, 0.0, 0)])
+    [refused] = job.quarantine.read().collect()
+    assert refused.faultyFile.endswith("/reordered") and refused.original[:2] == ("9", "2")
+
+
 def test_sales_pass_once_also_across_restarts(any_spark, tmp_path):
     sale, repriced, bare = (1, 0.0, 1, 10, 1, "001"), (1, 9.0, 1, 10, 1, "001"), (2, *[None] * 5)
     unidentified = (None, *sale[1:])
@@ -129,6 +144,15 @@ def test_corrections_take_back_what_they_replace(spark, tmp_path, stop_before):
     assert_same_rows(totals, [(10, 2024, "W3", 1, 0.25, 1), (10, 2024, "W4", 1, 8.0, 1)])
 
 
+def test_amounts_beyond_any_decimal_are_booked_and_taken_back_without_a_trace(spark, tmp_path):
+    job = CorrectedTotals(spark, str(tmp_path), dimensions(spark).calendar)
+    sold = [change(key, "insert", key, 0, amount) for key, amount in enumerate([0.25, 1e26, 3e20, -1.7e308])]
+    batches = [sold, [change(5, "delete", 3, 1)], [change(6, "delete", 1, 1), change(7, "delete", 2, 1)]]
+    for number, (batch, live, amount) in enumerate(zip(batches, (4, 3, 1), (-1.7e308, 1.000003e26, 0.25))):
+        job.apply(frame(spark, job.reads.schema, batch), number)
+        assert_same_rows(job.result(), [(10, 2024, "W3", live, amount, live)])
+
+
 def test_a_sale_counts_in_seven_windows_however_late_it_comes(spark, tmp_path):
     on_time, late = change(1, "insert", 1, 24, 1.0), change(2, "insert", 2, 23.99, 2.0)
     batches = [[on_time], [change(3, "delete", 1, 2400), late], [on_time, late, change(4, "insert", 3, 0, 4.0, 99)]]

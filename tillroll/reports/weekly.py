@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.keys import (
@@ -51,14 +52,26 @@ def nest_weeks(totals: DataFrame, label: str = "dataRowId") -> DataFrame:
 
     The one shuffle is by `uniqueKey`, so spellings that share a key end up in the same file.
     """
-
-    def labelled(measure: str) -> str:
-        cells = ", ".join(f"'W{week}', coalesce(double(`{week}_{measure}`), 0D)" for week in WEEKS)
-        return f"named_struct('{label}', '{MEASURE_LABELS[measure]}', 'dataRow', named_struct({cells}))"
-
     keyed = totals.withColumn("uniqueKey", unique_key()).repartition("uniqueKey")
     wide = keyed.groupBy(*REPORT_HEAD).pivot("weekNumber", list(WEEKS)).agg(*sums(*MEASURES))
-    return wide.selectExpr(*REPORT_HEAD, f"array({', '.join(map(labelled, MEASURES))}) AS dataRows")
+    cells = _data_rows(lambda row, week: f"coalesce(double(`{week}_{MEASURES[row]}`), 0D)", label)
+    return wide.select(*REPORT_HEAD, cells)
+
+
+def add_reports(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Two nested reports added up cell by cell."""
+    cells = _data_rows(lambda row, week: f"sum(dataRows[{row}].dataRow.W{week})")
+    return one.unionByName(other).groupBy(*REPORT_HEAD).agg(cells)
+
+
+def _data_rows(cell: Callable[[int, int], str], label: str = "dataRowId") -> Column:
+    """`dataRows`, from the SQL of the cell for each measure's number and week."""
+
+    def labelled(row: int) -> str:
+        cells = ", ".join(f"'W{week}', {cell(row, week)}" for week in WEEKS)
+        return f"named_struct('{label}', '{MEASURE_LABELS[MEASURES[row]]}', 'dataRow', named_struct({cells}))"
+
+    return F.expr(f"array({', '.join(map(labelled, range(len(MEASURES))))})").alias("dataRows")
 
 
 def weeks_as_lists(report: DataFrame, label: str = "dataRowId") -> DataFrame:

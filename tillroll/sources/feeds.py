@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.functions.csv_lines import BYTE_ORDER_MARK
 from tillroll.sources.exports import CSV_DIALECT
 from tillroll.sources.layouts import Layout
 
@@ -22,6 +27,30 @@ def parquet_feed(spark: SparkSession, folder: str, layout: Layout, files_per_bat
 def csv_feed(
     spark: SparkSession, folder: str, layout: Layout, files_per_batch: int = FILES_PER_BATCH, multi_line: bool = False
 ) -> DataFrame:
-    """A stream of the CSV files that arrive in a folder, as text. A file with other columns stops it."""
+    """A stream of the records of the CSV files that arrive in a folder, as text and with their `source`.
+
+    Headers come as records too, since Spark would either ignore a wrong one or stop the stream for
+    good. Pass each batch through `under_headers`.
+    """
     reader = spark.readStream.schema(layout.text_schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.options(**_ANY_AGE, **CSV_DIALECT, multiLine=multi_line, enforceSchema=False).csv(folder)
+    records = reader.options(**_ANY_AGE, **CSV_DIALECT).csv(folder, header=False, multiLine=multi_line)
+    source = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    return records.withColumn("source", source)
+
+
+def under_headers(batch: DataFrame, layout: Layout) -> DataFrame:
+    """A batch of `csv_feed` without its headers. Where one is not the layout's, the rows name their `faultyFile`.
+
+    Rows from any other source have no header that could be wrong.
+    """
+    if "source" not in batch.columns:
+        return batch.withColumn("faultyFile", F.lit(None).cast("string"))
+    numbered = batch.withColumns({"file": F.col("source.file"), "record": F.monotonically_increasing_id()})
+    names = (F.lower(F.btrim(name, F.lit(BYTE_ORDER_MARK))) for name in layout.names)
+    is_header = reduce(and_, (name == field.stored for name, field in zip(names, layout.fields)))
+    openings = numbered.where(F.col("source.start") == 0).groupBy("file")
+    headers = openings.agg(F.min("record").alias("first"), F.min(F.when(is_header, F.col("record"))).alias("header"))
+    # One row for each file, of which a batch has a fixed greatest number.
+    rows = numbered.join(F.broadcast(headers), "file", "left").where(~F.col("record").eqNullSafe(F.col("first")))
+    faulty = F.when(F.col("header") == F.col("first"), None).otherwise(F.col("file"))
+    return rows.select(*layout.names, faulty.alias("faultyFile"))

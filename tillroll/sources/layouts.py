@@ -69,14 +69,14 @@ class Layout:
         """An export with its columns read as their types."""
         return text.select(*self.typed_columns())
 
-    def typed_with_original(self, text: DataFrame) -> DataFrame:
-        """The typed columns, their `original` text as a struct, and whether a `badNumber` was lost."""
+    def typed_with_original(self, text: DataFrame, *others: str) -> DataFrame:
+        """The typed columns, their `original` text as a struct, any `others`, and whether a `badNumber` was lost."""
         lost = (
             F.col(field.name).isNull() & empty_to_null(F.col("original")[field.name]).isNotNull()
             for field in self.fields
             if field.data_type != "string"
         )
-        typed = text.select(*self.typed_columns(), F.struct(*self.names).alias("original"))
+        typed = text.select(*self.typed_columns(), F.struct(*self.names).alias("original"), *others)
         return typed.withColumn("badNumber", reduce(or_, lost, F.lit(False)))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.session import default_settings
-from tillroll.sinks.stored_table import StoredTable
+from tillroll.sinks.stored_table import Blocks, StoredTable
 from tillroll.sources.feeds import FILES_PER_BATCH, parquet_feed
 from tillroll.sources.layouts import Layout
 from tillroll.storage.workspace import scratch_space
@@ -34,10 +34,10 @@ class StreamJob(ABC):
     reads: Layout
     schema: str
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, blocks: Blocks | None = None):
         self.spark = spark
         self.folder = folder
-        self.table = StoredTable(spark, f"{folder}/table", self.schema)
+        self.table = StoredTable(spark, f"{folder}/table", self.schema, blocks)
 
     def watch(self, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The stream of the files that arrive in a folder. Any other stream with these columns will do as well."""

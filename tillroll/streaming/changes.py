@@ -1,7 +1,7 @@
 """Jobs on the stream of the tills' change log, whose entries come late, twice and out of order.
 
-The jobs that recognise copies remember every entry. Where a limit on lateness is acceptable,
-pass them `stream.withWatermark("changedAt", ...)`: whatever lies behind it is then forgotten and ignored.
+To recognise copies, the jobs remember every entry. Where a limit on lateness is acceptable, pass those
+with state `stream.withWatermark("changedAt", ...)`: whatever lies behind it is forgotten and ignored.
 """
 
 from __future__ import annotations
@@ -15,20 +15,25 @@ from tillroll.loading.corrections import AppliedChanges, is_insert, is_void
 from tillroll.operators.calendar import report_days
 from tillroll.operators.joins import lookup
 from tillroll.operators.star_join import joined_totals, on_days
-from tillroll.sinks.stored_table import StoredTable
+from tillroll.sinks.stored_table import Blocks, StoredTable
 from tillroll.sources.layouts import SALE_CHANGES
 from tillroll.storage.workspace import materialize
 from tillroll.streaming.base import StreamJob, first_sightings
 
 # Adding a double and taking it back later leaves a trace. Adding a decimal does not.
 EXACT_AMOUNT = "decimal(38, 12)"
+# No decimal holds every double, so an amount from 1e12 on is booked apart, in units of a power of a million.
+UNIT_STEP = 1e6
 
 
 class CorrectedTotals(StreamJob):
     """Weekly store totals of the live sales. A change takes back whatever it replaces."""
 
     reads = SALE_CHANGES
-    schema = f"storeId bigint, year int, weekTag string, liveSales bigint, netSales {EXACT_AMOUNT}, salesUnits bigint"
+    schema = (
+        "storeId bigint, year int, weekTag string, magnitude int, "
+        f"liveSales bigint, netSales {EXACT_AMOUNT}, salesUnits bigint"
+    )
 
     def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame):
         super().__init__(spark, folder)
@@ -40,7 +45,7 @@ class CorrectedTotals(StreamJob):
         due = self.applied.due(rows)
         bookings = due.select(F.inline(F.array(_booking("", taken_back=False), _booking("before.", taken_back=True))))
         movements = on_days(bookings, self.days).select(*self.table.schema.names)
-        weeks = self.table.read().unionByName(movements).groupBy("storeId", "year", "weekTag")
+        weeks = self._booked().unionByName(movements).groupBy("storeId", "year", "weekTag", "magnitude")
         self.table.overwrite(weeks.agg(*totals("liveSales", *MEASURES)).where(F.col("liveSales") > 0), batch)
         self.applied.record(due, batch)
 
@@ -50,7 +55,11 @@ class CorrectedTotals(StreamJob):
 
     def result(self) -> DataFrame:
         """The totals so far, with amounts as doubles like everywhere else."""
-        return self.table.read().withColumn("netSales", F.col("netSales").cast("double"))
+        amounts = self._booked().withColumn("netSales", F.col("netSales") * F.pow(UNIT_STEP, "magnitude"))
+        return amounts.groupBy("storeId", "year", "weekTag").agg(*totals("liveSales", *MEASURES))
+
+    def _booked(self) -> DataFrame:
+        return self.table.read().fillna(0, "magnitude")
 
 
 class RollingChannelSales(StreamJob):
@@ -84,8 +93,8 @@ class RollingChannelSales(StreamJob):
 class QuickVoids(StreamJob):
     """Alerts on every void that follows an insert of the same sale within 24 hours, whichever arrives first.
 
-    An entry has to wait for its partner for ever. It waits in a table, of which a batch reads
-    only the time span that it touches, and not in the ever-growing state of a stream-stream join.
+    An entry has to wait for its partner for ever. It waits in a table, which also tells copies
+    apart, and of which a batch reads only the blocks of its sales. There is no other state.
     """
 
     reads = SALE_CHANGES
@@ -97,27 +106,22 @@ class QuickVoids(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         entry = "changeId bigint, changeType string, saleId bigint, storeId bigint, netSales double, micros bigint"
-        self.entries = StoredTable(spark, f"{folder}/entries", entry)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """Every insert and void once."""
-        entries = stream.where(is_insert() | is_void())
-        return first_sightings(entries.select("changeId", "changeType", "saleId", "storeId", "netSales", "changedAt"))
+        self.entries = StoredTable(spark, f"{folder}/entries", entry, Blocks.of_ids("saleId"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """The alerts go first: until the entries are stored, a replay finds the same pairs."""
-        # Parquet files keep the range of a number, which by default they do not for a timestamp.
-        new = materialize(rows.withColumn("micros", F.unix_micros("changedAt")).drop("changedAt"))
-        micros = F.col("micros")
-        first, last = new.agg(F.min(micros) - MICROS_PER_DAY, F.max(micros) + MICROS_PER_DAY).first()
-        waiting = self.entries.read().where(micros.between(first, last))
-        nearby = waiting.withColumn("isNew", F.lit(False)).unionByName(new.withColumn("isNew", F.lit(True)))
-        self.table.append(_new_quick_voids(nearby), batch)
+        """The alerts go first: until the entries are stored, a replay finds the same pairs. Old never meets old."""
+        timed = rows.where(is_insert() | is_void()).withColumn("micros", F.unix_micros("changedAt"))
+        arrived = timed.select(*self.entries.schema.names)
+        waiting = self.entries.find(arrived).withColumn("isNew", F.lit(False))
+        both = arrived.withColumn("isNew", F.lit(True)).unionByName(waiting)
+        entries = materialize(both.groupBy(*arrived.columns).agg(F.every("isNew").alias("isNew")))
+        new, old = entries.where("isNew"), entries.where("not isNew")
+        self.table.append(_quick_voids(new, entries).union(_quick_voids(old, new)), batch)
         self.entries.append(new, batch)
 
     def appended_tables(self) -> dict[StoredTable, str]:
         """The alerts and the waiting entries."""
-        return {self.table: "saleId", self.entries: "micros"}
+        return {self.table: "saleId", self.entries: "saleId"}
 
 
 class StoreActivity(StreamJob):
@@ -161,26 +165,28 @@ def merge_spells(spells: DataFrame) -> DataFrame:
 
 def _booking(prefix: str, taken_back: bool) -> Column:
     """What the change in the columns under `prefix` adds to the totals or takes back; null for a void."""
+    amount = F.col(f"{prefix}netSales")
+    magnitude = F.greatest(F.floor(F.log(UNIT_STEP, F.abs(amount))) - 1, F.lit(0)).cast("int")
     figures = {
         "liveSales": F.lit(1),
-        "netSales": F.col(f"{prefix}netSales").cast(EXACT_AMOUNT),
+        "netSales": (amount / F.pow(UNIT_STEP, magnitude)).cast(EXACT_AMOUNT),
         "salesUnits": F.col(f"{prefix}salesUnits").cast("bigint"),
     }
     signed = ((-figure if taken_back else figure).alias(name) for name, figure in figures.items())
-    return F.when(~is_void(f"{prefix}changeType"), F.struct(f"{prefix}storeId", f"{prefix}dateId", *signed))
+    booking = F.struct(f"{prefix}storeId", f"{prefix}dateId", magnitude.alias("magnitude"), *signed)
+    return F.when(~is_void(f"{prefix}changeType"), booking)
 
 
-def _new_quick_voids(entries: DataFrame) -> DataFrame:
-    """The alerts in which at least one of the two entries `isNew`."""
-    day, entry = utc_day(F.timestamp_micros("micros")), F.struct(*entries.columns)
-    inserts = entries.where(is_insert()).select("saleId", day.alias("day"), entry.alias("sale"))
+def _quick_voids(sold: DataFrame, voided: DataFrame) -> DataFrame:
+    """The alerts between the inserts among some entries and the voids among others."""
+    day, entry = utc_day(F.timestamp_micros("micros")), F.struct(*sold.columns)
+    inserts = sold.where(is_insert()).select("saleId", day.alias("day"), "changeId", entry.alias("sale"))
     # A void looks only at the inserts of its own day and the day before, not at all those of its sale.
     days = F.explode(F.array(day, day - 1))
-    voids = entries.where(is_void()).select("saleId", days.alias("day"), entry.alias("void"))
+    voids = voided.where(is_void()).select("saleId", days.alias("day"), "changeId", entry.alias("void"))
 
     delay = F.col("void.micros") - F.col("sale.micros")
-    is_news = F.col("sale.isNew") | F.col("void.isNew")
-    pairs = lookup(inserts, voids, ["saleId", "day"]).where(is_news & delay.between(0, MICROS_PER_DAY))
+    pairs = lookup(inserts, voids, ["saleId", "day"]).where(delay.between(0, MICROS_PER_DAY))
     return pairs.select(
         F.col("sale.changeId").alias("insertChangeId"),
         F.col("void.changeId").alias("deleteChangeId"),

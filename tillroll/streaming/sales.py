@@ -9,17 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import run_together
-from tillroll.functions.keys import unique_key
 from tillroll.functions.measures import MEASURES, totals
-from tillroll.operators.joins import narrow_to, within_range
-from tillroll.operators.sizing import fits_one_task, materialize_if_large
 from tillroll.quality.integrity import UNKNOWN_KEYS, flag_unknown_keys
-from tillroll.reports.weekly import WEEKLY_SCHEMA, as_totals, nest_weeks, weekly_totals
-from tillroll.sinks.stored_table import StoredTable
-from tillroll.sources.feeds import FILES_PER_BATCH, csv_feed
+from tillroll.reports.weekly import WEEKLY_SCHEMA, add_reports, weekly_report
+from tillroll.sinks.stored_table import Blocks, StoredTable
+from tillroll.sources.feeds import FILES_PER_BATCH, csv_feed, under_headers
 from tillroll.sources.layouts import SALE_COLUMNS, SALES
 from tillroll.sources.star import Dimensions
-from tillroll.storage.workspace import cached
+from tillroll.storage.workspace import cached, materialize
 from tillroll.streaming.base import StreamJob
 
 
@@ -30,14 +27,13 @@ class LiveWeeklyReport(StreamJob):
     schema = WEEKLY_SCHEMA
 
     def __init__(self, spark: SparkSession, folder: str, dimensions: Dimensions):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, Blocks.of_years())
         self.dimensions = dimensions
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Only the files with a business key that the batch sells under are rewritten."""
-        added = materialize_if_large(weekly_totals(self.dimensions.with_sales(rows)))
-        changed_keys = added.select(unique_key().alias("uniqueKey")).distinct()
-        self.table.rewrite(changed_keys, lambda stored: nest_weeks(as_totals(stored).unionByName(added)), batch)
+        """Only the batch is pivoted, and only the stored rows of its business keys are added to."""
+        added = materialize(weekly_report(self.dimensions.with_sales(rows)))
+        self.table.rewrite(added, lambda stored: add_reports(stored, added), batch)
 
 
 class SalesIntake(StreamJob):
@@ -49,7 +45,7 @@ class SalesIntake(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, dimensions: Dimensions):
         super().__init__(spark, folder)
         self.dimensions = dimensions
-        refused = f"{SALES.schema}, outcome string, original struct<{SALES.text_schema}>"
+        refused = f"{SALES.schema}, outcome string, original struct<{SALES.text_schema}>, faultyFile string"
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", refused)
 
     def watch(self, folder: str, files_per_batch: int = FILES_PER_BATCH, multi_line: bool = False) -> DataFrame:
@@ -57,14 +53,20 @@ class SalesIntake(StreamJob):
         return csv_feed(self.spark, folder, self.reads, files_per_batch, multi_line)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """A row is refused for the first fault found: a missing value, or an unknown date, store or product."""
-        flagged = flag_unknown_keys(self.dimensions.with_sales(SALES.typed_with_original(rows)))
+        """A row is refused for the first fault found: its file's header, a missing value, or an unknown key.
+
+        Under a wrong header no value can be trusted, so such a row keeps only its text and its file's name.
+        """
+        typed = SALES.typed_with_original(under_headers(rows, SALES), "faultyFile")
+        flagged = flag_unknown_keys(self.dimensions.with_sales(typed))
         refusal = F.coalesce(
+            F.when(F.isnotnull("faultyFile"), "bad_header"),
             F.when(reduce(or_, map(F.isnull, SALE_COLUMNS)), "missing_value"),
             *(F.when(F.col(flag), reason) for flag, reason in UNKNOWN_KEYS.items()),
         )
-        original = F.when(refusal.isNotNull(), F.col("original"))
-        with cached(flagged.select(*SALE_COLUMNS, refusal.alias("outcome"), original.alias("original"))) as checked:
+        values = (F.when(F.isnull("faultyFile"), F.col(name)).alias(name) for name in SALE_COLUMNS)
+        original = F.when(refusal.isNotNull(), F.col("original")).alias("original")
+        with cached(flagged.select(*values, refusal.alias("outcome"), original, "faultyFile")) as checked:
             refused = F.isnotnull("outcome")
             parts = {self.table: checked.where(~refused), self.quarantine: checked.where(refused)}
             run_together(self.spark, lambda table: table.append(parts[table], batch), parts)
@@ -90,13 +92,14 @@ class DistinctSales(StreamJob):
     reads = SALES
     schema = SALES.schema
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, Blocks.of_ids("saleId"))
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """One aggregation folds the batch's copies before the shuffle, and finds those that have passed already."""
+        """One aggregation folds the batch's copies, and meets them with the passed rows of the same ids only."""
         sales = rows.select(*SALE_COLUMNS)
         identified = sales.where(F.isnotnull("saleId"))
-        passed = within_range(self.table.read(), identified, "saleId")
-        if fits_one_task(identified) and not fits_one_task(passed):
-            passed = narrow_to(passed, identified, "saleId")
+        passed = self.table.find(identified)
         both = identified.withColumn("isNew", F.lit(True)).unionByName(passed.withColumn("isNew", F.lit(False)))
         new = both.groupBy(*SALE_COLUMNS).agg(F.every("isNew").alias("isNew")).where("isNew").drop("isNew")
         self.table.append(new.unionByName(sales.where(F.isnull("saleId"))), batch)
