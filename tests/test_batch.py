@@ -7,7 +7,7 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.rows import PRODUCTS, data_files, frame, spec_text, star_of
 from tests.stops import stopped_before
-from tillroll.plans.batch import ReportBatch, job_spec_batch_run
+from tillroll.plans.batch import ReportBatch, job_spec_batch_run, report_folder
 
 SALES = [(1, 10.0, 1, 10, 1, "001"), (2, 5.0, 2, 12, 2, "003")]
 NOT_WRITTEN = (None, None, None)
@@ -18,7 +18,8 @@ REQUESTS = {
     3: (spec_text(path="a", granularity="Yearly"), "path_exists", *NOT_WRITTEN),
     4: ("{", "invalid", *NOT_WRITTEN),
     5: (spec_text(path="../b", granularity="Yearly", file_format="csv", divisions=["GEAR"]), "written", 2, 10.0, 4),
-    6: (spec_text(path="c", granularity="Yearly", divisions=["GARDEN"], files={"salesFile": 1}), "written", 0, 0.0, 0),
+    6: (spec_text(path="c", granularity="Yearly", divisions=["GARDEN"]), "written", 0, 0.0, 0),
+    7: (spec_text(path="d", files={"salesFile": 1}), "invalid", *NOT_WRITTEN),
 }
 OUTCOMES = [(spec_id, *outcome) for spec_id, (_, *outcome) in REQUESTS.items()]
 
@@ -31,10 +32,10 @@ def run_batch(spark, folder):
 
 def test_every_specification_gets_an_outcome_and_only_accepted_ones_write(spark, tmp_path):
     assert_same_rows(run_batch(spark, tmp_path), OUTCOMES)
-    assert sorted(path.name for path in (tmp_path / "reports").iterdir()) == ["a", "b", "c"]
+    assert sorted(path.name for path in (tmp_path / "reports").iterdir()) == ["a", report_folder("../b"), "c"]
 
 
-@pytest.mark.parametrize("step", ["/reports/b$", "/log/5.json$"])
+@pytest.mark.parametrize("step", [r"/reports/b\.\w+$", "/log/5.json$"])
 def test_a_stopped_batch_resumes_with_the_same_outcomes(spark, tmp_path, step):
     with stopped_before(step):
         run_batch(spark, tmp_path)
@@ -45,5 +46,15 @@ def test_a_stopped_batch_resumes_with_the_same_outcomes(spark, tmp_path, step):
     assert data_files(tmp_path / "reports" / "a") == finished
 
 
+def test_different_paths_neither_collide_nor_nest_however_long(spark, tmp_path):
+    paths = ["a/b", "a", "../c", "c", "d", "d/e", "D", "報" * 30, "報" * 300]
+    texts = [spec_text(path=path, granularity="Yearly") for path in [*paths, "./d/"]]
+    specs = frame(spark, "specId bigint, specText string", enumerate(texts))
+    log = ReportBatch(spark, str(tmp_path)).run(specs, star_of(spark, SALES))
+    assert [row.status for row in sorted(log.collect())] == ["written"] * len(paths) + ["path_exists"]
+    for path in paths:
+        assert b"".join(data_files(tmp_path / "reports" / report_folder(path)).values()).count(b"\n") == 2
+
+
 def test_no_specifications_give_an_empty_log(spark, empty_dir):
     assert job_spec_batch_run(spark, empty_dir).isEmpty()

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import posixpath
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import closing
 from dataclasses import replace
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ RECEIPT = "_outcome.json"
 
 
 class ReportBatch:
-    """Reports under `folder`/reports, and one outcome per specification under `folder`/log.
+    """Reports under `folder`/reports, each in its `report_folder`, and their outcomes under `folder`/log.
 
     A report is written to a hidden draft together with its outcome, renamed into place and
     then logged. Running the batch again therefore keeps finished reports, redoes unfinished
@@ -74,7 +75,7 @@ class ReportBatch:
             if self._storage.exists(self._log_path(spec_id)):
                 continue
             try:
-                spec = parse_spec(text, ignore_files=True)
+                spec = parse_spec(text)
             except InvalidSpecError:
                 self._record({"specId": spec_id, "status": "invalid"})
                 continue
@@ -113,9 +114,7 @@ class ReportBatch:
         return {"specId": spec_id, "status": "path_exists"}
 
     def _path(self, spec: JobSpec) -> str:
-        """The requested path inside the batch's folder, which neither '..' nor a leading '/' can leave."""
-        inside = posixpath.normpath(f"/{spec.output_path}").lstrip("/")
-        return f"{self.folder}/reports/{quote(inside) or quote('/', safe='')}"
+        return f"{self.folder}/reports/{report_folder(spec.output_path)}"
 
     def _log_path(self, spec_id: int) -> str:
         return f"{self.folder}/log/{spec_id}.json"
@@ -124,6 +123,18 @@ class ReportBatch:
         self._storage.create_text(self._log_path(outcome["specId"]), json.dumps(outcome))
 
 
+def report_folder(path: str) -> str:
+    """The name of the folder for a requested path. Those of different paths never collide or lie inside each other.
+
+    A short plain name stays as it is. Any other gets a readable label and, after a dot, a digest of the whole.
+    """
+    path = posixpath.normpath(path)
+    if re.fullmatch("[a-z0-9][a-z0-9_-]{0,63}", path):
+        return path
+    label = "-".join(re.findall("[a-z0-9]+", path.lower()))[:64] or "report"
+    return f"{label}.{hashlib.sha256(path.encode()).hexdigest()[:32]}"
+
+
 def job_spec_batch_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run all requested reports and log the outcome of each; the same `output` resumes a stopped run."""
     tables = Warehouse(spark, data_dir)

@@ -3,7 +3,8 @@
     {"input": {"LocalInput": {"basePath": "exports", "salesFile": "sales.csv"}},
      "divisions": ["SHOES"],
      "granularity": {"Weekly": {}},
-     "output": {"LocalOutput": {"path": "report", "format": "json"}}}
+     "output": {"LocalOutput": {"path": "report", "format": "json"}},
+     "options": {"retailWeeks": true, "filePerKey": true, "multiLine": true, "maxLost": 0.02}}
 
 Names are case-sensitive, and members that are not known are ignored.
 """
@@ -91,14 +92,14 @@ class Section:
         return tuple(self.text(member, default) for member, default in DEFAULT_FILES.items())
 
 
-def parse_spec(text: str | None, ignore_files: bool = False) -> JobSpec:
-    """Check a specification and fill in its defaults. `ignore_files` is for runs that bring their own tables."""
+def parse_spec(text: str | None) -> JobSpec:
+    """Check a specification and fill in its defaults."""
     root = Section.parse(text)
     source = root.section("input").section("LocalInput")
     target = root.section("output").section("LocalOutput")
     return JobSpec(
         base_path=source.text("basePath"),
-        files=() if ignore_files else source.file_names(),
+        files=source.file_names(),
         divisions=root.texts("divisions"),
         granularity=root.choice("granularity", GRANULARITIES),
         output_path=target.text("path"),
