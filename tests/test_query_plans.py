@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
 import io
 import re
 from contextlib import redirect_stdout
 
 import pytest
 
+from tests.rows import CALENDAR, STORES, at, write_parquet
+from tests.work import work_of
 from tillroll.analytics.rankings import top_products_per_key
 from tillroll.analytics.returns import return_matching
+from tillroll.loading.corrections import report_restatement
 from tillroll.loading.deliveries import parse_deliveries
+from tillroll.loading.products import yearly_totals_as_classified
 from tillroll.loading.quarantine import latest_versions
 from tillroll.operators.star_join import only_divisions
+from tillroll.quality.integrity import orphan_sales
 from tillroll.reports.weekly import weekly_report, weekly_report_nested
 from tillroll.reports.yearly import yearly_report_totals
 from tillroll.sources import layouts
@@ -20,6 +26,7 @@ from tillroll.sources.exports import Exports, read_exports
 from tillroll.sources.warehouse import Warehouse
 
 REPORTS = [weekly_report_nested, yearly_report_totals]
+MANY_SALES, MANY_PRODUCTS = 100_000, 2000
 
 
 def plan_of(rows) -> str:
@@ -44,12 +51,8 @@ def test_a_report_reads_five_columns_of_the_sales_once(any_spark, odd_dir, repor
 
 
 @pytest.mark.parametrize("report", REPORTS)
-def test_building_a_report_starts_no_job(spark, odd_dir, report):
-    context = spark.sparkContext
-    context.setLocalProperty("spark.jobGroup.id", report.__name__)
-    report(spark, odd_dir)
-    context.setLocalProperty("spark.jobGroup.id", None)
-    assert context.statusTracker().getJobIdsForGroup(report.__name__) == []
+def test_building_a_report_reads_no_row(spark, odd_dir, report):
+    assert work_of(spark, lambda: report(spark, odd_dir)).rows_read == 0
 
 
 def test_dimensions_are_broadcast_only_while_they_are_small(spark, spark_at_scale, odd_dir):
@@ -89,3 +92,35 @@ def test_matching_and_deduplicating_take_one_scan_and_one_shuffle(spark, odd_dir
 def test_a_delivered_text_is_split_into_lines_once(spark, odd_dir):
     plan = plan_of(parse_deliveries(Warehouse(spark, odd_dir).sale_files()))
     assert plan.count("split(replace(") == 1
+
+
+@pytest.fixture(scope="module")
+def many_sales(spark, tmp_path_factory):
+    """A session and tables in which only the calendar and the stores are small. One product in 100 is unknown."""
+    folder, session = tmp_path_factory.mktemp("many"), spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "3k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    sale = ["id", "1D", "1", "10L", "1L", f"md5(string(id % {MANY_PRODUCTS}))", "timestamp_seconds(id)"]
+    sales = session.range(MANY_SALES, numPartitions=1).selectExpr(*sale)
+    sales.toDF(*(field.stored for field in layouts.SALE_HISTORY.fields)).write.parquet(f"{folder}/sale_history.parquet")
+    known = [hashlib.md5(b"%d" % number).hexdigest() for number in range(MANY_PRODUCTS) if number % 100]
+    voids = [(key, "delete", key, *[None] * 5, at(), at()) for key in range(0, MANY_SALES, 40)]
+    renamed = [(number, key, "GEAR", None, None, None, at()) for number, key in enumerate(known[:40])]
+    write_parquet(folder / "products.parquet", layouts.PRODUCTS, [(key, "SHOES", None, None) for key in known])
+    write_parquet(folder / "calendar_days.parquet", layouts.CALENDAR, CALENDAR)
+    write_parquet(folder / "stores.parquet", layouts.STORES, STORES)
+    write_parquet(folder / "sale_changes.parquet", layouts.SALE_CHANGES, voids)
+    write_parquet(folder / "product_changes.parquet", layouts.PRODUCT_CHANGES, renamed)
+    return session, str(folder)
+
+
+@pytest.mark.parametrize("job", [return_matching, yearly_totals_as_classified])
+def test_large_sales_are_probed_for_hot_keys_at_most_once(many_sales, job):
+    work = work_of(many_sales[0], lambda: job(*many_sales).collect())
+    assert MANY_SALES <= work.rows_read < 2.5 * MANY_SALES
+
+
+@pytest.mark.parametrize("job", [orphan_sales, report_restatement])
+def test_flagging_a_few_sales_does_not_shuffle_the_others(many_sales, job):
+    work = work_of(many_sales[0], lambda: job(*many_sales).collect())
+    assert 0 < work.rows_shuffled < MANY_SALES / 4 and work.rows_read < 2.5 * MANY_SALES

@@ -13,11 +13,12 @@ from tests.comparison import assert_same_rows
 from tests.rows import data_files, spec_text
 from tillroll.functions.csv_lines import BYTE_ORDER_MARK
 from tillroll.plans.object_store import run_bucket_job
-from tillroll.plans.report_job import run_job
+from tillroll.plans.report_job import ReportJob, RunOptions, run_job
 from tillroll.plans.spec import InvalidSpecError
 from tillroll.quality.integrity import SalesLostError
 from tillroll.reports.delivery import row_totals
-from tillroll.sinks.report_files import UnsupportedFormatError
+from tillroll.sinks.report_files import ReportFiles, UnsupportedFormatError
+from tillroll.sources.exports import BrokenRecordError, Exports, read_exports
 from tillroll.sources.layouts import MissingColumnError
 
 # Made up for the test, with some values spoiled on purpose.
@@ -95,6 +96,40 @@ def test_files_may_have_other_names_and_line_breaks_in_values(spark, folder):
     assert_same_rows(summary(report), [("2024_GEAR_TWO\nLINES", None, "two\nlines", -4.0, -1)])
 
 
+@pytest.mark.parametrize(
+    ("name", "line"), [("product.csv", '003,GEAR,,"two\nlines"\n'), ("sales.csv", '7,"1""\n2",5,7,100,001\n')]
+)
+def test_an_unannounced_line_break_in_a_value_stops_the_report(spark, folder, name, line):
+    (folder / "in" / name).write_bytes((EXPORTS[name] + line).encode())
+    with pytest.raises(BrokenRecordError, match=f"{name} ends inside quotes.*--multi-line"):
+        run_job(spark, write_spec(folder))
+    assert not (folder / "out").exists()
+
+
+def test_a_large_sales_file_with_harmless_quotes_is_split_between_tasks(spark, folder):
+    (folder / "in" / "sales.csv").write_text(EXPORTS["sales.csv"] + '8,"1,5",1,7,100,5" nail\n' * 200)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    sales = read_exports(session, Exports(str(folder / "in"))).sales
+    assert sales.rdd.getNumPartitions() > 3 and len(sales.collect()) == 207
+
+
+def test_a_specification_can_describe_the_whole_run(spark, folder):
+    (folder / "in" / "product.csv").write_text(EXPORTS["product.csv"] + '003,GEAR,,"two\nlines"\r\n', newline="")
+    options = {"retailWeeks": True, "filePerKey": True, "multiLine": True, "maxLost": 0.45}
+    with pytest.raises(SalesLostError):
+        run_job(spark, write_spec(folder, options=options), max_lost=0.4)
+    assert_same_rows(summary(run_job(spark, write_spec(folder, options=options))), [SHOES, GEAR])
+    assert len({Path(name).parent for name in data_files(folder / "out")}) == 2
+    assert json.loads((folder / "out" / "_losses.json").read_text()) == {"salesRows": 7, "lostRows": 3}
+
+
+@pytest.mark.parametrize("options", [7, {"maxLost": "some"}, {"colour": True}])
+def test_an_unusable_option_is_ignored_with_a_warning(options):
+    with pytest.warns(UserWarning, match="no usable option"):
+        assert ReportJob.from_spec(spec_text(options=options)).options == RunOptions()
+
+
 def test_divisions_that_match_nothing_give_an_empty_report(spark, folder):
     assert run_job(spark, write_spec(folder, file_format="parquet", divisions=["GARDEN"])).isEmpty()
     assert spark.read.parquet(str(folder / "out")).columns[-1] == "dataRows"
@@ -151,3 +186,16 @@ def test_buckets_are_read_and_written_by_their_uris(spark, folder):
     report = run_bucket_job(session, write_spec(folder, input={"S3Input": {"bucket": "exports"}}, output=target))
     assert_same_rows(summary(report), [SHOES, GEAR])
     assert data_files(folder / "out" / "weekly")
+
+
+def test_the_options_of_each_side_reach_its_reads_and_writes(spark, folder):
+    # Each folder can be reached only through a mount that nothing but that side's options define.
+    def mount(name: str) -> dict[str, str]:
+        return {f"fs.viewfs.mounttable.{name}.linkFallback": (folder / name).as_uri(), **uncached}
+
+    uncached = {"fs.viewfs.impl.disable.cache": "true"}
+    (folder / "out").mkdir()
+    output = ReportFiles("viewfs://out/yearly", "json", mount("out"))
+    report = ReportJob(Exports("viewfs://in", options=mount("in")), [], "Yearly", output).run(spark)
+    assert_same_rows(summary(report), [SHOES, GEAR])
+    assert data_files(folder / "out" / "yearly")

@@ -6,28 +6,33 @@ import argparse
 import inspect
 import sys
 from collections.abc import Sequence
+from dataclasses import fields
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tillroll.catalog import JOBS, STREAMS
 from tillroll.loading.corrections import SalesTable
+from tillroll.loading.incremental import InputChangedError
 from tillroll.plans.object_store import run_bucket_job
-from tillroll.plans.report_job import run_job
+from tillroll.plans.report_job import RunOptions, run_job
 from tillroll.plans.spec import InvalidSpecError
 from tillroll.quality.integrity import SalesLostError
 from tillroll.reports.archive import YearlyArchive
 from tillroll.reports.delivery import ReportsDisagreeError
 from tillroll.session import build_session
 from tillroll.sinks.report_files import UnsupportedFormatError
+from tillroll.sources.exports import BrokenRecordError
 from tillroll.sources.feeds import FILES_PER_BATCH
 from tillroll.sources.layouts import MissingColumnError
 from tillroll.sources.warehouse import Warehouse
 
 # What a user can put right. These end in one line and exit status 2, and anything else in a traceback.
 REFUSALS = (
+    BrokenRecordError,
     FileExistsError,
     FileNotFoundError,
+    InputChangedError,
     InvalidSpecError,
     MissingColumnError,
     ReportsDisagreeError,
@@ -58,14 +63,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     run = run_bucket_job if arguments.buckets else run_job
-    run(
-        spark,
-        arguments.spec,
-        retail_weeks=arguments.retail_weeks,
-        file_per_key=arguments.file_per_key,
-        multi_line=arguments.multi_line,
-        max_lost=arguments.max_lost,
-    )
+    given = {field.name: getattr(arguments, field.name) for field in fields(RunOptions)}
+    run(spark, arguments.spec, **{name: value for name, value in given.items() if value is not None})
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -116,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--file-per-key", action="store_true", help="give every business key a file of its own")
     report.add_argument("--multi-line", action="store_true", help="quoted values may hold line breaks")
     report.add_argument("--max-lost", type=float, metavar="SHARE", help="refuse to leave out more of the sales")
-    report.set_defaults(action=_report)
+    report.set_defaults(action=_report, retail_weeks=None, file_per_key=None, multi_line=None)
 
     commands.add_parser("list", help="list the jobs that run on a folder of tables")
 

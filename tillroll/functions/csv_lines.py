@@ -14,6 +14,13 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # A field as in RFC 4180. Possessive quantifiers keep matching linear on lines of any length.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 WELL_QUOTED_LINE = rf"\A{FIELD}(?:,{FIELD})*+\z"
+_OPENED = r'"[^"]*+(?:""[^"]*+)*+'
+LINE_ENDING_IN_QUOTES = rf'\A(?:(?:{_OPENED}"[^,]*+|[^",][^,]*+)?,)*+{_OPENED}\z'
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """The line's last field opens a quote and does not close it. A quote in the middle of a field opens none."""
+    return line.contains('"') & line.rlike(LINE_ENDING_IN_QUOTES)
 
 
 def split_lines(text: Column) -> Column:

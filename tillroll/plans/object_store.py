@@ -8,15 +8,20 @@
 Either side may be a `LocalInput` or `LocalOutput` instead. File names and divisions are given as
 for local files. Without `credentials`, the cluster's own identity is used. The cluster needs
 Hadoop's S3A connector on its class path.
+
+Spark's default committer publishes files by renaming them, which on S3 is a slow copy that is not
+atomic. The committer is chosen for the whole session, so add `spark-hadoop-cloud` to the class path
+and submit with `--conf spark.hadoop.fs.s3a.bucket.BUCKET.committer.magic.enabled=true`.
 """
 
 from __future__ import annotations
 
 import re
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans.report_job import ReportJob, read_spec
+from tillroll.plans.report_job import ReportJob, RunOptions, read_spec
 from tillroll.plans.spec import GRANULARITIES, InvalidSpecError, Section
 from tillroll.sinks.report_files import ReportFiles
 from tillroll.sources.exports import Exports
@@ -29,12 +34,17 @@ SESSION_PROVIDER = "org.apache.hadoop.fs.s3a.TemporaryAWSCredentialsProvider"
 def parse_bucket_spec(text: str | None) -> ReportJob:
     """Check a specification that names buckets."""
     root = Section.parse(text)
-    return ReportJob(
+    job = ReportJob(
         exports=_exports(root),
         divisions=root.texts("divisions"),
         granularity=root.choice("granularity", GRANULARITIES),
         output=_output(root),
+        options=RunOptions.from_spec(root),
     )
+    source, target = urlparse(job.exports.base_path), urlparse(job.output.path)
+    if source.netloc == target.netloc and job.exports.options != job.output.options:
+        raise InvalidSpecError("specification.input and specification.output share a bucket but not its access")
+    return job
 
 
 def run_bucket_job(spark: SparkSession, spec_path: str, **choices) -> DataFrame:
@@ -72,8 +82,8 @@ def _uri(location: Section, default_prefix: str | None = None) -> str:
 def _access(location: Section) -> dict[str, str]:
     """Connector settings for one bucket, to be passed to single reads and writes.
 
-    They never enter the session's configuration, and the connection is not cached, so other
-    jobs in the same session neither see the credentials nor lend theirs to this one.
+    They never enter the session's configuration. Hadoop keeps one client per bucket and process,
+    so the first credentials that an application uses for a bucket serve it from then on.
     """
     settings = {}
     for member, setting in (("endpoint", "endpoint"), ("region", "endpoint.region")):
@@ -87,5 +97,4 @@ def _access(location: Section) -> dict[str, str]:
         if credentials.has("sessionToken"):
             settings["session.token"] = credentials.text("sessionToken")
             settings["aws.credentials.provider"] = SESSION_PROVIDER
-    scoped = {f"fs.s3a.bucket.{_bucket(location)}.{name}": value for name, value in settings.items()}
-    return {**scoped, "fs.s3a.impl.disable.cache": "true"} if scoped else {}
+    return {f"fs.s3a.bucket.{_bucket(location)}.{name}": value for name, value in settings.items()}

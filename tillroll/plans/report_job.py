@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
+import warnings
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators.calendar import unambiguous_days
 from tillroll.operators.star_join import only_divisions
-from tillroll.plans.spec import InvalidSpecError, parse_spec
+from tillroll.plans.spec import InvalidSpecError, Section, parse_spec
 from tillroll.quality.integrity import limit_losses
 from tillroll.reports.delivery import deliver_per_key
 from tillroll.reports.weekly import on_retail_weeks, weekly_report
@@ -19,6 +22,43 @@ from tillroll.storage.files import Storage
 
 REPORTS = {"Weekly": weekly_report, "Yearly": yearly_report}
 
+# The members of a specification's optional "options", with the field and the type of each.
+OPTION_MEMBERS = {
+    "retailWeeks": ("retail_weeks", bool),
+    "filePerKey": ("file_per_key", bool),
+    "multiLine": ("multi_line", bool),
+    "maxLost": ("max_lost", float),
+}
+LOSSES_FILE = "_losses.json"
+
+
+@dataclass(frozen=True)
+class RunOptions:
+    """How a report is run.
+
+    `retail_weeks` reports on inferred retail years and weeks. `file_per_key` gives every
+    business key a file of its own. `multi_line` allows line breaks inside quoted values.
+    With `max_lost`, a further pass first makes sure that no greater share of all sales has
+    an unknown key or lies outside the report's weeks, and its counts go beside the report.
+    """
+
+    retail_weeks: bool = False
+    file_per_key: bool = False
+    multi_line: bool = False
+    max_lost: float | None = None
+
+    @classmethod
+    def from_spec(cls, root: Section) -> RunOptions:
+        """The options of a specification. An unusable one never makes it invalid, and is left out with a warning."""
+        given, chosen = root.members.get("options"), {}
+        for member, value in given.items() if isinstance(given, dict) else [("options", given)]:
+            field, kind = OPTION_MEMBERS.get(member, (None, ()))
+            if isinstance(value, kind):
+                chosen[field] = value
+            elif value is not None:
+                warnings.warn(f"the specification's {member} is no usable option and is ignored", stacklevel=2)
+        return cls(**chosen)
+
 
 @dataclass(frozen=True)
 class ReportJob:
@@ -28,37 +68,31 @@ class ReportJob:
     divisions: Sequence[str]
     granularity: str
     output: ReportFiles
+    options: RunOptions = RunOptions()
 
     @classmethod
     def from_spec(cls, text: str | None) -> ReportJob:
         """The job that the JSON text describes; raises `InvalidSpecError` if it describes none."""
-        spec = parse_spec(text)
+        spec, options = parse_spec(text), RunOptions.from_spec(Section.parse(text))
         output = ReportFiles(spec.output_path, spec.output_format)
-        return cls(Exports(spec.base_path, *spec.files), spec.divisions, spec.granularity, output)
-
-    def run(
-        self,
-        spark: SparkSession,
-        retail_weeks: bool = False,
-        file_per_key: bool = False,
-        multi_line: bool = False,
-        max_lost: float | None = None,
-    ) -> DataFrame:
+        return cls(Exports(spec.base_path, *spec.files), spec.divisions, spec.granularity, output, options)
+
+    def run(self, spark: SparkSession, **choices) -> DataFrame:
         """Write the report and return it as written. Fails, changing nothing, if the output path exists.
 
-        `retail_weeks` reports on inferred retail years and weeks. `file_per_key` gives every
-        business key a file of its own. `multi_line` allows line breaks inside quoted values.
-        With `max_lost`, a further pass first makes sure that no greater share of all sales has
-        an unknown key or lies outside the report's weeks.
+        `choices` are fields of `RunOptions`, and override those of the specification.
         """
+        options = replace(self.options, **choices)
         self.output.check(spark, nested=self.granularity == "Weekly")
-        star = read_exports(spark, self.exports, multi_line)
-        if retail_weeks:
-            star = on_retail_weeks(star)
-        if max_lost is not None:
-            limit_losses(star, max_lost)
+        star = read_exports(spark, self.exports, options.multi_line)
+        if options.retail_weeks:
+            star = on_retail_weeks(replace(star, calendar=unambiguous_days(star.calendar)))
+        losses = None if options.max_lost is None else limit_losses(star, options.max_lost)
         report = REPORTS[self.granularity](only_divisions(star, self.divisions))
-        return deliver_per_key(report, self.output) if file_per_key else self.output.deliver(report)
+        written = deliver_per_key(report, self.output) if options.file_per_key else self.output.deliver(report)
+        if losses:
+            Storage(spark, self.output.options).create_text(f"{self.output.path}/{LOSSES_FILE}", json.dumps(losses))
+        return written
 
 
 def read_spec(spark: SparkSession, spec_path: str) -> str:

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tillroll.functions.keys import KEY_ATTRIBUTES, REPORT_HEAD, unique_key
 from tillroll.functions.measures import COUNT_AND_MEASURES, total, totals
 from tillroll.functions.periods import WEEKS_PER_YEAR
-from tillroll.operators.joins import flag_unknown, lookup, narrow_to
+from tillroll.operators.joins import flag_unknown, lookup, narrow_to, sieve
 from tillroll.operators.sizing import materialize_if_large
 from tillroll.operators.star_join import joined_totals
 from tillroll.reports.yearly import yearly_totals
 from tillroll.sources.layouts import SALE_COLUMNS
 from tillroll.sources.star import Star
 from tillroll.sources.warehouse import Warehouse
+from tillroll.storage.workspace import materialize
 
 # The flags of `flag_unknown_keys`, with the reason that each gives for refusing a sale.
 UNKNOWN_KEYS = {"unknownDate": "unknown_date", "unknownStore": "unknown_store", "unknownProduct": "unknown_product"}
@@ -33,8 +34,18 @@ def flag_unknown_keys(star: Star) -> DataFrame:
 
 
 def orphans(star: Star) -> DataFrame:
-    """The sales with at least one unknown key."""
-    return flag_unknown_keys(star).where(" or ".join(UNKNOWN_KEYS)).select(*SALE_COLUMNS, *UNKNOWN_KEYS)
+    """The sales with at least one unknown key.
+
+    Products that are too many to broadcast meet only the distinct ids that were sold. The few
+    unknown ones then pick the suspect sales where those are read, and no other sale is shuffled.
+    """
+    rows = flag_unknown(star.sales.select(*SALE_COLUMNS), star.calendar, "dateId", "unknownDate")
+    rows = flag_unknown(rows, star.stores, "storeId", "unknownStore")
+    if not fits_broadcast(star.products.select("productId")):
+        unknown = star.sales.select("productId").distinct().join(star.products, "productId", "left_anti")
+        rows = materialize(sieve(rows, unknown, "productId", "suspect").where("suspect or unknownDate or unknownStore"))
+    rows = flag_unknown(rows, star.products, "productId", "unknownProduct")
+    return rows.where(" or ".join(UNKNOWN_KEYS)).select(*SALE_COLUMNS, *UNKNOWN_KEYS)
 
 
 def repeated_keys(sales: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
@@ -75,14 +86,15 @@ def reconcile_losses(star: Star) -> DataFrame:
     return matches.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
-def limit_losses(star: Star, max_lost: float) -> None:
-    """Raise `SalesLostError` if a report would leave out more than the share `max_lost` of the sales rows."""
+def limit_losses(star: Star, max_lost: float) -> dict[str, int]:
+    """Count the sales rows and those that a report leaves out; raise `SalesLostError` above the share `max_lost`."""
     rows = dict(reconcile_losses(star).select("fate", "salesRows").collect())
     everything = sum(rows[fate] for fate in FATES)
     lost = everything - rows["reported"]
     if lost > max_lost * everything:
         causes = ", ".join(f"{rows[fate]} {fate}" for fate in FATES if fate != "reported" and rows[fate])
         raise SalesLostError(f"the report would leave out {lost} of {everything} sales: {causes}")
+    return {"salesRows": everything, "lostRows": lost}
 
 
 def colliding_rows(years: DataFrame) -> DataFrame:

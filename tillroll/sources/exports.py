@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import run_together
+from tillroll.functions.csv_lines import ends_inside_quotes
 from tillroll.sources import layouts
 from tillroll.sources.layouts import Layout
 from tillroll.sources.star import Star
@@ -22,6 +23,10 @@ CSV_DIALECT = {
 }
 
 
+class BrokenRecordError(ValueError):
+    """A line of an export ends inside a quoted value, so reading it line by line would change or lose data."""
+
+
 @dataclass(frozen=True)
 class Exports:
     """Where the exports lie. Each name may be a file, a folder of files or a glob pattern.
@@ -41,7 +46,8 @@ def read_exports(spark: SparkSession, exports: Exports, multi_line: bool = False
     """Read and type the four exports. Columns are found by their header, in any order and case.
 
     `multi_line` allows line breaks inside quoted values, at the price that a file can no
-    longer be split between tasks.
+    longer be split between tasks. Without it, the lines are first searched, in as many tasks and
+    without parsing them, for one that ends inside quotes. That raises `BrokenRecordError`.
     """
     files = {
         layouts.SALES: exports.sales_file,
@@ -51,14 +57,23 @@ def read_exports(spark: SparkSession, exports: Exports, multi_line: bool = False
     }
 
     def read(layout: Layout) -> DataFrame:
+        path = f"{exports.base_path}/{files[layout]}"
+        if not multi_line:
+            _refuse_broken_records(spark.read.options(**exports.options).text(path))
         # With enforceSchema off, a file whose header differs from the first fails instead of shifting columns.
         reader = spark.read.options(**CSV_DIALECT, **exports.options, multiLine=multi_line, enforceSchema=False)
-        return layout.typed(layout.pick(reader.csv(f"{exports.base_path}/{files[layout]}")))
+        return layout.typed(layout.pick(reader.csv(path)))
 
     sales, *dimensions = run_together(spark, read, files)
     return Star(_computed_once(sales, "storeId", "dateId"), *dimensions)
 
 
+def _refuse_broken_records(lines: DataFrame) -> None:
+    broken = lines.where(ends_inside_quotes(F.col("value"))).select("_metadata.file_path")
+    for (file,) in broken.orderBy("file_path").take(1):
+        raise BrokenRecordError(f"a line of {file} ends inside quotes; if values hold line breaks, use --multi-line")
+
+
 def _computed_once(rows: DataFrame, *keys: str) -> DataFrame:
     """The same rows, with their keys behind a generator, through which Spark pushes no filter.
 
