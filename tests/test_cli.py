@@ -87,7 +87,7 @@ def test_stream_compacts_its_table_and_still_knows_what_has_passed(spark, odd_di
 def test_archive_is_created_and_rebuilt(odd_dir, tmp_path):
     command = ["archive", odd_dir, str(tmp_path / "archive")]
     assert main(command) == 0 and main([*command, "--rebuild", "2024"]) == 0
-    assert len(list((tmp_path / "archive" / "_replaced").glob("2024-*"))) == 1
+    assert len(list((tmp_path / "archive" / "_replaced").glob("year=2024/*"))) == 1
 
 
 def test_compact_needs_a_table_and_keeps_its_rows(spark, odd_dir, tmp_path):

@@ -107,6 +107,7 @@ def test_rebuilding_a_year_leaves_the_others_alone_and_can_be_repeated(spark, tm
     doubled = star_of(spark, sales * 2, calendar)
     with stopped_before("/year=2024$"):
         archive.rebuild(doubled, 2024)
+    assert_same_rows(archive.read().select("year", "netSales"), [(2024, 10.0), (2025, 5.0), (None, 1.0)])
     for _ in range(2):
         archive.rebuild(doubled, 2024)
         assert_same_rows(archive.read().select("year", "netSales"), [(2024, 20.0), (2025, 5.0), (None, 1.0)])

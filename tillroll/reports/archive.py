@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,12 +40,20 @@ class YearlyArchive:
 
         storage = Storage(self.spark)
         if storage.exists(folder):
-            storage.move(folder, f"{self.path}/_replaced/{year}-{uuid.uuid4().hex}")
+            replaced = f"{self.path}/_replaced/year={year}"
+            storage.move(folder, f"{replaced}/{len(storage.names(replaced)):06d}")
         storage.move(draft, folder)
 
     def read(self) -> DataFrame:
-        """The stored totals of all years."""
-        return self.spark.read.schema(SCHEMA).parquet(literal_path(self.path)).select(*REPORT_HEAD, *MEASURES)
+        """The stored totals of all years. A year whose rebuild stopped halfway has the figures published before."""
+        storage, reader = Storage(self.spark), self.spark.read.schema(SCHEMA)
+        years = reader.parquet(literal_path(self.path))
+        for name in set(storage.names(f"{self.path}/_replaced")) - set(storage.names(self.path)):
+            replaced = f"{self.path}/_replaced/{name}"
+            if name.startswith("year=") and (copies := storage.names(replaced)):
+                earlier = reader.parquet(literal_path(f"{replaced}/{copies[-1]}"))
+                years = years.unionByName(earlier.withColumn("year", F.lit(int(name.removeprefix("year=")))))
+        return years.select(*REPORT_HEAD, *MEASURES)
 
 
 def _report(star: Star, days: DataFrame) -> DataFrame:
