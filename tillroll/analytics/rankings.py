@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.keys import REPORT_ROW
@@ -27,27 +27,32 @@ def best_sellers(star: Star, count: int = 5) -> DataFrame:
 def abc_classes(sales: DataFrame, calendar: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Each year's products by falling revenue: class A until `a_percent` of it is reached, B until `b_percent`."""
     dated = on_days(sales.dropna(subset="productId"), dated_report_days(calendar))
+    revenue = dated.groupBy("year", "productId").agg(F.round(F.sum("netSales"), 2).alias("netSales"))
     # Decimals keep the running total exact, and with it the class of a product right on a boundary.
-    revenue = dated.groupBy("year", "productId").agg(F.sum("netSales").cast("decimal(24, 2)").alias("revenue"))
-    own, so_far, whole = map(F.col, ("revenue", "soFar", "whole"))
+    # An amount too large for them is summed apart, as a double.
+    own = F.col("netSales")
+    exact = own.try_cast("decimal(24, 2)")
+    cents, beyond = F.zeroifnull(exact), F.when(exact.isNull(), own).otherwise(0.0)
     ranked = over_groups(
         materialize_if_large(revenue.where(own > 0)),
         ["year"],
         [-own, "productId"],
         position=row_number(),
-        soFar=running_sum(own),
-        whole=group_sum(own),
-    )
-    before = (so_far - own) * 100
-    return ranked.select(
-        "year",
-        "productId",
-        own.cast("double").alias("netSales"),
-        "position",
-        (so_far.cast("double") / whole.cast("double")).alias("cumulativeShare"),
-        F.when(before < whole * a_percent, "A").when(before < whole * b_percent, "B").otherwise("C").alias("abcClass"),
+        centsSoFar=running_sum(cents),
+        allCents=group_sum(cents),
+        beyondSoFar=running_sum(beyond),
+        allBeyond=group_sum(beyond),
     )
 
+    def starts_below(percent: int) -> Column:
+        in_cents = (F.col("centsSoFar") - cents) * 100 - F.col("allCents") * percent
+        return in_cents.cast("double") + ((F.col("beyondSoFar") - beyond) * 100 - F.col("allBeyond") * percent) < 0
+
+    share = (F.col("centsSoFar") + F.col("beyondSoFar")) / (F.col("allCents") + F.col("allBeyond"))
+    abc_class = F.when(starts_below(a_percent), "A").when(starts_below(b_percent), "B").otherwise("C")
+    classed = ranked.withColumns({"cumulativeShare": share, "abcClass": abc_class})
+    return classed.select("year", "productId", "netSales", "position", "cumulativeShare", "abcClass")
+
 
 def league_table(sales: DataFrame, calendar: DataFrame, stores: DataFrame) -> DataFrame:
     """Each store's `place` within its channel and year, and its `priorPlace` the year before."""
