@@ -16,6 +16,7 @@ from tillroll.models import divisions, forecast, recommendations, season_cluster
 from tillroll.operators.calendar import indexed_days
 from tillroll.sources.warehouse import Warehouse
 
+FEATURES = "productId string, meanPrice double, logPrice double, knownDivision string, gender string, category string"
 HELD_OUT_WEEKS = """
     WITH weeks AS (SELECT DISTINCT weekIndex, max(weekIndex) OVER () - weekIndex AS age FROM retail_days),
     sold AS (
@@ -104,6 +105,12 @@ def test_profiles_are_exact_and_clusters_do_not_depend_on_partitioning(spark, sp
     assert_same_rows(season_clusters.product_season_clusters(spark_at_scale, odd_dir), rows)
 
 
+def test_clusters_are_fitted_in_several_tasks(spark_at_scale):
+    profiles = [(str(number), [number / 40, 1 - number / 40]) for number in range(40)]
+    profiles = frame(spark_at_scale, "productId string, profile array<double>", profiles).coalesce(1)
+    assert season_clusters.cluster_profiles(profiles, clusters=2).rdd.getNumPartitions() > 1
+
+
 def test_fewer_profiles_than_clusters_are_numbered_by_their_peak(spark):
     profiles = frame(spark, "productId string, profile array<double>", [("a", [0, 1]), ("b", [1, 0]), ("c", [1, 0])])
     assert_same_rows(season_clusters.cluster_profiles(profiles).drop("profile"), [("a", 1), ("b", 0), ("c", 0)])
@@ -121,12 +128,23 @@ def test_every_sold_product_gets_one_of_the_known_divisions(any_spark, odd_dir):
 
 
 def test_a_prediction_never_rests_on_the_products_own_division(spark):
-    schema = "productId string, meanPrice double, logPrice double, knownDivision string, gender string, category string"
     usual = [(str(number), 1.0, 0.0, "SHOES", "YOUTH", "TRAIL") for number in range(30)]
-    features = frame(spark, schema, [*usual, ("unique", 9000.0, 9.1, "BOATS", "CREW", "SAIL")])
+    features = frame(spark, FEATURES, [*usual, ("unique", 9000.0, 9.1, "BOATS", "CREW", "SAIL")])
     assert {row.predictedDivision for row in divisions.predict_divisions(features).collect()} == {"SHOES"}
 
 
+def test_labelled_products_that_all_hash_to_one_fold_still_get_predictions(spark):
+    ids = spark.range(400).selectExpr("string(id) AS id").where(F.pmod(F.xxhash64("id"), divisions.FOLDS) == 3).take(34)
+    features = frame(spark, FEATURES, [(row.id, 1.0, 0.0, "SHOES", "YOUTH", "TRAIL") for row in ids])
+    assert [row.predictedDivision for row in divisions.predict_divisions(features).collect()] == ["SHOES"] * 34
+
+
+def test_each_of_very_many_divisions_can_be_predicted(spark):
+    kinds = [(f"{kind}-{copy}", 1.0, 0.0, f"D{kind}", "", f"C{kind}") for kind in range(60) for copy in range(12)]
+    rows = divisions.predict_divisions(frame(spark, FEATURES, kinds)).collect()
+    assert len(rows) == 720 and all(row.predictedDivision == row.knownDivision for row in rows)
+
+
 def score_every_pair(data_dir: str) -> dict[int, dict[str, float]]:
     """Per store, the score of every product that it has never sold."""
     stores = [store for (store,) in query_views("SELECT DISTINCT storeid FROM stores WHERE storeid NOTNULL", data_dir)]

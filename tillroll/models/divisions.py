@@ -2,6 +2,8 @@
 
 The model is naive Bayes on the logarithm of the price, the gender and the category. It needs
 only counts and sums, so the models of all cross-validation folds are fitted in one aggregation.
+A product is scored for the divisions that lead among products like it, so dirty data with very
+many divisions adds no work per product, and still any of them can be predicted.
 """
 
 from __future__ import annotations
@@ -13,11 +15,14 @@ from tillroll.functions.measures import is_priced_sale, sums, unit_price
 from tillroll.functions.text import canonical
 from tillroll.operators.joins import lookup
 from tillroll.operators.latest import top_rows
+from tillroll.operators.sizing import materialize_if_large
 from tillroll.sources.warehouse import Warehouse
-from tillroll.storage.workspace import materialize
+from tillroll.storage.workspace import materialize, settled
 
 FOLDS = 5
 ATTRIBUTES = ("gender", "category")
+# So many leading divisions are nominated by each group of products that a product belongs to.
+NOMINEES = 5
 
 # Every division starts from one imaginary product with this variance of the log price.
 PRIOR_VARIANCE = 0.25
@@ -41,14 +46,14 @@ def product_features(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def predict_divisions(features: DataFrame) -> DataFrame:
     """Give every product the `predictedDivision` of a model that was fitted to the other folds only."""
-    products = materialize(features.withColumn("fold", F.pmod(F.xxhash64("productId"), F.lit(FOLDS)).cast("int")))
+    products = _in_folds(materialize(features))
     labelled = products.where(F.isnotnull("knownDivision")).withColumnRenamed("knownDivision", "predictedDivision")
     log_price, members = F.col("logPrice"), F.col("members")
 
     moments = _from_other_folds(labelled, [], members=F.lit(1), first=log_price, second=log_price * log_price)
     mean = F.col("first") / members
     variance = (F.col("second") - F.col("first") * mean + PRIOR_VARIANCE) / (members + 1)
-    candidates = lookup(products, moments, "fold", "left")
+    candidates = lookup(_with_nominees(products, labelled), moments, ["fold", "predictedDivision"], "left")
     score = F.log(members) - F.log(variance) / 2 - F.pow(log_price - mean, 2) / variance / 2
 
     for name in ATTRIBUTES:
@@ -64,7 +69,26 @@ def predict_divisions(features: DataFrame) -> DataFrame:
 def missing_division_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each product's division from its prices and attributes."""
     tables = Warehouse(spark, data_dir)
-    return predict_divisions(product_features(tables.sales(), tables.products()))
+    return settled(spark, lambda: predict_divisions(product_features(tables.sales(), tables.products())))
+
+
+def _in_folds(products: DataFrame) -> DataFrame:
+    """Folds go by hash, but the first and last labelled product are kept apart, so every fold can learn from one."""
+    product = F.col("productId")
+    first, last = products.where(F.isnotnull("knownDivision")).agg(F.min(product), F.max(product)).first()
+    hashed = F.pmod(F.xxhash64(product), F.lit(FOLDS)).cast("int")
+    return products.withColumn("fold", F.when(product == first, 0).when(product == last, 1).otherwise(hashed))
+
+
+def _with_nominees(products: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Each product once per `predictedDivision` that leads overall, at its price, in its kind, or in both."""
+    price = F.floor(2 * F.col("logPrice"))
+    traits = ([], [price], ATTRIBUTES, [price, *ATTRIBUTES])
+    groups = F.explode(F.array(*(F.xxhash64(F.lit(number), *shared) for number, shared in enumerate(traits))))
+    counts = _from_other_folds(labelled.withColumn("group", groups), ["group"], members=F.lit(1))
+    leaders = top_rows(counts, ["fold", "group"], [F.desc("members"), "predictedDivision"], NOMINEES, "rank")
+    nominated = lookup(products.withColumn("group", groups), leaders, ["fold", "group"], "left")
+    return materialize_if_large(nominated.select(*products.columns, "predictedDivision").distinct())
 
 
 def _from_other_folds(labelled: DataFrame, by: list[str], **values: Column) -> DataFrame:

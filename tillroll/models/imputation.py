@@ -2,39 +2,71 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import json
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import is_sale, sums
+from tillroll.functions.measures import is_sale, list_total, sums
 from tillroll.operators.calendar import indexed_days
 from tillroll.operators.series import fill_periods
 from tillroll.operators.star_join import on_days
 from tillroll.sources.warehouse import Warehouse
+from tillroll.storage.workspace import materialize, settled
 
 
 def estimate_silent_weeks(sales: DataFrame, calendar: DataFrame, sweeps: int = 10) -> DataFrame:
     """Estimate a store's missing weeks as its size times the week's strength.
 
     The two factors are fitted to the observed weeks by scaling them in turn (iterative
-    proportional fitting). The sales are read once; the sweeps move one row per store and week.
+    proportional fitting). The sales are read once, into one stored row per store. A sweep is one
+    pass over those rows without a shuffle, and only the weeks' factors go from one to the next.
     """
     dated = on_days(sales.where(is_sale() & F.isnotnull("storeId")), indexed_days(calendar))
-    observed = dated.groupBy("storeId", "weekIndex").agg(*sums("salesUnits"))
-    cells = fill_periods(observed, ["storeId"], "weekIndex", ["salesUnits"]).withColumn("weekFactor", F.lit(1.0))
+    cells = dated.groupBy("storeId", F.col("weekIndex").cast("int").alias("week")).agg(*sums("salesUnits"))
+    stores = cells.groupBy("storeId").agg(F.collect_list(F.struct("week", "salesUnits")).alias("cells"))
+    stores = materialize(stores.select("storeId", F.col("cells.week").alias("weeks"), "cells.salesUnits"))
+
+    before = after = defaultdict(lambda: 1.0)
     for _ in range(sweeps):
-        cells = _refit(cells, "storeFactor", per="storeId", given="weekFactor")
-        cells = _refit(cells, "weekFactor", per="weekIndex", given="storeFactor")
-    silent = cells.where(F.col("filled") & F.isnotnull("weekFactor"))
-    return silent.select("storeId", "weekIndex", (F.col("storeFactor") * F.col("weekFactor")).alias("estimatedUnits"))
+        before, after = after, _sweep(stores, after)
+    exposure = list_total(F.transform("weeks", lambda week: _factor(before, week)))
+    silent = F.array_except(F.sequence(F.array_min("weeks"), F.array_max("weeks")), "weeks")
+    sized = stores.select("storeId", (list_total(F.col("salesUnits")) / exposure).alias("size"), silent.alias("silent"))
+    weeks = sized.withColumn("weekIndex", F.explode("silent")).where(F.col("weekIndex").isin(list(after)))
+    estimate = F.col("size") * _factor(after, F.col("weekIndex"))
+    return weeks.select("storeId", "weekIndex", estimate.alias("estimatedUnits"))
 
 
 def missing_store_week_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate what stores would have sold in the weeks for which they sent nothing."""
     tables = Warehouse(spark, data_dir)
-    return estimate_silent_weeks(tables.sales(), tables.calendar())
+    return settled(spark, lambda: estimate_silent_weeks(tables.sales(), tables.calendar()))
+
+
+def _sweep(stores: DataFrame, factors: Mapping[int, float]) -> dict[int, float]:
+    """Size the stores by the weeks' factors, and the weeks anew by those sizes. Each task returns a row per week."""
+
+    def sum_per_week(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = pd.DataFrame({"units": [], "exposure": []})
+        for batch in batches:
+            cells = batch.explode(["weeks", "units"]).astype({"weeks": int, "units": float})
+            per_store = cells.assign(factor=cells["weeks"].map(factors)).groupby(level=0).sum()
+            cells["exposure"] = per_store["units"] / per_store["factor"]
+            found = found.add(cells.groupby("weeks").sum(), fill_value=0)
+        yield found.rename_axis("week").reset_index()
+
+    observed = stores.select("weeks", F.col("salesUnits").alias("units"))
+    units, exposure = Counter(), Counter()
+    for row in observed.mapInPandas(sum_per_week, "week int, units double, exposure double").collect():
+        units[row.week] += row.units
+        exposure[row.week] += row.exposure
+    return {week: units[week] / exposure[week] for week in units}
 
 
-def _refit(cells: DataFrame, factor: str, per: str, given: str) -> DataFrame:
-    line = Window.partitionBy(per)
-    exposure = F.sum(F.when(~F.col("filled"), F.col(given))).over(line)
-    return cells.withColumn(factor, F.sum("salesUnits").over(line) / exposure)
+def _factor(factors: Mapping[int, float], week: Column) -> Column:
+    by_week = F.from_json(F.lit(json.dumps(factors)), "map<string, double>")
+    return F.coalesce(by_week[week.cast("string")], F.lit(1.0))

@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import is_sale, sums, totals
+from tillroll.functions.measures import is_sale, totals
 from tillroll.operators.joins import lookup
 from tillroll.operators.latest import top_rows
 from tillroll.operators.ordered import group_sum, over_groups, row_number
 from tillroll.operators.sizing import materialize_if_large
 from tillroll.reports.yearly import cleansed
 from tillroll.sources.warehouse import Warehouse
-from tillroll.storage.workspace import materialize
+from tillroll.storage.workspace import materialize, settled
 
 # Every store starts from this many imaginary units of average taste, so a few sales prove little.
 PRIOR_UNITS = 100
@@ -35,26 +35,7 @@ def recommend_products(sales: DataFrame, stores: DataFrame, products: DataFrame,
     so only the first places that a store has left free on each of its shelves can be among its
     best. The catalogue shelf stands in for all the categories in which it has sold nothing.
     """
-    store_ids = stores.where(F.isnotnull("storeId")).select("storeId").distinct()
-    sold = sales.where(is_sale()).groupBy("storeId", "productId").agg(F.sum("salesUnits").alias("units"))
-    sold = materialize_if_large(lookup(sold, store_ids, "storeId", "left_semi"))
-    shelves = materialize(_shelves(sold, products))
-
-    stocked = lookup(sold, shelves.select("productId", "shelf", "place"), "productId")
-    newcomers = store_ids.select("storeId", F.lit(CATALOGUE).alias("shelf"))
-    summary = materialize(_free_places(stocked, newcomers, count))
-
-    free = summary.select("storeId", "shelf", F.explode("freePlaces").alias("place"))
-    offers = lookup(free, shelves, ["shelf", "place"]).drop("shelf", "place").distinct()
-    in_category = summary.select("storeId", F.col("shelf").alias("category"), F.col("units").alias("ownUnits"))
-    in_all = summary.where(F.col("shelf") == CATALOGUE).select("storeId", F.col("units").alias("storeUnits"))
-    offers = lookup(lookup(offers, in_category, ["storeId", "category"], "left"), in_all, "storeId")
-
-    pull = F.zeroifnull(F.try_divide("ownUnits", "categoryShare"))
-    scored = offers.withColumn("taste", (pull + PRIOR_UNITS) / (F.col("storeUnits") + PRIOR_UNITS))
-    scored = scored.withColumn("score", F.col("taste") * F.col("productShare"))
-    best = top_rows(scored, ["storeId"], [F.desc("score"), "productId"], count, "position")
-    return best.select("storeId", "position", "productId", "score")
+    return settled(sales.sparkSession, lambda: _best_offers(sales, stores, products, count))
 
 
 def store_assortment_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,45 +44,49 @@ def store_assortment_recommendations(spark: SparkSession, data_dir: str) -> Data
     return recommend_products(tables.sales(), tables.stores(), tables.products())
 
 
+def _best_offers(sales: DataFrame, stores: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    # A product or a place has at most one row per known store, so none of these joins can have a hot key.
+    store_ids = stores.where(F.isnotnull("storeId")).select("storeId").distinct()
+    in_known_stores = lookup(sales.where(is_sale()), store_ids, "storeId", "left_semi")
+    sold = materialize_if_large(in_known_stores.groupBy("storeId", "productId").agg(F.sum("salesUnits").alias("units")))
+    shelves = materialize(_shelves(sold, products))
+    stocked = sold.join(shelves.select("productId", "shelf", "place", "shelfUnits"), "productId")
+    summary = _free_places(stocked, store_ids.withColumn("shelf", F.lit(CATALOGUE)), count)
+
+    # A store's own shelves ride along with its offers, so that two windows can hand their figures round.
+    free = summary.select("storeId", "shelf", F.explode("freePlaces").alias("place"))
+    offers = free.join(shelves, ["shelf", "place"]).select("storeId", "category", "productId", "productUnits")
+    figures = summary.select("storeId", F.col("shelf").alias("category"), "units", "shelfUnits")
+    in_catalogue = F.when(F.col("category") == CATALOGUE, F.col("units"))
+    rows = offers.distinct().unionByName(figures, allowMissingColumns=True)
+    rows = rows.withColumn("storeUnits", F.max(in_catalogue).over(Window.partitionBy("storeId")))
+    own_share = F.max(F.try_divide("units", "shelfUnits")).over(Window.partitionBy("storeId", "category"))
+    offers = rows.withColumn("ownShare", F.zeroifnull(own_share)).where(F.isnotnull("productId"))
+
+    [all_units] = shelves.select("shelfUnits").orderBy(F.desc("shelfUnits")).first() or [0]
+    taste = (F.col("ownShare") * all_units + PRIOR_UNITS) / (F.col("storeUnits") + PRIOR_UNITS)
+    scored = offers.withColumn("score", taste * F.col("productUnits") / max(all_units, 1))
+    best = top_rows(scored, ["storeId"], [F.desc("score"), "productId"], count, "position")
+    return best.select("storeId", "position", "productId", "score")
+
+
 def _shelves(sold: DataFrame, products: DataFrame) -> DataFrame:
-    """Each product's `place` by popularity on its two shelves, with its own and its category's share of all units."""
-    units = F.col("units")
+    """Each product's `place` by its `productUnits` on its two shelves, with the `shelfUnits` of all products there."""
     known = cleansed(products, "productId", ["category"]).fillna({"category": NO_CATEGORY})
-    popular = known.join(sold.groupBy("productId").agg(*sums("units")), "productId", "left").fillna({"units": 0})
-    ranked = popular.withColumn("catalogue", F.lit(CATALOGUE))
-    for shelf in ("category", "catalogue"):
-        figures = {f"{shelf}Place": row_number(), f"{shelf}Units": group_sum(units)}
-        ranked = over_groups(materialize_if_large(ranked), [shelf], [-units, "productId"], **figures)
-    return ranked.select(
-        F.explode(F.create_map("category", "categoryPlace", "catalogue", "cataloguePlace")).alias("shelf", "place"),
-        "productId",
-        "category",
-        F.zeroifnull(F.try_divide(units, "catalogueUnits")).alias("productShare"),
-        F.try_divide("categoryUnits", "catalogueUnits").alias("categoryShare"),
-    )
+    popular = known.join(sold.groupBy("productId").agg(F.sum("units").alias("productUnits")), "productId", "left")
+    popular, units = materialize_if_large(popular.fillna({"productUnits": 0})), F.col("productUnits")
+    shelved = popular.withColumn("shelf", F.explode(F.array("category", F.lit(CATALOGUE))))
+    return over_groups(shelved, ["shelf"], [-units, "productId"], place=row_number(), shelfUnits=group_sum(units))
 
 
 def _free_places(stocked: DataFrame, bare_shelves: DataFrame, count: int) -> DataFrame:
     """Per store and shelf, the `units` sold and the first `count` places whose product the store has not sold.
 
-    The n-th free place is n plus the number of taken places that have fewer than n free ones
-    before them. Only the front of a shelf can hold such places. It is found from counts per
-    section, each twice as long as the one before, so that the rest is never sorted.
+    The n-th free place is n plus the number of taken places that have fewer than n free ones before them.
     """
     shelf = ["storeId", "shelf"]
-    stocked = materialize(stocked.select(*shelf, "place", "units"))
-    sectioned = stocked.withColumn("sectionStart", F.expr("shiftleft(1L, length(bin(place)) - 1)"))
-    sections = materialize_if_large(
-        sectioned.groupBy(*shelf, "sectionStart").agg(F.count("*").alias("places"), *sums("units"))
-    )
-    taken_earlier = F.sum("places").over(Window.partitionBy(*shelf).orderBy("sectionStart")) - F.col("places")
-    open_sections = sections.withColumn("freeEarlier", F.col("sectionStart") - 1 - taken_earlier)
-    front_sections = open_sections.where(F.col("freeEarlier") < count).select(*shelf, "sectionStart")
-    front = lookup(sectioned, front_sections, front_sections.columns, "left_semi").select(*shelf, "place")
-
-    taken = over_groups(materialize_if_large(front), shelf, ["place"], taken=row_number())
+    taken = over_groups(materialize_if_large(stocked.drop("productId")), shelf, ["place"], taken=row_number())
     free_before = F.col("place") - F.col("taken")
     places = F.array(*(nth + F.count_if(free_before < nth) for nth in range(1, count + 1)))
-    every_shelf = sections.select(*shelf, "units").unionByName(bare_shelves, allowMissingColumns=True)
-    both = taken.unionByName(every_shelf, allowMissingColumns=True)
-    return both.groupBy(*shelf).agg(*totals("units"), places.alias("freePlaces"))
+    both = taken.unionByName(bare_shelves, allowMissingColumns=True).groupBy(*shelf)
+    return both.agg(*totals("units"), F.max("shelfUnits").alias("shelfUnits"), places.alias("freePlaces"))

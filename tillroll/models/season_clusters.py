@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-import math
+import json
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import is_sale, total
+from tillroll.functions.measures import is_sale, list_total, total
 from tillroll.functions.periods import WEEKS_PER_YEAR, whole_quotient
 from tillroll.operators.calendar import retail_days
+from tillroll.operators.sizing import shuffle_partitions
 from tillroll.operators.star_join import on_days
 from tillroll.sources.warehouse import Warehouse
-from tillroll.storage.workspace import materialize
+from tillroll.storage.workspace import materialize, settled
 
 WEEKS_PER_PERIOD = 4
 PERIODS_PER_YEAR = WEEKS_PER_YEAR // WEEKS_PER_PERIOD
-PROFILES_PER_TASK = 100_000
+
+SEEDING_PROFILES, SEEDING_DRAWS = 2000, 32
+# Fitting ends after so many rounds, or once no share of any centre moves by this much.
+MAX_ROUNDS, SETTLED_SHIFT = 10, 0.01
+# Shares are summed as multiples of one over this.
+PRECISION = 2**24
 
 
 def season_profiles(sales: DataFrame, calendar: DataFrame, min_units: int = 20) -> DataFrame:
@@ -32,22 +37,52 @@ def season_profiles(sales: DataFrame, calendar: DataFrame, min_units: int = 20)
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
-    """Add the k-means `cluster` of each profile. Clusters are numbered by the period in which they peak."""
-    stored = materialize(profiles).withColumn("features", array_to_vector(F.col("profile")))
-    count = stored.count()
-    if not count:
-        return stored.withColumn("cluster", F.lit(0)).drop("features")
+    """Add the k-means `cluster` of each profile. Clusters are numbered by the period in which they peak.
 
-    # k-means draws its first centres by partition and position, so both are made to depend on the data alone.
-    arranged = stored.repartition(math.ceil(count / PROFILES_PER_TASK), "productId").sortWithinPartitions("productId")
-    model = KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(arranged)
+    The first centres come from the profiles that lead a seeded hash order. Each round then sums all
+    profiles per cluster in whole numbers, so the result is the same for any partitioning.
+    """
+    stored = materialize(profiles.repartition(shuffle_partitions(profiles), "productId"))
+    leading = stored.orderBy(F.xxhash64(F.lit(seed), "productId"), "productId").select("profile").take(SEEDING_PROFILES)
+    if not leading:
+        return stored.withColumn("cluster", F.lit(0))
+    centres = _first_centres(np.array([row.profile for row in leading]), clusters, seed)
 
-    peaks = [(centre.argmax(), centre.max(), found) for found, centre in enumerate(model.clusterCenters())]
-    numbers = F.lit([sorted(peaks).index(peak) for peak in peaks])
-    return model.transform(stored).withColumn("cluster", numbers[F.col("cluster")]).drop("features")
+    whole = [F.sum((F.col("profile")[period] * PRECISION).cast("bigint")) for period in range(centres.shape[1])]
+    for _ in range(MAX_ROUNDS):
+        found = sorted(stored.groupBy(_nearest(centres)).agg(F.count("*"), *whole).collect())
+        before, centres = centres, np.array([np.array(sums) / (members * PRECISION) for _, members, *sums in found])
+        if before.shape == centres.shape and np.abs(centres - before).max() < SETTLED_SHIFT:
+            break
+    by_peak = np.lexsort((centres.max(axis=1), centres.argmax(axis=1)))
+    return stored.withColumn("cluster", _nearest(centres[by_peak]))
 
 
 def product_season_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group products into eight clusters by when in the retail year they sell."""
     tables = Warehouse(spark, data_dir)
-    return cluster_profiles(season_profiles(tables.sales(), tables.calendar()))
+    return settled(spark, lambda: cluster_profiles(season_profiles(tables.sales(), tables.calendar())))
+
+
+def _first_centres(profiles: np.ndarray, clusters: int, seed: int) -> np.ndarray:
+    """Greedy k-means++: of a few profiles drawn by their distance, take the one that leaves the least spread."""
+    random, centres = np.random.default_rng(seed), [profiles[0]]
+    distances = ((profiles - profiles[0]) ** 2).sum(axis=1)
+    while len(centres) < clusters and distances.any():
+        drawn = random.choice(profiles, SEEDING_DRAWS, p=distances / distances.sum())
+        remaining = np.minimum(distances, ((profiles - drawn[:, None]) ** 2).sum(axis=2))
+        best = remaining.sum(axis=1).argmin()
+        centres.append(drawn[best])
+        distances = remaining[best]
+    return np.array(centres)
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """The number of the centre nearest to the profile; of two as near, the lower."""
+
+    def distance(centre: Column, number: Column) -> Column:
+        squares = F.zip_with(centre, "profile", lambda one, other: (one - other) * (one - other))
+        return F.struct(list_total(squares).alias("distance"), number.alias("number"))
+
+    listed = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
+    return F.array_min(F.transform(listed, distance))["number"]
