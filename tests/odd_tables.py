@@ -10,7 +10,7 @@ import random
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
-from tests.rows import spec_text, write_parquet
+from tests.rows import CALENDAR, PRODUCTS, STORES, spec_text, write_parquet
 from tillroll.functions.csv_lines import BYTE_ORDER_MARK
 from tillroll.functions.periods import WEEK_TAGS
 from tillroll.sources import layouts
@@ -48,6 +48,13 @@ def write_odd_tables(folder: Path) -> str:
     return _write(folder, _Inventor().tables())
 
 
+def write_tables(folder: Path, **rows) -> str:
+    """Write the named tables, beside the usual small dimensions unless they are named too, and return the folder."""
+    for name, table in ({"calendar_days": CALENDAR, "stores": STORES, "products": PRODUCTS} | rows).items():
+        write_parquet(folder / f"{name}.parquet", LAYOUTS[name], table, as_text=name.startswith("raw_"))
+    return str(folder)
+
+
 def write_empty_tables(folder: Path) -> str:
     """Write all tables without a row, and return the folder."""
     return _write(folder, dict.fromkeys(LAYOUTS, ()))

@@ -11,7 +11,6 @@ from tillroll.catalog import JOBS
 from tillroll.plain_sql import plain_sql
 
 STATED = sorted(name for name, job in JOBS.items() if plain_sql(job))
-SETUPS = ("sample", "odd", "odd_at_scale", "empty")
 
 # Jobs whose results SQL cannot state. Each has tests of its own.
 UNSTATED = {
@@ -30,31 +29,41 @@ UNSTATED = {
 }
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, spark_at_scale, sample_tables, odd_dir, empty_dir):
-    """The selected comparisons, started side by side: a single job this small leaves most cores idle."""
-    setups = {
-        "sample": (spark, str(sample_tables / "sf0.001")),
-        "odd": (spark, odd_dir),
-        "odd_at_scale": (spark_at_scale, odd_dir),
-        "empty": (spark, empty_dir),
-    }
+def side_by_side(request, setups):
+    """Start the selected comparisons of a fixture together: a single job this small leaves most cores idle."""
 
     def compare(name: str, setup: str) -> None:
         session, data_dir = setups[setup]
         assert_matches_sql(JOBS[name](session, data_dir), plain_sql(JOBS[name]), data_dir)
 
-    selected = (test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames)
+    selected = (test.callspec.params for test in request.session.items if request.fixturename in test.fixturenames)
     cases = [(params["name"], params["setup"]) for params in selected]
     pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(compare, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("setup", SETUPS)
+@pytest.fixture(scope="module")
+def on_made_up_tables(request, spark, spark_at_scale, odd_dir, empty_dir):
+    setups = {"odd": (spark, odd_dir), "odd_at_scale": (spark_at_scale, odd_dir), "empty": (spark, empty_dir)}
+    yield from side_by_side(request, setups)
+
+
+@pytest.fixture(scope="module")
+def on_the_sample(request, spark, sample_tables):
+    yield from side_by_side(request, {"sample": (spark, str(sample_tables / "sf0.001"))})
+
+
+@pytest.mark.parametrize("setup", ["odd", "odd_at_scale", "empty"])
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_statement(on_made_up_tables, name, setup):
+    on_made_up_tables[name, setup].result()
+
+
+@pytest.mark.parametrize("setup", ["sample"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(comparisons, name, setup):
-    comparisons[name, setup].result()
+def test_job_matches_its_statement_on_the_sample(on_the_sample, name, setup):
+    on_the_sample[name, setup].result()
 
 
 def test_no_job_lacks_a_statement_by_accident():
