@@ -82,9 +82,8 @@ def similarity_classes(
 
     def per_row(rows: DataFrame, classes: DataFrame) -> DataFrame:
         linkable = classes.where(F.col("size") > 0).select("digest", "component_id", "n_links")
-        return lookup(rows.drop("shingles"), linkable, "digest", "left").select(
-            "id", "size", F.coalesce("component_id", "id").alias("class"), F.coalesce("n_links", F.lit(0)).alias("links")
-        )
+        component, links = F.coalesce("component_id", "id").alias("component"), F.zeroifnull("n_links").alias("links")
+        return lookup(rows.drop("shingles"), linkable, "digest", "left").select("id", "size", component, links)
 
     return _joined(docs, similarity, id_column, text, per_row).toDF(id_column, "n_shingles", "component_id", "n_links")
 
@@ -97,7 +96,7 @@ def keep_one_per_class(
     Exactly one row stays even if ids repeat or are null; the rows' contents then decide. Rows without words all stay.
     """
     key, rank = spare_name(docs, "_digest"), spare_name(docs, "_rank")
-    followers = _joined(docs, similarity, id_column, text, lambda _, classes: classes.where("not leads").select("digest"))
+    followers = _joined(docs, similarity, id_column, text, lambda _, texts: texts.where("not leads").select("digest"))
     has_words = text_or_empty(text).rlike(WORD)
     others = F.to_json(F.struct("*").dropFields(text))
     keyed = docs.where(has_words).withColumns({rank: others, key: digest(text_or_empty(text))})

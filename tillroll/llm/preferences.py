@@ -74,7 +74,7 @@ def format_preferences(
         shared.alias("shared_turns"),
         *(_rendered(F.col(name)).alias(name) for name in sections),
         F.col("prompt_tokens.ids").alias("prompt_ids"),
-        *(F.col(f"{name}_tokens.{field}").alias(f"{name}_{field}") for name in sections[1:] for field in ("ids", "mask")),
+        *(F.col(f"{name}_tokens.{what}").alias(f"{name}_{what}") for name in sections[1:] for what in ("ids", "mask")),
         (F.array_contains("chosen_tokens.mask", 1) & F.array_contains("rejected_tokens.mask", 1)).alias("trainable"),
     )
 

@@ -104,14 +104,17 @@ def robust_prune(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
 def greedy_search(
     vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, starts: np.ndarray, beam: int
 ) -> np.ndarray:
-    """Per query node, the `beam` nearest nodes found by always expanding the nearest that is not expanded yet."""
+    """Per query node, the `beam` nearest nodes found by always expanding the nearest that is not expanded yet.
+
+    A search begins at `starts` and, since its query is in the graph, at that node too.
+    """
     # The extra column is where the padding -1 points.
     seen = np.zeros((len(queries), len(vectors) + 1), bool)
     seen[:, -1] = True
     best = np.full((len(queries), beam), -1, np.int32)
     cosines, is_open = np.full(best.shape, -np.inf, np.float32), np.zeros(best.shape, bool)
 
-    rows, nodes = np.arange(len(queries)), np.tile(starts, (len(queries), 1))
+    rows, nodes = np.arange(len(queries)), np.column_stack([np.tile(starts, (len(queries), 1)), queries])
     while len(rows):
         fresh = ~seen[rows[:, None], nodes]
         seen[rows[:, None], nodes] = True
@@ -137,7 +140,7 @@ def range_search(vectors: np.ndarray, graph: np.ndarray, min_cosine: float, beam
     """
     count = len(vectors)
     everyone = np.arange(count)
-    nearest = np.column_stack([greedy_search(vectors, graph, everyone, medoids(vectors), beam), everyone])
+    nearest = greedy_search(vectors, graph, everyone, medoids(vectors), beam)
     adjacent = np.zeros((count, count), bool)
     adjacent[np.nonzero(graph >= 0)[0], graph[graph >= 0]] = True
     adjacent |= adjacent.T

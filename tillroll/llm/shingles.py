@@ -19,7 +19,7 @@ def shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
     A text of fewer words has its whole sequence as its one shingle, and a text without words has none.
     """
     words, offsets = split_words(pc.ascii_lower(texts))
-    spellings = words.dictionary.cast(pa.large_binary()).to_pylist()
+    spellings = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     counts = np.diff(offsets)
     padded = np.where(counts > 0, np.maximum(counts, width), 0)
     starts, sizes = offsets_of(padded)[:-1], np.maximum(padded - width + 1, 0)
