@@ -7,6 +7,7 @@ margins of examples that the dictionaries had not seen, turns the margin into a
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,13 +25,13 @@ from tillroll.operators.latest import top_rows
 THRESHOLD = 0.7
 # The fit sees at most so many examples of each label, and so many bytes of each: 32 MB in all.
 EXAMPLES_PER_LABEL, EXAMPLE_BYTES = 2000, 8192
-DICTIONARY_BYTES = 32 * 1024
+DICTIONARY_BYTES, SEGMENT_BYTES = 32 * 1024, 48
 LEVEL = 3
 FOLDS = 4
 # Texts are compressed in blocks, since in one piece a long text's own history would drown the dictionary.
-BLOCK_BYTES = 1024
+BLOCK_BYTES = 512
 # A margin is drawn towards the usual one with the weight of so many bytes, as a short text proves little.
-PRIOR_BYTES = 384
+PRIOR_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -58,8 +59,12 @@ def fit_examples(texts: Sequence[bytes], is_good: Sequence[bool], good_share: fl
     if is_good.all() or not is_good.any():
         return CompressionModel(intercept=np.inf if is_good.all() else -np.inf)
 
+    # A line that recurs would fill a dictionary, and then vouch for every text that happens to carry it.
+    holders = Counter(line for text in set(texts) for line in set(text.splitlines()))
+    own = [b"\n".join(line for line in text.splitlines() if holders[line] == 1) for text in texts]
+
     def dictionaries(used: np.ndarray) -> tuple[bytes, bytes]:
-        good, bad = ([texts[at] for at in np.flatnonzero(used & (is_good == label))] for label in (True, False))
+        good, bad = ([own[at] for at in np.flatnonzero(used & (is_good == label))] for label in (True, False))
         return _dictionary(good), _dictionary(bad)
 
     # Copies share a fold, or a dictionary would know the text that it is tested on.
@@ -156,7 +161,7 @@ def _dictionary(texts: Sequence[bytes]) -> bytes:
     blocks = [block for text in dict.fromkeys(texts) for block in _blocks(text)]
     if sum(map(len, blocks)) <= DICTIONARY_BYTES:
         return b"".join(blocks)
-    return zstandard.train_dictionary(DICTIONARY_BYTES, blocks, k=200, d=6, level=LEVEL).as_bytes()
+    return zstandard.train_dictionary(DICTIONARY_BYTES, blocks, k=SEGMENT_BYTES, d=6, level=LEVEL).as_bytes()
 
 
 def _savings(texts: Sequence[bytes], good: bytes, bad: bytes) -> np.ndarray:
