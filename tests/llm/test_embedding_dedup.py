@@ -13,7 +13,8 @@ from tests.llm.corpus import with_clashes
 from tests.rows import frame
 from tillroll.llm import embedding_dedup
 from tillroll.llm.embedding_dedup import GraphSearch, near_duplicate_vectors
-from tillroll.llm.proximity_graph import build_graph, range_search, robust_prune, unit_vectors
+from tillroll.llm.proximity_graph import build_graph, range_search, robust_prune
+from tillroll.llm.vectors import unit_vectors
 
 
 def embeddings(spark, rows):

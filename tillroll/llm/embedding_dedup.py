@@ -24,15 +24,8 @@ from tillroll.llm.arrays import offsets_of, owners, pack, unpack
 from tillroll.llm.columns import digest
 from tillroll.llm.inputs import corpus_table
 from tillroll.llm.links import SUMMARY, deal_into_tiles, fold_copies, overlap_counts, summarise, with_classes
-from tillroll.llm.proximity_graph import (
-    as_rows,
-    build_graph,
-    cluster_centres,
-    pair_products,
-    range_search,
-    rescaled,
-    unit_vectors,
-)
+from tillroll.llm.proximity_graph import as_rows, build_graph, range_search
+from tillroll.llm.vectors import cluster_centres, pair_products, rescaled, unit_vectors
 from tillroll.operators.joins import lookup
 from tillroll.operators.sizing import shuffle_partitions
 from tillroll.storage.workspace import materialize, settled

@@ -9,6 +9,7 @@ from __future__ import annotations
 import numpy as np
 
 from tillroll.llm.arrays import offsets_of, ranges
+from tillroll.llm.vectors import cluster_centres, pair_products
 
 # An edge is pruned if a neighbour that is already chosen lies this many times closer to its end.
 ALPHA = 1.2
@@ -18,38 +19,6 @@ ENTRY_POINTS = 8
 GATHERED = 1 << 21
 
 
-def unit_vectors(vectors: np.ndarray) -> np.ndarray:
-    """Finite, non-zero rows at length one, in single precision."""
-    vectors = rescaled(vectors)
-    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
-
-
-def rescaled(vectors: np.ndarray) -> np.ndarray:
-    """Each row in double precision and times a power of two, which is exact and keeps its squares in range."""
-    vectors = vectors.astype(np.float64)
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
-def pair_products(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The dot product of each pair of rows."""
-    products, step = np.empty(len(left), vectors.dtype), max(1, GATHERED // 8 // vectors.shape[1])
-    for at in range(0, len(left), step):
-        part = slice(at, at + step)
-        products[part] = np.einsum("pd,pd->p", vectors[left[part]], vectors[right[part]])
-    return products
-
-
-def cluster_centres(vectors: np.ndarray, count: int, rounds: int = 5) -> np.ndarray:
-    """Up to `count` centres by spherical k-means, from a seeded choice of the vectors."""
-    centres = vectors[np.random.default_rng(0).permutation(len(vectors))[:count]]
-    for _ in range(rounds):
-        nearest = (vectors @ centres.T).argmax(axis=1)
-        sums = (nearest == np.arange(len(centres))[:, None]).astype(np.float32) @ vectors
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.where(lengths > 1e-6, sums / np.maximum(lengths, 1e-6), centres)
-    return centres
-
-
 def medoids(vectors: np.ndarray) -> np.ndarray:
     """Where searches begin: the node nearest to each of a few centres, so that no dense clump traps them all."""
     return np.unique((vectors @ cluster_centres(vectors, ENTRY_POINTS).T).argmax(axis=0))
