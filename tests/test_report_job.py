@@ -191,11 +191,11 @@ def test_buckets_are_read_and_written_by_their_uris(spark, folder):
 def test_the_options_of_each_side_reach_its_reads_and_writes(spark, folder):
     # Each folder can be reached only through a mount that nothing but that side's options define.
     def mount(name: str) -> dict[str, str]:
-        return {f"fs.viewfs.mounttable.{name}.linkFallback": (folder / name).as_uri(), **uncached}
+        return {f"fs.viewfs.mounttable.{name}.link./data": (folder / name).as_uri(), **uncached}
 
     uncached = {"fs.viewfs.impl.disable.cache": "true"}
     (folder / "out").mkdir()
-    output = ReportFiles("viewfs://out/yearly", "json", mount("out"))
-    report = ReportJob(Exports("viewfs://in", options=mount("in")), [], "Yearly", output).run(spark)
+    output = ReportFiles("viewfs://out/data/yearly", "json", mount("out"))
+    report = ReportJob(Exports("viewfs://in/data", options=mount("in")), [], "Yearly", output).run(spark)
     assert_same_rows(summary(report), [SHOES, GEAR])
     assert data_files(folder / "out" / "yearly")

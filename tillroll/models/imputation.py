@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import is_sale, list_total, sums
 from tillroll.operators.calendar import indexed_days
-from tillroll.operators.series import fill_periods
 from tillroll.operators.star_join import on_days
 from tillroll.sources.warehouse import Warehouse
 from tillroll.storage.workspace import materialize, settled

@@ -107,8 +107,9 @@ def flag_mostly_unknown(rows: DataFrame, table: DataFrame, key: str, flag: str)
         return flag_unknown(rows, table, key, flag)
     keys = materialize(table.select(key).distinct())
     sieved = sieve(rows, keys, key, flag)
-    doubtful = flag_unknown(materialize(sieved.where(flag).drop(flag)), keys, key, flag)
-    return doubtful.unionByName(sieved.where(~F.col(flag)).withColumn(flag, F.lit(True)))
+    doubtful = lookup(materialize(sieved.where(flag).drop(flag)), keys.withColumn(flag, F.lit(False)), key, "left")
+    flagged = doubtful.unionByName(sieved.where(~F.col(flag)).drop(flag), allowMissingColumns=True)
+    return flagged.withColumn(flag, F.col(flag).isNull())
 
 
 def _salted(

@@ -9,7 +9,7 @@ from tillroll.functions.keys import KEY_ATTRIBUTES, REPORT_HEAD, unique_key
 from tillroll.functions.measures import COUNT_AND_MEASURES, total, totals
 from tillroll.functions.periods import WEEKS_PER_YEAR
 from tillroll.operators.joins import flag_unknown, lookup, narrow_to, sieve
-from tillroll.operators.sizing import materialize_if_large
+from tillroll.operators.sizing import fits_broadcast, materialize_if_large
 from tillroll.operators.star_join import joined_totals
 from tillroll.reports.yearly import yearly_totals
 from tillroll.sources.layouts import SALE_COLUMNS

@@ -131,12 +131,9 @@ class StoredTable:
     def compact(self, key: str) -> None:
         """Rewrite the table into few files of consecutive keys, so that later updates open few of them."""
         # The input partition ends the sort key, so that even the rows of one key can be spread over files.
-        self.lay_out(self.read().repartitionByRange(key, F.spark_partition_id()), key)
-
-    def lay_out(self, rows: DataFrame, key: str) -> None:
-        """Make these rows the whole table, with one file in the order of `key` per partition and block."""
-        order = [BLOCK, key] if self.blocks else [key]
-        self._commit(self._current(), self._write(self._placed(rows).sortWithinPartitions(*order)), None)
+        ranges = self._placed(self.read().repartitionByRange(key, F.spark_partition_id()))
+        ordered = ranges.sortWithinPartitions([BLOCK, key] if self.blocks else key)
+        self._commit(self._current(), self._write(ordered), None)
 
     def _block(self) -> Column:
         return F.coalesce(self.blocks.number, F.lit(-1)).alias(BLOCK)

@@ -78,7 +78,7 @@ class SalesIntake(StreamJob):
     def result(self) -> DataFrame:
         """Rows, amounts and units per day of sale and outcome, over both tables."""
         accepted = self.table.read().withColumn("outcome", F.lit("accepted"))
-        routed = accepted.unionByName(self.quarantine.read().drop("original"))
+        routed = accepted.unionByName(self.quarantine.read().drop("original", "faultyFile"))
         return routed.groupBy("dateId", "outcome").agg(F.count("*").alias("salesRows"), *totals(*MEASURES))
 
 
