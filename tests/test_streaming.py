@@ -11,9 +11,12 @@ from tests.comparison import assert_same_rows
 from tests.rows import STORES, at, frame, star_of, write_parquet
 from tests.stops import Stopped, stopped_before
 from tillroll.reports.weekly import weekly_report
+from tillroll.sources.layouts import PRODUCT_CHANGES
 from tillroll.sources.star import Dimensions
 from tillroll.streaming.base import StreamJob
 from tillroll.streaming.changes import CorrectedTotals, QuickVoids, RollingChannelSales, StoreActivity
+from tillroll.streaming.closed_weeks import ClosedWeeks
+from tillroll.streaming.reclassified import ReclassifiedTotals, interleave
 from tillroll.streaming.sales import DistinctSales, LiveWeeklyReport, SalesIntake
 
 
@@ -215,3 +218,43 @@ def test_a_watermark_lets_a_job_forget_old_entries(spark, tmp_path):
     assert_same_rows(spells, [(10, at(0), at(0), 1, 0), (10, at(1000), at(1000), 1, 0)])
     remembered = spark.read.format("statestore").load(str(tmp_path / "job" / "checkpoint"))
     assert [row.key.changeId for row in remembered.collect()] == [2]
+
+
+@pytest.mark.parametrize("stop_before", ["/open/versions/", "/clock/versions/"])
+def test_a_week_is_emitted_once_at_its_deadline_and_then_forgotten(spark, tmp_path, stop_before):
+    # Day 1 is Monday, 1 January 2024. Its week starts the day before, and day 7 starts the next.
+    sunday, deadline = at(days=-61), at(days=-40)
+    star = star_of(spark, [], calendar=[(day, day, 2024, 1) for day in range(1, 8)])
+    loads = [
+        [(1.0, 1, sunday), (2.0, 6, at(days=-40, microseconds=-1))],
+        [(4.0, 7, deadline), (8.0, 1, deadline)],
+        [(16.0, 1, sunday), (32.0, 7, at(days=-34))],
+    ]
+    batches = [[(1, amount, 1, 10, day, "001", loaded) for amount, day, loaded in load] for load in loads]
+
+    def new_job(folder: str) -> ClosedWeeks:
+        return ClosedWeeks(spark, folder, Dimensions(star.calendar, star.stores, star.products))
+
+    row = (sunday, "Shop", "SHOES", "YOUTH", "TRAIL")
+    weeks = run_with_stop(new_job, tmp_path, batches, stop_before)
+    assert_same_rows(weeks, [(*row, False, 2, 3.0, 2), (*row, True, 2, 24.0, 2)])
+    still_open = new_job(str(tmp_path / "job")).open.read()
+    assert_same_rows(still_open.select("weekStart", "netSales"), [(at(days=-54), 36.0)])
+
+
+def test_a_product_change_moves_the_products_earlier_sales_once(spark, tmp_path):
+    def batch(sales, changes):
+        changed = [(hour, product, division, None, None, None, at(hour)) for product, division, hour in changes]
+        sold = star_of(spark, [(1, amount, 1, None, 1, product) for product, amount in sales]).sales
+        return interleave(sold, frame(spark, PRODUCT_CHANGES.schema, changed))
+
+    still = dimensions(spark)
+    job = ReclassifiedTotals(spark, str(tmp_path), still.calendar, still.products)
+    job.apply(batch([("001", 1e20), ("002", 0.25), ("003", 2.0), ("new", 4.0)], []), 0)
+    second = batch([("003", 8.0)], [("001", "GEAR", 5), ("003", "EXTRAS", 5), ("new", "EXTRAS", 6)])
+    with stopped_before("/products/versions/"):
+        job.apply(second, 1)
+    job.apply(second, 1)
+    job.apply(batch([("new", 16.0), ("never known", 32.0)], [("001", "STALE", 4)]), 2)
+    totals = job.result().select("division", "salesRows", "netSales")
+    assert_same_rows(totals, [("SHOES", 1, 0.25), ("GEAR", 1, 1e20), ("EXTRAS", 4, 30.0)])

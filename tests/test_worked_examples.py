@@ -222,6 +222,14 @@ example(
     ],
     raw_sales=RAW_SALES,
 )
+MENDED = {"7": ("007", "repaired"), " 0 ": ("00", "repaired"), "08": ("08", "known"), "8": ("8", "ambiguous")}
+MENDED |= {"+7": ("+7", "unknown"), " ": (" ", "unknown"), "": (None, "missing"), None: (None, "missing")}
+example(
+    "product_id_repairs_load",
+    [(1, None, 3, 4, 5, product, exported, outcome) for exported, (product, outcome) in MENDED.items()],
+    raw_sales=[("1", "n/a", "3", "4", "5", exported) for exported in MENDED],
+    products=[(key, None, None, None) for key in ("007", "007", "00", "08", "008 ", None)],
+)
 
 # Day 1 is 1 January 2024, 60 days before the moments that `at` counts from.
 example(

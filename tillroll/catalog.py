@@ -19,12 +19,14 @@ from tillroll.analytics import (
     subtotals,
     trends,
 )
-from tillroll.loading import corrections, deliveries, incremental, products, quarantine
+from tillroll.loading import corrections, deliveries, incremental, mended_ids, products, quarantine, star_schema
 from tillroll.models import divisions, elasticity, forecast, imputation, recommendations, season_clusters, smoothing
-from tillroll.plans import batch, decode
+from tillroll.plans import batch, decode, nightly_close
 from tillroll.quality import change_log, integrity, outliers, repairs, timeliness, validation
 from tillroll.reports import delivery, detail, monthly, weekly, yearly
 from tillroll.streaming.changes import CorrectedTotals, QuickVoids, RollingChannelSales, StoreActivity
+from tillroll.streaming.closed_weeks import ClosedWeeks
+from tillroll.streaming.reclassified import ReclassifiedTotals
 from tillroll.streaming.sales import DistinctSales, LiveWeeklyReport, SalesIntake
 
 JOBS = {
@@ -75,6 +77,9 @@ JOBS = {
         quarantine.typed_sales,
         quarantine.sales_load_quarantine,
         quarantine.sales_deduplicate,
+        mended_ids.product_id_repairs_load,
+        star_schema.star_schema_load,
+        nightly_close.nightly_close_job,
         assortment.assortment_changes,
         assortment.rolling_active_products,
         assortment.store_assortment_neighbours,
@@ -120,4 +125,8 @@ STREAMS = {
     "rolling_channel_sales": lambda tables, folder: RollingChannelSales(tables.spark, folder, tables.stores()),
     "quick_voids": lambda tables, folder: QuickVoids(tables.spark, folder),
     "store_activity": lambda tables, folder: StoreActivity(tables.spark, folder),
+    "closed_weeks": lambda tables, folder: ClosedWeeks(tables.spark, folder, tables.dimensions()),
+    "reclassified_totals": lambda tables, folder: ReclassifiedTotals(
+        tables.spark, folder, tables.calendar(), tables.products()
+    ),
 }

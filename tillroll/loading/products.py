@@ -42,11 +42,14 @@ class ProductTable:
 
     def upsert(self, changes: DataFrame) -> None:
         """Apply each product's latest change, unless the stored row is as recent."""
-        origin = F.when(F.col("before.origin") != "inserted", "updated").otherwise("inserted")
         with scratch_space(self.table.spark):
-            due = materialize(newer_than(changes, self.table.near(changes), "productId", CHANGE_ORDER))
-            if not due.isEmpty():
-                self.table.replace(due.select("productId"), due.withColumn("origin", origin))
+            self.record(materialize(newer_than(changes, self.table.near(changes), "productId", CHANGE_ORDER)))
+
+    def record(self, due: DataFrame) -> None:
+        """Store changes that `newer_than` has found to be due."""
+        origin = F.when(F.col("before.origin") != "inserted", "updated").otherwise("inserted")
+        if not due.isEmpty():
+            self.table.replace(due, due.withColumn("origin", origin))
 
 
 def classification_history(products: DataFrame, changes: DataFrame) -> DataFrame:

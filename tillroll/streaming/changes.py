@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.bookings import EXACT_AMOUNT, booked, booked_amount
 from tillroll.functions.measures import COUNT_AND_MEASURES, MEASURES, sums, totals
 from tillroll.functions.periods import MICROS_PER_DAY, MICROS_PER_SECOND, utc_day, whole_quotient
 from tillroll.loading.corrections import AppliedChanges, is_insert, is_void
@@ -20,11 +21,6 @@ from tillroll.sources.layouts import SALE_CHANGES
 from tillroll.storage.workspace import materialize
 from tillroll.streaming.base import StreamJob, first_sightings
 
-# Adding a double and taking it back later leaves a trace. Adding a decimal does not.
-EXACT_AMOUNT = "decimal(38, 12)"
-# No decimal holds every double, so an amount from 1e12 on is booked apart, in units of a power of a million.
-UNIT_STEP = 1e6
-
 
 class CorrectedTotals(StreamJob):
     """Weekly store totals of the live sales. A change takes back whatever it replaces."""
@@ -55,7 +51,7 @@ class CorrectedTotals(StreamJob):
 
     def result(self) -> DataFrame:
         """The totals so far, with amounts as doubles like everywhere else."""
-        amounts = self._booked().withColumn("netSales", F.col("netSales") * F.pow(UNIT_STEP, "magnitude"))
+        amounts = self._booked().withColumn("netSales", booked_amount())
         return amounts.groupBy("storeId", "year", "weekTag").agg(*totals("liveSales", *MEASURES))
 
     def _booked(self) -> DataFrame:
@@ -165,11 +161,10 @@ def merge_spells(spells: DataFrame) -> DataFrame:
 
 def _booking(prefix: str, taken_back: bool) -> Column:
     """What the change in the columns under `prefix` adds to the totals or takes back; null for a void."""
-    amount = F.col(f"{prefix}netSales")
-    magnitude = F.greatest(F.floor(F.log(UNIT_STEP, F.abs(amount))) - 1, F.lit(0)).cast("int")
+    magnitude, amount = booked(F.col(f"{prefix}netSales")).values()
     figures = {
         "liveSales": F.lit(1),
-        "netSales": (amount / F.pow(UNIT_STEP, magnitude)).cast(EXACT_AMOUNT),
+        "netSales": amount,
         "salesUnits": F.col(f"{prefix}salesUnits").cast("bigint"),
     }
     signed = ((-figure if taken_back else figure).alias(name) for name, figure in figures.items())
