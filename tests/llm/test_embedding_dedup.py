@@ -12,6 +12,7 @@ from tests.llm.brute_force import linked_classes
 from tests.llm.corpus import with_clashes
 from tests.rows import frame
 from tillroll.llm import embedding_dedup
+from tillroll.llm.cluster_shards import cluster_shards
 from tillroll.llm.embedding_dedup import GraphSearch, near_duplicate_vectors
 from tillroll.llm.proximity_graph import build_graph, range_search, robust_prune
 from tillroll.llm.vectors import unit_vectors
@@ -61,6 +62,23 @@ def test_overlapping_shards_find_nearly_all_links_and_none_twice(spark):
     assert found[0].audited_recall == pytest.approx(np.mean(recalls))
 
 
+def test_a_clump_that_only_partly_links_is_counted_right(spark):
+    dice = np.random.default_rng(2)
+    vectors = np.eye(32)[0] + dice.uniform(0.02, 0.3, (400, 1)) * unit_vectors(dice.normal(size=(400, 32)))
+    rows = embeddings(spark, [(key, vector.tolist(), 1) for key, vector in enumerate(vectors)])
+    classes = sorted(near_duplicate_vectors(rows, GraphSearch(shard_size=128)).collect())
+    found = np.array([row.n_links for row in classes])
+    truth = true_links(vectors).sum(axis=1)
+    assert truth.min() < 399 and (found <= truth).all() and found.sum() >= 0.999 * truth.sum()
+
+
+def test_the_shards_of_a_tight_clump_grow_only_in_proportion_to_it(spark):
+    nodes = [(key, 1, vector.tolist(), 0) for key, vector in enumerate(planted(20, 3000))]
+    nodes = frame(spark, "node long, copies long, vector array<double>, cell long", nodes).coalesce(2)
+    sizes = [row[1] for row in cluster_shards(nodes, 0.93, 128, overlap=2).groupBy("shard").count().collect()]
+    assert 3040 <= sum(sizes) < 2 * 3040 and max(sizes) <= 160
+
+
 def test_odd_vectors_link_with_nothing_and_copies_with_each_other(any_spark):
     def at_cosine(cosine: float) -> list[float]:
         return [cosine, math.sqrt(1 - cosine**2)]

@@ -22,12 +22,15 @@ def run_of(stem: str, start: int, stop: int) -> str:
 
 
 def near_copies() -> list[tuple]:
-    """Sets of every small size, a chain, a crowd around the threshold, and a passage that many texts share."""
+    """Sets of every small size, a chain, a crowd around the threshold, a shared passage, and three kinds of twins."""
     dice, base = random.Random(1), prose(5, 100).split()
     texts = [run_of("grow", 0, words) for words in range(1, 40)]
     texts += [run_of("chain", start, start + 49) for start in range(0, 100, 5)]
     texts += [" ".join(word if dice.random() > 0.015 else dice.choice("xyz") for word in base) for _ in range(60)]
     texts += [f"{prose(6, 60)} {prose(seed, 2 * seed - 199)}" for seed in range(100, 115)]
+    texts += [f"{run_of('near', 0, 44)} {run_of(f'own{twin}-', 0, 1)}" for twin in range(4)]
+    texts += [f"{run_of(stem, 0, 44)} {run_of(f'own{twin}-', 0, 8)}" for stem in ("far", "hub") for twin in range(4)]
+    texts += [run_of("hub", 0, 44), texts[-1], texts[-9]]
     texts += ["Same\tWORDS", "same words", "ÉCOLE", "école"]
     return list(zip(dice.sample(range(200, 900), len(texts)), texts))
 

@@ -5,6 +5,9 @@
 3. In each of its shards, every vector searches the united graph from the shard's medoids.
 4. Every pair found is verified in double precision, so no link is ever false.
 5. An audit holds the result against brute force. If recall is too low, all is redone more thoroughly.
+
+Exact copies are searched once. Where near copies outnumber a shard, those that provably all link
+with each other are counted and not searched for.
 """
 
 from __future__ import annotations
@@ -12,28 +15,23 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillroll.llm.arrays import offsets_of, owners, pack, unpack
+from tillroll.llm.cluster_shards import cluster_shards
 from tillroll.llm.columns import digest
 from tillroll.llm.inputs import corpus_table
-from tillroll.llm.links import SUMMARY, deal_into_tiles, fold_copies, overlap_counts, summarise, with_classes
+from tillroll.llm.links import SUMMARY, fold_copies, overlap_counts, summarise, with_classes
 from tillroll.llm.proximity_graph import as_rows, build_graph, range_search
-from tillroll.llm.vectors import cluster_centres, pair_products, rescaled, unit_vectors
+from tillroll.llm.vectors import matrix_of, pair_products, rescaled, unit_vectors
 from tillroll.operators.joins import lookup
 from tillroll.operators.sizing import shuffle_partitions
 from tillroll.storage.workspace import materialize, settled
 
-# A cell's centres, at most so many, are fitted on a sample of about so many of its vectors.
-MAX_CENTRES, FIT_SAMPLE = 256, 8192
-# A cell that keeps more than this share of its parent is a clump that clustering cannot divide.
-STALLED_SHARE = 0.9
 # The search works in single precision, so it looks this much beyond the threshold.
 SEARCH_SLACK = 1e-4
 ATTEMPTS = 3
@@ -99,8 +97,8 @@ def embedding_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _audited_links(nodes: DataFrame, search: GraphSearch) -> tuple[DataFrame, float]:
     for _ in range(ATTEMPTS):
-        placed = materialize(_shards(nodes.select("node", "copies", "vector", "cell"), search))
-        summaries = materialize(_search(placed, _united_graph(placed, search), search))
+        placed = materialize(cluster_shards(nodes, search.min_cosine, search.shard_size, search.overlap))
+        summaries = materialize(_search(placed, _united_graph(placed, search), search).union(_within_cliques(placed)))
         recall = _recall(nodes, summaries, search)
         if recall >= search.min_recall:
             return summaries, recall
@@ -108,58 +106,12 @@ def _audited_links(nodes: DataFrame, search: GraphSearch) -> tuple[DataFrame, fl
     raise RuntimeError(f"recall is {recall:.3f} after {ATTEMPTS} attempts; raise the overlap or the shard size")
 
 
-def _shards(rows: DataFrame, search: GraphSearch) -> DataFrame:
-    """Each node once per `shard` that it is in. A clump too large for one gets a shard per pair of its blocks."""
-    rows, finished = rows.withColumn("parent_size", F.lit(math.inf)), []
-    while True:
-        sizes = rows.groupBy("cell", "parent_size").agg(F.count("*").alias("size"))
-        divisible = (F.col("size") <= STALLED_SHARE * F.col("parent_size")).alias("divisible")
-        crowded = materialize(sizes.where(F.col("size") > search.shard_size).select("cell", "size", divisible))
-        sized = lookup(rows.drop("parent_size"), crowded, "cell", "left")
-        finished.append(sized.where("divisible IS NOT TRUE"))
-        if crowded.where("divisible").isEmpty():
-            break
-        rows = materialize(_divide(sized.where("divisible").drop("divisible"), search))
-    tiles = deal_into_tiles(reduce(DataFrame.unionByName, finished), F.ceil(2 * F.col("size") / search.shard_size))
-    return tiles.select("node", "copies", "vector", F.xxhash64("cell", "tile").alias("shard"))
-
-
-def _divide(rows: DataFrame, search: GraphSearch) -> DataFrame:
-    """Replace each `cell` by its clusters.
-
-    Of two linked vectors in different clusters, one lies within half a link's length of the border
-    between them. So a vector also joins the next clusters whose border is that near.
-    """
-    half_link = math.sqrt(max(2 - 2 * search.min_cosine, 0)) / 2
-
-    def fit_centres(sample: pa.Table) -> pa.Table:
-        count = math.ceil(2 * search.overlap * sample["size"][0].as_py() / search.shard_size)
-        centres = cluster_centres(unit_vectors(_matrix(sample.sort_by("node"))), min(count, MAX_CENTRES))
-        # Centres that would link with each other would only cut a clump of near copies apart.
-        centres = centres[~np.triu(centres @ centres.T >= search.min_cosine, 1).any(axis=0)]
-        return sample.select(["cell", "size"])[:1].append_column("centres", pack(centres.ravel(), [0, centres.size]))
-
-    def assign(members: pa.Table, fitted: pa.Table) -> pa.Table:
-        if not len(members):
-            return members.append_column("cluster", pa.array([], pa.int64()))
-        vectors = unit_vectors(_matrix(members))
-        centres = unpack(fitted["centres"])[0].reshape(-1, vectors.shape[1])
-        cosines = vectors @ centres.T
-        nearest = np.argsort(-cosines, axis=1, kind="stable")[:, : search.overlap]
-        cosines = np.take_along_axis(cosines, nearest, axis=1)
-        apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))[nearest[:, :1], nearest]
-        joins = cosines[:, :1] - cosines <= half_link * apart
-        return members.take(np.nonzero(joins)[0]).append_column("cluster", pa.array(nearest[joins]))
-
-    draw, parts = F.xxhash64("node", "cell"), F.ceil(F.col("size") / FIT_SAMPLE)
-    sample = rows.where(F.pmod(draw, F.col("size")) < FIT_SAMPLE)
-    fitted = sample.groupBy("cell").applyInArrow(fit_centres, "cell long, size long, centres array<float>")
-    per_part = materialize(fitted).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    members = rows.withColumn("part", F.pmod(draw, parts))
-    schema = StructType([*members.schema, *StructType.fromDDL("cluster long")])
-    assigned = members.groupBy("cell", "part").cogroup(per_part.groupBy("cell", "part")).applyInArrow(assign, schema)
-    cell = F.xxhash64("cell", "cluster").alias("cell")
-    return assigned.select("node", "copies", "vector", cell, F.col("size").alias("parent_size"))
+def _within_cliques(placed: DataFrame) -> DataFrame:
+    """The summaries of the links that need no search: each member of a clique has all the others."""
+    members = placed.where(F.isnotnull("clique")).select("node", "copies", "clique").distinct()
+    cliques = members.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    links = (F.col("total") - F.col("copies")).alias("links")
+    return lookup(members, cliques, "clique").select("node", "root", links).where(F.col("links") > 0)
 
 
 def _united_graph(placed: DataFrame, search: GraphSearch) -> DataFrame:
@@ -167,7 +119,7 @@ def _united_graph(placed: DataFrame, search: GraphSearch) -> DataFrame:
 
     def build(members: pa.Table) -> pa.Table:
         members = members.sort_by("node")
-        graph = build_graph(unit_vectors(_matrix(members)), search.degree, search.beam)
+        graph = build_graph(unit_vectors(matrix_of(members)), search.degree, search.beam)
         neighbours = pack(members["node"].to_numpy()[graph[graph >= 0]], offsets_of((graph >= 0).sum(axis=1)))
         return members.select(["node", "shard"]).append_column("neighbours", neighbours)
 
@@ -177,11 +129,11 @@ def _united_graph(placed: DataFrame, search: GraphSearch) -> DataFrame:
 
 
 def _search(placed: DataFrame, graph: DataFrame, search: GraphSearch) -> DataFrame:
-    """The summaries of the verified links. Nodes that meet in several shards are linked in the first."""
+    """The summaries of the verified links outside cliques. Nodes that meet in several shards are linked in the first."""
 
     def search_shard(members: pa.Table) -> pa.Table:
         members = members.sort_by("node")
-        nodes, vectors = members["node"].to_numpy(), rescaled(_matrix(members))
+        nodes, vectors = members["node"].to_numpy(), rescaled(matrix_of(members))
         neighbours, degrees = unpack(members["neighbours"])
         places = np.minimum(np.searchsorted(nodes, neighbours), len(nodes) - 1)
         is_here = nodes[places] == neighbours
@@ -195,6 +147,7 @@ def _search(placed: DataFrame, graph: DataFrame, search: GraphSearch) -> DataFra
         return summarise(members, left[verified], right[verified])
 
     earlier = F.filter("shards", lambda other: other < F.col("shard"))
+    earlier = F.array_compact(F.array_append(earlier, F.col("clique")))
     members = placed.join(graph, "node").withColumn("earlier", earlier).drop("shards")
     return _by_shard(members).applyInArrow(search_shard, SUMMARY)
 
@@ -210,7 +163,7 @@ def _recall(nodes: DataFrame, summaries: DataFrame, search: GraphSearch) -> floa
             cells = block["cell"].to_numpy()
             for cell in np.intersect1d(cells, audited_cells):
                 queries, others = audited.filter(audited_cells == cell), block.filter(cells == cell)
-                left, right, ids = rescaled(_matrix(queries)), rescaled(_matrix(others)), queries["node"].to_numpy()
+                left, right, ids = rescaled(matrix_of(queries)), rescaled(matrix_of(others)), queries["node"].to_numpy()
                 cosines = left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
                 linked = (cosines >= search.min_cosine) & (ids[:, None] != others["node"].to_numpy())
                 yield pa.record_batch({"node": ids, "expected": linked @ others["copies"].to_numpy()})
@@ -225,7 +178,3 @@ def _recall(nodes: DataFrame, summaries: DataFrame, search: GraphSearch) -> floa
 def _by_shard(members: DataFrame) -> GroupedData:
     """A shard is much work for its bytes, so the number of tasks is not left to their size."""
     return members.repartition(shuffle_partitions(members), "shard").groupBy("shard")
-
-
-def _matrix(members: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return unpack(members["vector"])[0].reshape(len(members), -1)

@@ -2,13 +2,14 @@
 
 1. A set with too many shingles that no other text has can link with nothing, and is set aside.
 2. The rest put their shared shingles in order, rarest first. Linked sets must meet early in it.
+   Sets that differ only in shingles of their own, like the pages of one template, go on as one.
 3. Small sets enumerate the two-element subsets of that prefix, which few sets share even where
    single shingles are common. Large sets have too many subsets, and scan the inverted lists of single
    shingles instead. The boundary between them is the size at which the estimated cost is least.
 4. Lists are bundled, so that a set travels once to all the partners of a bundle, and overlaps are
    counted there in tiles of bounded size. Pairs never become rows.
 
-Shingles are compared as 64-bit hashes. Beyond that nothing is approximate, sampled or capped.
+Shingles, and in step 1 texts, are told apart by 64-bit hashes. Nothing else is approximate, sampled or capped.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from tillroll.llm.columns import WORD, digest, spare_name, text_or_empty
 from tillroll.llm.inputs import corpus_table
 from tillroll.llm.links import (
     SUMMARY,
+    block_of,
     deal_into_tiles,
     fold_copies,
     overlap_counts,
@@ -133,9 +135,7 @@ def _joined(
     def compute() -> DataFrame:
         rows = materialize(_sets(docs.select(id_column, text_or_empty(text)).toDF("id", "text"), similarity))
         nodes = fold_copies(rows)
-        sets = materialize(_in_rarity_order(nodes, similarity))
-        boundary = _cheapest_boundary(sets, similarity) if similarity.boundary is None else similarity.boundary
-        summaries = materialize(_compare(_bundled(sets, similarity, boundary), similarity))
+        summaries = _links(materialize(_in_rarity_order(nodes, similarity)), similarity)
         return shape(rows, with_classes(nodes.drop("shingles"), summaries))
 
     with default_settings(docs.sparkSession, RELEASE_SHUFFLES):
@@ -184,7 +184,7 @@ def _in_rarity_order(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets that share enough to link: their shared `shingles`, rarest first, and the length of their `prefix`.
 
     Linked sets have their first common shingle within both prefixes, and their second within one more.
-    `entries` is the summed length of the prefix's inverted lists.
+    `entries` is the summed length of the prefix's inverted lists, and `outline` stands for size and shingles.
     """
     postings = nodes.select("node", "size", "copies", F.explode("shingles").alias("shingle"))
     lengths = postings.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
@@ -192,9 +192,28 @@ def _in_rarity_order(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     sets = lookup(postings, lengths, "shingle").groupBy("node", "size", "copies").agg(shared)
     sets = sets.withColumn("prefix", (F.size("shared") - similarity.needed(F.col("size")) + 1).cast("int"))
     entries = F.aggregate(F.slice("shared.holders", 1, F.col("prefix")), F.lit(0.0), lambda total, more: total + more)
-    return sets.where(F.col("prefix") > 0).select(
-        "node", "size", "copies", "prefix", F.col("shared.shingle").alias("shingles"), entries.alias("entries")
-    )
+    shingles = F.col("shared.shingle")
+    outline = F.struct(F.xxhash64("size", shingles).alias("wide"), F.hash("size", shingles).alias("narrow"))
+    described = {"shingles": shingles, "entries": entries, "outline": outline}
+    return sets.where(F.col("prefix") > 0).withColumns(described).drop("shared")
+
+
+def _links(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The summaries of all links. Twins, the sets of one outline, have the same partners and are joined as one."""
+    common = (F.first(name).alias(name) for name in ("size", "prefix", "shingles", "entries"))
+    counts = F.min("node").alias("node"), F.sum("copies").alias("copies"), F.count("*").alias("twins")
+    folded = materialize(sets.groupBy("outline").agg(*counts, *common))
+    boundary = _cheapest_boundary(folded, similarity) if similarity.boundary is None else similarity.boundary
+    found = materialize(_compare(_bundled(folded, similarity, boundary), similarity))
+
+    overlap = F.size("shingles").cast("long")
+    together = F.when(100 * overlap >= similarity.percent * (2 * F.col("size") - overlap), F.col("copies"))
+    groups = folded.where(F.col("twins") > 1).select("outline", "node", together.alias("together"))
+    groups = groups.join(found.groupBy("node").agg(F.sum("links").alias("outer")), "node", "left")
+    twins = lookup(sets.select("outline", "node", "copies"), groups.withColumnRenamed("node", "root"), "outline")
+    inherited = F.when(F.col("node") != F.col("root"), F.col("outer"))
+    links = F.zeroifnull(F.col("together") - F.col("copies")) + F.zeroifnull(inherited)
+    return found.union(materialize(twins.select("node", "root", links.alias("links")).where(F.col("links") > 0)))
 
 
 def _cheapest_boundary(sets: DataFrame, similarity: Similarity) -> int:
@@ -224,21 +243,46 @@ def _bundled(sets: DataFrame, similarity: Similarity, boundary: int) -> DataFram
     rank = F.shiftleft(F.col("prefix").cast("long"), 40) + F.shiftrightunsigned(F.xxhash64("node"), 24)
     ranked = sets.withColumn("rank", rank)
 
+    def posting(signature: Column, place: Column) -> Column:
+        return F.struct(signature.alias("signature"), place.alias("skipped"))
+
+    def pairs_ending(last: Column, place: Column) -> Column:
+        return F.transform(F.slice("shingles", 1, place), lambda first: posting(F.xxhash64(first, last), place - 1))
+
     prefix, longer = (F.slice("shingles", 1, F.col("prefix") + more) for more in (0, 1))
-    pairs = F.transform(longer, lambda last, at: F.transform(F.slice(longer, 1, at), lambda one: F.xxhash64(one, last)))
-    singles = ranked.where(is_scanned).select("node", "rank", scans, F.explode(prefix))
-    subsets = ranked.where(~scans).select("node", "rank", F.lit(True), F.explode(F.flatten(pairs)))
-    postings = singles.union(subsets).toDF("node", "rank", "seeks", "signature")
-
-    is_useful = (F.count("*") > 1) & F.bool_or("seeks")
-    lists = postings.groupBy("signature").agg(F.max("rank").alias("bundle"), is_useful.alias("useful"))
-    listed = lookup(postings.select("node", "signature"), lists.where("useful").drop("useful"), "signature")
+    singles = ranked.where(is_scanned).select("*", scans.alias("seeks"), F.inline(F.transform(prefix, posting)))
+    subsets = ranked.where(~scans).select("*", F.lit(True), F.inline(F.flatten(F.transform(longer, pairs_ending))))
+    # If this is the first signature that a pair shares, the skipped shingles are lost to their overlap.
+    # What is left allows partners up to the size `reach`.
+    left = (F.size("shingles") - F.col("skipped")).cast("long")
+    reach = F.floor(left * (100 + similarity.percent) / similarity.percent) - size
+    postings = singles.union(subsets).select("node", "rank", "seeks", "signature", "size", reach.alias("reach"))
+
+    listed = _in_useful_lists(postings)
     bundles = listed.groupBy("node").agg(F.collect_set("bundle").alias("bundles"))
     return materialize(sets.select("node", "size", "copies", "shingles").join(bundles, "node"))
 
 
+def _in_useful_lists(postings: DataFrame) -> DataFrame:
+    """The postings, with the `bundle` of their list, that may have a partner of a fitting size in it."""
+    lists = postings.groupBy("signature").agg(
+        F.max("rank").alias("bundle"),
+        F.count("*").alias("members"),
+        F.bool_or("seeks").alias("sought"),
+        *(end(name).alias(f"{end.__name__}_{name}") for name in ("size", "reach") for end in (F.min, F.max)),
+    )
+    useful = lists.where((F.col("members") > 1) & F.col("sought")).drop("sought")
+    listed = lookup(postings.select("node", "signature", "size", "reach"), useful, "signature")
+
+    def best_other(end: str, name: str) -> Column:
+        the_other = F.col(f"min_{name}") + F.col(f"max_{name}") - F.col(name)
+        return F.when(F.col("members") == 2, the_other).otherwise(F.col(f"{end}_{name}"))
+
+    return listed.where((best_other("min", "size") <= F.col("reach")) & (best_other("max", "reach") >= F.col("size")))
+
+
 def _compare(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The summaries of all links. Sets that meet in several bundles are linked in the first."""
+    """The summaries of the links within bundles. Sets that meet in several bundles are linked in the first."""
     percent = similarity.percent
 
     def compare_tile(members: pa.Table) -> pa.Table:
@@ -259,5 +303,6 @@ def _compare(sets: DataFrame, similarity: Similarity) -> DataFrame:
     blocks = F.ceil(F.greatest(F.count("*") / similarity.block_sets, F.sum("size") / BLOCK_SHINGLES))
     crowded = members.groupBy("bundle").agg(F.least(blocks, F.count("*")).alias("blocks")).where(F.col("blocks") > 1)
     members = members.withColumn("earlier", F.filter("bundles", lambda other: other < F.col("bundle"))).drop("bundles")
-    tiles = deal_into_tiles(lookup(members, crowded, "bundle", "left"), F.col("blocks"))
+    blocks = F.coalesce("blocks", F.lit(1))
+    tiles = deal_into_tiles(lookup(members, crowded, "bundle", "left"), block_of(blocks), blocks)
     return tiles.groupBy("bundle", "tile").applyInArrow(compare_tile, SUMMARY)

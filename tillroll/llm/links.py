@@ -23,14 +23,17 @@ SCAN_STEPS = 256
 MATRIX_CELLS = 1 << 22
 
 
-def deal_into_tiles(members: DataFrame, blocks: Column) -> DataFrame:
-    """Cut groups into `blocks` by `node`, and copy each member to every `tile` that pairs its `block` with another.
+def block_of(blocks: Column) -> Column:
+    """Which of so many blocks a `node` is in."""
+    return F.pmod(F.xxhash64("node"), blocks)
 
-    Any two members of a group meet in exactly one tile as a row and a column.
+
+def deal_into_tiles(members: DataFrame, block: Column, partners: Column) -> DataFrame:
+    """Copy each member to every `tile` that pairs its `block` with one of its group's first `partners` blocks.
+
+    If all blocks are partners, any two members of a group meet in exactly one tile as a row and a column.
     """
-    count = F.coalesce(blocks, F.lit(1)).cast("int")
-    blocked = members.withColumn("block", F.pmod(F.xxhash64("node"), count).cast("int"))
-    paired = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), count - 1)))
+    paired = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
     low, high = F.least("block", "other").cast("long"), F.greatest("block", "other")
     return paired.withColumn("tile", F.shiftleft(low, 32) + high).drop("other")
 

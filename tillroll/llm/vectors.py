@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+
+from tillroll.llm.arrays import unpack
 
 # Pairs of rows are gathered in batches of about so many numbers, which stay in the processor's cache.
 PAIR_BATCH = 1 << 18
 
 
+def matrix_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The `vector` column of one or more rows, all of one length."""
+    return unpack(rows["vector"])[0].reshape(len(rows), -1)
+
+
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     """Finite, non-zero rows at length one, in single precision."""
     vectors = rescaled(vectors)
