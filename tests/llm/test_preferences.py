@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, with_clashes
 from tests.rows import frame
@@ -39,7 +40,7 @@ def rendered(turns) -> str:
 
 @pytest.fixture(scope="module")
 def pairs(spark, piece_model):
-    strays = [(1, 1, "user", "Hi"), (None, 0, "user", "no id"), (1, None, "user", "no number")]
+    strays = [(1, 1, "user", "Hi"), (None, 0, "user", "no id")]
     rows = format_preferences(table(spark, CHOSEN, *strays), table(spark, REJECTED), piece_model).collect()
     assert len(rows) == len(CHOSEN)
     return {row.conv_id: row for row in rows}
@@ -71,8 +72,8 @@ def test_only_the_assistants_words_and_their_end_carry_loss(pairs, piece_library
     assert {key for key, row in pairs.items() if row.trainable} == {1, 3, 4}
 
 
-def test_the_parts_of_a_long_conversation_join_up_to_the_whole(spark, piece_model, pairs):
-    chosen, rejected = table(spark, CHOSEN), table(spark, REJECTED)
+def test_the_parts_of_a_long_conversation_join_up_to_the_whole(any_spark, piece_model, pairs):
+    chosen, rejected = table(any_spark, CHOSEN), table(any_spark, REJECTED).withColumn("turn", 7 * F.col("turn"))
     rows = sorted(format_preferences(chosen, rejected, piece_model, turns_per_part=1).collect())
     for key, whole in pairs.items():
         parts = [row for row in rows if row.conv_id == key]
@@ -82,9 +83,9 @@ def test_the_parts_of_a_long_conversation_join_up_to_the_whole(spark, piece_mode
 
 
 def test_different_turns_of_one_number_follow_in_the_order_of_their_content(spark, piece_model):
-    tied = table(spark, {}, (1, 0, "user", "b"), (1, 0, "user", "a"))
+    tied = table(spark, {}, (1, None, "tool", "unnumbered"), (1, 0, "user", "b"), (1, 0, "user", "a"))
     [row] = format_preferences(tied, table(spark, {}), piece_model).collect()
-    assert row.chosen == rendered([("user", "a"), ("user", "b")])
+    assert row.chosen == rendered([("user", "a"), ("user", "b"), ("tool", "unnumbered")])
 
 
 def test_no_conversations_give_no_rows(spark, piece_model):

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tillroll.llm.arrays import in_chunks, offsets_of, pack, unpack
 from tillroll.llm.columns import text_or_empty
 from tillroll.llm.pieces import PieceModel
+from tillroll.operators.joins import lookup
+from tillroll.operators.ordered import over_groups, row_number
+from tillroll.storage.workspace import materialize
 
 TURN_BEGIN, TURN_END = "<s>", "</s>"
 TURNS_PER_PART = 1024
@@ -26,7 +29,7 @@ def format_preferences(
     id_column: str = "conv_id",
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """Pair two tables of turns (id, `turn` from 0, `role`, `text`) by their id, and render each pair.
+    """Pair two tables of turns (id, `turn`, `role`, `text`) by their id, and render each pair.
 
     The longest run of first turns that are equal in role and text is the `prompt`, `shared_turns`
     long. It is rendered and encoded once, into `prompt_ids`. What follows on each side is `chosen`
@@ -40,20 +43,18 @@ def format_preferences(
     A pair is one row of `part` 0. Only one of more than `turns_per_part` turns goes on in further
     rows, each column's parts to be joined in order, so that no conversation can swell a task.
 
-    A null role or text is empty. A row without an id or turn number belongs to no conversation.
-    Repeated rows count once, and different ones with the same number follow in the order of role and
-    text. Equal sides are all prompt, and a missing side is empty. Other columns are not carried over.
+    A null role or text is empty. A row without an id belongs to no conversation. Turn numbers only
+    give the order, with null last. Repeated rows count once, and different ones with the same number
+    follow in the order of role and text. Equal sides are all prompt, and a missing side is empty.
+    Other columns are not carried over.
     """
 
     def side(turns: DataFrame, name: str) -> DataFrame:
-        part = F.floor(F.greatest("turn", F.lit(0)) / turns_per_part)
         said = F.struct(text_or_empty("role").alias("role"), text_or_empty("text").alias("text"))
-        entry = F.struct(F.col("turn").cast("long").alias("turn"), said.alias("said"))
-        return turns.dropna(subset=[id_column, "turn"]).select(id_column, part, entry).toDF("id", "part", name)
+        entry = F.struct(F.isnull("turn").alias("unnumbered"), "turn", said.alias("said"))
+        return turns.where(F.isnotnull(id_column)).select(id_column, F.lit(name), entry).toDF("id", "side", "entry")
 
-    turns = side(chosen, "chosen").unionByName(side(rejected, "rejected"), allowMissingColumns=True)
-    in_order = (F.sort_array(F.collect_set(name))["said"].alias(name) for name in ("chosen", "rejected"))
-    parts = _with_shared_turns(turns.groupBy("id", "part").agg(*in_order))
+    parts = _parts(side(chosen, "chosen").union(side(rejected, "rejected")), turns_per_part)
 
     @F.arrow_udf("ids array<int>, mask array<tinyint>")
     def encoded(conversations: pa.Array) -> pa.Array:
@@ -79,14 +80,32 @@ def format_preferences(
     )
 
 
-def _with_shared_turns(parts: DataFrame) -> DataFrame:
-    """Add how many of a part's turns are `shared`: none once an earlier part of its pair has forked."""
-    agreeing = F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other))
-    parts = parts.withColumn("shared", (F.array_position(F.array_append(agreeing, False), False) - 1).cast("int"))
+def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Per pair and `part`, the turns of both sides and how many are `shared`: none after an earlier part has forked.
+
+    A count over the ids alone finds the long pairs. All others are gathered in a single shuffle.
+    """
+    long_pairs = turns.groupBy("id", "side").count().where(F.col("count") > turns_per_part)
+    long_pairs = materialize(long_pairs.select("id"))
+    whole = _gathered(lookup(turns, long_pairs, "id", "left_anti").withColumn("part", F.lit(0).cast("long")))
+    if long_pairs.isEmpty():
+        return whole
+
+    distinct = materialize(lookup(turns, long_pairs, "id", "left_semi").distinct())
+    placed = over_groups(distinct, ["id", "side"], ["entry"], place=row_number())
+    parts = materialize(_gathered(placed.withColumn("part", F.floor((F.col("place") - 1) / turns_per_part))))
     forks = parts.where(F.col("chosen") != F.col("rejected")).groupBy("id").agg(F.min("part").alias("fork"))
-    later = parts.where(F.col("part") > 0).join(forks, "id", "left")
-    later = later.withColumn("shared", F.when(F.col("fork") < F.col("part"), 0).otherwise(F.col("shared")))
-    return parts.where(F.col("part") == 0).unionByName(later.drop("fork"))
+    shared = F.when(F.col("fork") < F.col("part"), 0).otherwise(F.col("shared"))
+    return whole.unionByName(lookup(parts, forks, "id", "left").withColumn("shared", shared).drop("fork"))
+
+
+def _gathered(turns: DataFrame) -> DataFrame:
+    def in_order(side: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("entry"))))["said"].alias(side)
+
+    agreeing = F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other))
+    shared = (F.array_position(F.array_append(agreeing, False), False) - 1).cast("int")
+    return turns.groupBy("id", "part").agg(in_order("chosen"), in_order("rejected")).withColumn("shared", shared)
 
 
 def _rendered(turns: Column) -> Column:
