@@ -108,5 +108,5 @@ def _prefix(digest: Column) -> Column:
 
 def page_url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether the crawl's policy allows each page, and by which rule."""
-    judged = judge_urls(corpus_table(spark, sf_dir, "pages"), rule_table(spark, CRAWL_RULES))
-    return judged.select("page_id", "host", "path", "rule", "verdict")
+    pages = corpus_table(spark, sf_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, rule_table(spark, CRAWL_RULES)).drop("url")
