@@ -32,6 +32,7 @@ REMEMBERED_WORDS, LONGEST_REMEMBERED = 690_000, 32
 WORDS_PER_CALL = 200
 # Words of every kind between every kind of white space, to tell whether a vocabulary ignores it.
 PROBE = " It's  12.5%,\tÜber-all!\n\n(x_y)\r\ńa\x0b漢字\x0c'S . . end "
+STOPS = b".,;:!?"
 
 
 class WordTokenizer:
@@ -42,13 +43,16 @@ class WordTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = self._ids(PROBE) == [token for word in PROBE.split() for token in self._ids(word)]
+        specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([PROBE, *specials, *(f"end{mark}{mark}next" for mark in STOPS.decode())])
+        self._simplifies = self._ids(probe) == self._ids(_simplified(pa.array([probe]))[0].as_py())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of non-null texts, without added special tokens."""
         if not self._by_word:
             return pa.array([self._ids(text) for text in texts.to_pylist()], pa.list_(pa.uint32()))
-        words, offsets = split_words(texts)
-        distinct = words.dictionary.to_pylist()
+        words, offsets = split_words(_simplified(texts) if self._simplifies else texts)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         spelled = list(map(self._remembered.get, distinct))
         unknown = [at for at, ids in enumerate(spelled) if ids is None]
         for start in range(0, len(unknown), WORDS_PER_CALL):
@@ -72,6 +76,14 @@ class WordTokenizer:
         return [ids[start:end] for start, end in zip(cuts, cuts[1:])]
 
 
+def _simplified(texts: pa.Array) -> pa.Array:
+    """The texts with a space between a small letter and one of STOPS, so that "word," is no new word after "word"."""
+    data, bounds = raw_bytes(texts)
+    stops = np.flatnonzero(np.logical_or.reduce([data[1:] == stop for stop in STOPS])) + 1
+    stops = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
+    return cut_bytes(np.insert(data, stops, ord(" ")), bounds + np.searchsorted(stops, bounds)).view(pa.large_string())
+
+
 def cut_pieces(
     docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int, id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
