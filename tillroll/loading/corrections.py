@@ -14,7 +14,7 @@ from tillroll.sinks.stored_table import Blocks, StoredTable
 from tillroll.sources.layouts import CHANGE_ORDER, SALE_COLUMNS, SALES
 from tillroll.sources.star import Star
 from tillroll.sources.warehouse import Warehouse
-from tillroll.storage.workspace import materialize, new_folder, scratch_space
+from tillroll.storage.workspace import materialize, new_folder, scratch_space, settled
 
 
 def is_insert() -> Column:
@@ -108,4 +108,4 @@ def sales_merge_changes(spark: SparkSession, data_dir: str, output: str | None =
 def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published weekly figures that change once the tills' corrections are applied."""
     tables = Warehouse(spark, data_dir)
-    return restated_cells(tables.star(), tables.sale_changes())
+    return settled(spark, lambda: restated_cells(tables.star(), tables.sale_changes()))

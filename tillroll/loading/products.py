@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.keys import PRODUCT_ATTRIBUTES
 from tillroll.functions.measures import COUNT_AND_MEASURES, MEASURES, total, totals
 from tillroll.operators.calendar import report_days
-from tillroll.operators.joins import flag_unknown
+from tillroll.operators.joins import flag_mostly_unknown
 from tillroll.operators.latest import first_per, latest_per, newer_than
 from tillroll.operators.ordered import asof_join, following, over_groups, previous, row_number
 from tillroll.operators.sizing import materialize_if_large
@@ -74,7 +74,8 @@ def totals_as_classified(sales: DataFrame, calendar: DataFrame, products: DataFr
 
     dated = on_days(sales.dropna(subset="productId"), report_days(calendar))
     load = ["productId", "year", "moment"]
-    marked = flag_unknown(dated.select("productId", "year", "loadedAt", *MEASURES), changes, "productId", "unchanged")
+    sold = dated.select("productId", "year", "loadedAt", *MEASURES)
+    marked = flag_mostly_unknown(sold, changes, "productId", "unchanged")
     # When a product that never changed was loaded does not matter, so its sales fold into one row per year.
     moment = F.when(F.col("unchanged"), ALWAYS).otherwise(F.unix_micros("loadedAt"))
     counted = marked.withColumns({"moment": moment, "salesRows": F.lit(1)})

@@ -7,7 +7,7 @@ store's units that it could be expected to win.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import is_sale, totals
@@ -47,9 +47,10 @@ def store_assortment_recommendations(spark: SparkSession, data_dir: str) -> Data
 def _best_offers(sales: DataFrame, stores: DataFrame, products: DataFrame, count: int) -> DataFrame:
     # A product or a place has at most one row per known store, so none of these joins can have a hot key.
     store_ids = stores.where(F.isnotnull("storeId")).select("storeId").distinct()
-    in_known_stores = lookup(sales.where(is_sale()), store_ids, "storeId", "left_semi")
+    in_known_stores = lookup(sales.where(is_sale()), stores.select("storeId"), "storeId", "left_semi")
     sold = materialize_if_large(in_known_stores.groupBy("storeId", "productId").agg(F.sum("salesUnits").alias("units")))
-    shelves = materialize(_shelves(sold, products))
+    seen = Observation()
+    shelves = materialize(_shelves(sold, products).observe(seen, F.max("shelfUnits").alias("units")))
     stocked = sold.join(shelves.select("productId", "shelf", "place", "shelfUnits"), "productId")
     summary = _free_places(stocked, store_ids.withColumn("shelf", F.lit(CATALOGUE)), count)
 
@@ -58,12 +59,12 @@ def _best_offers(sales: DataFrame, stores: DataFrame, products: DataFrame, count
     offers = free.join(shelves, ["shelf", "place"]).select("storeId", "category", "productId", "productUnits")
     figures = summary.select("storeId", F.col("shelf").alias("category"), "units", "shelfUnits")
     in_catalogue = F.when(F.col("category") == CATALOGUE, F.col("units"))
-    rows = offers.distinct().unionByName(figures, allowMissingColumns=True)
+    rows = offers.unionByName(figures, allowMissingColumns=True).repartition("storeId").distinct()
     rows = rows.withColumn("storeUnits", F.max(in_catalogue).over(Window.partitionBy("storeId")))
     own_share = F.max(F.try_divide("units", "shelfUnits")).over(Window.partitionBy("storeId", "category"))
     offers = rows.withColumn("ownShare", F.zeroifnull(own_share)).where(F.isnotnull("productId"))
 
-    [all_units] = shelves.select("shelfUnits").orderBy(F.desc("shelfUnits")).first() or [0]
+    all_units = seen.get.get("units") or 0
     taste = (F.col("ownShare") * all_units + PRIOR_UNITS) / (F.col("storeUnits") + PRIOR_UNITS)
     scored = offers.withColumn("score", taste * F.col("productUnits") / max(all_units, 1))
     best = top_rows(scored, ["storeId"], [F.desc("score"), "productId"], count, "position")

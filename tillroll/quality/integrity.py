@@ -15,7 +15,7 @@ from tillroll.reports.yearly import yearly_totals
 from tillroll.sources.layouts import SALE_COLUMNS
 from tillroll.sources.star import Star
 from tillroll.sources.warehouse import Warehouse
-from tillroll.storage.workspace import materialize
+from tillroll.storage.workspace import materialize, settled
 
 # The flags of `flag_unknown_keys`, with the reason that each gives for refusing a sale.
 UNKNOWN_KEYS = {"unknownDate": "unknown_date", "unknownStore": "unknown_store", "unknownProduct": "unknown_product"}
@@ -109,7 +109,7 @@ def colliding_rows(years: DataFrame) -> DataFrame:
 
 def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that the reports lose because their date, store or product is unknown."""
-    return orphans(Warehouse(spark, data_dir).star())
+    return settled(spark, lambda: orphans(Warehouse(spark, data_dir).star()))
 
 
 def duplicate_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:

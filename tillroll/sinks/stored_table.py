@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators.joins import find_stored, lookup
+from tillroll.operators.sizing import fits_broadcast
 from tillroll.storage.files import Storage, literal_path
+from tillroll.storage.workspace import materialize
 
 BLOCK = "keyBlock"
 # However scattered the ids are, a table has no more blocks than this.
@@ -122,8 +124,9 @@ class StoredTable:
         if self.is_done(batch):
             return
         before, key = self._current(), self.blocks.key
+        keys = keys.select(key) if fits_broadcast(keys.select(key)) else materialize(keys.select(key).distinct())
         touched = self._touched(before, keys)
-        stored, keys = self._read(touched), keys.select(key)
+        stored = self._read(touched)
         changed = self._gathered(change(lookup(stored, keys, key, "left_semi").select(*self.schema.names)))
         written = self._write(self._placed(lookup(stored, keys, key, "left_anti")).union(changed))
         self._commit(before, [*sorted(set(before.parts) - set(touched)), *written], batch)
