@@ -18,9 +18,7 @@ SIEVE_WORD_BITS = 19
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """`rows.join(table, on, how)` for an inner, left, left_semi or left_anti join.
 
-    A table whose size allows it is broadcast. Otherwise both sides are shuffled, and each key
-    that would overfill a partition is spread over as many as it needs: a key of the rows or, in
-    an inner join, of the table.
+    A table whose size allows it is broadcast. Otherwise this is a `salted_join`.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
@@ -31,6 +29,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     table = with_true_size(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """A join in which each key that would overfill a partition is spread over as many as it needs.
+
+    That goes for the keys of the rows and, in an inner join, for those of the table.
+    """
     # Equal keys of different types hash differently, so their skew is left to Spark's adaptive execution.
     if rows.select(*keys).dtypes != table.select(*keys).dtypes:
         return rows.join(table, keys, how)
