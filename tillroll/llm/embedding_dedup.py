@@ -129,7 +129,7 @@ def _united_graph(placed: DataFrame, search: GraphSearch) -> DataFrame:
 
 
 def _search(placed: DataFrame, graph: DataFrame, search: GraphSearch) -> DataFrame:
-    """The summaries of the verified links outside cliques. Nodes that meet in several shards are linked in the first."""
+    """The summaries of the verified links outside cliques. Nodes that meet in several shards link in the first."""
 
     def search_shard(members: pa.Table) -> pa.Table:
         members = members.sort_by("node")
