@@ -61,12 +61,13 @@ def test_filtering_leaves_the_columns_alone(spark, model):
     assert_same_rows(classifier.keep_good(docs, model), docs.where("doc_id = 1"))
 
 
-def test_unusable_labels_are_left_out_and_the_sample_is_bounded(spark):
+def test_unusable_labels_are_left_out_and_the_sample_is_bounded(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "fit_examples", lambda texts, is_good, share: (sorted(zip(is_good, texts)), share))
     docs = documents(spark, [*[(1, "good " * 9)] * 2, (2, "bad"), (3, "disputed"), (4, "unmarked"), (None, "no id")])
     marks = [(1, 1), (1, 1), (2, 0), (3, 0), (3, 1), (4, None), (None, 0), (5, 0)]
     fitted = classifier.fit(docs, frame(spark, "doc_id bigint, quality int", marks), example_bytes=10)
-    assert (sorted(fitted.good), fitted.bad) == (sorted(b"good good "), b"bad")
-    assert 0 <= fitted.scores([b"anything"])[0] <= 1
+    [(_, bad), (_, good)], share = fitted
+    assert (sorted(good), bad, share) == (sorted(b"good good "), b"bad", 0.5)
 
 
 @pytest.mark.parametrize(("labels", "expected"), [([], 1.0), ([True], 1.0), ([False], 0.0), ([True, False], 0.5)])
@@ -75,6 +76,12 @@ def test_with_nothing_to_tell_apart_all_texts_score_alike(labels, expected):
     assert scores.tolist() == pytest.approx([expected] * 2)
 
 
+def test_a_single_good_example_does_not_turn_the_scores_upside_down():
+    texts = [text.encode() for text in (prose(1), *map(gibberish, range(3)))]
+    good, bad = classifier.fit_examples(texts, [True, False, False, False]).scores(texts[:2])
+    assert good >= bad
+
+
 def test_no_documents_give_no_rows(spark):
     empty = documents(spark, [])
     assert classifier.score(empty, classifier.fit(empty, frame(spark, "doc_id long, quality int", []))).collect() == []

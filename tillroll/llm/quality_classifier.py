@@ -54,6 +54,7 @@ def fit_examples(texts: Sequence[bytes], is_good: Sequence[bool], good_share: fl
     """Fit on examples in memory. `good_share` is that of the population, if they were drawn per label.
 
     With no bad example there is nothing to reject and all texts score 1; with only bad ones, 0.
+    If the examples are too few to show that a greater margin means a better text, all score the good share.
     """
     is_good = np.array(is_good, bool)
     if is_good.all() or not is_good.any():
@@ -78,6 +79,8 @@ def fit_examples(texts: Sequence[bytes], is_good: Sequence[bool], good_share: fl
     weights = np.where(is_good, share / is_good.mean(), (1 - share) / (1 - is_good.mean()))
     usual = float(np.average(savings / np.maximum(sizes, 1), weights=weights))
     slope, intercept = _calibrate(_margins(savings, sizes, usual), is_good, weights)
+    if slope <= 0:
+        return CompressionModel(intercept=float(np.log(share / (1 - share))))
     return CompressionModel(*dictionaries(folds >= 0), usual, slope, intercept)
 
 
