@@ -22,6 +22,8 @@ from tillroll.storage.files import Storage
 from tillroll.storage.workspace import materialize, new_folder
 
 VIRTUAL_SLOTS = 4096
+# The rows of a slot are numbered in so many independent parts.
+STRIPES = 16
 # Rebalancing stops once the fullest and the emptiest shard are within this share of an even load.
 TOLERANCE = 0.002
 
@@ -84,10 +86,10 @@ class SlotMapStore:
         current = self.load() or SlotMap(0, shards, [-1] * slots, [])
         if not 0 < shards <= len(current.shard_of):
             raise ValueError(f"{len(current.shard_of)} slots cannot fill {shards} shards")
-        edited, loads = current, _per_slot(records, current, F.sum(records.size))
+        edited, loads = current, _loads(records, current)
         if hot := set(np.flatnonzero(loads > loads.sum() / shards).tolist()) - set(current.spread):
             edited = replace(current, spread=sorted({*current.spread, *hot}))
-            loads = _per_slot(records, edited, F.sum(records.size))
+            loads = _loads(records, edited)
         edited = replace(edited, shards=shards, shard_of=balance(current.shard_of, loads, shards))
         if edited != current:
             edited = replace(edited, version=current.version + 1)
@@ -125,26 +127,28 @@ def balance(shard_of: list[int], loads: np.ndarray, shards: int) -> list[int]:
 def assign_shards(records: Records, slot_map: SlotMap) -> DataFrame:
     """Add or replace `virtual_slot` and `shard`, without a shuffle. Every row, repeated or not, gives one row."""
     slotted = records.rows.withColumn("virtual_slot", slot_map.virtual_slot(records))
-    return slotted.withColumn("shard", _by_slot(slot_map.shard_of, F.col("virtual_slot")).cast("int"))
+    return slotted.withColumn("shard", _entry(slot_map.shard_of, F.col("virtual_slot")).cast("int"))
 
 
 def number_records(records: Records, slot_map: SlotMap) -> DataFrame:
     """`assign_shards`, and as `position` each row's place in its shard, gapless from 0.
 
-    Rows are in the order of slot, group and id, and equal ones get successive places. Each slot is
-    numbered by itself, on from the rows of its shard's earlier slots, so no task sees a whole shard.
+    Each slot is cut into stripes by id, and each stripe is numbered by itself, on from the rows of its
+    shard's earlier ones. So no task sees a whole shard or a whole group. Equal rows get successive places.
     """
-    counts, owner = _per_slot(records, slot_map, F.count("*")), np.array(slot_map.shard_of)
-    first = np.zeros_like(counts)
-    for shard in range(slot_map.shards):
-        own = owner == shard
-        first[own] = np.cumsum(counts[own]) - counts[own]
+    slot = slot_map.virtual_slot(records)
+    stripe = slot * STRIPES + F.pmod(F.hash(records.id_column), F.lit(STRIPES))
+    owner = np.repeat(slot_map.shard_of, STRIPES)
+    counts = _totals(records, stripe, len(owner), F.count("*"))
+    by_shard, first = np.argsort(owner, kind="stable"), np.zeros_like(counts)
+    earlier = np.cumsum(counts[by_shard]) - counts[by_shard]
+    first[by_shard] = earlier - earlier[np.searchsorted(owner[by_shard], owner[by_shard])]
 
     order = F.struct(F.col(records.group).alias("group"), F.col(records.id_column).alias("id"))
-    boxed = records.rows.select(F.struct("*"), slot_map.virtual_slot(records), order).toDF("row", "slot", "order")
-    ranked, slot = over_groups(boxed, ["slot"], ["order"], rank=row_number()), F.col("slot")
-    row = F.col("row").withField("virtual_slot", slot).withField("shard", _by_slot(slot_map.shard_of, slot).cast("int"))
-    position = _by_slot(first.tolist(), slot) + F.col("rank") - 1
+    boxed = records.rows.select(F.struct("*"), slot, stripe, order).toDF("row", "slot", "stripe", "order")
+    ranked, slot = over_groups(boxed, ["stripe"], ["order"], rank=row_number()), F.col("slot")
+    row = F.col("row").withField("virtual_slot", slot).withField("shard", _entry(slot_map.shard_of, slot).cast("int"))
+    position = _entry(first.tolist(), F.col("stripe")) + F.col("rank") - 1
     return ranked.select(row.withField("position", position).alias("row")).select("row.*")
 
 
@@ -176,13 +180,18 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def _per_slot(records: Records, slot_map: SlotMap, measure: Column) -> np.ndarray:
-    totals = np.zeros(len(slot_map.shard_of), np.int64)
-    for slot, total in records.rows.groupBy(slot_map.virtual_slot(records)).agg(measure).collect():
-        totals[slot] = total or 0
+def _loads(records: Records, slot_map: SlotMap) -> np.ndarray:
+    return _totals(records, slot_map.virtual_slot(records), len(slot_map.shard_of), F.sum(records.size))
+
+
+def _totals(records: Records, number: Column, count: int, measure: Column) -> np.ndarray:
+    """The measure over the rows of each number below `count`."""
+    totals = np.zeros(count, np.int64)
+    for found, total in records.rows.groupBy(number).agg(measure).collect():
+        totals[found] = total or 0
     return totals
 
 
-def _by_slot(values: list[int], slot: Column) -> Column:
+def _entry(values: list[int], number: Column) -> Column:
     """Parsed from one text, the values become a single constant in place of thousands of expressions."""
-    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")[slot]
+    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")[number]
