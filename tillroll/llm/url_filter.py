@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.columns import ascii_lower, spare_name, text_or_empty, with_fields
 from tillroll.llm.inputs import corpus_table
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, salted_join
 from tillroll.storage.workspace import settled
 
 VERDICTS = ("allow", "block")
@@ -57,7 +57,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url:
     winners = settled(pages.sparkSession, lambda: _winning_rules(pages.select(address.alias("address")), rules))
 
     key, winner = spare_name(pages, "_address"), spare_name(pages, "_winner")
-    matched = lookup(pages.withColumn(key, address), winners.toDF(key, winner), key, "left")
+    # The winners grow with the pages, and compress so well that their size on disk would invite a broadcast.
+    matched = salted_join(pages.withColumn(key, address), winners.toDF(key, winner).hint("merge"), [key], "left")
     result = F.col(key).withField("rule", F.col(winner)["rule"])
     result = result.withField("verdict", F.coalesce(F.col(winner)["verdict"], F.lit(default)))
     return with_fields(matched, result, ["host", "path", "rule", "verdict"]).drop(key, winner)
