@@ -73,7 +73,10 @@ def chunk_bounds(values: pa.Array) -> list[tuple[int, int]]:
 def in_chunks(function: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
     """Apply a row-wise function chunk by chunk, going by the sizes of the first column's values."""
     chunks = ([column[start:end] for column in columns] for start, end in chunk_bounds(columns[0]))
-    return pa.concat_arrays([function(*chunk) for chunk in chunks])
+    result = pa.concat_arrays([function(*chunk) for chunk in chunks])
+    # A worker outlives its task, and would hold on to the memory of its largest batch.
+    pa.default_memory_pool().release_unused()
+    return result
 
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillroll.llm.inputs import corpus_table, tokenizer_file
 from tillroll.llm.tokens import cut_pieces
@@ -89,7 +88,8 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), pool_size: i
     Every row is placed once, also a repeated one, and its other columns stay. A null length takes no
     room, and one that no sequence can hold is an error. The rows are numbered in a written table
     and dealt by that number into pools of about `pool_size`, so no source or group of copies can
-    swell a pool, and a task that is run again packs the same pool the same way.
+    swell a pool, and a task that is run again packs the same pool the same way. Only numbers and
+    lengths are packed; the rest of a row moves once, to meet its place.
     """
     numbered = materialize(pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")))
     pools = max(1, round(numbered.count() / pool_size))
@@ -97,17 +97,15 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), pool_size: i
     def pack_pool(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("number")
         sequences, offsets = best_fit(rows["length"].to_numpy(), capacity)
-        return pa.table({"row": rows["row"], "sequence": sequences * pools + rows["pool"][0].as_py(), "at": offsets})
-
-    pooled = numbered.withColumns(
-        {
-            "pool": F.pmod(F.xxhash64("number"), F.lit(pools)),
-            "length": F.coalesce(F.col("row.length").cast("long"), F.lit(0)),
-        }
-    )
-    schema = StructType([numbered.schema["row"], *StructType.fromDDL("sequence long, at long")])
-    # Narrow rows are dear to pack, so the number of tasks is not left to their size.
-    placed = pooled.repartition(shuffle_partitions(pieces), "pool").groupBy("pool").applyInArrow(pack_pool, schema)
+        sequences = sequences * pools + rows["pool"][0].as_py()
+        return pa.table({"number": rows["number"], "sequence": sequences, "at": offsets})
+
+    pool, length = F.pmod(F.xxhash64("number"), F.lit(pools)), F.zeroifnull(F.col("row.length").cast("long"))
+    lengths = numbered.select("number", pool.alias("pool"), length.alias("length"))
+    # These narrow rows are dear to pack, so the number of tasks is not left to their size.
+    pooled = lengths.repartition(shuffle_partitions(pieces), "pool").groupBy("pool")
+    places = pooled.applyInArrow(pack_pool, "number long, sequence long, at long")
+    placed = numbered.join(places.hint("shuffle_hash"), "number")
     row = F.col("row").withField("sequence_id", F.col("sequence")).withField("offset", F.col("at"))
     return placed.select(row.alias("row")).select("row.*")
 

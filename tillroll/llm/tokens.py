@@ -102,6 +102,7 @@ def cut_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(*vocabulary.value)
         for batch in batches:
+            pa.default_memory_pool().release_unused()
             for first, last in chunk_bounds(batch[1]):
                 ids, sizes = unpack(tokenizer.encode(batch[1][first:last]))
                 ids, sizes = np.insert(ids, offsets_of(sizes)[1:], end_id).astype(ID_TYPE), sizes + 1
