@@ -12,7 +12,7 @@ from tests.comparison import assert_same_rows
 from tests.llm.brute_force import jaccard_classes, linked_classes, shingle_set
 from tests.llm.corpus import ODD_DOCS, ODD_TEXTS, assert_untouched, documents, prose, with_clashes
 from tests.rows import frame
-from tillroll.llm import links
+from tillroll.llm import jaccard_join, links
 from tillroll.llm.jaccard_join import Similarity, choose_boundary, keep_one_per_class, similarity_classes
 from tillroll.llm.shingles import shingle_sets
 
@@ -67,6 +67,26 @@ def test_exactly_80_percent_links_also_beside_a_hot_group_of_copies(spark_at_sca
     assert_same_rows(found, expected + [(key, 100, 3, 300) for key, _ in copies])
 
 
+def test_a_crowd_that_differs_in_shared_ways_is_counted_and_not_compared(spark, monkeypatch):
+    dealt = []
+
+    def counted(*arguments):
+        tiles = links.deal_into_tiles(*arguments)
+        dealt.append(tiles.count())
+        return tiles
+
+    def filled_in(first: int, second: int) -> str:
+        return f"{run_of('form', 0, 90)} name{first} {run_of('form', 90, 180)} town{second} {run_of('form', 180, 220)}"
+
+    # The cut forms link with some of the whole ones only.
+    texts = [filled_in(first, second) for first in range(20) for second in range(20)]
+    rows = list(enumerate([*texts, texts[0], *(" ".join(texts[0].split()[:words]) for words in (188, 192, 196))]))
+    monkeypatch.setattr(jaccard_join, "deal_into_tiles", counted)
+    assert_same_rows(similarity_classes(documents(spark, rows), Similarity(block_sets=8)), jaccard_classes(rows, 80, 5))
+    # Pairing all 50 blocks would deal each set out 50 times.
+    assert dealt[0] < 6 * len(rows)
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     one, other, third = prose(1), prose(2), prose(3)
     staying = [(1, one + " end"), (5, other), (None, third), (7, ""), (8, ""), (9, None), (9, None)]

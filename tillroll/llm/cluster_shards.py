@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.llm.arrays import pack, unpack
-from tillroll.llm.links import block_of, deal_into_tiles
+from tillroll.llm.links import deal_into_tiles
 from tillroll.llm.vectors import cluster_centres, matrix_of, rescaled, unit_vectors
 from tillroll.operators.joins import lookup
 from tillroll.storage.workspace import materialize
@@ -50,7 +50,10 @@ def cluster_shards(nodes: DataFrame, min_cosine: float, shard_size: int, overlap
     if not has_clumps:
         return cells.select(*NODE, F.lit(None).cast("long").alias("clique"), F.col("cell").alias("shard"))
     cliques = _cliques(cells.where(F.isnotnull("size")), min_cosine)
-    return _tiled(materialize(lookup(cells, cliques, "node", "left")), shard_size)
+    # Only the members of clumps weigh anything, and two of their blocks make a shard.
+    weight = F.when(F.isnotnull("size"), 2).otherwise(0)
+    tiles = deal_into_tiles(materialize(lookup(cells, cliques, "node", "left")), "cell", weight, shard_size)
+    return tiles.select(*NODE, "clique", F.xxhash64("cell", "tile").alias("shard"))
 
 
 def _divided(rows: DataFrame, min_cosine: float, shard_size: int, overlap: int) -> DataFrame:
@@ -88,19 +91,7 @@ def _cliques(clumps: DataFrame, min_cosine: float) -> DataFrame:
         return np.nonzero(vectors @ middle.T > half_angle * lengths)
 
     inside = _at_centres(clumps, lambda sample, _: np.median(sample, axis=0), place)
-    return inside.groupBy("node").agg(F.min("cell").alias("clique"))
-
-
-def _tiled(cells: DataFrame, shard_size: int) -> DataFrame:
-    """A clump's loose members fill its first blocks, and only those are partners for the blocks of its clique."""
-    is_inside = F.col("clique").eqNullSafe(F.col("cell"))
-    loose, inner = (F.ceil(2 * F.count_if(members) / shard_size) for members in (~is_inside, is_inside))
-    blocks = cells.where(F.isnotnull("size")).groupBy("cell").agg(loose.alias("loose"), inner.alias("inner"))
-    loose, inner = F.greatest("loose", F.lit(1)), F.zeroifnull("inner")
-    block = F.when(is_inside, loose + block_of(inner)).otherwise(block_of(loose))
-    partners = F.when(is_inside, loose).otherwise(loose + inner)
-    tiles = deal_into_tiles(lookup(cells, blocks, "cell", "left"), block, partners)
-    return tiles.select(*NODE, "clique", F.xxhash64("cell", "tile").alias("shard"))
+    return inside.groupBy("node").agg(F.max_by("cell", F.struct("size", "cell")).alias("clique"))
 
 
 def _at_centres(

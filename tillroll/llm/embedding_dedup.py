@@ -25,7 +25,15 @@ from tillroll.llm.arrays import offsets_of, owners, pack, unpack
 from tillroll.llm.cluster_shards import cluster_shards
 from tillroll.llm.columns import digest
 from tillroll.llm.inputs import corpus_table
-from tillroll.llm.links import SUMMARY, fold_copies, overlap_counts, summarise, with_classes
+from tillroll.llm.links import (
+    SUMMARY,
+    earlier_meetings,
+    fold_copies,
+    overlap_counts,
+    summarise,
+    with_classes,
+    within_cliques,
+)
 from tillroll.llm.proximity_graph import as_rows, build_graph, range_search
 from tillroll.llm.vectors import matrix_of, pair_products, rescaled, unit_vectors
 from tillroll.operators.joins import lookup
@@ -98,7 +106,8 @@ def embedding_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _audited_links(nodes: DataFrame, search: GraphSearch) -> tuple[DataFrame, float]:
     for _ in range(ATTEMPTS):
         placed = materialize(cluster_shards(nodes, search.min_cosine, search.shard_size, search.overlap))
-        summaries = materialize(_search(placed, _united_graph(placed, search), search).union(_within_cliques(placed)))
+        cliques = placed.where(F.isnotnull("clique")).select("node", "copies", "clique").distinct()
+        summaries = materialize(_search(placed, _united_graph(placed, search), search).union(within_cliques(cliques)))
         recall = _recall(nodes, summaries, search)
         if recall >= search.min_recall:
             return summaries, recall
@@ -106,14 +115,6 @@ def _audited_links(nodes: DataFrame, search: GraphSearch) -> tuple[DataFrame, fl
     raise RuntimeError(f"recall is {recall:.3f} after {ATTEMPTS} attempts; raise the overlap or the shard size")
 
 
-def _within_cliques(placed: DataFrame) -> DataFrame:
-    """The summaries of the links that need no search: each member of a clique has all the others."""
-    members = placed.where(F.isnotnull("clique")).select("node", "copies", "clique").distinct()
-    cliques = members.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
-    links = (F.col("total") - F.col("copies")).alias("links")
-    return lookup(members, cliques, "clique").select("node", "root", links).where(F.col("links") > 0)
-
-
 def _united_graph(placed: DataFrame, search: GraphSearch) -> DataFrame:
     """Per node, its `neighbours` in any of its `shards`."""
 
@@ -146,9 +147,7 @@ def _search(placed: DataFrame, graph: DataFrame, search: GraphSearch) -> DataFra
         verified = pair_products(vectors, left, right) / (lengths[left] * lengths[right]) >= search.min_cosine
         return summarise(members, left[verified], right[verified])
 
-    earlier = F.filter("shards", lambda other: other < F.col("shard"))
-    earlier = F.array_compact(F.array_append(earlier, F.col("clique")))
-    members = placed.join(graph, "node").withColumn("earlier", earlier).drop("shards")
+    members = placed.join(graph, "node").withColumn("earlier", earlier_meetings("shards", "shard")).drop("shards")
     return _by_shard(members).applyInArrow(search_shard, SUMMARY)
 
 

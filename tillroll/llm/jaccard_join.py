@@ -8,8 +8,10 @@
    shingles instead. The boundary between them is the size at which the estimated cost is least.
 4. Lists are bundled, so that a set travels once to all the partners of a bundle, and overlaps are
    counted there in tiles of bounded size. Pairs never become rows.
+5. In a crowded bundle, the sets so close to its core that they must all link are counted and not compared.
 
-Shingles, and in step 1 texts, are told apart by 64-bit hashes. Nothing else is approximate, sampled or capped.
+Shingles, and in step 1 texts, are told apart by 64-bit hashes. Nothing else is approximate or capped,
+and the sample that picks a core changes the work but never the result.
 """
 
 from __future__ import annotations
@@ -27,13 +29,14 @@ from tillroll.llm.columns import WORD, digest, spare_name, text_or_empty
 from tillroll.llm.inputs import corpus_table
 from tillroll.llm.links import (
     SUMMARY,
-    block_of,
     deal_into_tiles,
+    earlier_meetings,
     fold_copies,
     overlap_counts,
     summarise,
     tile_blocks,
     with_classes,
+    within_cliques,
 )
 from tillroll.llm.shingles import shingle_sets
 from tillroll.operators.joins import lookup
@@ -47,6 +50,8 @@ ROW_COST = 500
 LARGEST_BOUNDARY = 4096
 # Each side of a tile holds about so many sets and shingles at most.
 BLOCK_SETS, BLOCK_SHINGLES = 256, 500_000
+# A bundle of more than so many blocks of sets is a crowd. About so many of its sets vote on its core.
+CROWD_BLOCKS, CORE_VOTERS = 2, 24
 # Every step ends in a written table, after which its shuffle files only take up the executors' disks.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -204,7 +209,9 @@ def _links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     counts = F.min("node").alias("node"), F.sum("copies").alias("copies"), F.count("*").alias("twins")
     folded = materialize(sets.groupBy("outline").agg(*counts, *common))
     boundary = _cheapest_boundary(folded, similarity) if similarity.boundary is None else similarity.boundary
-    found = materialize(_compare(_bundled(folded, similarity, boundary), similarity))
+    bundled = _bundled(folded, similarity, boundary)
+    cliques = materialize(_cliques(bundled, similarity))
+    found = materialize(_compare(bundled, cliques, similarity).union(within_cliques(cliques)))
 
     overlap = F.size("shingles").cast("long")
     together = F.when(100 * overlap >= similarity.percent * (2 * F.col("size") - overlap), F.col("copies"))
@@ -281,8 +288,32 @@ def _in_useful_lists(postings: DataFrame) -> DataFrame:
     return listed.where((best_other("min", "size") <= F.col("reach")) & (best_other("max", "reach") >= F.col("size")))
 
 
-def _compare(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The summaries of the links within bundles. Sets that meet in several bundles are linked in the first."""
+def _cliques(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that are close to the core of a crowd, each with the largest such crowd as its `clique`.
+
+    A core is the shingles that most of a crowd's sets have. Sets that hold a and b of its c shingles share
+    at least a + b - c. A set is close if its part of that, a - c / 2, is what a link needs for its own size.
+    """
+
+    def core_of(voters: pa.Table) -> pa.Table:
+        shingles, votes = np.unique(unpack(voters["shingles"])[0], return_counts=True)
+        core = shingles[2 * votes > len(voters)]
+        return voters.select(["bundle", "members"])[:1].append_column("core", pack(core, [0, len(core)]))
+
+    members = sets.select("node", "size", "copies", "shingles", F.explode("bundles").alias("bundle"))
+    counts = members.groupBy("bundle").agg(F.count("*").alias("members"))
+    crowds = materialize(counts.where(F.col("members") > CROWD_BLOCKS * similarity.block_sets))
+    voters = lookup(members, crowds, "bundle").where(F.pmod(F.xxhash64("node"), F.col("members")) < CORE_VOTERS)
+    cores = materialize(voters.groupBy("bundle").applyInArrow(core_of, "bundle long, members long, core array<long>"))
+
+    held = F.size(F.array_intersect("shingles", "core")).cast("long")
+    is_close = (100 + similarity.percent) * (2 * held - F.size("core")) >= 2 * similarity.percent * F.col("size")
+    largest = F.max_by("bundle", F.struct("members", "bundle")).alias("clique")
+    return lookup(members, cores, "bundle").where(is_close).groupBy("node", "copies").agg(largest)
+
+
+def _compare(sets: DataFrame, cliques: DataFrame, similarity: Similarity) -> DataFrame:
+    """The summaries of the links outside cliques. Sets that meet in several bundles are linked in the first."""
     percent = similarity.percent
 
     def compare_tile(members: pa.Table) -> pa.Table:
@@ -299,10 +330,8 @@ def _compare(sets: DataFrame, similarity: Similarity) -> DataFrame:
         left, right = np.nonzero(linked)
         return summarise(members, rows[left], columns[right])
 
-    members = sets.withColumn("bundle", F.explode("bundles"))
-    blocks = F.ceil(F.greatest(F.count("*") / similarity.block_sets, F.sum("size") / BLOCK_SHINGLES))
-    crowded = members.groupBy("bundle").agg(F.least(blocks, F.count("*")).alias("blocks")).where(F.col("blocks") > 1)
-    members = members.withColumn("earlier", F.filter("bundles", lambda other: other < F.col("bundle"))).drop("bundles")
-    blocks = F.coalesce("blocks", F.lit(1))
-    tiles = deal_into_tiles(lookup(members, crowded, "bundle", "left"), block_of(blocks), blocks)
+    members = sets.join(cliques.drop("copies"), "node", "left").withColumn("bundle", F.explode("bundles"))
+    members = members.withColumn("earlier", earlier_meetings("bundles", "bundle")).drop("bundles")
+    weight = F.least(F.greatest("size", F.lit(BLOCK_SHINGLES // similarity.block_sets)), F.lit(BLOCK_SHINGLES))
+    tiles = deal_into_tiles(members, "bundle", weight, BLOCK_SHINGLES)
     return tiles.groupBy("bundle", "tile").applyInArrow(compare_tile, SUMMARY)

@@ -3,6 +3,9 @@
 Near-duplicate searches compare nodes (distinct texts or vectors) in tiles of bounded size. A tile
 boils its pairs down to one row per node: how many links it has there, and one node to which they
 connect it. Those rows are enough for exact link counts and connected components.
+
+A clique is a set of nodes that are proven to link with each other. Its links are counted and never
+searched for, so a large group of near copies costs no more than its rows. A node has one clique at most.
 """
 
 from __future__ import annotations
@@ -23,19 +26,37 @@ SCAN_STEPS = 256
 MATRIX_CELLS = 1 << 22
 
 
-def block_of(blocks: Column) -> Column:
-    """Which of so many blocks a `node` is in."""
-    return F.pmod(F.xxhash64("node"), blocks)
-
-
-def deal_into_tiles(members: DataFrame, block: Column, partners: Column) -> DataFrame:
-    """Copy each member to every `tile` that pairs its `block` with one of its group's first `partners` blocks.
+def deal_into_tiles(members: DataFrame, group: str, weight: Column, block_weight: int) -> DataFrame:
+    """Cut each group into blocks of about `block_weight`, and copy a member to every `tile` that has its `block`.
 
-    If all blocks are partners, any two members of a group meet in exactly one tile as a row and a column.
+    A tile pairs two blocks, or one with itself. Any two members meet in exactly one tile as a row and
+    a column, unless both are in the group's heaviest `clique`, whose blocks are not paired with each other.
+    Weights are whole numbers, so that a task that is run again counts the same blocks.
     """
-    paired = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
-    low, high = F.least("block", "other").cast("long"), F.greatest("block", "other")
-    return paired.withColumn("tile", F.shiftleft(low, 32) + high).drop("other")
+    parts = members.groupBy(group, "clique").agg(F.sum(weight).alias("weight"))
+    heaviest = F.max(F.when(F.isnotnull("clique"), F.struct("weight", "clique"))).alias("heaviest")
+    crowded = parts.groupBy(group).agg(F.sum("weight").alias("total"), heaviest).where(F.col("total") > block_weight)
+
+    is_inner, inner_weight = F.col("clique") == F.col("heaviest.clique"), F.zeroifnull("heaviest.weight")
+    inner, draw = F.ceil(inner_weight / block_weight), F.xxhash64("node")
+    loose = F.greatest(F.ceil((F.col("total") - inner_weight) / block_weight), F.lit(1))
+    block = F.when(is_inner, loose + F.pmod(draw, inner)).otherwise(F.pmod(draw, loose))
+    partners = F.sequence(F.lit(0), F.when(is_inner, loose).otherwise(loose + inner) - 1)
+    paired = lookup(members, crowded, group, "left").withColumn("block", block).withColumn("other", F.explode(partners))
+    tile = F.shiftleft(F.least("block", "other"), 32) + F.greatest("block", "other")
+    return paired.select(*members.columns, "block", tile.alias("tile"))
+
+
+def within_cliques(members: DataFrame) -> DataFrame:
+    """The SUMMARY of the links inside cliques, from one row per `node` with its `copies` and its `clique`."""
+    cliques = members.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    links = (F.col("total") - F.col("copies")).alias("links")
+    return lookup(members, cliques, "clique").select("node", "root", links).where(F.col("links") > 0)
+
+
+def earlier_meetings(groups: str, group: str) -> Column:
+    """A member's `clique` and its groups before this one. Two members that share any of them are counted there."""
+    return F.array_compact(F.array_append(F.filter(groups, lambda other: other < F.col(group)), F.col("clique")))
 
 
 def tile_blocks(tile: int) -> tuple[int, int]:
