@@ -9,6 +9,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from tests.comparison import assert_same_rows
 from tests.rows import CALENDAR, STORES, at, write_parquet
 from tests.work import work_of
 from tillroll.analytics.rankings import top_products_per_key
@@ -17,7 +18,7 @@ from tillroll.loading.corrections import report_restatement
 from tillroll.loading.deliveries import parse_deliveries
 from tillroll.loading.products import yearly_totals_as_classified
 from tillroll.loading.quarantine import latest_versions
-from tillroll.operators.star_join import only_divisions
+from tillroll.operators.star_join import joined_totals, only_divisions
 from tillroll.quality.integrity import orphan_sales
 from tillroll.reports.weekly import weekly_report, weekly_report_nested
 from tillroll.reports.yearly import yearly_report_totals
@@ -65,6 +66,14 @@ def test_sales_are_summed_before_they_are_shuffled_to_a_large_dimension(spark_at
     assert from_the_sales.index("HashAggregate") < from_the_sales.index("Exchange")
 
 
+def test_a_product_with_very_many_descriptions_is_spread(spark_at_scale):
+    sales = spark_at_scale.range(6).selectExpr("id % 3 AS productId", "id AS units")
+    products = spark_at_scale.range(100).selectExpr("if(id = 0, 0L, 1L) AS productId", "id AS category")
+    totals = joined_totals(sales, {"productId": products}, ["category"], ["units"])
+    assert "_tableSalt" in plan_of(totals)
+    assert_same_rows(totals, [(0, 3), *((category, 5) for category in range(1, 100))])
+
+
 def test_division_and_week_filters_reach_the_scans(spark, odd_dir):
     report = weekly_report(only_divisions(Warehouse(spark, odd_dir).star(), ["GEAR", "SHOES"]))
     pushed = " ".join(re.findall("PushedFilters: .*", plan_of(report)))

@@ -32,15 +32,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return salted_join(rows, table, keys, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", even_rows: bool = False
+) -> DataFrame:
     """A join in which each key that would overfill a partition is spread over as many as it needs.
 
-    That goes for the keys of the rows and, in an inner join, for those of the table.
+    That goes for the keys of the rows and, in an inner join, for those of the table. With `even_rows`
+    the rows are known to have no such key, which spares them the pass that looks for one.
     """
     # Equal keys of different types hash differently, so their skew is left to Spark's adaptive execution.
     if rows.select(*keys).dtypes != table.select(*keys).dtypes:
         return rows.join(table, keys, how)
-    in_rows, in_table, salts = hot_keys(rows, keys), hot_keys(table, keys) if how == "inner" else {}, []
+    in_rows = {} if even_rows else hot_keys(rows, keys)
+    in_table, salts = hot_keys(table, keys) if how == "inner" else {}, []
     if in_rows:
         salts.append("_rowSalt")
         rows, table = _salted(rows, table, keys, in_rows, salts[-1])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import MEASURES, sums
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, salted_join
 from tillroll.operators.sizing import fits_broadcast
 from tillroll.sources.star import Star
 
@@ -71,19 +71,21 @@ def joined_totals(
 
     Equal dimension rows are joined once, as a weight, so repeats never inflate the join. Before
     a dimension that is too large to broadcast, sales are summed per key and output cell: a
-    best seller then brings no more rows to the shuffle than any other product.
+    best seller then brings no more rows to the shuffle than any other product. In an inner join,
+    a key with very many different descriptions is spread over several tasks.
     """
     aggregates = [*sums(*measures), *(F.max(column).alias(column) for column in greatest)]
     rows = sales
     for position, (key, dimension) in enumerate(dimensions.items()):
         weights = _counted(dimension, key, by)
         if fits_broadcast(weights):
-            weights = F.broadcast(weights)
+            rows = rows.join(F.broadcast(weights), key, how)
         else:
             needed = {*by, *list(dimensions)[position:]}
-            rows = rows.groupBy(*(column for column in rows.columns if column in needed)).agg(*aggregates)
+            summed = rows.groupBy(*(column for column in rows.columns if column in needed)).agg(*aggregates)
+            rows = salted_join(summed, weights, [key], how, even_rows=True)
         weighted = {measure: F.col(measure) * F.coalesce("_copies", F.lit(1)) for measure in measures}
-        rows = rows.join(weights, key, how).withColumns(weighted).drop("_copies")
+        rows = rows.withColumns(weighted).drop("_copies")
     return rows.groupBy(*by).agg(*aggregates)
 
 
