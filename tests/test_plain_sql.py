@@ -21,6 +21,7 @@ UNSTATED = {
     "job_spec_decode",
     "missing_division_prediction",
     "product_season_clusters",
+    "sales_table_compaction",
     "star_schema_load",
     "store_assortment_recommendations",
     "stratified_audit_sample",

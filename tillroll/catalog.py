@@ -19,7 +19,16 @@ from tillroll.analytics import (
     subtotals,
     trends,
 )
-from tillroll.loading import corrections, deliveries, incremental, mended_ids, products, quarantine, star_schema
+from tillroll.loading import (
+    compaction,
+    corrections,
+    deliveries,
+    incremental,
+    mended_ids,
+    products,
+    quarantine,
+    star_schema,
+)
 from tillroll.models import divisions, elasticity, forecast, imputation, recommendations, season_clusters, smoothing
 from tillroll.plans import batch, decode, nightly_close
 from tillroll.quality import change_log, integrity, outliers, repairs, timeliness, validation
@@ -67,6 +76,7 @@ JOBS = {
         validation.validate_inputs,
         validation.raw_sales_profile,
         corrections.sales_merge_changes,
+        compaction.sales_table_compaction,
         corrections.report_restatement,
         deliveries.sale_files_ledger,
         deliveries.sale_files_ingest,

@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tillroll.catalog import JOBS, STREAMS
+from tillroll.loading.compaction import compact_sales
 from tillroll.loading.corrections import SalesTable
 from tillroll.loading.incremental import InputChangedError
 from tillroll.plans.object_store import run_bucket_job
@@ -97,10 +98,11 @@ def _archive(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    sales = SalesTable(spark, arguments.folder).table
-    if not sales.version:
+    sales = SalesTable(spark, arguments.folder)
+    if not sales.table.version:
         raise FileNotFoundError(f"there is no sales table in {arguments.folder}")
-    sales.compact("saleId")
+    for folder in compact_sales(sales):
+        print(f"no longer needed: {folder}")
 
 
 def _parser() -> argparse.ArgumentParser:

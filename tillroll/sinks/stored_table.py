@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.operators.id_ranges import id_or_lowest, in_id_order, ranges_holding
 from tillroll.operators.joins import find_stored, lookup
 from tillroll.operators.sizing import fits_broadcast
 from tillroll.storage.files import Storage, literal_path
 from tillroll.storage.workspace import materialize
 
-BLOCK = "keyBlock"
-# However scattered the ids are, a table has no more blocks than this.
+BLOCK, RANGE = "keyBlock", "keyRange"
+# However large a table is and however scattered its ids are, it has no more blocks or ranges than this.
 MAX_BLOCKS = 4096
 
 
@@ -47,11 +47,12 @@ class Blocks(NamedTuple):
 
 
 class Version(NamedTuple):
-    """The folders that make up the table, and the done batches as (first, last) ranges."""
+    """The folders that make up the table, the done batches as (first, last), and compacted folders' ids likewise."""
 
     number: int = 0
     parts: Sequence[str] = ()
     batches: Sequence[Sequence[int]] = ()
+    ranges: Mapping[str, Sequence[int]] = {}
 
 
 class StoredTable:
@@ -59,10 +60,10 @@ class StoredTable:
 
     An update writes new folders and then adds the next list, so a job that stops midway leaves
     the old table. The list also names the batches that are done: an update for a batch that
-    is named already is skipped. One job writes a table at a time, and no file is ever deleted.
+    is named already is skipped. One job writes a table at a time, and no update deletes a file.
 
     A table with `blocks` has a folder per block and write. Finding, replacing and rewriting keys
-    then reads and writes only the blocks of those keys.
+    then reads and writes only the blocks of those keys, or after `compact_by_id` their ranges.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, blocks: Blocks | None = None):
@@ -92,7 +93,7 @@ class StoredTable:
         return self._read(self._current().parts)
 
     def near(self, entries: DataFrame) -> DataFrame:
-        """The rows of the blocks into which the entries' keys fall."""
+        """The rows of the blocks and ranges into which the entries' keys fall."""
         return self._read(self._touched(self._current(), entries))
 
     def find(self, entries: DataFrame) -> DataFrame:
@@ -138,15 +139,39 @@ class StoredTable:
         ordered = ranges.sortWithinPartitions([BLOCK, key] if self.blocks else key)
         self._commit(self._current(), self._write(ordered), None)
 
+    def compact_by_id(self, files: int) -> None:
+        """Rewrite a table with whole-number keys into up to so many even files in key order, and note their ranges.
+
+        Each file has a folder of its own. Beyond MAX_BLOCKS files, neighbouring ones share a folder and its range.
+        """
+        key, path = self.blocks.key, self._storage.make_folder(f"{self.path}/data")
+        ordered = in_id_order(self.read(), key, files, RANGE, MAX_BLOCKS)
+        ordered.write.mode("append").partitionBy(RANGE).parquet(path)
+        written = self.spark.read.schema(ordered.schema).parquet(literal_path(path))
+        ends = written.groupBy(RANGE).agg(F.min(id_or_lowest(key)), F.max(id_or_lowest(key))).collect()
+        ranges = {f"{path.rpartition('/')[2]}/{RANGE}={number}": (low, high) for number, low, high in ends}
+        self._commit(self._current()._replace(ranges=ranges), sorted(ranges), None)
+
+    def drop_replaced(self) -> list[str]:
+        """Remove what this object wrote and the table no longer needs. Rows opened before may become unreadable.
+
+        Unneeded folders of other runs are not removed, but returned.
+        """
+        data = f"{self.path}/data"
+        needed = {f"{data}/{part.partition('/')[0]}" for part in self._current().parts}
+        self._storage.remove_own_folders(keep=needed)
+        return sorted({f"{data}/{name}" for name in self._storage.names(data)} - needed)
+
     def _block(self) -> Column:
         return F.coalesce(self.blocks.number, F.lit(-1)).alias(BLOCK)
 
     def _touched(self, version: Version, entries: DataFrame) -> list[str]:
-        """The folders of the entries' blocks, and any that was written before the table had blocks."""
-        if not version.parts:
-            return []
+        """The folders of the entries' blocks and ranges, and any that was written before the table had blocks."""
+        in_ranges = ranges_holding(entries, self.blocks.key, version.ranges)
+        if len(version.parts) == len(version.ranges):
+            return in_ranges
         names = {"", *(f"{BLOCK}={block}" for (block,) in entries.select(self._block()).distinct().collect())}
-        return [part for part in version.parts if part.partition("/")[2] in names]
+        return in_ranges + [part for part in version.parts if part.partition("/")[2] in names]
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.schema).select("*", self._block()) if self.blocks else rows.to(self.schema)
@@ -163,16 +188,17 @@ class StoredTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, placed: DataFrame) -> list[str]:
-        folder = uuid.uuid4().hex
-        path = f"{self.path}/data/{folder}"
+        path = self._storage.make_folder(f"{self.path}/data")
+        folder, writer = path.rpartition("/")[2], placed.write.mode("append")
         if not self.blocks:
-            placed.write.parquet(path)
+            writer.parquet(path)
             return [folder]
-        placed.write.partitionBy(BLOCK).parquet(path)
+        writer.partitionBy(BLOCK).parquet(path)
         return [f"{folder}/{name}" for name in self._storage.names(path) if name.startswith(BLOCK)]
 
     def _commit(self, before: Version, parts: Sequence[str], batch: int | None) -> None:
-        after = Version(before.number + 1, parts, _with_batch(before.batches, batch))
+        ranges = {part: before.ranges[part] for part in parts if part in before.ranges}
+        after = Version(before.number + 1, parts, _with_batch(before.batches, batch), ranges)
         self._storage.create_text(self._list_path(after.number), json.dumps(after._asdict()))
         self._last_seen = after
 

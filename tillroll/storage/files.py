@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -23,6 +23,7 @@ class Storage:
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
         for name, value in (options or {}).items():
             self._configuration.set(name, value)
+        self._made: set[str] = set()
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder of this name."""
@@ -68,16 +69,32 @@ class Storage:
         if not system.rename(self._path_class(source), target):
             raise OSError(f"could not rename {source} to {destination}")
 
-    @contextmanager
-    def temporary_folder(self, parent: str) -> Iterator[str]:
-        """A folder of a fresh name, removed at the end of the block. Nothing else is ever removed."""
-        folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    def make_folder(self, parent: str, prefix: str = "") -> str:
+        """Create a folder of a fresh name. Nothing else is ever removed, and this only by the object that made it."""
+        folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
         system, created = self._resolve(folder)
         system.mkdirs(created)
+        self._made.add(folder)
+        return folder
+
+    def remove_own_folders(self, keep: Collection[str]) -> None:
+        """Remove the folders that this object made, except those to `keep`."""
+        for folder in self._made - set(keep):
+            self._remove_own(folder)
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A folder of a fresh name, removed at the end of the block."""
+        folder = self.make_folder(parent, "temporary-")
         try:
             yield folder
         finally:
-            system.delete(created, True)
+            self._remove_own(folder)
+
+    def _remove_own(self, folder: str) -> None:
+        self._made.remove(folder)
+        system, created = self._resolve(folder)
+        system.delete(created, True)
 
     def _resolve(self, path: str):
         target = self._path_class(path)
