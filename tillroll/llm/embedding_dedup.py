@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import offsets_of, owners, pack, unpack
 from tillroll.llm.cluster_shards import cluster_shards
-from tillroll.llm.columns import digest
 from tillroll.llm.inputs import corpus_table
 from tillroll.llm.links import (
     SUMMARY,
@@ -79,8 +78,10 @@ def near_duplicate_vectors(
     values = F.col(vector)
     is_finite = F.forall(values, lambda value: F.abs(value) < math.inf)
     usable = F.isnotnull(label) & is_finite & F.exists(values, lambda value: value != 0)
-    content, cell = digest(F.to_json(F.struct(label, vector))), F.when(usable, F.xxhash64(label, F.size(values)))
-    rows = embeddings.select(id_column, content, cell, vector).toDF("id", "digest", "cell", "vector")
+    cell = F.when(usable, F.xxhash64(label, F.size(values)))
+    # Two hashes tell vectors apart by 128 bits, without spelling out their numbers as a digest of text would.
+    content = F.struct(F.xxhash64("cell", "vector").alias("high"), F.xxhash64("vector", "cell").alias("low"))
+    rows = embeddings.select(id_column, cell, vector).toDF("id", "cell", "vector").withColumn("digest", content)
 
     def compute() -> DataFrame:
         nodes = fold_copies(rows.where(F.isnotnull("cell")))

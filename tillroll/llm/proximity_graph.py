@@ -1,7 +1,7 @@
 """A robust-pruned flat graph over the unit vectors of one shard (Vamana; Subramanya et al., 2019).
 
-A graph is a matrix with one row of neighbours per node, padded with -1. Searches and prunings run
-for a batch of nodes at a time, in step.
+The vectors are in single precision. A graph is a matrix with one row of neighbours per node, padded
+with -1. Searches and prunings run for a batch of nodes at a time, in step.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ BUILD_BATCHES = 4
 ENTRY_POINTS = 8
 # Vectors are gathered in batches of about so many numbers.
 GATHERED = 1 << 21
+# A search holds each candidate as one number that sorts by distance: the bits of that, the node, and a
+# last bit that is set until the node is expanded. This one comes after all others and has the node -1.
+NO_CANDIDATE = np.iinfo(np.int64).max - 1
 
 
 def medoids(vectors: np.ndarray) -> np.ndarray:
@@ -57,16 +60,17 @@ def robust_prune(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
     step = max(1, GATHERED // (candidates.shape[1] * max(vectors.shape[1], candidates.shape[1])))
     for at in range(0, len(nodes), step):
         own, offered = nodes[at : at + step], candidates[at : at + step]
-        points, rows = vectors[offered], np.arange(len(own))
-        # For unit vectors, one minus the cosine is half the squared distance.
+        points, rows = vectors.take(offered, axis=0), np.arange(len(own))
+        # For unit vectors, one minus the cosine is half the squared distance. A closed candidate is infinitely far.
         to_node = np.maximum(1 - (points @ vectors[own, :, None])[:, :, 0], 0)
-        between = np.maximum(1 - points @ points.transpose(0, 2, 1), 0)
-        is_open = (offered >= 0) & (offered != own[:, None])
+        cosines = points @ points.transpose(0, 2, 1)
+        covered_above = 1 - to_node / ALPHA**2
+        to_node[(offered < 0) | (offered == own[:, None])] = np.inf
         for place in range(degree):
-            nearest = np.where(is_open, to_node, np.inf).argmin(axis=1)
-            picked = np.where(is_open[rows, nearest], offered[rows, nearest], -1)
+            nearest = to_node.argmin(axis=1)
+            picked = np.where(to_node[rows, nearest] < np.inf, offered[rows, nearest], -1)
             chosen[at : at + step, place] = picked
-            is_open &= (ALPHA**2 * between[rows, nearest] >= to_node) & (offered != picked[:, None])
+            np.putmask(to_node, (cosines[rows, nearest] > covered_above) | (offered == picked[:, None]), np.inf)
     return chosen
 
 
@@ -77,27 +81,28 @@ def greedy_search(
 
     A search begins at `starts` and, since its query is in the graph, at that node too.
     """
-    # The extra column is where the padding -1 points.
-    seen = np.zeros((len(queries), len(vectors) + 1), bool)
-    seen[:, -1] = True
-    best = np.full((len(queries), beam), -1, np.int32)
-    cosines, is_open = np.full(best.shape, -np.inf, np.float32), np.zeros(best.shape, bool)
+    # Each query has a run of flags, and one more that is where the padding -1 points.
+    stride = len(vectors) + 1
+    unseen = np.ones(len(queries) * stride, bool)
+    unseen[stride - 1 :: stride] = False
+    best = np.full((len(queries), beam), NO_CANDIDATE)
 
     rows, nodes = np.arange(len(queries)), np.column_stack([np.tile(starts, (len(queries), 1)), queries])
     while len(rows):
-        fresh = ~seen[rows[:, None], nodes]
-        seen[rows[:, None], nodes] = True
-        measured = np.full(nodes.shape, -np.inf, np.float32)
-        measured[fresh] = pair_products(vectors, np.repeat(queries[rows], fresh.sum(axis=1)), nodes[fresh])
-        order = np.argsort(-np.hstack([cosines[rows], measured]), axis=1, kind="stable")[:, :beam]
-        for kept, added in ((best, np.where(fresh, nodes, -1)), (cosines, measured), (is_open, fresh)):
-            kept[rows] = np.take_along_axis(np.hstack([kept[rows], added]), order, axis=1)
-
-        rows = rows[is_open[rows].any(axis=1)]
-        nearest = is_open[rows].argmax(axis=1)
-        is_open[rows, nearest] = False
-        nodes = graph[best[rows, nearest]]
-    return best
+        flags = rows[:, None] * stride + nodes
+        fresh = np.flatnonzero(unseen.take(flags))
+        unseen[flags.take(fresh)] = False
+        met, found = nodes.take(fresh), np.full(nodes.shape, NO_CANDIDATE)
+        distances = np.abs(1 - pair_products(vectors, queries[rows].take(fresh // nodes.shape[1]), met))
+        found.put(fresh, distances.view(np.int32).astype(np.int64) << 32 | met << 1 | 1)
+        best[rows] = held = np.sort(np.hstack([best[rows], found]), axis=1)[:, :beam]
+
+        nearest = (held & 1).argmax(axis=1)
+        goes_on = best[rows, nearest] & 1 == 1
+        rows, nearest = rows[goes_on], nearest[goes_on]
+        best[rows, nearest] -= 1
+        nodes = graph.take(_nodes_of(best[rows, nearest]), axis=0)
+    return _nodes_of(best)
 
 
 def range_search(vectors: np.ndarray, graph: np.ndarray, min_cosine: float, beam: int) -> np.ndarray:
@@ -130,3 +135,7 @@ def range_search(vectors: np.ndarray, graph: np.ndarray, min_cosine: float, beam
             in_range[queries[rows], nodes] = True
             rows, nodes = np.repeat(rows, degrees[nodes]), neighbours[ranges(starts[nodes], degrees[nodes])]
     return in_range
+
+
+def _nodes_of(candidates: np.ndarray) -> np.ndarray:
+    return candidates.astype(np.int32) >> 1

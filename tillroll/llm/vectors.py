@@ -8,7 +8,7 @@ import pyarrow as pa
 from tillroll.llm.arrays import unpack
 
 # Pairs of rows are gathered in batches of about so many numbers, which stay in the processor's cache.
-PAIR_BATCH = 1 << 18
+PAIR_BATCH = 1 << 15
 
 
 def matrix_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -33,7 +33,7 @@ def pair_products(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> n
     products, step = np.empty(len(left), vectors.dtype), max(1, PAIR_BATCH // vectors.shape[1])
     for at in range(0, len(left), step):
         part = slice(at, at + step)
-        products[part] = np.einsum("pd,pd->p", vectors[left[part]], vectors[right[part]])
+        products[part] = np.einsum("pd,pd->p", vectors.take(left[part], axis=0), vectors.take(right[part], axis=0))
     return products
 
 
