@@ -16,6 +16,25 @@ class Work(NamedTuple):
 
 
 def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
+    jobs, stages = _jobs_and_stages(spark, action)
+    read, shuffled = sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
+    return Work(len(jobs), read, shuffled)
+
+
+def most_rows_held(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most rows that one task put out, among the tasks that built a hash table or sorted."""
+    _, stages = _jobs_and_stages(spark, action)
+    store, most = spark.sparkContext._jsc.sc().statusStore(), 0
+    for stage in stages:
+        if stage.peakExecutionMemory():
+            tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+            for index in range(tasks.size()):
+                task = tasks.apply(index).taskMetrics().get()
+                most = max(most, task.shuffleWriteMetrics().recordsWritten() + task.outputMetrics().recordsWritten())
+    return most
+
+
+def _jobs_and_stages(spark: SparkSession, action: Callable[[], object]) -> tuple[list[int], list]:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -26,5 +45,4 @@ def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = tracker.getJobIdsForGroup(group)
     stages = list(map(store.lastStageAttempt, {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}))
-    read, shuffled = sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
-    return Work(len(jobs), read, shuffled)
+    return jobs, stages

@@ -15,10 +15,12 @@ from tillroll.storage.workspace import materialize
 SIEVE_WORD_BITS = 19
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", partitions: int | None = None
+) -> DataFrame:
     """`rows.join(table, on, how)` for an inner, left, left_semi or left_anti join.
 
-    A table whose size allows it is broadcast. Otherwise this is a `salted_join`.
+    A table whose size allows it is broadcast. Otherwise this is a `salted_join`, in `partitions` if given.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
@@ -29,35 +31,46 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     table = with_true_size(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how, partitions=partitions)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", even_rows: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    even_rows: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """A join in which each key that would overfill a partition is spread over as many as it needs.
 
     That goes for the keys of the rows and, in an inner join, for those of the table. With `even_rows`
     the rows are known to have no such key, which spares them the pass that looks for one.
+    `partitions` replaces the session's number of shuffle partitions, and Spark does not merge them.
     """
     # Equal keys of different types hash differently, so their skew is left to Spark's adaptive execution.
     if rows.select(*keys).dtypes != table.select(*keys).dtypes:
         return rows.join(table, keys, how)
-    in_rows = {} if even_rows else hot_keys(rows, keys)
-    in_table, salts = hot_keys(table, keys) if how == "inner" else {}, []
+    in_rows = {} if even_rows else hot_keys(rows, keys, partitions)
+    in_table, salts = hot_keys(table, keys, partitions) if how == "inner" else {}, []
     if in_rows:
         salts.append("_rowSalt")
         rows, table = _salted(rows, table, keys, in_rows, salts[-1])
     if in_table:
         salts.append("_tableSalt")
         table, rows = _salted(table, rows, keys, in_table, salts[-1])
+    if partitions:
+        rows, table = (side.repartition(partitions, *keys, *salts) for side in (rows, table))
     return rows.join(table, [*keys, *salts], how).drop(*salts)
 
 
-def lookup_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_null_safe(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", partitions: int | None = None
+) -> DataFrame:
     """`lookup` for keys in which null is a value like any other."""
     key = F.struct(*on)
-    return lookup(rows.withColumn("_key", key), table.withColumn("_key", key).drop(*on), "_key", how).drop("_key")
+    keyed = table.withColumn("_key", key).drop(*on)
+    return lookup(rows.withColumn("_key", key), keyed, "_key", how, partitions).drop("_key")
 
 
 def within_range(stored: DataFrame, entries: DataFrame, key: str) -> DataFrame:

@@ -6,7 +6,7 @@ They only ever choose between plans with the same result.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,12 @@ SAMPLED_PER_HOT_KEY = 200
 # Rows take roughly this many times more room in a shuffle than in a columnar file.
 SHUFFLE_GROWTH = 4
 
+# How much stored input a task may hold in a hash table or a sort, where sales take some fifty times more room.
+TASK_INPUT_SETTING = "spark.tillroll.task.inputBytes"
+DEFAULT_TASK_INPUT = "4m"
+# Only spark.sql.shuffle.partitions takes a shuffle beyond this number.
+MAX_SIZED_PARTITIONS = 100_000
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within spark.sql.autoBroadcastJoinThreshold."""
@@ -34,9 +40,7 @@ def fits_one_task(rows: DataFrame) -> bool:
 
     No key of so small an input can overload a task, so looking for skew would only cost time.
     """
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(_size(leaves.apply(index)) for index in range(leaves.size()))
-    return size * SHUFFLE_GROWTH <= bytes_per_task(rows)
+    return _input_size(rows) * SHUFFLE_GROWTH <= bytes_per_task(rows)
 
 
 def bytes_per_task(rows: DataFrame) -> int:
@@ -62,12 +66,26 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sized_partitions(rows: DataFrame) -> int | None:
+    """The partitions that keep each task's share of what `rows` reads within spark.tillroll.task.inputBytes.
+
+    None where the tasks that Spark makes by itself are that small already, or the input's size is unknown.
+    """
+    size, partitions = _input_size(rows), shuffle_partitions(rows)
+    if size >= _bytes_setting(rows, "spark.sql.defaultSizeInBytes", str(2**63 - 1)):
+        return None
+    needed = math.ceil(size / _bytes_setting(rows, TASK_INPUT_SETTING, DEFAULT_TASK_INPUT))
+    if needed <= min(partitions, rows.sparkSession.sparkContext.defaultParallelism):
+        return None
+    return max(partitions, min(needed, MAX_SIZED_PARTITIONS))
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """A number that stands for the key, also where it is null, composite or very long."""
     return F.xxhash64(*keys)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> dict[int, int]:
     """The `key_hash` of each key that would overfill a shuffle partition, with the partitions it needs.
 
     There are fewer such keys than partitions. They are found in a sample of the key columns,
@@ -75,7 +93,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """
     if fits_one_task(rows):
         return {}
-    partitions = shuffle_partitions(rows)
+    partitions = partitions or shuffle_partitions(rows)
     min_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     fraction = min(1.0, SAMPLED_PER_HOT_KEY / min_rows)
 
@@ -85,15 +103,35 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: math.ceil(count / fair_share) for key, count in counts.items() if count > fair_share}
 
 
-def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def split_hot(
+    rows: DataFrame, keys: Sequence[str], partitions: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of hot keys or None if there are none."""
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows, keys, partitions)
     if not hot:
         return rows, None
     is_hot = key_hash(keys).isin(list(hot))
     return rows.where(~is_hot), rows.where(is_hot)
 
 
+def fold_per_key(
+    rows: DataFrame, key: str, fold: Callable[[DataFrame], DataFrame], partitions: int | None
+) -> DataFrame:
+    """`fold(rows)` for a grouping by `key` and more, which leaves nearly as many groups as there are rows.
+
+    Folding before the shuffle would gain nothing, and would hold all that a task reads in memory.
+    So the rows are shuffled once, by key. Only those of hot keys are folded where they are read.
+    """
+    ordinary, hot = split_hot(rows, [key], partitions)
+    folded = fold(ordinary.repartition(partitions, key) if partitions else ordinary.repartition(key))
+    return folded if hot is None else folded.unionByName(fold(hot))
+
+
+def _input_size(rows: DataFrame) -> int:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_size(leaves.apply(index)) for index in range(leaves.size()))
+
+
 def _size(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 

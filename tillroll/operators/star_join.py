@@ -6,7 +6,7 @@ whose key a dimension repeats counts once per repeat.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import MEASURES, sums
 from tillroll.operators.joins import lookup, salted_join
-from tillroll.operators.sizing import fits_broadcast
+from tillroll.operators.sizing import fits_broadcast, fold_per_key, sized_partitions
 from tillroll.sources.star import Star
 
 
@@ -74,6 +74,27 @@ def joined_totals(
     best seller then brings no more rows to the shuffle than any other product. In an inner join,
     a key with very many different descriptions is spread over several tasks.
     """
+    return fold_sales(sales, by, lambda rows: _weighted_totals(rows, dimensions, by, measures, greatest, how))
+
+
+def fold_sales(sales: DataFrame, by: Sequence[str], fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`fold(sales)` for a grouping by the columns `by`.
+
+    Groups per store and product are nearly as many as the sales. Large sales are therefore dealt
+    out by product first, to as many tasks as their size takes.
+    """
+    partitions = sized_partitions(sales) if {"storeId", "productId"} <= set(by) else None
+    return fold_per_key(sales, "productId", fold, partitions) if partitions else fold(sales)
+
+
+def _weighted_totals(
+    sales: DataFrame,
+    dimensions: dict[str, DataFrame],
+    by: Sequence[str],
+    measures: Sequence[str],
+    greatest: Sequence[str],
+    how: str,
+) -> DataFrame:
     aggregates = [*sums(*measures), *(F.max(column).alias(column) for column in greatest)]
     rows = sales
     for position, (key, dimension) in enumerate(dimensions.items()):

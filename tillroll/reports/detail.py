@@ -11,8 +11,8 @@ from tillroll.functions.keys import PRODUCT_ATTRIBUTES, REPORT_HEAD, REPORT_ROW,
 from tillroll.functions.measures import MEASURES, sums
 from tillroll.operators.calendar import report_days
 from tillroll.operators.joins import lookup_null_safe
-from tillroll.operators.sizing import materialize_if_large
-from tillroll.operators.star_join import in_divisions, joined_sales, on_days, star_totals
+from tillroll.operators.sizing import materialize_if_large, sized_partitions
+from tillroll.operators.star_join import fold_sales, in_divisions, joined_sales, on_days, star_totals
 from tillroll.sources.layouts import SALE_COLUMNS
 from tillroll.sources.star import Star
 from tillroll.sources.warehouse import Warehouse
@@ -21,7 +21,8 @@ from tillroll.storage.workspace import new_folder, write_table
 
 def store_product_totals(sales: DataFrame, calendar: DataFrame, period: Sequence[str]) -> DataFrame:
     """Net sales and units per store, product and the calendar columns of `period`."""
-    return on_days(sales, report_days(calendar)).groupBy("storeId", *period, "productId").agg(*sums(*MEASURES))
+    days, cell = report_days(calendar), ["storeId", *period, "productId"]
+    return fold_sales(sales, cell, lambda rows: on_days(rows, days).groupBy(*cell).agg(*sums(*MEASURES)))
 
 
 def drill_down(star: Star) -> DataFrame:
@@ -29,7 +30,7 @@ def drill_down(star: Star) -> DataFrame:
     parts = materialize_if_large(star_totals(star, report_days(star.calendar), [*REPORT_ROW, "storeId", "productId"]))
     # One report row can hold most of the parts, so its total is joined on rather than taken from a window.
     wholes = parts.groupBy(*REPORT_ROW).agg(F.sum("salesUnits").alias("rowUnits")).withColumn("uniqueKey", unique_key())
-    return lookup_null_safe(parts, wholes, REPORT_ROW).select(
+    return lookup_null_safe(parts, wholes, REPORT_ROW, partitions=sized_partitions(parts)).select(
         *REPORT_HEAD, "storeId", "productId", *MEASURES, F.try_divide("salesUnits", "rowUnits").alias("unitShare")
     )
 
