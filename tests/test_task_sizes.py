@@ -7,6 +7,7 @@ import pytest
 from tests.comparison import assert_matches_sql
 from tests.rows import write_parquet
 from tests.work import most_rows_held
+from tillroll.loading import quarantine
 from tillroll.operators.sizing import HOT_ROWS_SETTING
 from tillroll.plain_sql import plain_sql
 from tillroll.reports import detail
@@ -18,6 +19,7 @@ SALES, PRODUCTS, STORES, TASKS = 40_000, 2003, 47, 20
 JOBS = [
     detail.yearly_store_product_drilldown,
     detail.store_week_product_totals,
+    quarantine.sales_deduplicate,
 ]
 
 

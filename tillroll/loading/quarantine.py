@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import run_together
-from tillroll.operators.sizing import split_hot
+from tillroll.operators.sizing import fold_per_key, sized_partitions
 from tillroll.sources.layouts import SALE_COLUMNS, SALES
 from tillroll.sources.warehouse import Warehouse
 from tillroll.storage.workspace import new_folder, write_table
@@ -42,11 +42,10 @@ def latest_versions(sales: DataFrame) -> DataFrame:
 
     Ties go to the greatest values in column order, so the choice does not depend on row order.
     Nearly all ids occur once, so folding rows before a shuffle would gain nothing: they are
-    shuffled once, by id. Only the rows of a hot id are folded per version first.
+    shuffled once, by id, into as many tasks as their size takes. Only the rows of a hot id are
+    folded per version first.
     """
-    ordinary, hot = split_hot(sales.where(F.isnotnull("saleId")), ["saleId"])
-    latest = _fold_versions(ordinary.repartition("saleId"))
-    return latest if hot is None else latest.unionByName(_fold_versions(hot))
+    return fold_per_key(sales.where(F.isnotnull("saleId")), "saleId", _fold_versions, sized_partitions(sales))
 
 
 def typed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
