@@ -20,6 +20,8 @@ JOBS = [
     detail.yearly_store_product_drilldown,
     detail.store_week_product_totals,
     quarantine.sales_deduplicate,
+    detail.enriched_sales,
+    quarantine.sales_load_quarantine,
 ]
 
 
@@ -31,6 +33,8 @@ def large_dir(spark, tmp_path_factory):
     sale = ["sale", "1D", "1", f"sale % {STORES}", "sale % 2", f"string(sale % {PRODUCTS})", "timestamp_seconds(id)"]
     sales = ids.selectExpr(*sale).toDF(*(field.stored for field in layouts.SALE_HISTORY.fields))
     sales.write.parquet(f"{folder}/sale_history.parquet")
+    export = sales.select(*(sales[field.stored].cast("string") for field in layouts.SALES.fields))
+    export.write.parquet(f"{folder}/raw_sales.parquet")
     products = [(str(key), "SHOES", None, None) for key in range(PRODUCTS)]
     write_parquet(folder / "products.parquet", layouts.PRODUCTS, products)
     write_parquet(folder / "calendar_days.parquet", layouts.CALENDAR, [(0, 1, 2024, 1), (1, 2, None, 1)])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import run_together
-from tillroll.operators.sizing import fold_per_key, sized_partitions
+from tillroll.operators.sizing import fold_per_key, in_sized_tasks, sized_partitions
 from tillroll.sources.layouts import SALE_COLUMNS, SALES
 from tillroll.sources.warehouse import Warehouse
 from tillroll.storage.workspace import new_folder, write_table
@@ -55,7 +55,7 @@ def typed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_load_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Type the sales export, load the usable rows and quarantine the others."""
-    loaded = load_export(Warehouse(spark, data_dir).raw_sales(), output or new_folder(spark, "load"))
+    loaded = load_export(in_sized_tasks(Warehouse(spark, data_dir).raw_sales()), output or new_folder(spark, "load"))
     return loaded.select(*SALE_COLUMNS, "reason")
 
 

@@ -27,6 +27,8 @@ TASK_INPUT_SETTING = "spark.tillroll.task.inputBytes"
 DEFAULT_TASK_INPUT = "4m"
 # Only spark.sql.shuffle.partitions takes a shuffle beyond this number.
 MAX_SIZED_PARTITIONS = 100_000
+# Neighbouring rows compress well together, so they are dealt out in runs of 2^8.
+RUN_BITS = 8
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -80,6 +82,16 @@ def sized_partitions(rows: DataFrame) -> int | None:
     return max(partitions, min(needed, MAX_SIZED_PARTITIONS))
 
 
+def in_sized_tasks(stored: DataFrame) -> DataFrame:
+    """A table dealt out evenly to its `sized_partitions`, ahead of a write into folders, which sorts each task's rows.
+
+    Rows are dealt by position, so pass them as read from their files: a retried task must find the same order.
+    """
+    partitions = sized_partitions(stored)
+    run = F.shiftright(F.monotonically_increasing_id(), RUN_BITS)
+    return stored.repartition(partitions, run) if partitions else stored
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """A number that stands for the key, also where it is null, composite or very long."""
     return F.xxhash64(*keys)

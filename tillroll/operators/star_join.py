@@ -43,9 +43,9 @@ def under_channels(rows: DataFrame, stores: DataFrame) -> DataFrame:
 
 def joined_sales(star: Star, days: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """One row per sale and matching day, store and product, with the named dimension attributes."""
-    rows = star.sales
+    rows, partitions = star.sales, sized_partitions(star.sales)
     for key, dimension in _dimensions(star, days).items():
-        rows = lookup(rows, dimension.select(key, *_offered(dimension, key, attributes)), key)
+        rows = lookup(rows, dimension.select(key, *_offered(dimension, key, attributes)), key, partitions=partitions)
     return rows
 
 

@@ -11,7 +11,7 @@ from tillroll.functions.keys import PRODUCT_ATTRIBUTES, REPORT_HEAD, REPORT_ROW,
 from tillroll.functions.measures import MEASURES, sums
 from tillroll.operators.calendar import report_days
 from tillroll.operators.joins import lookup_null_safe
-from tillroll.operators.sizing import materialize_if_large, sized_partitions
+from tillroll.operators.sizing import fits_broadcast, in_sized_tasks, materialize_if_large, sized_partitions
 from tillroll.operators.star_join import fold_sales, in_divisions, joined_sales, on_days, star_totals
 from tillroll.sources.layouts import SALE_COLUMNS
 from tillroll.sources.star import Star
@@ -61,8 +61,12 @@ def yearly_store_product_drilldown(spark: SparkSession, data_dir: str) -> DataFr
 
 def enriched_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one wide Parquet table of sales with all their attributes, one folder per year."""
+    star = Warehouse(spark, data_dir).star()
+    # A join to products that are too many to broadcast deals the sales out by itself.
+    if fits_broadcast(star.products):
+        star = star.with_sales(in_sized_tasks(star.sales.select(*SALE_COLUMNS)))
     # Each task writes its own files: a shuffle by year would put a whole year into one task.
-    return write_table(enrich(Warehouse(spark, data_dir).star()), output or new_folder(spark, "enriched"), ["year"])
+    return write_table(enrich(star), output or new_folder(spark, "enriched"), ["year"])
 
 
 def division_sales_extract(
