@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "2",
+        # Work is counted from the status store, which once it is full drops skipped stages at once.
+        "spark.ui.retainedStages": "100000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
