@@ -48,7 +48,7 @@ def test_no_task_holds_much_more_than_its_share(spark, large_dir, tmp_path, job,
     stored = sum(file.stat().st_size for file in large_dir.glob("sale_history.parquet/*.parquet"))
     session = spark.newSession()
     session.conf.set(TASK_INPUT, str(stored // TASKS))
-    session.conf.set(HOT_ROWS_SETTING, "200")
+    session.conf.set(HOT_ROWS_SETTING, str(SALES // TASKS))
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     # Stored results are read back file by file, however many cores there are.

@@ -25,8 +25,10 @@ def most_rows_held(spark: SparkSession, action: Callable[[], object]) -> int:
     """The most rows that one task put out, among the tasks that built a hash table or sorted."""
     _, stages = _jobs_and_stages(spark, action)
     store, most = spark.sparkContext._jsc.sc().statusStore(), 0
+    # Either takes a whole page of memory, unlike the small broadcast tables that rows only stream past.
+    page = spark.sparkContext._jsc.sc().env().memoryManager().pageSizeBytes()
     for stage in stages:
-        if stage.peakExecutionMemory():
+        if stage.peakExecutionMemory() >= page:
             tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
             for index in range(tasks.size()):
                 task = tasks.apply(index).taskMetrics().get()
