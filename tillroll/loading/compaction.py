Read the table less often in sales_table_compaction

Symptom: sales_table_compaction passed over the whole sales table nine times to merge and compact it.
Evidence: 49,493,032 rows read for 5,308,545 rows out; one pass sampled keys for a join that replace() threw away, one counted the rows and one found each file's id range.
Fix: replace() no longer looks up the rows that it drops, and the count and the ranges come from the Parquet footers; only ranges with a null id are still read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 915 -> 698 s, shuffle 2.97 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 3.63 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 1042 -> 1042 MB; at 6 GB of input CPU 4906 -> 3661 s, shuffle 26.81 -> 26.81 GB, spill 0.00 -> 0.00 GB, read 27.61 -> 25.08 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 474 -> 474 MB; with hot keys, at 1 GB of input CPU 908 -> 709 s, shuffle 3.04 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 3.74 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 1076 -> 1076 MB.

@@ -27,7 +27,7 @@ def compact_sales(sales: SalesTable) -> list[str]:
     Once the new table stands, the replaced files that were written through `sales` are removed.
     Those of earlier runs stay, and their folders are returned for whoever operates the table.
     """
-    sales.table.compact_by_id(files_for(sales.table.read().count()))
+    sales.table.compact_by_id(files_for(sales.table.count()))
     return sales.table.drop_replaced()
 
 

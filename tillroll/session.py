@@ -23,6 +23,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_copy(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with further settings, which jobs that share the original do not see."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, and put back what was there before."""

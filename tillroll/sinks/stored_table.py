@@ -6,13 +6,14 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators.id_ranges import id_or_lowest, in_id_order, ranges_holding
 from tillroll.operators.joins import find_stored, lookup
 from tillroll.operators.sizing import fits_broadcast
+from tillroll.session import session_copy
 from tillroll.storage.files import Storage, literal_path
 from tillroll.storage.workspace import materialize
 
@@ -20,6 +21,15 @@ BLOCK, RANGE = "keyBlock", "keyRange"
 # However large a table is and however scattered its ids are, it has no more blocks or ranges than this.
 MAX_BLOCKS = 4096
 
+# Only Spark's newer Parquet reader takes counts, minima and maxima from the files' footers,
+# and per folder of a mixed-case name only if names are case-sensitive.
+FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.sql.caseSensitive": "true",
+}
+WITH_STATISTICS = {"parquet.column.statistics.enabled": "true"}
+
 
 class Blocks(NamedTuple):
     """How a table is divided: the `key` by which it is searched, and the number of a row's block.
@@ -92,6 +102,10 @@ class StoredTable:
         """The table as it is now; later updates do not change the returned rows."""
         return self._read(self._current().parts)
 
+    def count(self) -> int:
+        """The number of rows, as the files' footers give it."""
+        return StoredTable(session_copy(self.spark, FROM_FOOTERS), self.path, self.schema).read().count()
+
     def near(self, entries: DataFrame) -> DataFrame:
         """The rows of the blocks and ranges into which the entries' keys fall."""
         return self._read(self._touched(self._current(), entries))
@@ -118,18 +132,23 @@ class StoredTable:
 
     def replace(self, keys: DataFrame, rows: DataFrame, batch: int | None = None) -> None:
         """Take out every row that has one of the `keys`, and put `rows` in."""
-        self.rewrite(keys, lambda _: rows, batch)
+        self.rewrite(keys, rows, batch)
 
-    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], batch: int | None = None) -> None:
-        """Put in the place of the rows that have one of the `keys` what `change` makes of exactly those rows."""
+    def rewrite(
+        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame] | DataFrame, batch: int | None = None
+    ) -> None:
+        """Put in the place of the rows that have one of the `keys` what `change` makes of exactly those rows.
+
+        New rows that do not depend on the old ones may be given as they are, which spares the search for those.
+        """
         if self.is_done(batch):
             return
         before, key = self._current(), self.blocks.key
         keys = keys.select(key) if fits_broadcast(keys.select(key)) else materialize(keys.select(key).distinct())
         touched = self._touched(before, keys)
         stored = self._read(touched)
-        changed = self._gathered(change(lookup(stored, keys, key, "left_semi").select(*self.schema.names)))
-        written = self._write(self._placed(lookup(stored, keys, key, "left_anti")).union(changed))
+        new = change(lookup(stored, keys, key, "left_semi").select(*self.schema.names)) if callable(change) else change
+        written = self._write(self._placed(lookup(stored, keys, key, "left_anti")).union(self._gathered(new)))
         self._commit(before, [*sorted(set(before.parts) - set(touched)), *written], batch)
 
     def compact(self, key: str) -> None:
@@ -146,9 +165,8 @@ class StoredTable:
         """
         key, path = self.blocks.key, self._storage.make_folder(f"{self.path}/data")
         ordered = in_id_order(self.read(), key, files, RANGE, MAX_BLOCKS)
-        ordered.write.mode("append").partitionBy(RANGE).parquet(path)
-        written = self.spark.read.schema(ordered.schema).parquet(literal_path(path))
-        ends = written.groupBy(RANGE).agg(F.min(id_or_lowest(key)), F.max(id_or_lowest(key))).collect()
+        ordered.write.mode("append").options(**WITH_STATISTICS).partitionBy(RANGE).parquet(path)
+        ends = self._range_ends(path, ordered.schema)
         ranges = {f"{path.rpartition('/')[2]}/{RANGE}={number}": (low, high) for number, low, high in ends}
         self._commit(self._current()._replace(ranges=ranges), sorted(ranges), None)
 
@@ -165,6 +183,19 @@ class StoredTable:
     def _block(self) -> Column:
         return F.coalesce(self.blocks.number, F.lit(-1)).alias(BLOCK)
 
+    def _range_ends(self, path: str, schema: StructType) -> list[Row]:
+        """The number, the lowest id and the highest id of each range in a compacted folder.
+
+        Footers give no ends for a row group of null ids only, so the ranges that hold a null id are read.
+        """
+        key = self.blocks.key
+        written = session_copy(self.spark, FROM_FOOTERS).read.schema(schema).parquet(literal_path(path))
+        counts = written.groupBy(RANGE).agg(F.count("*"), F.count(key)).collect()
+        has_nulls = F.col(RANGE).isin([number for number, rows, ids in counts if ids < rows])
+        noted = written.where(~has_nulls).groupBy(RANGE).agg(F.min(key), F.max(key))
+        read = written.where(has_nulls).groupBy(RANGE).agg(F.min(id_or_lowest(key)), F.max(id_or_lowest(key)))
+        return noted.union(read).collect()
+
     def _touched(self, version: Version, entries: DataFrame) -> list[str]:
         """The folders of the entries' blocks and ranges, and any that was written before the table had blocks."""
         in_ranges = ranges_holding(entries, self.blocks.key, version.ranges)
