@@ -10,8 +10,11 @@ from pyspark.errors import StreamingQueryException
 from tests.comparison import assert_same_rows
 from tests.rows import STORES, at, frame, star_of, write_parquet
 from tests.stops import Stopped, stopped_before
+from tests.work import work_of
+from tillroll.functions.csv_lines import BYTE_ORDER_MARK
 from tillroll.reports.weekly import weekly_report
-from tillroll.sources.layouts import PRODUCT_CHANGES
+from tillroll.sources.feeds import under_headers
+from tillroll.sources.layouts import PRODUCT_CHANGES, SALES
 from tillroll.sources.star import Dimensions
 from tillroll.streaming.base import StreamJob
 from tillroll.streaming.changes import CorrectedTotals, QuickVoids, RollingChannelSales, StoreActivity
@@ -116,6 +119,55 @@ def test_a_file_with_a_wrong_header_is_quarantined_and_the_others_load(spark, tm
     assert refused.faultyFile.endswith("/reordered") and refused.original[:2] == ("9", "2")
 
 
+def test_intake_reads_a_batch_once(spark, tmp_path):
+    job, read = SalesIntake(spark, str(tmp_path / "job"), dimensions(spark)), []
+    apply = job.apply
+    job.apply = lambda rows, batch: read.append(work_of(spark, lambda: apply(rows, batch)).rows_read)
+    for name in ("one", "other"):
+        deliver(job, tmp_path / "feed" / name, "1,5,1,10,1,001\n2,5,1,99,1,001\n" * 500)
+    tally = job.catch_up(job.watch(str(tmp_path / "feed")))
+    assert_same_rows(tally, [(1, "accepted", 1000, 5000.0, 1000), (1, "unknown_store", 1000, 5000.0, 1000)])
+    assert 2000 <= sum(read) < 2200
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_only_the_first_record_of_a_file_is_its_header(any_spark, tmp_path, multi_line):
+    # Made up for the test, and spoiled on purpose.
+    header, sale = ",".join(SALES.names) + "\n", "1,5,1,10,1,001\n"
+    files = {
+        "empty": "",
+        "bare": header,
+        "marked": BYTE_ORDER_MARK + header.upper() + sale,
+        "joined": header + sale + header + sale + ",,,,,\n" + "2,5\n",
+        "headless": sale + " 3,5.0,1,10,1,001\n" + header,
+    }
+    (tmp_path / "feed").mkdir()
+    for name, text in files.items():
+        (tmp_path / "feed" / name).write_bytes(text.encode())
+    job = SalesIntake(any_spark, str(tmp_path / "job"), dimensions(any_spark))
+    job.catch_up(job.watch(str(tmp_path / "feed"), multi_line=multi_line))
+
+    assert_same_rows(job.table.read(), [(1, 5.0, 1, 10, 1, "001")] * 3)
+    kept = ("saleId", "productId", "outcome", "original.saleId", "substring_index(faultyFile, '/', -1)")
+    assert_same_rows(
+        job.quarantine.read().selectExpr(*kept).collect(),
+        [
+            (None, "productId", "missing_value", "saleId", None),
+            (None, None, "missing_value", None, None),
+            (2, None, "missing_value", "2", None),
+            (None, None, "bad_header", " 3", "headless"),
+            (None, None, "bad_header", "saleId", "headless"),
+        ],
+    )
+
+
+def test_headers_are_found_where_none_are_given(spark):
+    sale = ("1", "5", "1", "10", "1", "001")
+    records = [(*SALES.names, ("a", 0)), (*sale, ("a", 64)), (*sale, ("b", 0)), (*sale, ("b", 0)), (*sale, ("c", 64))]
+    batch = frame(spark, f"{SALES.text_schema}, source struct<file string, start bigint>", records).coalesce(1)
+    assert_same_rows(under_headers(batch, SALES), [(*sale, None), (*sale, "b"), (*sale, "c")])
+
+
 def test_sales_pass_once_also_across_restarts(any_spark, tmp_path):
     sale, repriced, bare = (1, 0.0, 1, 10, 1, "001"), (1, 9.0, 1, 10, 1, "001"), (2, *[None] * 5)
     unidentified = (None, *sale[1:])

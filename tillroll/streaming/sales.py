@@ -13,7 +13,7 @@ from tillroll.functions.measures import MEASURES, totals
 from tillroll.quality.integrity import UNKNOWN_KEYS, flag_unknown_keys
 from tillroll.reports.weekly import WEEKLY_SCHEMA, add_reports, weekly_report
 from tillroll.sinks.stored_table import Blocks, StoredTable
-from tillroll.sources.feeds import FILES_PER_BATCH, csv_feed, under_headers
+from tillroll.sources.feeds import FILES_PER_BATCH, RECORD_PLACE, csv_feed, find_headers, numbered, under_headers
 from tillroll.sources.layouts import SALE_COLUMNS, SALES
 from tillroll.sources.star import Dimensions
 from tillroll.storage.workspace import cached, materialize
@@ -56,19 +56,27 @@ class SalesIntake(StreamJob):
         """A row is refused for the first fault found: its file's header, a missing value, or an unknown key.
 
         Under a wrong header no value can be trusted, so such a row keeps only its text and its file's name.
+        Only a batch that has such a file is read again for that text.
         """
-        typed = SALES.typed_with_original(under_headers(rows, SALES), "faultyFile")
+        typed = SALES.typed_with_original(numbered(rows), *RECORD_PLACE)
         flagged = flag_unknown_keys(self.dimensions.with_sales(typed))
         refusal = F.coalesce(
-            F.when(F.isnotnull("faultyFile"), "bad_header"),
             F.when(reduce(or_, map(F.isnull, SALE_COLUMNS)), "missing_value"),
             *(F.when(F.col(flag), reason) for flag, reason in UNKNOWN_KEYS.items()),
         )
-        values = (F.when(F.isnull("faultyFile"), F.col(name)).alias(name) for name in SALE_COLUMNS)
         original = F.when(refusal.isNotNull(), F.col("original")).alias("original")
-        with cached(flagged.select(*values, refusal.alias("outcome"), original, "faultyFile")) as checked:
-            refused = F.isnotnull("outcome")
-            parts = {self.table: checked.where(~refused), self.quarantine: checked.where(refused)}
+        with cached(flagged.select(*SALE_COLUMNS, refusal.alias("outcome"), original, *RECORD_PLACE)) as checked:
+            # A header has no numbers, so it is refused and keeps its text. Looking for it also fills the cache,
+            # which the two appends would otherwise both compute.
+            headers = find_headers(checked.select("original.*", *RECORD_PLACE), SALES)
+            trusted = checked.where(~headers.opens_file & ~headers.in_faulty_file)
+            untrusted = under_headers(rows, SALES, headers).where(F.isnotnull("faultyFile"))
+            texts = untrusted.withColumns({"outcome": F.lit("bad_header"), "original": F.struct(*SALE_COLUMNS)})
+            refused = trusted.where(F.isnotnull("outcome"))
+            parts = {
+                self.table: trusted.where(F.isnull("outcome")),
+                self.quarantine: refused.unionByName(texts.drop(*SALE_COLUMNS), allowMissingColumns=True),
+            }
             run_together(self.spark, lambda table: table.append(parts[table], batch), parts)
 
     def appended_tables(self) -> dict[StoredTable, str]:
