@@ -11,6 +11,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.rows import data_files, spec_text
+from tests.work import work_of
 from tillroll.functions.csv_lines import BYTE_ORDER_MARK
 from tillroll.plans.object_store import run_bucket_job
 from tillroll.plans.report_job import ReportJob, RunOptions, run_job
@@ -166,6 +167,54 @@ def test_a_limit_on_lost_sales_stops_the_report(spark, folder):
     assert_same_rows(summary(run_job(spark, write_spec(folder, divisions=["GEAR"]), max_lost=0.45)), [GEAR])
 
 
+def test_a_limit_on_lost_sales_takes_no_second_reading_of_the_exports(any_spark, folder):
+    (folder / "in" / "sales.csv").write_text(EXPORTS["sales.csv"] + "8,1,1,7,100,001\n" * 3000)
+    unsold = "".join(f"p{number},GEAR,ADULT,SWIM\r\n" for number in range(1000))
+    (folder / "in" / "product.csv").write_text(EXPORTS["product.csv"] + unsold, newline="")
+    work = work_of(any_spark, lambda: run_job(any_spark, write_spec(folder), multi_line=True, max_lost=0.1))
+    assert 4000 <= work.rows_read < 4200
+
+
+def test_losses_are_counted_over_null_and_repeated_keys(any_spark, folder):
+    # Made up for the test: an empty, a short and a repeated sale, and dimension rows that repeat or lack their key.
+    added = {
+        "sales.csv": ",,,,,\n7,1\n8,1,1,,100,001\n9,1,1,7,100,\n6,-4,-1,8,100,002\n",
+        "calendar.csv": ",1,2024,2\r\n",
+        "store.csv": "DE,,8,\r\nFR,,,Shop\r\n",
+        "product.csv": "001,SHOES,YOUTH, TRAIL\r\n,GEAR,,\r\n",
+    }
+    for name, lines in added.items():
+        (folder / "in" / name).write_bytes((EXPORTS[name] + lines).encode())
+    report = run_job(any_spark, write_spec(folder), retail_weeks=True, multi_line=True, max_lost=0.6)
+    assert_same_rows(summary(report), [(*SHOES[:3], 61.0, 6), (*GEAR[:3], -16.0, -4)])
+    assert json.loads((folder / "out" / "_losses.json").read_text()) == {"salesRows": 12, "lostRows": 7}
+
+
+def test_an_export_without_sales_loses_none(spark, folder):
+    (folder / "in" / "sales.csv").write_text(EXPORTS["sales.csv"].splitlines(keepends=True)[0])
+    assert run_job(spark, write_spec(folder), max_lost=0.0).isEmpty()
+    assert json.loads((folder / "out" / "_losses.json").read_text()) == {"salesRows": 0, "lostRows": 0}
+
+
+def test_parsed_exports_take_no_memory_and_are_released_also_after_a_refusal(spark, folder, monkeypatch):
+    def memory_by_table() -> dict[int, int]:
+        return {table.id(): table.memSize() for table in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    before, during, write = memory_by_table(), {}, ReportFiles.write
+
+    def look_and_write(files, report):
+        during.update(memory_by_table())
+        write(files, report)
+
+    monkeypatch.setattr(ReportFiles, "write", look_and_write)
+    with pytest.raises(SalesLostError):
+        run_job(spark, write_spec(folder), max_lost=0.4)
+    assert memory_by_table().keys() <= before.keys()
+    run_job(spark, write_spec(folder), max_lost=0.45)
+    assert {size for table, size in during.items() if table not in before} == {0}
+    assert memory_by_table().keys() <= before.keys()
+
+
 def test_an_export_without_a_column_is_refused(spark, folder):
     (folder / "in" / "store.csv").write_text("storeid,country\n7,NL\n")
     with pytest.raises(MissingColumnError, match="store table lacks: channel"):

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import warnings
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass, replace
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.calendar import unambiguous_days
@@ -16,8 +18,10 @@ from tillroll.quality.integrity import limit_losses
 from tillroll.reports.delivery import deliver_per_key
 from tillroll.reports.weekly import on_retail_weeks, weekly_report
 from tillroll.reports.yearly import yearly_report
+from tillroll.session import default_settings
 from tillroll.sinks.report_files import ReportFiles
 from tillroll.sources.exports import Exports, read_exports
+from tillroll.sources.star import Star
 from tillroll.storage.files import Storage
 
 REPORTS = {"Weekly": weekly_report, "Yearly": yearly_report}
@@ -31,6 +35,9 @@ OPTION_MEMBERS = {
 }
 LOSSES_FILE = "_losses.json"
 
+# Choosing an encoding for every cached column takes longer than parsing the sales again would.
+PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -38,8 +45,8 @@ class RunOptions:
 
     `retail_weeks` reports on inferred retail years and weeks. `file_per_key` gives every
     business key a file of its own. `multi_line` allows line breaks inside quoted values.
-    With `max_lost`, a further pass first makes sure that no greater share of all sales has
-    an unknown key or lies outside the report's weeks, and its counts go beside the report.
+    With `max_lost`, the job first makes sure that no greater share of all sales has an
+    unknown key or lies outside the report's weeks, and the counts go beside the report.
     """
 
     retail_weeks: bool = False
@@ -87,9 +94,10 @@ class ReportJob:
         star = read_exports(spark, self.exports, options.multi_line)
         if options.retail_weeks:
             star = on_retail_weeks(replace(star, calendar=unambiguous_days(star.calendar)))
-        losses = None if options.max_lost is None else limit_losses(star, options.max_lost)
-        report = REPORTS[self.granularity](only_divisions(star, self.divisions))
-        written = deliver_per_key(report, self.output) if options.file_per_key else self.output.deliver(report)
+        with nullcontext(star) if options.max_lost is None else _parsed_once(star) as star:
+            losses = None if options.max_lost is None else limit_losses(star, options.max_lost)
+            report = REPORTS[self.granularity](only_divisions(star, self.divisions))
+            written = deliver_per_key(report, self.output) if options.file_per_key else self.output.deliver(report)
         if losses:
             Storage(spark, self.output.options).create_text(f"{self.output.path}/{LOSSES_FILE}", json.dumps(losses))
         return written
@@ -110,3 +118,16 @@ def read_spec(spark: SparkSession, spec_path: str) -> str:
 def run_job(spark: SparkSession, spec_path: str, **choices) -> DataFrame:
     """Run the report job that the JSON file at `spec_path` describes. `choices` are those of `ReportJob.run`."""
     return ReportJob.from_spec(read_spec(spark, spec_path)).run(spark, **choices)
+
+
+@contextmanager
+def _parsed_once(star: Star) -> Iterator[Star]:
+    """The columns that both the count of losses and the report need, kept for the length of a block.
+
+    They lie on the executors' disks only, so that sales of any size take no memory from the joins.
+    """
+    sales, calendar = star.sales.drop("saleId"), star.calendar.drop("dayOfMonth")
+    with default_settings(sales.sparkSession, PLAIN_CACHE), ExitStack() as kept:
+        for table in (sales, calendar, star.products):
+            kept.callback(table.persist(StorageLevel.DISK_ONLY).unpersist)
+        yield replace(star, sales=sales, calendar=calendar)
